@@ -1,0 +1,75 @@
+"""Boosted regression trees for a table that fits in one task, grown the way MLlib grows them.
+
+Trees are complete and stored level by level: node ``i`` has the children ``2i + 1`` and ``2i + 2``. A node
+that is not worth splitting has an infinite threshold, which sends every row left.
+"""
+
+from __future__ import annotations
+
+import numpy as np
+import pandas as pd
+
+ENSEMBLE_SCHEMA = (
+    "area_id bigint, fill array<double>, "
+    "features array<array<int>>, thresholds array<array<double>>, leaves array<array<double>>"
+)
+_BINS = 32
+
+
+def _grow(bins: np.ndarray, edges: np.ndarray, target: np.ndarray, depth: int, min_leaf_rows: int):
+    """One tree's split features, thresholds and leaf means, and the leaf of each row."""
+    n_rows, width = bins.shape
+    cells, repeated = bins + _BINS * np.arange(width), np.repeat(target, width)
+    node = np.zeros(n_rows, dtype=np.int64)
+    features, thresholds = [], []
+    for level in range(depth):
+        shape = (2**level, width, _BINS)
+        index = (cells + (node * width * _BINS)[:, None]).ravel()
+        rows, sums = (np.bincount(index, w, np.prod(shape)).reshape(shape).cumsum(axis=2) for w in (None, repeated))
+        right_rows, right_sums = rows[..., -1:] - rows, sums[..., -1:] - sums
+        gap = sums / np.maximum(rows, 1) - right_sums / np.maximum(right_rows, 1)
+        gain = np.where(np.minimum(rows, right_rows) >= min_leaf_rows, gap**2 * rows * right_rows, 0.0)
+        feature, cut = np.divmod(gain.reshape(2**level, -1).argmax(axis=1), _BINS)
+        cut = np.where(gain.max(axis=(1, 2)) > 0, cut, _BINS - 1)
+        features.append(feature)
+        thresholds.append(edges[feature, cut])
+        node = 2 * node + (bins[np.arange(n_rows), feature[node]] > cut[node])
+    means = np.bincount(node, target, 2**depth) / np.maximum(np.bincount(node, None, 2**depth), 1)
+    return np.concatenate(features), np.concatenate(thresholds), means, node
+
+
+def fit_ensemble(
+    rows: pd.DataFrame, *, n_trees: int, max_depth: int, min_leaf_rows: int, learning_rate: float
+) -> pd.DataFrame:
+    """One row of :data:`ENSEMBLE_SCHEMA` from an area's ``ts``, ``label`` and ``vector``."""
+    rows = rows.sort_values("ts")
+    values = np.stack(rows["vector"].to_numpy()).astype(float)
+    fill = np.nansum(values, axis=0) / np.maximum((~np.isnan(values)).sum(axis=0), 1)
+    values = np.where(np.isnan(values), fill, values)
+    inner_edges = np.quantile(values, np.arange(1, _BINS) / _BINS, axis=0).T
+    edges = np.column_stack([inner_edges, np.full(len(inner_edges), np.inf)])
+    bins = np.column_stack([np.searchsorted(*pair) for pair in zip(edges, values.T, strict=True)])
+
+    residual = rows["label"].to_numpy(copy=True)
+    ensemble = {"features": [], "thresholds": [], "leaves": []}
+    for number in range(n_trees):
+        features, thresholds, means, leaf = _grow(bins, edges, residual, max_depth, min_leaf_rows)
+        leaves = means * (learning_rate if number else 1.0)
+        residual -= leaves[leaf]
+        for part, array in zip(ensemble.values(), (features, thresholds, leaves), strict=True):
+            part.append(array.tolist())
+    return pd.DataFrame([{"area_id": rows["area_id"].iloc[0], "fill": fill, **ensemble}])
+
+
+def apply_ensemble(rows: pd.DataFrame, ensembles: pd.DataFrame) -> pd.DataFrame:
+    """``rows`` with a ``prediction`` in place of their ``vector``; 0 if ``ensembles`` has no row for them."""
+    values = np.stack(rows["vector"].to_numpy()).astype(float)
+    prediction = np.zeros(len(rows))
+    for ensemble in ensembles.itertuples():
+        values = np.where(np.isnan(values), ensemble.fill, values)
+        for features, thresholds, leaves in zip(ensemble.features, ensemble.thresholds, ensemble.leaves, strict=True):
+            node = np.zeros(len(rows), dtype=np.int64)
+            while node[0] < len(features):
+                node = 2 * node + 1 + (values[np.arange(len(rows)), features[node]] > thresholds[node])
+            prediction += leaves[node - len(features)]
+    return rows.drop(columns="vector").assign(prediction=prediction)
