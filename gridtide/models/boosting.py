@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from math import ceil
 
 from pyspark.ml import Estimator, PipelineModel, Transformer
@@ -14,16 +15,18 @@ from pyspark.sql import DataFrame
 from gridtide.functions.literals import double, quoted
 from gridtide.operators.frames import project
 from gridtide.plans.features import feature_names
-from gridtide.recipe import LABEL, SLOT_KEY
+from gridtide.recipe import LABEL, SLOT_KEY, STANDARD, Recipe
 from gridtide.sources.feeds import SchemaError
+from gridtide.sources.files import Folder
 from gridtide.sources.store import Store, Table
 from gridtide.workspace import materialize
 
 MODEL = Table("model")
 
+_RECIPE_FILE = "recipe.json"
 _INPUT_PREFIX = "_input_"
 # Every tree level is a Spark job, so tiny partitions cost more in scheduling than they gain.
-_FEWEST_PARTITION_ROWS = 20_000
+_FEWEST_PARTITION_ROWS = 10_000
 _MOST_PARTITION_ROWS = 1_000_000
 
 
@@ -40,7 +43,7 @@ class TreeSettings:
         seed: Seeds the sampling of rows and of split points.
     """
 
-    n_trees: int = 20
+    n_trees: int = 10
     max_depth: int = 5
     min_leaf_rows: int = 20
     learning_rate: float = 0.05
@@ -129,14 +132,19 @@ def predict(model: PipelineModel, rows: DataFrame, name: str = "prediction") ->
     return project(model.transform(rows), rows.columns, **{name: "prediction"})
 
 
-def save_model(model: PipelineModel, store: Store) -> None:
-    """Save a model with its settings and feature names. Readers see the older one until it is complete."""
+def save_model(model: PipelineModel, store: Store, recipe: Recipe = STANDARD) -> None:
+    """Save a model with its settings, feature names and recipe. Readers see the older one until it is complete."""
     with store.replace_folder(MODEL) as folder:
         model.save(folder)
+        Folder(store.spark, folder).publish_text(_RECIPE_FILE, json.dumps(asdict(recipe)))
 
 
-def load_model(store: Store) -> PipelineModel:
-    """The model that was saved last."""
+def load_model(store: Store, recipe: Recipe = STANDARD) -> PipelineModel:
+    """The model that was saved last. Features of the same names but another recipe would silently mislead it."""
     if not store.holds(MODEL):
         raise FileNotFoundError(f"{store.root} holds no model")
-    return PipelineModel.load(store.folders(MODEL)[0])
+    folder = Folder(store.spark, store.folders(MODEL)[0])
+    trained_with = json.loads(folder.read_text(_RECIPE_FILE))
+    if trained_with != json.loads(json.dumps(asdict(recipe))):
+        raise ValueError(f"the model was trained with another recipe: {trained_with}")
+    return PipelineModel.load(folder.path)

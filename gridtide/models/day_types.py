@@ -31,18 +31,24 @@ def daily_curves(slots: DataFrame, zone: str = STANDARD.zone) -> DataFrame:
     return project(complete, day_key, curve="transform(means, mean -> mean / level)")
 
 
-def daily_shape_clusters(spark: SparkSession, source: str, n_clusters: int = 4, recipe: Recipe = STANDARD) -> DataFrame:
-    """Cluster all days by their consumption curve; ``distance`` is squared, to the cluster's mean curve."""
-    curves = materialize(daily_curves(read_slots(spark, source), recipe.zone))
-    if curves.isEmpty():
-        return extend(curves, cluster_no="0", distance="0D")
+def _with_clusters(curves: DataFrame, n_clusters: int) -> DataFrame:
+    # MLlib fails when asked for more clusters than there are distinct points.
+    k = min(n_clusters, curves.select("curve").distinct().count())
+    if k < 2:
+        return extend(curves, cluster_no="0")
     vectors = curves.withColumn("features", array_to_vector("curve"))
 
     def fit(seed: int) -> KMeansModel:
-        return KMeans(k=n_clusters, predictionCol="cluster_no", maxIter=50, seed=seed).fit(vectors)
+        return KMeans(k=k, predictionCol="cluster_no", maxIter=50, seed=seed).fit(vectors)
+
+    starts = concurrently(curves.sparkSession, fit, _SEEDS)
+    return min(starts, key=lambda model: model.summary.trainingCost).transform(vectors)
 
-    best = min(concurrently(spark, fit, _SEEDS), key=lambda model: model.summary.trainingCost)
-    clustered = best.transform(vectors)
+
+def daily_shape_clusters(spark: SparkSession, source: str, n_clusters: int = 4, recipe: Recipe = STANDARD) -> DataFrame:
+    """Cluster all days by their consumption curve; ``distance`` is squared, to the cluster's mean curve."""
+    curves = materialize(daily_curves(read_slots(spark, source), recipe.zone))
+    clustered = _with_clusters(curves, n_clusters)
     centre = f"array({', '.join(f'avg(curve[{hour}])' for hour in _HOURS)})"
     centred = attach(clustered, summarize(clustered, ["cluster_no"], centre=centre), ["cluster_no"])
     distance = " + ".join(f"pow(curve[{hour}] - centre[{hour}], 2)" for hour in _HOURS)

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from gridtide.functions.literals import double
 from gridtide.models.boosting import DEFAULT_TREES, TreeSettings, fit_boosted_trees, load_model, predict, save_model
 from gridtide.models.datasets import MODEL_ERRORS, ZERO_ERRORS, training_rows
-from gridtide.models.search import DEFAULT_GRID, SEARCH_TREES, Grid, candidates, cross_validate, setting_columns
+from gridtide.models.search import DEFAULT_GRID, Grid, candidates, cross_validate, setting_columns
 from gridtide.operators.frames import fan_out, summarize
 from gridtide.plans.features import read_features
 from gridtide.recipe import LABEL, STANDARD, TEST, Recipe
@@ -32,7 +32,7 @@ def train_job(
     source: str,
     model_folder: str | None = None,
     grid: Grid = DEFAULT_GRID,
-    trees: TreeSettings = SEARCH_TREES,
+    trees: TreeSettings = DEFAULT_TREES,
     recipe: Recipe = STANDARD,
 ) -> DataFrame:
     """Tune on the training split, refit the winner on all of it, save it, and report its in-sample errors.
@@ -48,9 +48,9 @@ def train_job(
             settings = {name: result[name] for name in grid}
             _log.info("rank 1: mean score %.3f (std %.3f) with %s", result.mean_score, result.std_score, settings)
         winner = candidates(grid, trees)[best[0].candidate]
-        save_model(fit_boosted_trees(rows, winner), store)
+        save_model(fit_boosted_trees(rows, winner), store, recipe)
     return summarize(
-        predict(load_model(store), rows),
+        predict(load_model(store, recipe), rows),
         [],
         **setting_columns(winner, [*grid, "n_trees"]),
         mean_score=double(best[0].mean_score),
@@ -72,16 +72,16 @@ def fit_and_reload_model(
     rows = training_rows(spark, source, recipe)
     model = fit_boosted_trees(rows, trees)
     store = Store(spark, model_folder)
-    save_model(model, store)
-    reloaded = predict(load_model(Store(spark, store.root)), rows, "reloaded_prediction")
+    save_model(model, store, recipe)
+    reloaded = predict(load_model(Store(spark, store.root), recipe), rows, "reloaded_prediction")
     return predict(model, reloaded).select("area_id", "ts", LABEL, "prediction", "reloaded_prediction")
 
 
 def _saved_model(spark: SparkSession, source: str, model_folder: str | None, recipe: Recipe) -> PipelineModel:
     store = Store(spark, model_folder)
     if model_folder is None:
-        save_model(fit_boosted_trees(training_rows(spark, source, recipe)), store)
-    return load_model(store)
+        save_model(fit_boosted_trees(training_rows(spark, source, recipe)), store, recipe)
+    return load_model(store, recipe)
 
 
 def predict_test_split(

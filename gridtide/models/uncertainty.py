@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.ml.classification import RandomForestClassifier
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import DataFrame, SparkSession
@@ -19,20 +19,12 @@ _LEAST_SPREAD = 1e-6
 
 
 def imbalance_direction(spark: SparkSession, source: str, recipe: Recipe = STANDARD) -> DataFrame:
-    """The chance that each test slot ends in shortage.
-
-    A random forest's vote shares are usable as probabilities, and it grows all its trees in the same passes.
-    """
+    """The chance that each test slot ends in shortage, from a lightly penalised logistic regression."""
     train, test = training_and_test_rows(spark, source, recipe)
-    forest = RandomForestClassifier(
-        numTrees=30, maxDepth=7, minInstancesPerNode=20, featureSubsetStrategy="onethird", seed=DEFAULT_TREES.seed
-    )
-    model = TrainingSet.of(train, label=f"{LABEL} > 0").fit(forest)
-    votes = model.transform(test).withColumn("votes", vector_to_array("probability"))
-    # Without any shortage in training, the forest knows a single class.
-    chance = "coalesce(get(votes, 1), 0D)"
+    model = TrainingSet.of(train, label=f"{LABEL} > 0").fit(LogisticRegression(regParam=0.01, maxIter=30))
+    scored = model.transform(test).withColumn("chance", vector_to_array("probability")[1])
     return project(
-        votes, ["area_id", "ts"], is_short=f"{LABEL} > 0", probability=chance, predicted_short=f"{chance} >= 0.5"
+        scored, ["area_id", "ts"], is_short=f"{LABEL} > 0", probability="chance", predicted_short="chance >= 0.5"
     )
 
 

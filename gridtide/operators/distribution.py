@@ -39,8 +39,7 @@ def value_groups(rows: DataFrame, keys: Sequence[str], measured: str) -> Groups:
 
     If the column has few distinct values overall, no group can be large and none needs counting.
     """
-    levels = rows.selectExpr(f"approx_count_distinct({measured}, 0.2)").first()[0]
-    if levels <= max_group_rows(rows.sparkSession):
+    if rows.select(measured).distinct().count() <= max_group_rows(rows.sparkSession):
         return Groups(tuple(keys), oversized=False)
     return Groups.measure(rows, keys)
 

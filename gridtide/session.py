@@ -6,11 +6,14 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-# Lookups that outgrow a broadcast rely on adaptive execution to split their hot keys.
 _SETTINGS = {
+    # Lookups that outgrow a broadcast rely on adaptive execution to split their hot keys.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # One feature build generates more classes than the default cache holds, and would compile them again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Unlike the default encoding, this one lets readers skip row groups by time.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",

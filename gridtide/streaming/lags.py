@@ -96,8 +96,8 @@ def stream_scoring(
     store = Store(spark, output)
     if not store.holds(boosting.MODEL):
         training = materialize(labelled(lag_table(*read_series(spark, source, [TRAIN]), recipe)))
-        boosting.save_model(boosting.fit_boosted_trees(training, trees), store)
-    model = boosting.load_model(store)
+        boosting.save_model(boosting.fit_boosted_trees(training, trees), store, recipe)
+    model = boosting.load_model(store, recipe)
 
     def update(arrivals: DataFrame, store: Store) -> None:
         scored = boosting.predict(model, take_in_rows(arrivals, store, recipe))

@@ -87,7 +87,7 @@ def _train(events: DataFrame, store: Store, trees: TreeSettings, recipe: Recipe)
     with store.commit():
         save_statistics(Statistics.fit(rows, minute_means, recipe), store)
         features = materialize(load_statistics(store).apply(rows, recipe))
-        boosting.save_model(boosting.fit_boosted_trees(features, trees), store)
+        boosting.save_model(boosting.fit_boosted_trees(features, trees), store, recipe)
 
 
 def _issue(events: DataFrame, store: Store, model: PipelineModel, recipe: Recipe) -> None:
@@ -137,7 +137,7 @@ def live_nowcast(
         if live.first <= live.last:
             past = past.where(f"arrived <= timestamp_micros({live.first})")
         _train(past, store, trees, recipe)
-    model = boosting.load_model(store)
+    model = boosting.load_model(store, recipe)
     events = _all_feeds(lambda feed: read_stream(spark, source, feed), TEST)
     consume(events, store, lambda batch, store: _issue(batch, store, model, recipe), Pace(interval=interval))
     return store.read(NOWCASTS).drop("split")

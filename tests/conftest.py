@@ -18,10 +18,14 @@ def spark(tmp_path_factory):
     """A session whose own time zone is unlike both UTC and the grid's, since no job may depend on it."""
     settings = {
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
-        "spark.driver.memory": "6g",
         "spark.sql.session.timeZone": "America/St_Johns",
         "spark.sql.shuffle.partitions": "8",
         "spark.ui.showConsoleProgress": "false",
+        # On tiny tables, large buffers and the JVM's optimising compiler cost more time than they save.
+        "spark.broadcast.blockSize": "128k",
+        "spark.buffer.pageSize": "1m",
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        "spark.driver.memory": "4g",
     }
     session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("OFF")

@@ -3,9 +3,12 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from datetime import UTC, datetime, timedelta
+from itertools import count
 from pathlib import Path
+from unittest.mock import patch
 from zoneinfo import ZoneInfo
 
 import duckdb
@@ -14,9 +17,11 @@ import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame
 
 from gridtide.sources.feeds import DELIVERIES, GRID_FEEDS, MEASURES, REVISIONS, Feed
+from gridtide.sources.files import Folder
 from gridtide.sql_definitions import definition
 
 ALL_FEEDS = (*GRID_FEEDS, REVISIONS, DELIVERIES)
@@ -72,18 +77,18 @@ def arrow_table(feed: Feed, rows: Sequence[dict]) -> pa.Table:
     return pa.Table.from_pylist(list(rows), pa.schema({name: _ARROW_TYPES[kind] for name, kind in feed.types.items()}))
 
 
-def write_tables(folder: Path, tables: Tables) -> str:
-    """Add one file to each given feed's table. Feeds that the location lacks get an empty table."""
+def write_tables(folder: Path, tables: Tables, complete: bool = True) -> str:
+    """Add one file to each given feed's table, and ``complete`` the location with empty tables."""
     for feed in ALL_FEEDS:
         table = folder / f"{feed.table}.parquet"
-        if feed in tables or not table.exists():
+        if feed in tables or (complete and not table.exists()):
             table.mkdir(parents=True, exist_ok=True)
             pq.write_table(arrow_table(feed, tables.get(feed, [])), table / f"{uuid.uuid4().hex}.parquet")
     return str(folder)
 
 
-def read_tables(source: str) -> dict[Feed, list[dict]]:
-    return {feed: pq.read_table(f"{source}/{feed.table}.parquet").to_pylist() for feed in ALL_FEEDS}
+def read_tables(source: str, feeds: Sequence[Feed] = ALL_FEEDS) -> dict[Feed, list[dict]]:
+    return {feed: pq.read_table(f"{source}/{feed.table}.parquet").to_pylist() for feed in feeds}
 
 
 def run_sql(source: str, query: str) -> pa.Table:
@@ -135,3 +140,37 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
             np.testing.assert_allclose(got.to_numpy(), wanted.to_numpy(), tolerance, tolerance, err_msg=name)
         else:
             assert got.equals(wanted), f"{name} differs"
+
+
+def least_huber_loss(x: pd.Series, y: pd.Series) -> float:
+    """The least mean Huber loss of a straight line at threshold 100, by patient reweighting."""
+    x, y, weights = x.to_numpy(), y.to_numpy(), np.ones(len(x))
+    for _ in range(3000):
+        misses = abs(y - np.polyval(np.polyfit(x, y, 1, w=weights**0.5), x))
+        weights = 100 / np.maximum(misses, 100)
+    return np.where(misses <= 100, misses**2 / 2, 100 * (misses - 50)).mean()
+
+
+class Stop(Exception):
+    """Stands for a job being killed."""
+
+
+@contextmanager
+def stopped_at_commit(number: int, published: bool = False) -> Iterator[None]:
+    """Expect the block to die at its ``number``-th commit, just before or just after publishing it."""
+    publish, calls = Folder.publish_text, count(1)
+
+    def dying(folder: Folder, name: str, text: str) -> None:
+        fatal = name.startswith("_commits/") and next(calls) == number
+        if published or not fatal:
+            publish(folder, name, text)
+        if fatal:
+            raise Stop("stopped by the test")
+
+    with patch.object(Folder, "publish_text", dying), pytest.raises(Exception, match="stopped by the test"):
+        yield
+
+
+def files_under(folder: Path) -> dict[Path, int]:
+    """Every file below a folder, with the time it was last written."""
+    return {path: path.stat().st_mtime_ns for path in folder.rglob("*") if path.is_file()}
