@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gridtide.functions.aggregates import rmse
 from gridtide.functions.literals import double
-from gridtide.models.boosting import DEFAULT_TREES, TrainingSet, TreeSettings
+from gridtide.models.boosting import TrainingSet, TreeSettings
 from gridtide.models.datasets import training_rows
 from gridtide.operators.folds import N_FOLDS, with_folds
 from gridtide.operators.frames import extend, fan_out, stack, summarize
@@ -23,6 +23,8 @@ from gridtide.workspace import concurrently, materialize
 Grid = Mapping[str, Sequence[float]]
 
 DEFAULT_GRID: Grid = {"max_depth": (4, 5, 6), "min_leaf_rows": (20, 50)}
+# A search fits every candidate once per fold, so its quick run uses fewer trees than a single fit.
+SEARCH_TREES = TreeSettings(n_trees=5)
 
 
 def candidates(grid: Grid, base: TreeSettings) -> list[TreeSettings]:
@@ -51,7 +53,7 @@ def rank_candidates(
 
 
 def cross_validate(
-    rows: DataFrame, grid: Grid = DEFAULT_GRID, trees: TreeSettings = DEFAULT_TREES, n_folds: int = N_FOLDS
+    rows: DataFrame, grid: Grid = DEFAULT_GRID, trees: TreeSettings = SEARCH_TREES, n_folds: int = N_FOLDS
 ) -> DataFrame:
     """One row per candidate and fold, with the negated RMSE there of a fit on the other folds.
 
@@ -86,7 +88,7 @@ def grid_search_cv(
     spark: SparkSession,
     source: str,
     grid: Grid = DEFAULT_GRID,
-    trees: TreeSettings = DEFAULT_TREES,
+    trees: TreeSettings = SEARCH_TREES,
     recipe: Recipe = STANDARD,
 ) -> DataFrame:
     """Cross-validate every candidate of the grid on the training split, and return all fold scores."""
