@@ -34,6 +34,7 @@ _JOBS_BY_MODULE = {
         "early_stopping_curve",
         "feature_importance",
         "model_error_breakdown",
+        "hindsight_gap",
     ],
     "models.linear": ["ridge_baseline", "robust_frequency_response"],
     "models.per_area": ["per_area_models"],
@@ -53,7 +54,7 @@ _JOBS_BY_MODULE = {
         "excursion_reserve_response",
         "daily_frequency_quality",
     ],
-    "reports.meters": ["meter_health", "stuck_meter_runs", "clipped_frequency_stats"],
+    "reports.meters": ["meter_health", "stuck_meter_runs", "meter_agreement", "clipped_frequency_stats"],
     "reports.quality": [
         "preview_head",
         "column_profile",
@@ -75,6 +76,7 @@ _JOBS_BY_MODULE = {
         "approx_feature_bins",
         "approx_observed_seconds",
     ],
+    "reports.timeliness": ["feed_punctuality", "revision_impact"],
     "streaming.heads": [
         "stream_frequency_features",
         "stream_frequency_on_time",

@@ -9,7 +9,7 @@ from gridtide.operators.frames import extend, stack, summarize
 from gridtide.recipe import SERIES, STANDARD, Recipe
 from gridtide.sources.csv_folders import export_main_csv, read_exported_main
 from gridtide.sources.feeds import GRID_FEEDS, Feed
-from gridtide.sources.inputs import SPLIT_FOLDERS, read_feed, read_raw, read_slots, write_split_folders
+from gridtide.sources.inputs import SPLIT_FOLDERS, Splits, read_feed, read_raw, read_slots, write_split_folders
 from gridtide.sources.store import Store, Table
 
 MAIN_CSV = Table("main_csv")
@@ -28,15 +28,15 @@ def control_totals(rows: DataFrame, feed: Feed) -> DataFrame:
     )
 
 
-def load_split_folders(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
-    """Store the three feeds in one folder per split, load them back and give their control totals.
+def load_split_folders(spark: SparkSession, source: str, output: str | None = None, splits: Splits = None) -> DataFrame:
+    """Store the three feeds in one folder per split, load some or all back, and give their control totals.
 
-    ``read_inputs(spark, output, [split])`` then loads one split.
+    From then on ``output`` is an input location: ``read_inputs(spark, output, ["train"])`` loads a split.
     """
     store = Store(spark, output)
     with store.replace_folder(SPLIT_FOLDERS) as root:
         write_split_folders({feed: read_raw(spark, source, feed) for feed in GRID_FEEDS}, root)
-    return stack(*(control_totals(read_feed(spark, root, feed), feed) for feed in GRID_FEEDS))
+    return stack(*(control_totals(read_feed(spark, root, feed, splits), feed) for feed in GRID_FEEDS))
 
 
 def csv_export_reload(

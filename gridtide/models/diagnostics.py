@@ -14,12 +14,12 @@ from gridtide.functions.literals import double, quoted, string
 from gridtide.models.boosting import DEFAULT_TREES, TrainingSet, TreeSettings, fit_boosted_trees, predict
 from gridtide.models.datasets import MODEL_ERRORS, ZERO_ERRORS, training_and_test_rows, training_rows
 from gridtide.models.training import predict_test_split
-from gridtide.operators.folds import N_FOLDS, with_folds
+from gridtide.operators.folds import N_FOLDS, with_time_folds
 from gridtide.operators.frames import extend, fan_out, no_rows, stack, summarize
 from gridtide.plans import frequency, quarter_hours
-from gridtide.plans.features import feature_names
-from gridtide.recipe import LABEL, STANDARD, Recipe
-from gridtide.sources.inputs import labelled
+from gridtide.plans.features import build_features, build_frozen_features, feature_names, fit_statistics
+from gridtide.recipe import LABEL, SLOT_KEY, STANDARD, TEST, TRAIN, Recipe
+from gridtide.sources.inputs import labelled, read_inputs
 from gridtide.workspace import concurrently, materialize
 
 CURVE_TREES = TreeSettings(n_trees=30, max_depth=4)
@@ -93,7 +93,7 @@ def early_stopping_curve(
 ) -> DataFrame:
     """Training and validation error after each tree. The latest third of the training rows validates."""
     rows = training_rows(spark, source, recipe)
-    folded = with_folds(rows)
+    folded = with_time_folds(rows)
     training = TrainingSet.of(folded.where(f"fold < {N_FOLDS - 1}"), feature_names(rows))
     validation = materialize(training.encode(folded.where(f"fold = {N_FOLDS - 1}")))
     if validation.isEmpty():
@@ -139,3 +139,20 @@ def model_error_breakdown(
     groups = [{"breakdown": string(name), "member": f"CAST({key} AS BIGINT)"} for name, key in _BREAKDOWNS.items()]
     grouped = fan_out(scored, [LABEL, "prediction"], groups)
     return summarize(grouped, ["breakdown", "member"], n_rows="count(*)", **ZERO_ERRORS, **MODEL_ERRORS)
+
+
+def hindsight_gap(
+    spark: SparkSession, source: str, trees: TreeSettings = DEFAULT_TREES, recipe: Recipe = STANDARD
+) -> DataFrame:
+    """How much the test errors flatter a model because the test features rest on the test split's own means.
+
+    One model scores the test rows that have a measured label twice: with their ``own`` means, and with
+    the means ``frozen`` from training, which is all that a live forecast would have.
+    """
+    train, test = (read_inputs(spark, source, [split]) for split in (TRAIN, TEST))
+    model = fit_boosted_trees(materialize(labelled(build_features(train, recipe))), trees)
+    own = predict(model, build_features(test, recipe), "own").select(*SLOT_KEY, "own")
+    frozen = predict(model, build_frozen_features(test, fit_statistics(train, recipe), recipe), "frozen")
+    variants = [{"means": string(name), "prediction": name} for name in ("own", "frozen")]
+    scored = fan_out(labelled(frozen).join(own, list(SLOT_KEY)), [LABEL], variants)
+    return summarize(scored, ["means"], n_rows="count(*)", zero_mse=ZERO_ERRORS["zero_mse"], **MODEL_ERRORS)

@@ -12,7 +12,7 @@ from gridtide.functions.aggregates import rmse
 from gridtide.functions.literals import double
 from gridtide.models.boosting import TrainingSet, TreeSettings
 from gridtide.models.datasets import training_rows
-from gridtide.operators.folds import N_FOLDS, with_folds
+from gridtide.operators.folds import N_FOLDS, with_folds, with_time_folds
 from gridtide.operators.frames import extend, fan_out, stack, summarize
 from gridtide.plans.features import feature_names
 from gridtide.recipe import SLOT_KEY, STANDARD, TRAIN, Recipe
@@ -61,7 +61,7 @@ def cross_validate(
     encoded training rows and are scored in one pass. ``candidate`` is the position in the grid.
     """
     names, settings, spark = feature_names(rows), candidates(grid, trees), rows.sparkSession
-    folded = materialize(with_folds(rows, n_folds=n_folds))
+    folded = with_time_folds(rows, n_folds)
     folds = range(n_folds)
     sets = concurrently(spark, lambda fold: TrainingSet.of(folded.where(f"fold != {fold}"), names), folds)
     fits = list(product(folds, dict.fromkeys(settings)))

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 
 from gridtide.functions.literals import double
 from gridtide.operators.frames import project, summarize
-from gridtide.operators.groups import Groups, max_group_rows, with_running_sums, with_statistics
+from gridtide.operators.groups import Groups, max_group_rows, with_sums_and_totals
 
 # Aggregates for :func:`describe`. Own ones may be written over ``value`` and its count ``n``.
 COUNT = "sum(n)"
@@ -39,13 +39,13 @@ def value_groups(rows: DataFrame, keys: Sequence[str], measured: str) -> Groups:
 
     If the column has few distinct values overall, no group can be large and none needs counting.
     """
-    if rows.select(measured).distinct().count() <= max_group_rows(rows.sparkSession):
+    levels = rows.selectExpr(f"approx_count_distinct({measured}, 0.2)").first()[0]
+    if levels <= max_group_rows(rows.sparkSession):
         return Groups(tuple(keys), oversized=False)
     return Groups.measure(rows, keys)
 
 
 def describe(counts: DataFrame, groups: Groups, /, **aggregates: str) -> DataFrame:
     """Aggregate value counts per group. A value may be listed more than once."""
-    ranked = with_running_sums(counts, groups, ["value"], {"_through": "n"})
-    totalled = with_statistics(ranked, groups, _count="sum(n)", _sum="sum(n * value)")
-    return summarize(totalled, groups.keys, **aggregates)
+    ranked = with_sums_and_totals(counts, groups, ["value"], {"_through": "n"}, {"_count": "n", "_sum": "n * value"})
+    return summarize(ranked, groups.keys, **aggregates)

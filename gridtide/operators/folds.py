@@ -6,8 +6,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from gridtide.operators.frames import extend
-from gridtide.operators.groups import WHOLE_TABLE, Groups, with_running_sums, with_statistics
+from gridtide.operators.frames import extend, project, summarize
+from gridtide.operators.groups import WHOLE_TABLE, Groups, with_running_sums, with_sums_and_totals
 from gridtide.workspace import materialize_counted
 
 N_FOLDS = 3
@@ -32,7 +32,18 @@ def with_folds(rows: DataFrame, order: Sequence[str] = TIME_ORDER, n_folds: int
     return extend(with_row_numbers(rows, WHOLE_TABLE, order), fold=_fold(f"{n_rows}L", n_folds))
 
 
+def with_time_folds(rows: DataFrame, n_folds: int = N_FOLDS) -> DataFrame:
+    """Add the ``fold`` that :func:`with_folds` gives, without moving the rows, which may be wide.
+
+    Only the keys are numbered. Each row then finds its fold by comparing its key with the first of each fold.
+    """
+    numbered = with_folds(project(rows, ["area_id"], micros="unix_micros(ts)"), ["micros", "area_id"], n_folds)
+    starts = summarize(numbered.where("fold > 0"), ["fold"], key="min(struct(micros, area_id))").collect()
+    reached = (f"CAST((unix_micros(ts), area_id) >= ({key.micros}L, {key.area_id}L) AS INT)" for _, key in starts)
+    return extend(rows, fold=" + ".join(["0", *reached]))
+
+
 def with_group_folds(rows: DataFrame, groups: Groups, order: Sequence[str], n_folds: int = N_FOLDS) -> DataFrame:
     """Cut each group into its own folds: adds ``row_no``, the group's ``n_rows`` and ``fold``."""
-    counted = with_statistics(with_row_numbers(rows, groups, order), groups, n_rows="count(*)")
-    return extend(counted, fold=_fold("n_rows", n_folds))
+    counted = with_sums_and_totals(rows, groups, order, {"row_no": "1L"}, {"n_rows": "1L"})
+    return extend(extend(counted, row_no="row_no - 1"), fold=_fold("n_rows", n_folds))

@@ -22,7 +22,8 @@ from gridtide.workspace import materialize
 GROUP_ROWS_SETTING = "spark.gridtide.maxGroupRows"
 _GROUP_ROWS = 250_000
 
-UP_TO_ROW = "ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW"
+_UP_TO_ROW = "ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW"
+_WHOLE_GROUP = "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
 
 
 def max_group_rows(spark: SparkSession) -> int:
@@ -105,7 +106,7 @@ def look_back(
 
 
 def with_running_sums(
-    rows: DataFrame, groups: Groups, order: Sequence[str], terms: Mapping[str, str], frame: str = UP_TO_ROW
+    rows: DataFrame, groups: Groups, order: Sequence[str], terms: Mapping[str, str], frame: str = _UP_TO_ROW
 ) -> DataFrame:
     """Add the sums of ``terms`` from the start of the group to the end of ``frame``; 0 without values.
 
@@ -131,3 +132,18 @@ def with_running_sums(
         for name, term in terms.items()
     }
     return project(joined, rows.columns, **sums)
+
+
+def with_sums_and_totals(
+    rows: DataFrame, groups: Groups, order: Sequence[str], running: Mapping[str, str], totals: Mapping[str, str]
+) -> DataFrame:
+    """Add ``running`` sums of some terms and group ``totals`` of others, in a single pass if groups fit."""
+    if groups.oversized:
+        sums = {name: f"sum({term})" for name, term in totals.items()}
+        return with_statistics(with_running_sums(rows, groups, order, running), groups, **sums)
+    so_far, whole = (_over(groups.keys, order, frame) for frame in (_UP_TO_ROW, _WHOLE_GROUP))
+    return extend(
+        rows,
+        **{name: f"coalesce(sum({term}) {so_far}, 0)" for name, term in running.items()},
+        **{name: f"sum({term}) {whole}" for name, term in totals.items()},
+    )

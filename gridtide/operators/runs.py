@@ -14,7 +14,9 @@ from gridtide.operators.groups import Groups
 from gridtide.recipe import METER
 
 METER_BLOCK = (*METER, "block")
-IN_BLOCK = f"OVER (PARTITION BY {', '.join(METER_BLOCK)} ORDER BY ts)"
+_BLOCK_ORDER = f"PARTITION BY {', '.join(METER_BLOCK)} ORDER BY ts"
+IN_BLOCK = f"OVER ({_BLOCK_ORDER})"
+WHOLE_BLOCK = f"OVER ({_BLOCK_ORDER} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)"
 _SHORT_BLOCK = 15 * MINUTE
 
 

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from math import gcd
+from math import gcd, lcm
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,7 +11,7 @@ from gridtide.functions import clock
 from gridtide.functions.literals import double
 from gridtide.functions.signals import frequency_deviation, nominal_deviation
 from gridtide.operators import distribution
-from gridtide.operators.frames import extend, fan_out, project, summarize
+from gridtide.operators.frames import extend, fan_out, project, spread, summarize
 from gridtide.operators.runs import IN_BLOCK, METER_BLOCK, find_runs, latest_readings
 from gridtide.recipe import LABEL, METER, SERIES, SLOT_KEY, STANDARD, Recipe
 from gridtide.sources.feeds import FREQUENCY, RESERVE_PRODUCTS
@@ -26,15 +26,18 @@ _READING_LIFE = READING_LIFE_MINUTES * clock.MINUTE
 def frequency_resample(spark: SparkSession, source: str, rasters: Sequence[int] = (5, 15, 60)) -> DataFrame:
     """Exact statistics of raw frequency per series on several rasters, given in minutes.
 
-    The readings are counted once on the finest raster, and the coarser ones add those counts up.
+    The readings are counted once on the finest raster. Those counts are shuffled by a period that holds
+    whole intervals of every raster, and only then copied for each.
     """
     readings = read_feed(spark, source, FREQUENCY).where("va IS NOT NULL")
     finest = extend(readings, ts=clock.floor_to_raster("ts", gcd(*rasters)))
+    period = clock.raster_number("ts", lcm(*rasters) * clock.MINUTE)
+    periods = distribution.value_groups(extend(readings, period=period), [*SERIES, "period"], "va")
+    counts = spread(extend(distribution.value_counts(finest, SLOT_KEY, "va"), period=period), periods.keys)
     variants = [{"raster_minutes": minutes, "ts": clock.floor_to_raster("ts", minutes)} for minutes in rasters]
-    keys = [*SERIES, "raster_minutes", "ts"]
     return distribution.describe(
-        fan_out(distribution.value_counts(finest, SLOT_KEY, "va"), [*SERIES, "value", "n"], variants),
-        distribution.value_groups(fan_out(readings, [*SERIES, "va"], variants), keys, "va"),
+        fan_out(counts, [*periods.keys, "value", "n"], variants),
+        periods.within("raster_minutes", "ts"),
         n_values=distribution.COUNT,
         min_va="min(value)",
         max_va="max(value)",
@@ -42,7 +45,7 @@ def frequency_resample(spark: SparkSession, source: str, rasters: Sequence[int]
         std_va=distribution.SAMPLE_STD,
         q20_va=distribution.quantile(0.2),
         q80_va=distribution.quantile(0.8),
-    )
+    ).drop("period")
 
 
 def find_excursions(frequency: DataFrame, least_peak: float = 0.0, recipe: Recipe = STANDARD) -> DataFrame:

@@ -7,13 +7,15 @@ from pyspark.sql import DataFrame, SparkSession
 from gridtide.functions.clock import MINUTE, micros_between
 from gridtide.functions.literals import double
 from gridtide.functions.signals import nominal_deviation
-from gridtide.operators.distribution import value_counts, value_groups
+from gridtide.operators.distribution import describe, quantile, value_counts, value_groups
 from gridtide.operators.frames import extend, project, summarize
 from gridtide.operators.groups import Groups, with_statistics
-from gridtide.operators.runs import IN_BLOCK, METER_BLOCK, find_runs, latest_readings, per_instant
-from gridtide.recipe import METER, STANDARD, Recipe
+from gridtide.operators.runs import IN_BLOCK, WHOLE_BLOCK, find_runs, latest_readings, per_instant
+from gridtide.plans.frequency import at_slot_start
+from gridtide.recipe import METER, SLOT_KEY, STANDARD, Recipe
 from gridtide.sources.feeds import FREQUENCY
 from gridtide.sources.inputs import read_feed
+from gridtide.workspace import materialize
 
 _BY_METER = f"PARTITION BY {', '.join(METER)}"
 
@@ -31,11 +33,7 @@ def meter_health(spark: SparkSession, source: str, outage_steps: int = 3, late_m
         max_delay_us=f"max({delay})",
     )
     totals = {"n_rows": "sum(n_rows)", "n_late": "sum(n_late)", "max_delay_us": "max(max_delay_us)"}
-    stepped = extend(
-        instants,
-        step=micros_between(f"lag(ts) {IN_BLOCK}", "ts"),
-        block_end=f"max(ts) OVER (PARTITION BY {', '.join(METER_BLOCK)})",
-    )
+    stepped = extend(instants, step=micros_between(f"lag(ts) {IN_BLOCK}", "ts"), block_end=f"max(ts) {WHOLE_BLOCK}")
     # Equal steps collapse into one row. A block's first reading has no step yet and keeps the block's ends.
     edges = extend(stepped, block_start="IF(step IS NULL, ts, NULL)", block_end="IF(step IS NULL, block_end, NULL)")
     counted = summarize(edges, [*METER, "step", "block_start", "block_end"], n="count(*)", **totals)
@@ -62,6 +60,26 @@ def stuck_meter_runs(spark: SparkSession, source: str, min_readings: int = 10) -
     return project(runs, [*METER, "start_ts", "end_ts"], va="state", n_readings="n_readings")
 
 
+def meter_agreement(spark: SparkSession, source: str, recipe: Recipe = STANDARD) -> DataFrame:
+    """How far each meter reads from the other meters of its area in the same slots, to find miscalibrated ones.
+
+    All meters of an area see the same grid, so unlike a meter's own mean, its offset from the rest does
+    not depend on when it was in service. Each meter counts with its median, which wild readings cannot move.
+    """
+    readings = at_slot_start(read_feed(spark, source, FREQUENCY).where("va IS NOT NULL"), recipe)
+    key = [*METER, "ts"]
+    median = nominal_deviation(f"({quantile(0.5)})", recipe.nominal_hz)
+    levels = materialize(describe(value_counts(readings, key, "va"), value_groups(readings, key, "va"), level=median))
+    shared = with_statistics(levels, Groups.measure(levels, SLOT_KEY), n_meters="count(*)", total="sum(level)")
+    return summarize(
+        extend(shared.where("n_meters > 1"), gap="level - (total - level) / (n_meters - 1)"),
+        METER,
+        n_slots="count(*)",
+        mean_offset="avg(gap)",
+        std_offset="stddev_samp(gap)",
+    )
+
+
 def _with_mean_and_spread(counts: DataFrame, meters: Groups) -> DataFrame:
     """Set the ``mean`` and population ``spread`` of each meter's ``kept`` values."""
     summed = with_statistics(counts, meters, weight="sum(kept)", total="sum(kept * value)")

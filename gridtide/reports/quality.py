@@ -8,25 +8,35 @@ from gridtide.functions import clock
 from gridtide.functions.literals import quoted, string
 from gridtide.functions.signals import finite
 from gridtide.operators.frames import extend, fan_out, first_rows, project, stack, summarize
-from gridtide.operators.groups import Groups, look_back, with_running_sums, with_statistics
+from gridtide.operators.groups import Groups, look_back, with_sums_and_totals
 from gridtide.operators.lags import delayed, with_row_lags
+from gridtide.operators.lookup import attach
 from gridtide.plans.features import unfilled_features, value_names
 from gridtide.plans.frequency import at_slot_start
 from gridtide.recipe import AREA, LABEL, SERIES, SLOT_KEY, STANDARD, TEST, TRAIN, Recipe
-from gridtide.sources.feeds import FREQUENCY, GRID_FEEDS, INDICATOR, MAIN, MEASURES
+from gridtide.sources.feeds import FREQUENCY, GRID_FEEDS, INDICATOR, MAIN, MEASURES, Feed
 from gridtide.sources.inputs import read_feed, read_inputs, read_raw, read_series
+from gridtide.workspace import concurrently
 
 _LEADING_VALUE = {MAIN: LABEL, FREQUENCY: "va", INDICATOR: "indicator"}
 
 
 def preview_head(spark: SparkSession, source: str, n_rows: int = 5) -> DataFrame:
-    """The earliest rows of each feed and split, with the feed's leading value as ``reading``."""
-    previews = []
-    for feed, value in _LEADING_VALUE.items():
-        rows = project(read_feed(spark, source, feed), SLOT_KEY, reading=value)
-        earliest = first_rows(rows, ["split"], "ts, area_id, reading NULLS LAST", n_rows, "row_no")
-        previews.append(extend(earliest, table_name=string(feed.name)))
-    return stack(*previews).select("table_name", "split", "row_no", "area_id", "ts", "reading")
+    """The earliest rows of each feed and split, with the feed's leading value as ``reading``.
+
+    They lie within as many of the earliest slots, so only the rows of those slots are ever sorted.
+    """
+
+    def preview(feed: Feed) -> DataFrame:
+        slot = clock.floor_to_raster("ts")
+        rows = project(read_feed(spark, source, feed), SLOT_KEY, reading=_LEADING_VALUE[feed], slot=slot)
+        first_slots = first_rows(rows.select("split", "slot").distinct(), ["split"], "slot", n_rows, "slot_no")
+        early = attach(rows, first_slots, ["split", "slot"], "left_semi")
+        earliest = first_rows(early, ["split"], "ts, area_id, reading NULLS LAST", n_rows, "row_no")
+        return extend(earliest, table_name=string(feed.name))
+
+    previews = stack(*concurrently(spark, preview, GRID_FEEDS))
+    return previews.select("table_name", "split", "row_no", "area_id", "ts", "reading")
 
 
 def _per_column(rows: DataFrame, figures: dict[str, dict[str, str]]) -> DataFrame:
@@ -139,10 +149,9 @@ def train_test_drift(spark: SparkSession, source: str) -> DataFrame:
     counts = summarize(
         values, [*samples.keys, "value"], train=f"count_if(split = '{TRAIN}')", test=f"count_if(split = '{TEST}')"
     )
-    cumulated = with_running_sums(counts, samples, ["value"], {"train_below": "train", "test_below": "test"})
-    totalled = with_statistics(cumulated, samples, n_train="sum(train)", n_test="sum(test)")
+    below, totals = {"train_below": "train", "test_below": "test"}, {"n_train": "train", "n_test": "test"}
     return summarize(
-        totalled.where("n_train > 0 AND n_test > 0"),
+        with_sums_and_totals(counts, samples, ["value"], below, totals).where("n_train > 0 AND n_test > 0"),
         [*samples.keys, "n_train", "n_test"],
         mean_train="sum(train * value) / n_train",
         mean_test="sum(test * value) / n_test",

@@ -7,6 +7,8 @@ from collections.abc import Mapping
 from pyspark.sql import SparkSession
 
 _SETTINGS = {
+    # A stream that runs for weeks would otherwise keep every intermediate result of every batch.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Lookups that outgrow a broadcast rely on adaptive execution to split their hot keys.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",

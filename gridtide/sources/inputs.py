@@ -24,6 +24,7 @@ from gridtide.sources.feeds import GRID_FEEDS, MAIN, Feed, conform, without_non_
 from gridtide.sources.files import Folder, partition_values
 from gridtide.sources.parquet import read_parquet
 from gridtide.sources.store import Store, Table
+from gridtide.workspace import concurrently
 
 SPLIT_FOLDERS = Table("inputs")
 
@@ -120,4 +121,4 @@ class Inputs:
 
 def read_inputs(spark: SparkSession, source: str, splits: Splits = None) -> Inputs:
     """Load the three feeds of some or all splits; fails, naming the column, if a schema is wrong."""
-    return Inputs(*(read_feed(spark, source, feed, splits) for feed in GRID_FEEDS))
+    return Inputs(*concurrently(spark, lambda feed: read_feed(spark, source, feed, splits), GRID_FEEDS))

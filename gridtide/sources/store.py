@@ -98,12 +98,12 @@ class Store:
         if self._writing:
             yield
             return
-        number = f"{len(self._commits):08d}"
-        self._commits.append({"id": f"{number}-{uuid.uuid4().hex[:12]}", "batch": batch, "tables": {}})
+        number = len(self._commits)
+        self._commits.append({"batch": batch, "changes": []})
         self._writing = True
         try:
             yield
-            self._folder.publish_text(f"_commits/{number}.json", json.dumps(self._commits[-1]))
+            self._folder.publish_text(f"_commits/{number:08d}.json", json.dumps(self._commits[-1]))
         except BaseException:
             self._commits.pop()
             raise
@@ -116,14 +116,19 @@ class Store:
 
     def version(self, table: Table) -> int:
         """The number of the last commit that wrote the table, or -1."""
-        return max((n for n, commit in enumerate(self._commits) if table.name in commit["tables"]), default=-1)
+        return max((change["commit"] for change in self._changes(table)), default=-1)
 
     def holds(self, table: Table) -> bool:
         """Whether the table has been written, with or without rows."""
         return self.version(table) >= 0
 
-    def _changes(self, table: Table) -> list[dict]:
-        return [commit["tables"][table.name] for commit in self._commits if table.name in commit["tables"]]
+    def _changes(self, table: Table | None = None) -> list[dict]:
+        changes = (change for commit in self._commits for change in commit["changes"])
+        return [change for change in changes if table is None or change["table"] == table.name]
+
+    def _record(self, table: Table, added: list[str], retired: list[str], schema: dict | None = None) -> None:
+        change = {"commit": len(self._commits) - 1, "table": table.name, "added": added, "retired": retired}
+        self._commits[-1]["changes"].append({**change, "schema": schema})
 
     def _live(self, table: Table, only: FolderFilter | None = None) -> list[str]:
         changes = self._changes(table)
@@ -137,8 +142,7 @@ class Store:
 
     def superseded(self) -> list[str]:
         """The paths that later commits have replaced, which a retention policy may remove."""
-        changes = (change for commit in self._commits for change in commit["tables"].values())
-        return [f"{self.root}/{name}" for change in changes for name in change["retired"]]
+        return [f"{self.root}/{name}" for change in self._changes() for name in change["retired"]]
 
     def append(self, table: Table, rows: DataFrame) -> None:
         """Add rows. In a keyed table this updates, inserts and, through :data:`DELETED`, removes."""
@@ -153,9 +157,11 @@ class Store:
         """Let ``rows`` take the place of the table, or of the folders that ``only`` chooses."""
         self._write(table, rows, retired=self._live(table, only))
 
-    def compact(self, table: Table) -> None:
-        """Rewrite a table that many small commits have built up as a single commit."""
-        self.replace(table, self.read(table))
+    def compact(self, table: Table, beyond: int = 1, merge: Callable[[DataFrame], DataFrame] | None = None) -> None:
+        """Rewrite a table in one piece if it has more than ``beyond`` folders, letting ``merge`` shrink it."""
+        if len(self._live(table)) > beyond:
+            rows = self.read(table)
+            self.replace(table, merge(rows) if merge else rows)
 
     @contextmanager
     def replace_folder(self, table: Table) -> Iterator[str]:
@@ -163,10 +169,11 @@ class Store:
         with self.commit():
             name = self._next_folder(table)
             yield f"{self.root}/{name}"
-            self._commits[-1]["tables"][table.name] = {"added": [name], "retired": self._live(table)}
+            self._record(table, [name], self._live(table))
 
     def _next_folder(self, table: Table) -> str:
-        return f"{table.name}/commit={self._commits[-1]['id']}"
+        """A name that sorts after the table's earlier ones, and differs from that of any failed attempt."""
+        return f"{table.name}/commit={len(self._changes(table)):08d}-{uuid.uuid4().hex[:12]}"
 
     def _write(self, table: Table, rows: DataFrame, retired: list[str]) -> None:
         folders = list(table.folders)
@@ -185,7 +192,7 @@ class Store:
             name = self._next_folder(table)
             rows.write.partitionBy(*folders).parquet(f"{self.root}/{name}")
             added = self._folder.glob(name + "".join(f"/{column}=*" for column in folders))
-            self._commits[-1]["tables"][table.name] = {"added": added, "retired": retired, "schema": schema}
+            self._record(table, added, retired, schema)
 
     def read(self, table: Table, only: FolderFilter | None = None) -> DataFrame:
         """The table as it stands now, or the folders that ``only`` chooses. Later writes do not show."""

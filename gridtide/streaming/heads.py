@@ -17,7 +17,7 @@ from gridtide.recipe import AREA, LABEL, SERIES, SLOT_KEY, STANDARD, TEST, TRAIN
 from gridtide.sources.feeds import FREQUENCY, INDICATOR, MAIN
 from gridtide.sources.inputs import read_feed
 from gridtide.sources.store import Store, Table
-from gridtide.streaming.runner import CATCH_UP, Pace, consume, read_stream
+from gridtide.streaming.runner import CATCH_UP, COMPACTION_BATCHES, Pace, consume, read_stream
 from gridtide.workspace import materialize
 
 FROZEN_PROFILE = Table("minute_means")
@@ -126,6 +126,7 @@ def update_indicator_features(readings: DataFrame, store: Store, recipe: Recipe
             INDICATOR_FEATURES: indicator.average_heads(slots, all_sums, recipe),
         }
     )
+    store.compact(COVERAGE, COMPACTION_BATCHES)
 
 
 def stream_indicator_features(

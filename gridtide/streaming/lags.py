@@ -17,7 +17,7 @@ from gridtide.recipe import LABEL, SERIES, SLOT_KEY, STANDARD, TEST, TRAIN, Reci
 from gridtide.sources.feeds import MAIN
 from gridtide.sources.inputs import distinct_slots, labelled, read_series
 from gridtide.sources.store import Span, Store, Table
-from gridtide.streaming.runner import CATCH_UP, Pace, consume, read_stream
+from gridtide.streaming.runner import CATCH_UP, COMPACTION_BATCHES, Pace, consume, read_stream
 from gridtide.workspace import materialize
 
 ROWS = Table("rows", clock="ts")
@@ -61,6 +61,7 @@ def take_in_rows(arrivals: DataFrame, store: Store, recipe: Recipe = STANDARD) -
     if store.holds(ROWS):
         context = stack(context, _stored_neighbours(store, new_days, reach))
     store.append_all({ROWS: new, DAY_COUNTS: new_days})
+    store.compact(DAY_COUNTS, COMPACTION_BATCHES, lambda counts: summarize(counts, _DAY_KEY, n="sum(n)"))
 
     series = Groups.measure(context, SERIES)
     frame = f"ROWS BETWEEN {reach} PRECEDING AND CURRENT ROW"

@@ -27,13 +27,17 @@ class Pace:
 
 CATCH_UP = Pace()
 
+# A small table that every batch reads in full is compacted once this many batches have added to it.
+COMPACTION_BATCHES = 32
+
 
 def read_stream(spark: SparkSession, source: str, feed: Feed, pace: Pace = CATCH_UP) -> DataFrame:
     """The files of a feed's table as a stream with its declared schema, and null for every missing value."""
     folder, name = Folder(spark, source), f"{feed.table}.parquet"
     if not folder.holds(name):
         raise FileNotFoundError(f"{folder.path} holds no {name}")
-    reader = spark.readStream.schema(feed.schema)
+    # By default the source would pass over a file that is a week older than the newest one.
+    reader = spark.readStream.schema(feed.schema).option("maxFileAge", "36500d")
     if pace.files_per_batch:
         reader = reader.option("maxFilesPerTrigger", pace.files_per_batch)
     # Given a plain path, the file source insists on a folder. A pattern matches a single file too.

@@ -115,7 +115,7 @@ def _deliveries(draw: random.Random, tables: dict[Feed, list[dict]]) -> list[dic
             header = ["ts", *feed.values, *draw.choice([[], ["comment", "comment"]])]
             draw.shuffle(header)
             lines = [",".join(header), "", *(_line(draw, row, header) for row in rows if draw.random() < 0.7)]
-            content = draw.choice(["", "﻿"]) + draw.choice(["\n", "\r\n"]).join(lines) + draw.choice(["", "\n"])
+            content = draw.choice(["", "\N{BOM}"]) + draw.choice(["\n", "\r\n"]).join(lines) + draw.choice(["", "\n"])
             arrival = draw.choice(["11:00", "12:00"])
             files.append(delivery(len(files), f"{feed.name}.csv", content, arrival, area, split))
     return files

@@ -6,11 +6,9 @@ import os
 
 import pytest
 
-from gridtide.operators.groups import GROUP_ROWS_SETTING
-from gridtide.operators.lookup import BROADCAST_CELLS_SETTING
 from gridtide.session import build_session
-
-pytest.register_assert_rewrite("tests.support")
+from tests.awkward import awkward_tables
+from tests.support import TIGHT_LIMITS, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -53,15 +51,7 @@ def configure(spark):
 
 @pytest.fixture
 def tight_limits(configure):
-    """Makes small data take the plans meant for large data: no group fits a task, nothing is broadcast."""
-    configure(
-        {
-            GROUP_ROWS_SETTING: 1,
-            BROADCAST_CELLS_SETTING: 0,
-            "spark.sql.autoBroadcastJoinThreshold": -1,
-            "spark.sql.adaptive.coalescePartitions.enabled": "false",
-        }
-    )
+    configure(TIGHT_LIMITS)
 
 
 @pytest.fixture(params=["groups fit", "groups oversized"])
@@ -83,7 +73,4 @@ def medium_data() -> str:
 
 @pytest.fixture(scope="session")
 def awkward_data(tmp_path_factory) -> str:
-    from tests.awkward import awkward_tables
-    from tests.support import write_tables
-
     return write_tables(tmp_path_factory.mktemp("awkward"), awkward_tables())

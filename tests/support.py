@@ -20,6 +20,8 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame
 
+from gridtide.operators.groups import GROUP_ROWS_SETTING
+from gridtide.operators.lookup import BROADCAST_CELLS_SETTING
 from gridtide.sources.feeds import DELIVERIES, GRID_FEEDS, MEASURES, REVISIONS, Feed
 from gridtide.sources.files import Folder
 from gridtide.sql_definitions import definition
@@ -27,6 +29,14 @@ from gridtide.sql_definitions import definition
 ALL_FEEDS = (*GRID_FEEDS, REVISIONS, DELIVERIES)
 SLOT = timedelta(minutes=15)
 
+# These make small data take the plans meant for large data: no group fits a task, and nothing is broadcast.
+TIGHT_LIMITS = {
+    GROUP_ROWS_SETTING: "1",
+    BROADCAST_CELLS_SETTING: "0",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+}
+
 Tables = Mapping[Feed, Sequence[dict]]
 
 _ARROW_TYPES = {

@@ -2,28 +2,50 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from gridtide.catalog import all_jobs
 from gridtide.sql_definitions import has_definition
-from tests.support import assert_same_rows, defined, write_tables
-
-JOBS = all_jobs()
-pytestmark = pytest.mark.parametrize("name", [name for name in JOBS if has_definition(name)])
-
-
-def test_on_the_sample_data(spark, small_data, name):
-    expected = defined(small_data, name)
-    assert expected.num_rows
-    assert_same_rows(JOBS[name](spark, small_data), expected)
-
-
-def test_on_awkward_rows(spark, awkward_data, either_plan, name):
-    expected = defined(awkward_data, name)
-    assert expected.num_rows
-    assert_same_rows(JOBS[name](spark, awkward_data), expected)
-
-
-def test_on_empty_tables(spark, tmp_path, name):
-    source = write_tables(tmp_path, {})
-    assert_same_rows(JOBS[name](spark, source), defined(source, name))
+from tests.support import TIGHT_LIMITS, assert_same_rows, defined, write_tables
+
+JOBS = {name: job for name, job in all_jobs().items() if has_definition(name)}
+
+# The fixture that gives the input location, and settings for the session.
+SCENARIOS = {
+    "sample": ("small_data", {}),
+    "awkward": ("awkward_data", {}),
+    "oversized": ("awkward_data", TIGHT_LIMITS),
+    "empty": ("empty_data", {}),
+}
+
+
+@pytest.fixture(scope="module")
+def empty_data(tmp_path_factory) -> str:
+    return write_tables(tmp_path_factory.mktemp("empty"), {})
+
+
+@pytest.fixture(scope="module", params=SCENARIOS)
+def scenario(request, spark):
+    """An input location and the pending result of each selected job on it.
+
+    On tiny tables a job mostly waits for planning, so several run at a time.
+    """
+    data, settings = SCENARIOS[request.param]
+    source, session = request.getfixturevalue(data), spark.newSession()
+    for name, value in settings.items():
+        session.conf.set(name, value)
+    tests = (item.callspec.params for item in request.session.items if item.module is request.module)
+    selected = [test["name"] for test in tests if test["scenario"] == request.param]
+    pool = ThreadPoolExecutor(5)
+    yield source, {name: pool.submit(lambda job: job(session, source).toArrow(), JOBS[name]) for name in selected}
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("name", JOBS)
+def test_a_job_equals_its_definition(scenario, empty_data, name):
+    source, results = scenario
+    expected = defined(source, name)
+    assert expected.num_rows or source == empty_data
+    assert_same_rows(results[name].result(), expected)

@@ -91,15 +91,23 @@ def test_bin_edges_are_within_a_fifth_of_a_percent_of_rank(spark, source):
         assert_near_quantile(row.edge, features[row.feature].dropna(), row.edge_no / 32, 0.002)
 
 
-def test_clipping_equals_clipping_the_raw_values(spark, frequency_source, either_plan):
+def assert_clipped_like_raw_values(spark, source: str, max_passes: int) -> None:
     expected = []
-    for _, values in usable_readings(frequency_source).groupby([*SERIES, "meter_id"]).va:
+    for _, values in usable_readings(source).groupby([*SERIES, "meter_id"]).va:
         kept, passes = values.to_numpy() - 50, 0
-        while passes < 10 and (far := abs(kept - kept.mean()) > 3 * kept.std() + 1e-9).any():
+        while passes < max_passes and (far := abs(kept - kept.mean()) > 3 * kept.std() + 1e-9).any():
             kept, passes = kept[~far], passes + 1
         expected.append([len(values), len(kept), passes, kept.mean(), kept.std()])
-    meters = frame(clipped_frequency_stats(spark, frequency_source)).set_index([*SERIES, "meter_id"]).sort_index()
-    np.testing.assert_allclose(meters, expected, rtol=0, atol=1e-10)
+    meters = frame(clipped_frequency_stats(spark, source, max_passes=max_passes))
+    np.testing.assert_allclose(meters.set_index([*SERIES, "meter_id"]).sort_index(), expected, rtol=0, atol=1e-10)
+
+
+def test_clipping_counts_equals_clipping_the_raw_values(spark, frequency_source):
+    assert_clipped_like_raw_values(spark, frequency_source, max_passes=10)
+
+
+def test_clipping_is_the_same_for_oversized_meters(spark, awkward_data, tight_limits):
+    assert_clipped_like_raw_values(spark, awkward_data, max_passes=3)
 
 
 def test_backfitting_cells_equals_backfitting_rows(spark, source):

@@ -38,7 +38,7 @@ from tests.support import (
 def test_rejected_files_and_bad_lines_are_quarantined_whole_with_a_reason(spark, tmp_path):
     # Deliberately corrupted deliveries, made up for the test.
     time = "2022-10-04 10:00:00+02:00"
-    lines = ["﻿va,ts", f"50.1,{time}", "", f"#ERR,{time}", "50,yesterday", f"50,1,{time}", f",{time}"]
+    lines = ["\N{BOM}va,ts", f"50.1,{time}", "", f"#ERR,{time}", "50,yesterday", f"50,1,{time}", f",{time}"]
     files = [
         delivery(1, "frequency.csv", "\r\n".join(lines)),
         delivery(2, "frequency.csv", f"ts,VA\n{time},50"),

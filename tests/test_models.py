@@ -203,6 +203,16 @@ def test_ablation_shows_that_the_calendar_alone_is_not_enough(spark, medium_data
     assert variants.mse["all"] <= min(0.7 * variants.zero_mse["all"], 0.8 * variants.mse["calendar_only"])
 
 
+def test_own_means_hide_a_shift_that_frozen_means_expose(spark, tmp_path):
+    test = [row | {"forecast_wind_onshore": row["forecast_wind_onshore"] / 90} for row in stepped_rows(1, "test", 700)]
+    test[0]["imbalance"] = None
+    source = write_tables(tmp_path, {MAIN: stepped_rows(1, "train", 700) + test})
+    errors = frame(diagnostics.hindsight_gap(spark, source, FEW_TREES)).set_index("means")
+    assert list(errors.n_rows) == [699, 699]
+    assert errors.mse["frozen"] == pytest.approx(mean_square([row["imbalance"] + 100 for row in test[1:]]))
+    assert errors.mse["own"] == 0
+
+
 def test_shortage_probabilities_are_accurate(spark, medium_data, splits):
     chances = frame(imbalance_direction(spark, medium_data)).sort_values(["ts", "area_id"])
     assert list(chances.is_short) == list(splits["test"].imbalance > 0)

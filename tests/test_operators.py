@@ -8,7 +8,7 @@ import pyarrow as pa
 import pytest
 
 from gridtide.operators import distribution
-from gridtide.operators.folds import with_folds, with_group_folds
+from gridtide.operators.folds import with_folds, with_group_folds, with_time_folds
 from gridtide.operators.frames import winners
 from gridtide.operators.groups import GROUP_ROWS_SETTING, Groups, with_running_sums, with_statistics
 from gridtide.operators.lags import with_row_lags, with_slot_history
@@ -111,6 +111,11 @@ def test_earlier_folds_take_the_spare_rows(spark, either_plan, n_rows, sizes):
     assert listed(with_group_folds(rows, Groups.measure(rows, KEY), ["ts"]), "row_no", "fold") == expected
 
 
+def test_wide_rows_get_the_same_folds_even_where_a_fold_ends_within_an_instant(spark):
+    rows = spark.range(23).selectExpr("timestamp_seconds(id div 5 - 2) AS ts", "id % 5 - 3 AS area_id")
+    assert listed(with_time_folds(rows), "fold", by=["ts", "area_id"]) == [0] * 8 + [1] * 8 + [2] * 7
+
+
 def test_own_means_and_a_given_profile_scale_alike(spark):
     times = [at("10:00"), at("2022-10-05 10:00"), at("10:15")]
     rows = to_spark(spark, pd.DataFrame({"key": 1, "ts": times, "x": [1, 3, -0.1], "x_y": [5.0, 7, 9]}))

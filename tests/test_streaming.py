@@ -91,10 +91,13 @@ def test_late_head_readings_go_to_the_side_table(spark, tmp_path):
     assert listed(Store(spark, str(tmp_path / "out")).read(LATE_READINGS), "va") == [50.2]
 
 
-def test_a_late_row_corrects_just_the_next_five_however_far_away(spark):
+def test_a_late_row_corrects_just_the_next_five_however_far_away(spark, monkeypatch):
+    monkeypatch.setattr("gridtide.streaming.lags.COMPACTION_BATCHES", 1)
     rows = [slot_row(at("10:00") + timedelta(days=9 * n), imbalance=float(n)) for n in range(20)]
     store = Store(spark)
-    take_in_rows(spark.createDataFrame(arrow_table(MAIN, rows[:10] + rows[11:])), store)
+    for batch in (rows[11:], rows[:10]):
+        with store.commit():
+            take_in_rows(spark.createDataFrame(arrow_table(MAIN, batch)), store)
     changed = take_in_rows(spark.createDataFrame(arrow_table(MAIN, [rows[10], rows[2]])), store)
     assert listed(changed, "imbalance", "imbalance_delayed_3") == [(n, n - 5) for n in range(10, 16)]
 
