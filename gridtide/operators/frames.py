@@ -13,7 +13,8 @@ from gridtide.functions.literals import quoted, string
 
 
 def _aliased(columns: Mapping[str, str]) -> list[str]:
-    return [f"{sql} AS {quoted(name)}" for name, sql in columns.items()]
+    """An unchanged column gets no alias, or a window beside it would sort and shuffle two copies of it."""
+    return [sql if sql == quoted(name) else f"{sql} AS {quoted(name)}" for name, sql in columns.items()]
 
 
 def extend(rows: DataFrame, /, **columns: str) -> DataFrame:

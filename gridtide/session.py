@@ -1,4 +1,4 @@
-"""The Spark session that the command line starts. The jobs themselves accept any session."""
+"""Session settings. The jobs accept any session; the command line starts the one built here."""
 
 from __future__ import annotations
 
@@ -6,13 +6,17 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-_SETTINGS = {
-    # A stream that runs for weeks would otherwise keep every intermediate result of every batch.
-    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+# These choose between physical plans and never change a result.
+_PLAN_SETTINGS = {
     # Lookups that outgrow a broadcast rely on adaptive execution to split their hot keys.
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # The JVM only ever interprets a longer method, and fusing steps over 50 columns makes such methods.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+}
+
+_APPLICATION_SETTINGS = {
+    # A stream that runs for weeks would otherwise keep every intermediate result of every batch.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # One feature build generates more classes than the default cache holds, and would compile them again.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Unlike the default encoding, this one lets readers skip row groups by time.
@@ -24,5 +28,12 @@ _SETTINGS = {
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or reuse a session. Without ``master``, the one given to ``spark-submit`` applies."""
-    builder = SparkSession.builder.appName("gridtide").config(map={**_SETTINGS, **(settings or {})})
+    builder = SparkSession.builder.appName("gridtide").config(map={**_APPLICATION_SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+def apply_plan_defaults(spark: SparkSession) -> None:
+    """Give a session the planner settings that suit these jobs, except those that it sets itself."""
+    for name, value in _PLAN_SETTINGS.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)

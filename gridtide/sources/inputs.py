@@ -19,6 +19,7 @@ from gridtide.functions.literals import string
 from gridtide.operators.frames import extend, no_rows, stack
 from gridtide.operators.groups import Groups
 from gridtide.recipe import LABEL, SERIES, SLOT_KEY
+from gridtide.session import apply_plan_defaults
 from gridtide.sources.csv_folders import read_feed_csv
 from gridtide.sources.feeds import GRID_FEEDS, MAIN, Feed, conform, without_non_finite
 from gridtide.sources.files import Folder, partition_values
@@ -65,6 +66,7 @@ def _read_hand_made(spark: SparkSession, folder: Folder, feed: Feed, splits: Spl
 
 def read_raw(spark: SparkSession, source: str, feed: Feed, splits: Splits = None) -> DataFrame:
     """A feed with a checked schema and its values as delivered, NaN and copies included."""
+    apply_plan_defaults(spark)
     folder = Folder(spark, source)
     if folder.holds(f"{feed.table}.parquet"):
         rows = conform(read_parquet(spark, [f"{folder.path}/{feed.table}.parquet"], feed), feed)

@@ -7,6 +7,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from gridtide.session import apply_plan_defaults
 from gridtide.sources.feeds import Feed, without_non_finite
 from gridtide.sources.files import Folder, literal
 from gridtide.sources.store import Store
@@ -33,6 +34,7 @@ COMPACTION_BATCHES = 32
 
 def read_stream(spark: SparkSession, source: str, feed: Feed, pace: Pace = CATCH_UP) -> DataFrame:
     """The files of a feed's table as a stream with its declared schema, and null for every missing value."""
+    apply_plan_defaults(spark)
     folder, name = Folder(spark, source), f"{feed.table}.parquet"
     if not folder.holds(name):
         raise FileNotFoundError(f"{folder.path} holds no {name}")
