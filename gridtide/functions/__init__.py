@@ -2,5 +2,5 @@
 
 Every function takes and returns Spark SQL text, for ``F.expr``, ``selectExpr`` or ``where``. The
 feature table needs hundreds of expressions, and text reaches the JVM in one call where ``Column``
-arithmetic takes a round trip per operator. Catalyst sees the same expressions either way.
+arithmetic takes several calls per operator. Catalyst sees the same expressions either way.
 """

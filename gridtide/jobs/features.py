@@ -45,8 +45,10 @@ def feature_table_from_csv(
     """Go from CSV deliveries to the stored feature table, skipping each stage that is up to date."""
     store = Store(spark, output)
     convert_deliveries(read_raw(spark, source, DELIVERIES), store)
-    if store.version(FEATURES) < store.version(SPLIT_FOLDERS):
-        store.replace(FEATURES, read_features(spark, store.root, recipe=recipe))
+    build = f"split folders {store.version(SPLIT_FOLDERS)} by {recipe.as_json()}"
+    if store.last_batch(FEATURES) != build:
+        with store.commit(build):
+            store.replace(FEATURES, read_features(spark, store.root, recipe=recipe))
     return store.read(FEATURES)
 
 

@@ -8,7 +8,7 @@ from gridtide.operators.frames import project
 from gridtide.operators.groups import Groups
 from gridtide.operators.lookup import attach
 from gridtide.plans.history import all_versions, current_versions, original_versions, revised_versions, version_history
-from gridtide.plans.quarter_hours import lag_table
+from gridtide.plans.quarter_hours import combine_wind, delay_real_time, lag_table, with_affected
 from gridtide.recipe import SERIES, SLOT_KEY, STANDARD, Recipe
 from gridtide.sources.feeds import MAIN, MEASURES, REVISIONS
 from gridtide.sources.inputs import distinct_slots, read_feed
@@ -22,9 +22,13 @@ LAGS = Table("lags", key=SLOT_KEY, clock="ts")
 
 
 def store_originals(main: DataFrame, store: Store) -> None:
-    """Start the stored quarter-hour table from the unrevised rows, unless it exists."""
-    if not store.holds(CURRENT_MAIN):
-        store.append(CURRENT_MAIN, original_versions(distinct_slots(main)))
+    """Add the unrevised rows of all slots that the stored quarter-hour table does not have yet."""
+    originals = original_versions(distinct_slots(main))
+    if store.holds(CURRENT_MAIN):
+        originals = materialize(originals.join(store.read(CURRENT_MAIN), list(SLOT_KEY), "left_anti"))
+        if originals.isEmpty():
+            return
+    store.append(CURRENT_MAIN, originals)
 
 
 def merge_revisions(revisions: DataFrame, store: Store) -> None:
@@ -71,7 +75,8 @@ def _differences(old: DataFrame, new: DataFrame) -> DataFrame:
 def lag_refresh(spark: SparkSession, source: str, output: str | None = None, recipe: Recipe = STANDARD) -> DataFrame:
     """Bring the stored lag table in line with the revisions, and report the rows that changed.
 
-    Only series with a revision are computed again, and only rows that differ are written.
+    The first run stores the unrevised lags. Only series with a revision are computed again, only rows within
+    a lag of a revised slot are compared, and only those that differ are written.
     """
     store = Store(spark, output)
     main, revisions = read_feed(spark, source, MAIN), read_feed(spark, source, REVISIONS)
@@ -81,9 +86,11 @@ def lag_refresh(spark: SparkSession, source: str, output: str | None = None, rec
         store.append(LAGS, lag_table(distinct_slots(main), series, recipe))
 
     revised_series = revisions.select(*SERIES).distinct()
-    slots = current_versions(attach(versions, revised_series, SERIES, "left_semi")).where("NOT withdrawn")
-    stored = attach(store.read(LAGS), revised_series, SERIES, "left_semi")
-    changes = materialize(_differences(stored, lag_table(slots, series, recipe)))
+    slots = current_versions(attach(versions, revised_series, SERIES, "left_semi"))
+    flagged = materialize(with_affected(slots, series, "is_revision", recipe))
+    remaining = combine_wind(flagged.where("NOT withdrawn").select(*SLOT_KEY, *MEASURES, "affected"))
+    refreshed = delay_real_time(remaining, series, recipe).where("affected").drop("affected")
+    changes = materialize(_differences(store.matching(LAGS, flagged.where("affected"), SLOT_KEY), refreshed))
     if not changes.isEmpty():
         store.append(LAGS, changes.selectExpr(*SLOT_KEY, "new.*", f"new IS NULL AS {DELETED}"))
     return changes.drop("new")

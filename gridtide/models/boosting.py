@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import json
 from collections.abc import Sequence
-from dataclasses import asdict, dataclass
+from dataclasses import dataclass
 from math import ceil
 
 from pyspark.ml import Estimator, PipelineModel, Transformer
@@ -136,7 +136,7 @@ def save_model(model: PipelineModel, store: Store, recipe: Recipe = STANDARD) ->
     """Save a model with its settings, feature names and recipe. Readers see the older one until it is complete."""
     with store.replace_folder(MODEL) as folder:
         model.save(folder)
-        Folder(store.spark, folder).publish_text(_RECIPE_FILE, json.dumps(asdict(recipe)))
+        Folder(store.spark, folder).publish_text(_RECIPE_FILE, recipe.as_json())
 
 
 def load_model(store: Store, recipe: Recipe = STANDARD) -> PipelineModel:
@@ -144,7 +144,7 @@ def load_model(store: Store, recipe: Recipe = STANDARD) -> PipelineModel:
     if not store.holds(MODEL):
         raise FileNotFoundError(f"{store.root} holds no model")
     folder = Folder(store.spark, store.folders(MODEL)[0])
-    trained_with = json.loads(folder.read_text(_RECIPE_FILE))
-    if trained_with != json.loads(json.dumps(asdict(recipe))):
+    trained_with = folder.read_text(_RECIPE_FILE)
+    if json.loads(trained_with) != json.loads(recipe.as_json()):
         raise ValueError(f"the model was trained with another recipe: {trained_with}")
     return PipelineModel.load(folder.path)

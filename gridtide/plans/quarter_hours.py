@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gridtide.functions.clock import calendar_field, floor_to_raster, holiday_flag, local_time_text
 from gridtide.operators.frames import extend, project
-from gridtide.operators.groups import Groups
+from gridtide.operators.groups import Groups, look_back
 from gridtide.operators.lags import delayed, with_row_lags
 from gridtide.operators.seasonal import Means, Season, fill_with_means, season, seasonal_normalize
 from gridtide.recipe import LABEL, SLOT_KEY, STANDARD, Recipe
@@ -48,6 +48,13 @@ def lag_table(slots: DataFrame, series: Groups, recipe: Recipe = STANDARD) -> Da
     return delay_real_time(combine_wind(slots.select(*SLOT_KEY, *MEASURES)), series, recipe)
 
 
+def with_affected(rows: DataFrame, series: Groups, changed: str, recipe: Recipe = STANDARD) -> DataFrame:
+    """Add ``affected``: true for a ``changed`` row and for the rows whose lags reach back to one."""
+    reach = max(recipe.lags)
+    frame = f"ROWS BETWEEN {reach} PRECEDING AND CURRENT ROW"
+    return look_back(rows, series, ["ts"], {"affected": f"any({changed})"}, reach, frame)
+
+
 def time_of_day(recipe: Recipe = STANDARD) -> Season:
     """The season of equal local hour and minute."""
     return season("time_of_day", zone=recipe.zone)

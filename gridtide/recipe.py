@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+import json
+from dataclasses import asdict, dataclass
 
 # A series is one control area in one split. Nothing crosses from one series to another.
 AREA = ("area_id",)
@@ -56,5 +57,9 @@ class Recipe:
         """Rows between a slot and each of its delayed values, nearest first."""
         return range(self.first_lag, self.first_lag + self.n_lags)
 
+    def as_json(self) -> str:
+        """The settings as text, to store with whatever was made by them."""
+        return json.dumps(asdict(self))
+
 
 STANDARD = Recipe()

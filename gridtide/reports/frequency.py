@@ -11,7 +11,7 @@ from gridtide.functions import clock
 from gridtide.functions.literals import double
 from gridtide.functions.signals import frequency_deviation, nominal_deviation
 from gridtide.operators import distribution
-from gridtide.operators.frames import extend, fan_out, project, spread, summarize
+from gridtide.operators.frames import extend, fan_out, project, summarize
 from gridtide.operators.runs import IN_BLOCK, METER_BLOCK, find_runs, latest_readings
 from gridtide.recipe import LABEL, METER, SERIES, SLOT_KEY, STANDARD, Recipe
 from gridtide.sources.feeds import FREQUENCY, RESERVE_PRODUCTS
@@ -33,7 +33,9 @@ def frequency_resample(spark: SparkSession, source: str, rasters: Sequence[int]
     finest = extend(readings, ts=clock.floor_to_raster("ts", gcd(*rasters)))
     period = clock.raster_number("ts", lcm(*rasters) * clock.MINUTE)
     periods = distribution.value_groups(extend(readings, period=period), [*SERIES, "period"], "va")
-    counts = spread(extend(distribution.value_counts(finest, SLOT_KEY, "va"), period=period), periods.keys)
+    counts = extend(distribution.value_counts(finest, SLOT_KEY, "va"), period=period)
+    if not periods.oversized:
+        counts = counts.repartition(*periods.keys)
     variants = [{"raster_minutes": minutes, "ts": clock.floor_to_raster("ts", minutes)} for minutes in rasters]
     return distribution.describe(
         fan_out(counts, [*periods.keys, "value", "n"], variants),

@@ -1,7 +1,7 @@
 """Parsing delivered CSV files, one per row, whose headers and lines cannot be trusted.
 
 Spark's CSV reader needs one column order for all files and cannot number lines, so the text is split
-with built-in string functions. All three kinds of file are parsed in one scan, without a shuffle.
+with built-in string functions. All three kinds of file are parsed in one scan.
 """
 
 from __future__ import annotations
@@ -18,6 +18,7 @@ from gridtide.sources.feeds import GRID_FEEDS, Feed
 
 FILE_COLUMNS = ("file_id", "file_name", *SERIES, "received_at")
 _VALUES = tuple(name for feed in GRID_FEEDS for name in feed.values)
+_CHUNK_LINES = 2000
 _FIRST_LINE = r"regexp_extract(content, r'(?s)\A\x{FEFF}?(.*?)(?:\r?\n|\z)', 1)"
 
 
@@ -47,6 +48,20 @@ def _check_headers(files: DataFrame) -> DataFrame:
     return extend(judged, status="IF(required IS NULL, 'ignored', nvl2(rejection, 'rejected', 'loaded'))")
 
 
+def _numbered_lines(checked: DataFrame) -> DataFrame:
+    """One row per line of a loaded file, and one for the whole of any other file.
+
+    Parsing text costs far more than moving it, so the lines are dealt out in chunks first. A huge file then
+    occupies many tasks rather than one.
+    """
+    about_file = [*FILE_COLUMNS, "status", "rejection", "n_fields", "places"]
+    split_up = project(checked, about_file, lines=r"IF(status = 'loaded', split(content, r'\r?\n'), array(content))")
+    chunks = f"transform(sequence(1, size(lines), {_CHUNK_LINES}), n -> struct(n, slice(lines, n, {_CHUNK_LINES})))"
+    chunked = split_up.selectExpr(*about_file, f"inline({chunks}) AS (first_line, chunk)")
+    lines = chunked.hint("rebalance", "file_id", "first_line").selectExpr("*", "posexplode(chunk) AS (place, text)")
+    return project(lines, [*about_file, "text"], line_no="first_line + place")
+
+
 def parse_deliveries(files: DataFrame) -> DataFrame:
     """One row for line 1 of every file, and one for each later non-empty line of a loaded file.
 
@@ -54,22 +69,20 @@ def parse_deliveries(files: DataFrame) -> DataFrame:
     name. Later lines are ``good``, with ``ts`` and their feed's values, or ``bad``. Rejected files and bad
     lines have a ``reason`` and their whole ``text``.
     """
-    split_up = r"posexplode(IF(status = 'loaded', split(content, r'\r?\n'), array(content))) AS (line_index, text)"
-    lines = _check_headers(files).selectExpr(*FILE_COLUMNS, "status", "rejection", "n_fields", "places", split_up)
-    fields = extend(lines.where("line_index = 0 OR text != ''"), fields="IF(line_index > 0, split(text, ','), NULL)")
+    lines = _numbered_lines(_check_headers(files)).where("line_no = 1 OR text != ''")
+    fields = extend(lines, fields="IF(line_no > 1, split(text, ','), NULL)")
     values = {name: parse_measurement(f"get(fields, places[{n}])") for n, name in enumerate(_VALUES, 1)}
     parsed = extend(fields, ts=parse_instant("get(fields, places[0])"), **values)
     bad_numbers = " ".join(f"WHEN abs({name}) >= double('inf') THEN 'bad number in {name}'" for name in _VALUES)
     explained = extend(
         parsed,
-        reason=f"""CASE WHEN line_index = 0 THEN rejection
+        reason=f"""CASE WHEN line_no = 1 THEN rejection
             WHEN size(fields) != n_fields THEN 'wrong field count'
             WHEN ts IS NULL THEN 'bad time' {bad_numbers} END""",
     )
     return project(
         explained,
-        [*FILE_COLUMNS, "ts", *_VALUES, "reason"],
-        line_no="line_index + 1",
-        outcome="IF(line_index = 0, status, nvl2(reason, 'bad', 'good'))",
+        [*FILE_COLUMNS, "line_no", "ts", *_VALUES, "reason"],
+        outcome="IF(line_no = 1, status, nvl2(reason, 'bad', 'good'))",
         text="nvl2(reason, text, NULL)",
     )

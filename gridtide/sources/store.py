@@ -118,6 +118,10 @@ class Store:
         """The number of the last commit that wrote the table, or -1."""
         return max((change["commit"] for change in self._changes(table)), default=-1)
 
+    def last_batch(self, table: Table) -> str | None:
+        """The batch recorded by the last commit that wrote the table."""
+        return self._commits[self.version(table)]["batch"] if self.holds(table) else None
+
     def holds(self, table: Table) -> bool:
         """Whether the table has been written, with or without rows."""
         return self.version(table) >= 0

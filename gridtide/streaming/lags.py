@@ -10,9 +10,9 @@ from gridtide.jobs.revisions import LAGS
 from gridtide.models import boosting
 from gridtide.models.boosting import DEFAULT_TREES, TreeSettings
 from gridtide.operators.frames import extend, stack, summarize
-from gridtide.operators.groups import Groups, look_back
+from gridtide.operators.groups import Groups
 from gridtide.operators.lookup import attach
-from gridtide.plans.quarter_hours import combine_wind, delay_real_time, lag_table
+from gridtide.plans.quarter_hours import combine_wind, delay_real_time, lag_table, with_affected
 from gridtide.recipe import LABEL, SERIES, SLOT_KEY, STANDARD, TEST, TRAIN, Recipe
 from gridtide.sources.feeds import MAIN
 from gridtide.sources.inputs import distinct_slots, labelled, read_series
@@ -52,20 +52,18 @@ def _stored_neighbours(store: Store, new_days: DataFrame, reach: int) -> DataFra
 
 def take_in_rows(arrivals: DataFrame, store: Store, recipe: Recipe = STANDARD) -> DataFrame:
     """Store the quarter-hour rows that are new, and return the lag rows that they add or change."""
-    reach = max(recipe.lags)
     new = materialize(combine_wind(distinct_slots(arrivals.drop("received_at"))))
     if store.holds(ROWS):
         new = materialize(new.join(store.matching(ROWS, new, SLOT_KEY), list(SLOT_KEY), "left_anti"))
     new_days = summarize(_with_day(new), _DAY_KEY, n="count(*)")
     context = extend(new, is_new="true")
     if store.holds(ROWS):
-        context = stack(context, _stored_neighbours(store, new_days, reach))
+        context = stack(context, _stored_neighbours(store, new_days, max(recipe.lags)))
     store.append_all({ROWS: new, DAY_COUNTS: new_days})
     store.compact(DAY_COUNTS, COMPACTION_BATCHES, lambda counts: summarize(counts, _DAY_KEY, n="sum(n)"))
 
     series = Groups.measure(context, SERIES)
-    frame = f"ROWS BETWEEN {reach} PRECEDING AND CURRENT ROW"
-    flagged = look_back(context, series, ["ts"], {"affected": "any(is_new)"}, reach, frame)
+    flagged = with_affected(context, series, "is_new", recipe)
     return delay_real_time(flagged, series, recipe).where("affected").drop("is_new", "affected")
 
 

@@ -4,9 +4,8 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -50,16 +49,6 @@ def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
     return rows, rows.count()
 
 
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep ``rows`` in the executors' cache for the length of a block."""
-    rows.persist()
-    try:
-        yield rows
-    finally:
-        rows.unpersist()
-
-
 def concurrently(
     spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item], threads: int = 8
 ) -> list[Result]:

@@ -18,7 +18,7 @@ from gridtide.jobs.ingest import LEDGER, QUARANTINE, csv_to_split_folders, load_
 from gridtide.jobs.revisions import LAGS, lag_refresh, merge_main_revisions, revised_main
 from gridtide.operators.groups import Groups
 from gridtide.plans.quarter_hours import lag_table
-from gridtide.recipe import SERIES
+from gridtide.recipe import SERIES, Recipe
 from gridtide.sources.feeds import DELIVERIES, FREQUENCY, GRID_FEEDS, MAIN, REVISIONS
 from gridtide.sources.inputs import read_feed
 from gridtide.sources.store import Store
@@ -56,6 +56,13 @@ def test_rejected_files_and_bad_lines_are_quarantined_whole_with_a_reason(spark,
     ]
 
 
+def test_a_long_file_keeps_its_line_numbers(spark, tmp_path):
+    numbers = range(2, 4002)
+    content = "ts,va\n" + "\n".join(f"2022-10-04 10:00:00+02:00,{number}" for number in numbers)
+    loaded = load_frequency_csv(spark, write_tables(tmp_path, {DELIVERIES: [delivery(1, "frequency.csv", content)]}))
+    assert listed(loaded, "line_no", "va", by=["line_no"]) == [(number, number) for number in numbers]
+
+
 def test_conversion_survives_stops_and_new_deliveries_and_then_changes_nothing(spark, awkward_data, tmp_path):
     files, output = awkward_tables()[DELIVERIES], tmp_path / "out"
     source = write_tables(tmp_path, {DELIVERIES: files[:20]})
@@ -86,6 +93,8 @@ def test_the_run_from_csv_goes_on_with_the_first_unfinished_stage(spark, awkward
     resumed = feature_table_from_csv(spark, awkward_data, str(tmp_path))
     assert_same_rows(resumed, defined(awkward_data, "feature_table_from_csv"))
     assert files_under(tmp_path / "inputs") | files_under(tmp_path / LEDGER.name) == converted
+    rebuilt = feature_table_from_csv(spark, awkward_data, str(tmp_path), Recipe(n_lags=1))
+    assert "solar_delayed_1" not in rebuilt.columns
 
 
 def test_rebuilding_some_dates_leaves_the_others_untouched(spark, tmp_path):
@@ -116,10 +125,11 @@ def test_the_minute_profile_resumes_and_counts_each_month_once(spark, awkward_da
 
 def test_revisions_merge_alike_in_any_batches_and_a_stop_leaves_the_old_table(spark, awkward_data, tmp_path):
     tables, output = awkward_tables(), str(tmp_path / "out")
-    batches = [write_tables(tmp_path / str(n), {**tables, REVISIONS: tables[REVISIONS][n::3]}) for n in range(3)]
+    parts = [{MAIN: tables[MAIN][: 100 if n else None], REVISIONS: tables[REVISIONS][n::3]} for n in range(3)]
+    batches = [write_tables(tmp_path / str(n), part) for n, part in enumerate(parts)]
     first = merge_main_revisions(spark, batches[2], output).toArrow()
     with stopped_at_commit(1):
-        merge_main_revisions(spark, batches[0], output)
+        merge_main_revisions(spark, batches[1], output)
     assert_same_rows(revised_main(Store(spark, output)), first)
     for batch in batches:
         merged = merge_main_revisions(spark, batch, output)

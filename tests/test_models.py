@@ -156,7 +156,8 @@ def test_features_are_matched_by_name_and_recipe(spark, stepped_features):
     save_model(fit_boosted_trees(train, FEW_TREES), store)
     model = load_model(store)
     reordered = test.select("dayofweek", test.colRegex("`(?!dayofweek).*`"))
-    assert_same_rows(predict(model, reordered).select("ts", "prediction"), test.selectExpr("ts", "imbalance prediction"))
+    expected = test.selectExpr("ts", "imbalance AS prediction")
+    assert_same_rows(predict(model, reordered).select("ts", "prediction"), expected)
     with pytest.raises(SchemaError, match="indicator"):
         predict(model, test.drop("indicator"))
     with pytest.raises(ValueError, match="another recipe"):
