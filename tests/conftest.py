@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from gridtide.session import build_session
+from gridtide.sources.files import Folder
 from tests.awkward import awkward_tables
-from tests.support import TIGHT_LIMITS, write_tables
+from tests.support import TIGHT_LIMITS, publish_unless_stopped, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -33,6 +35,21 @@ def spark(tmp_path_factory):
     session.stop()
 
 
+@pytest.fixture(scope="module")
+def background(spark):
+    """Starts work that tests will ask for later. On small tables one job at a time leaves most cores idle."""
+    pool = ThreadPoolExecutor(5)
+    yield pool.submit
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.fixture(scope="session", autouse=True)
+def stoppable_commits():
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(Folder, "publish_text", publish_unless_stopped)
+        yield
+
+
 @pytest.fixture
 def configure(spark):
     """Changes session settings for one test."""

@@ -6,9 +6,7 @@ import uuid
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from datetime import UTC, datetime, timedelta
-from itertools import count
 from pathlib import Path
-from unittest.mock import patch
 from zoneinfo import ZoneInfo
 
 import duckdb
@@ -165,19 +163,25 @@ class Stop(Exception):
     """Stands for a job being killed."""
 
 
+# For a store's root: what to do at each of its next commits.
+_planned_stops: dict[str, Iterator[str]] = {}
+_publish = Folder.publish_text
+
+
+def publish_unless_stopped(folder: Folder, name: str, text: str) -> None:
+    fate = next(_planned_stops.get(folder.path, iter([])), "go on")
+    if fate != "stop before":
+        _publish(folder, name, text)
+    if fate != "go on":
+        raise Stop("stopped by the test")
+
+
 @contextmanager
-def stopped_at_commit(number: int, published: bool = False) -> Iterator[None]:
-    """Expect the block to die at its ``number``-th commit, just before or just after publishing it."""
-    publish, calls = Folder.publish_text, count(1)
-
-    def dying(folder: Folder, name: str, text: str) -> None:
-        fatal = name.startswith("_commits/") and next(calls) == number
-        if published or not fatal:
-            publish(folder, name, text)
-        if fatal:
-            raise Stop("stopped by the test")
-
-    with patch.object(Folder, "publish_text", dying), pytest.raises(Exception, match="stopped by the test"):
+def stopped_at_commit(root: str | Path, number: int, published: bool = False) -> Iterator[None]:
+    """Expect the block to die at its ``number``-th commit to a store, just before or after publishing it."""
+    root = "file:" + str(root).removeprefix("file:")
+    _planned_stops[root] = iter(["go on"] * (number - 1) + ["stop after" if published else "stop before"])
+    with pytest.raises(Exception, match="stopped by the test"):
         yield
 
 

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from concurrent.futures import ThreadPoolExecutor
-
 import pytest
 
 from gridtide.catalog import all_jobs
@@ -27,20 +25,15 @@ def empty_data(tmp_path_factory) -> str:
 
 
 @pytest.fixture(scope="module", params=SCENARIOS)
-def scenario(request, spark):
-    """An input location and the pending result of each selected job on it.
-
-    On tiny tables a job mostly waits for planning, so several run at a time.
-    """
+def scenario(request, spark, background):
+    """An input location and the pending result of each selected job on it."""
     data, settings = SCENARIOS[request.param]
     source, session = request.getfixturevalue(data), spark.newSession()
     for name, value in settings.items():
         session.conf.set(name, value)
     tests = (item.callspec.params for item in request.session.items if item.module is request.module)
     selected = [test["name"] for test in tests if test["scenario"] == request.param]
-    pool = ThreadPoolExecutor(5)
-    yield source, {name: pool.submit(lambda job: job(session, source).toArrow(), JOBS[name]) for name in selected}
-    pool.shutdown(cancel_futures=True)
+    return source, {name: background(lambda job: job(session, source).toArrow(), JOBS[name]) for name in selected}
 
 
 @pytest.mark.parametrize("name", JOBS)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import timedelta
+from itertools import product
 from math import ceil, floor
 
 import numpy as np
@@ -39,6 +40,23 @@ def frequency_source(request) -> str:
     return request.getfixturevalue(request.param)
 
 
+@pytest.fixture(scope="module")
+def result_of(spark, background, awkward_data, medium_data):
+    """Gives the result of one of these jobs on either data set."""
+    jobs = [
+        sketches.approx_feature_bins,
+        seasonal_backfit,
+        ridge_baseline,
+        robust_frequency_response,
+        baseline_skill_interval,
+        daily_shape_clusters,
+    ]
+    session = spark.newSession()
+    runs = product(jobs, [awkward_data, medium_data])
+    pending = {run: background(lambda job, source: job(session, source).toArrow(), *run) for run in runs}
+    return lambda job, source: pending[job, source].result()
+
+
 def usable_readings(source: str) -> pd.DataFrame:
     readings = frame(defined(source, "frequency_readings")).dropna(subset="va")
     return readings.assign(local_month=readings.wall.dt.to_period("M").dt.start_time.dt.date)
@@ -81,10 +99,10 @@ def test_distinct_seconds_are_within_five_percent(spark, frequency_source):
     assert list(estimates.all_seconds) == pytest.approx(list(overall[estimates.local_month]), rel=0.05, abs=2)
 
 
-def test_bin_edges_are_within_a_fifth_of_a_percent_of_rank(spark, source):
+def test_bin_edges_are_within_a_fifth_of_a_percent_of_rank(result_of, source):
     train = frame(defined(source, "feature_table")).query("split == 'train'")
     features = train.select_dtypes("float").drop(columns="imbalance").dropna(axis="columns", how="all")
-    edges = frame(sketches.approx_feature_bins(spark, source))
+    edges = frame(result_of(sketches.approx_feature_bins, source))
     assert len(edges) == 31 * features.shape[1]
     for row in edges.itertuples():
         assert row.n_values == features[row.feature].count()
@@ -110,17 +128,17 @@ def test_clipping_is_the_same_for_oversized_meters(spark, awkward_data, tight_li
     assert_clipped_like_raw_values(spark, awkward_data, max_passes=3)
 
 
-def test_backfitting_cells_equals_backfitting_rows(spark, source):
+def test_backfitting_cells_equals_backfitting_rows(result_of, source):
     rows = frame(defined(source, "distinct_main")).dropna(subset="consumption_actual").sort_values([*SERIES, "ts"])
     values, series, weekly = rows.consumption_actual, [rows.area_id, rows.split], 0
     for _ in range(10):
         daily = (values - weekly).groupby([*series, rows.wall.dt.hour, rows.wall.dt.minute]).transform("mean")
         weekly = (values - daily).groupby([*series, rows.wall.dt.dayofweek]).transform("mean")
-    effects = frame(seasonal_backfit(spark, source)).set_index([*SERIES, "ts"]).sort_index()
+    effects = frame(result_of(seasonal_backfit, source)).set_index([*SERIES, "ts"]).sort_index()
     np.testing.assert_allclose(effects, np.column_stack([daily, weekly, values - daily - weekly]), rtol=0, atol=1e-7)
 
 
-def test_ridge_equals_the_closed_form(spark, source):
+def test_ridge_equals_the_closed_form(result_of, source):
     rows = frame(defined(source, "feature_table")).dropna(subset="imbalance")
     features, is_training = rows.iloc[:, 4:], rows.split == "train"
     spread = features[is_training].std(ddof=0)
@@ -128,7 +146,7 @@ def test_ridge_equals_the_closed_form(spark, source):
     x, y = scores[is_training], rows.imbalance[is_training].to_numpy()
     weights = np.linalg.solve(x.T @ x / len(x) + 0.1 * np.eye(50), x.T @ (y - y.mean()) / len(x))
     squares = (y.mean() + scores @ weights - rows.imbalance) ** 2
-    errors = frame(ridge_baseline(spark, source)).sort_values(SERIES)
+    errors = frame(result_of(ridge_baseline, source)).sort_values(SERIES)
     np.testing.assert_allclose(errors.mse, squares.groupby([rows.area_id, rows.split]).mean(), rtol=1e-9)
 
 
@@ -139,22 +157,22 @@ def test_ridge_needs_training_rows_but_no_spread_in_them(spark, tmp_path):
     assert listed(ridge_baseline(spark, source), "mse", by=["split"]) == [9, 0]
 
 
-def test_the_frequency_response_has_the_least_loss(spark, source):
+def test_the_frequency_response_has_the_least_loss(result_of, source):
     heads = usable_readings(source).query("in_head and split == 'train'")
     medians = (heads.groupby([*SERIES, "slot"]).va.median() - 50).rename("x").rename_axis([*SERIES, "ts"])
     points = frame(defined(source, "distinct_main")).dropna(subset="imbalance").join(medians, [*SERIES, "ts"], "inner")
     areas = [area for _, area in points.groupby("area_id") if np.ptp(area.x) > 1e-6]
-    fits = frame(robust_frequency_response(spark, source)).sort_values("area_id")
+    fits = frame(result_of(robust_frequency_response, source)).sort_values("area_id")
     assert list(fits.n_slots) == [len(area) for area in areas]
     least = [least_huber_loss(area.x, area.imbalance) for area in areas]
     assert list(fits.mean_loss) == pytest.approx(least, rel=1e-5, abs=1e-7)
 
 
-def test_the_resampled_interval_matches_the_analytic_one(spark, source):
+def test_the_resampled_interval_matches_the_analytic_one(result_of, source):
     labels = frame(defined(source, "distinct_main")).dropna(subset="imbalance")
     earlier = labels.assign(ts=labels.ts + timedelta(minutes=30)).set_index([*SERIES, "ts"]).imbalance.rename("earlier")
     pairs = labels.join(earlier, [*SERIES, "ts"], "inner").eval("gain = imbalance**2 - (imbalance - earlier)**2")
-    intervals = frame(baseline_skill_interval(spark, source)).sort_values("split")
+    intervals = frame(result_of(baseline_skill_interval, source)).sort_values("split")
     for result, (_, rows) in zip(intervals.itertuples(), pairs.groupby("split"), strict=True):
         days, mean = rows.groupby(["area_id", rows.wall.dt.date]).gain, rows.gain.mean()
         assert (result.n_rows, result.n_blocks, result.mean_gain) == pytest.approx((len(rows), len(days), mean))
@@ -165,11 +183,11 @@ def test_the_resampled_interval_matches_the_analytic_one(spark, source):
             assert 1.3 <= (mean - result.low) / error <= 2.8 and 1.3 <= (result.high - mean) / error <= 2.8
 
 
-def test_days_are_nearest_to_their_own_cluster(spark, source):
+def test_days_are_nearest_to_their_own_cluster(result_of, source):
     rows = frame(defined(source, "distinct_main")).query("consumption_actual > 0")
     relative = rows.consumption_actual / rows.groupby(SERIES).consumption_actual.transform("mean")
     expected = relative.groupby([rows.area_id, rows.split, rows.wall.dt.date, rows.wall.dt.hour.rename("hour")]).mean()
-    days = frame(daily_shape_clusters(spark, source)).sort_values([*SERIES, "local_date"])
+    days = frame(result_of(daily_shape_clusters, source)).sort_values([*SERIES, "local_date"])
     curves = np.stack(days.curve)
     np.testing.assert_allclose(curves, expected.unstack().dropna())
 

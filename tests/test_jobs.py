@@ -66,12 +66,12 @@ def test_a_long_file_keeps_its_line_numbers(spark, tmp_path):
 def test_conversion_survives_stops_and_new_deliveries_and_then_changes_nothing(spark, awkward_data, tmp_path):
     files, output = awkward_tables()[DELIVERIES], tmp_path / "out"
     source = write_tables(tmp_path, {DELIVERIES: files[:20]})
-    with stopped_at_commit(1):
+    with stopped_at_commit(output, 1):
         csv_to_split_folders(spark, source, str(output))
     write_tables(tmp_path, {DELIVERIES: files[20:40]})
     csv_to_split_folders(spark, source, str(output))
     write_tables(tmp_path, {DELIVERIES: files[40:]})
-    with stopped_at_commit(2):
+    with stopped_at_commit(output, 2):
         csv_to_split_folders(spark, source, str(output))
 
     expected = defined(awkward_data, "csv_to_split_folders")
@@ -87,7 +87,7 @@ def test_conversion_survives_stops_and_new_deliveries_and_then_changes_nothing(s
 
 
 def test_the_run_from_csv_goes_on_with_the_first_unfinished_stage(spark, awkward_data, tmp_path):
-    with stopped_at_commit(3):
+    with stopped_at_commit(tmp_path, 3):
         feature_table_from_csv(spark, awkward_data, str(tmp_path))
     converted = files_under(tmp_path / "inputs") | files_under(tmp_path / LEDGER.name)
     resumed = feature_table_from_csv(spark, awkward_data, str(tmp_path))
@@ -104,7 +104,7 @@ def test_rebuilding_some_dates_leaves_the_others_untouched(spark, tmp_path):
     before = Store(spark, output).folders(COMPACTED)
 
     corrected = write_tables(tmp_path / "new", {FREQUENCY: [reading(ts, 51) for ts in times if "10-31" not in ts]})
-    with stopped_at_commit(1):
+    with stopped_at_commit(output, 1):
         frequency_compaction(spark, corrected, output)
     rebuilt = frequency_compaction(spark, corrected, output, date(2022, 10, 30), date(2022, 10, 31))
     assert listed(rebuilt, "va") == [49, 51, 51, 49]
@@ -115,7 +115,7 @@ def test_the_minute_profile_resumes_and_counts_each_month_once(spark, awkward_da
     output = str(tmp_path)
     early = incremental_minute_profile(spark, awkward_data, output, last_date=date(2022, 11, 29))
     assert set(listed(early, "batch_month", by=["minute"])) == {date(2022, 10, 1)}
-    with stopped_at_commit(2):
+    with stopped_at_commit(output, 2):
         incremental_minute_profile(spark, awkward_data, output)
     merge_month(monthly_totals(read_feed(spark, awkward_data, FREQUENCY)), date(2022, 10, 1), Store(spark, output))
     expected = defined(awkward_data, "incremental_minute_profile")
@@ -128,7 +128,7 @@ def test_revisions_merge_alike_in_any_batches_and_a_stop_leaves_the_old_table(sp
     parts = [{MAIN: tables[MAIN][: 100 if n else None], REVISIONS: tables[REVISIONS][n::3]} for n in range(3)]
     batches = [write_tables(tmp_path / str(n), part) for n, part in enumerate(parts)]
     first = merge_main_revisions(spark, batches[2], output).toArrow()
-    with stopped_at_commit(1):
+    with stopped_at_commit(output, 1):
         merge_main_revisions(spark, batches[1], output)
     assert_same_rows(revised_main(Store(spark, output)), first)
     for batch in batches:

@@ -60,8 +60,25 @@ def stepped_features(spark, stepped_data):
 
 
 @pytest.fixture(scope="module")
-def tuned(spark, medium_data, tmp_path_factory):
-    """The folder and the report of a full training job."""
+def on_medium_data(spark, background, medium_data):
+    """Gives the result of one of these jobs with default settings."""
+    jobs = [
+        diagnostics.walk_forward_backtest,
+        diagnostics.early_stopping_curve,
+        diagnostics.feature_importance,
+        diagnostics.feature_group_ablation,
+        imbalance_direction,
+        prediction_intervals,
+        per_area_models,
+    ]
+    session = spark.newSession()
+    pending = {job: background(lambda job: job(session, medium_data).toArrow(), job) for job in jobs}
+    return lambda job: pending[job].result()
+
+
+@pytest.fixture(scope="module")
+def tuned(spark, medium_data, on_medium_data, tmp_path_factory):
+    """The folder and the report of a full training job, which runs while the other jobs do."""
     folder = str(tmp_path_factory.mktemp("model"))
     return folder, training.train_job(spark, medium_data, folder).first()
 
@@ -170,13 +187,13 @@ def test_a_backtest_month_is_scored_by_a_model_that_never_saw_it(spark, tmp_path
     assert listed(months, "n_train", "n_test", "mse", by=["local_month"]) == [(388, 312, 0), (700, 50, 200**2)]
 
 
-def test_the_backtest_beats_zero_given_enough_rows(spark, medium_data):
-    months = frame(diagnostics.walk_forward_backtest(spark, medium_data)).query("n_train >= 1000 and n_test >= 1000")
+def test_the_backtest_beats_zero_given_enough_rows(on_medium_data):
+    months = frame(on_medium_data(diagnostics.walk_forward_backtest)).query("n_train >= 1000 and n_test >= 1000")
     assert len(months) and (months.mse <= 0.9 * months.zero_mse).all()
 
 
-def test_the_learning_curve_falls_and_marks_its_best_point(spark, medium_data, splits):
-    curve = frame(diagnostics.early_stopping_curve(spark, medium_data)).sort_values("n_trees", ignore_index=True)
+def test_the_learning_curve_falls_and_marks_its_best_point(on_medium_data, splits):
+    curve = frame(on_medium_data(diagnostics.early_stopping_curve)).sort_values("n_trees", ignore_index=True)
     validation = splits["train"].imbalance.iloc[-(len(splits["train"]) // 3) :]
     assert list(curve.n_trees) == list(range(1, 31))
     assert (curve.n_valid[0], curve.zero_rmse[0] ** 2) == pytest.approx((len(validation), mean_square(validation)))
@@ -192,12 +209,12 @@ def test_importance_goes_to_the_planted_feature_and_ties_keep_table_order(spark,
     assert ranking.set_index("feature").n_values[["hour", "indicator"]].tolist() == [900, 0]
 
 
-def test_the_indicator_is_among_the_most_important_features(spark, medium_data):
-    assert "indicator" in listed(diagnostics.feature_importance(spark, medium_data), "feature", by=["place"])[:5]
+def test_the_indicator_is_among_the_most_important_features(on_medium_data):
+    assert "indicator" in listed(on_medium_data(diagnostics.feature_importance), "feature", by=["place"])[:5]
 
 
-def test_ablation_shows_that_the_calendar_alone_is_not_enough(spark, medium_data):
-    variants = frame(diagnostics.feature_group_ablation(spark, medium_data)).set_index("variant")
+def test_ablation_shows_that_the_calendar_alone_is_not_enough(on_medium_data):
+    variants = frame(on_medium_data(diagnostics.feature_group_ablation)).set_index("variant")
     sizes = {"all": 50, "no_frequency": 46, "no_indicator": 49, "no_lags": 10, "calendar_only": 4}
     assert variants.n_features.to_dict() == sizes
     np.testing.assert_allclose(variants.mse_increase, variants.mse - variants.mse["all"])
@@ -214,16 +231,16 @@ def test_own_means_hide_a_shift_that_frozen_means_expose(spark, tmp_path):
     assert errors.mse["own"] == 0
 
 
-def test_shortage_probabilities_are_accurate(spark, medium_data, splits):
-    chances = frame(imbalance_direction(spark, medium_data)).sort_values(["ts", "area_id"])
+def test_shortage_probabilities_are_accurate(on_medium_data, splits):
+    chances = frame(on_medium_data(imbalance_direction)).sort_values(["ts", "area_id"])
     assert list(chances.is_short) == list(splits["test"].imbalance > 0)
     assert (chances.predicted_short == (chances.probability >= 0.5)).all()
     assert (chances.predicted_short == chances.is_short).mean() >= 0.68
     assert mean_square(chances.probability - chances.is_short) <= 0.21
 
 
-def test_intervals_hold_their_share_and_are_narrower_than_the_labels_own(spark, medium_data, splits):
-    ranges = frame(prediction_intervals(spark, medium_data))
+def test_intervals_hold_their_share_and_are_narrower_than_the_labels_own(on_medium_data, splits):
+    ranges = frame(on_medium_data(prediction_intervals))
     assert len(ranges) == len(splits["test"]) and (ranges.q20 <= ranges.q80).all()
     assert 0.1 <= (ranges.imbalance < ranges.q20).mean() <= 0.32
     assert 0.1 <= (ranges.imbalance > ranges.q80).mean() <= 0.32
@@ -236,8 +253,8 @@ def test_a_single_training_row_still_gives_chances_and_ranges(spark, tmp_path):
     assert listed(prediction_intervals(spark, source, FEW_TREES), "q20", "q80") == [(-5, -5)]
 
 
-def test_area_models_beat_zero(spark, medium_data, splits):
-    scored = frame(per_area_models(spark, medium_data))
+def test_area_models_beat_zero(on_medium_data, splits):
+    scored = frame(on_medium_data(per_area_models))
     assert len(scored) == len(splits["test"])
     assert list(scored.n_train) == list(scored.area_id.map(splits["train"].area_id.value_counts()).fillna(0))
     trained = scored.query("n_train >= 300")

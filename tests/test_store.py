@@ -33,7 +33,7 @@ def test_later_commits_update_insert_and_delete_by_key(spark):
 def test_a_stopped_commit_shows_in_no_table(spark):
     store = Store(spark)
     store.append(LOG, rows(spark, (1, "first")))
-    with stopped_at_commit(1), store.commit("batch"):
+    with stopped_at_commit(store.root, 1), store.commit("batch"):
         store.append_all({LOG: rows(spark, (2, "lost")), KEYED: rows(spark, (2, "lost"))})
         assert listed(store.read(LOG), "note") == ["first", "lost"]
     for view in (store, Store(spark, store.root)):

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import timedelta
+from types import SimpleNamespace
 
 import numpy as np
 import pytest
@@ -51,19 +52,29 @@ def land_in_pieces(folder, tables, n_pieces: int) -> str:
     return write_tables(folder, {})
 
 
-@pytest.mark.parametrize("name", STREAMS)
-def test_batches_and_stops_do_not_change_the_result(spark, awkward_data, tmp_path, name):
-    tables, output = awkward_tables(), str(tmp_path / "out")
+def run_with_stops(spark, name: str, folder):
+    """Feed a stream the awkward rows in several batches, and stop it on either side of a commit."""
+    tables, output = awkward_tables(), str(folder / "out")
     if name == "stream_frequency_features":
         # The profile is frozen at the first start, so the training rows must be there by then.
-        write_tables(tmp_path, {FREQUENCY: [row for row in tables[FREQUENCY] if row["split"] == "train"]})
+        write_tables(folder, {FREQUENCY: [row for row in tables[FREQUENCY] if row["split"] == "train"]})
         tables[FREQUENCY] = [row for row in tables[FREQUENCY] if row["split"] != "train"]
-    source = land_in_pieces(tmp_path, {feed: rows[8:] for feed, rows in tables.items()}, 3)
+    source = land_in_pieces(folder, {feed: rows[8:] for feed, rows in tables.items()}, 3)
     for published in (False, True):
-        with stopped_at_commit(2, published):
+        with stopped_at_commit(output, 2, published):
             STREAMS[name](spark, source, output, FILE_BY_FILE)
-    write_tables(tmp_path, {feed: rows[:8] for feed, rows in tables.items()})
-    assert_same_rows(STREAMS[name](spark, source, output, FILE_BY_FILE), defined(awkward_data, name))
+    write_tables(folder, {feed: rows[:8] for feed, rows in tables.items()})
+    return STREAMS[name](spark, source, output, FILE_BY_FILE).toArrow()
+
+
+@pytest.fixture(scope="module")
+def interrupted(spark, background, tmp_path_factory):
+    return {name: background(run_with_stops, spark, name, tmp_path_factory.mktemp(name)) for name in STREAMS}
+
+
+@pytest.mark.parametrize("name", STREAMS)
+def test_batches_and_stops_do_not_change_the_result(interrupted, awkward_data, name):
+    assert_same_rows(interrupted[name].result(), defined(awkward_data, name))
 
 
 def test_a_late_reading_joins_two_incidents_into_one(spark, tmp_path):
@@ -104,7 +115,7 @@ def test_a_late_row_corrects_just_the_next_five_however_far_away(spark, monkeypa
 
 def test_streamed_predictions_end_equal_to_the_batch_and_beat_zero(spark, medium_data, tmp_path):
     source, output = land_in_pieces(tmp_path, {MAIN: read_tables(medium_data, [MAIN])[MAIN]}, 3), str(tmp_path / "out")
-    with stopped_at_commit(3):
+    with stopped_at_commit(output, 3):
         stream_scoring(spark, source, output, FILE_BY_FILE)
     scored = frame(stream_scoring(spark, source, output, FILE_BY_FILE))
     assert len(scored) == (frame(defined(medium_data, "distinct_main")).split == "test").sum()
@@ -112,8 +123,15 @@ def test_streamed_predictions_end_equal_to_the_batch_and_beat_zero(spark, medium
     assert ((scored.prediction - scored.imbalance) ** 2).mean() <= 0.85 * (scored.imbalance**2).mean()
 
 
-def test_a_nowcast_is_final_and_unmoved_by_anything_delivered_later(spark, small_data, tmp_path):
-    replayed = live_nowcast(spark, small_data, trees=FEW_TREES)
+@pytest.fixture(scope="module")
+def replays(spark, background, small_data, medium_data, tmp_path_factory):
+    """The pending nowcasts from all of the small and of the medium data at once, and the latter's folder."""
+    output = str(tmp_path_factory.mktemp("nowcast"))
+    small = background(live_nowcast, spark, small_data, trees=FEW_TREES)
+    return SimpleNamespace(small=small, medium=background(live_nowcast, spark, medium_data, output), output=output)
+
+
+def test_a_nowcast_is_final_and_unmoved_by_anything_delivered_later(spark, small_data, replays, tmp_path):
     waiting, output = read_tables(small_data), str(tmp_path / "out")
     for now in (at("2023-02-01 03:03"), at("2023-02-01 20:21"), at("2024-01-01 00:00")):
         landed = {}
@@ -123,13 +141,14 @@ def test_a_nowcast_is_final_and_unmoved_by_anything_delivered_later(spark, small
         issued = live_nowcast(spark, write_tables(tmp_path, landed), output, trees=FEW_TREES)
         last_due = max(listed(issued, "due_at"))
         assert min(now - timedelta(minutes=30), at("2023-03-31 00:00")) < last_due < now
+        replayed = replays.small.result()
         assert_same_rows(issued, replayed.where(replayed.due_at <= last_due))
     assert issued.count() == replayed.count()
 
 
-def test_nowcasts_use_all_features_cover_the_slots_and_beat_zero(spark, medium_data, tmp_path):
-    nowcasts = frame(live_nowcast(spark, medium_data, str(tmp_path)))
-    assert trained_features(load_model(Store(spark, str(tmp_path)))) == standard_feature_names()
+def test_nowcasts_use_all_features_cover_the_slots_and_beat_zero(spark, medium_data, replays):
+    nowcasts = frame(replays.medium.result())
+    assert trained_features(load_model(Store(spark, replays.output))) == standard_feature_names()
     labels = frame(defined(medium_data, "distinct_main")).query("split == 'test'").dropna(subset="imbalance")
     scored = labels.merge(nowcasts, on=["area_id", "ts"], validate="1:1")
     assert len(scored) >= 0.99 * len(labels)
