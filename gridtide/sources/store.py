@@ -82,7 +82,7 @@ class Store:
     """The tables of one job under one root folder, which advance together."""
 
     def __init__(self, spark: SparkSession, root: str | None = None) -> None:
-        """Open the store at ``root``, or a new one in the shared folder."""
+        """Open the store at ``root`` as it stands now, or a new one in the shared folder."""
         self.spark = spark
         self._folder = Folder(spark, root or fresh_folder(spark, "store"))
         self.root = self._folder.path
@@ -198,13 +198,19 @@ class Store:
             added = self._folder.glob(name + "".join(f"/{column}=*" for column in folders))
             self._record(table, added, retired, schema)
 
+    def _schema(self, table: Table, names: set[str]) -> StructType:
+        """The columns of the last write to these folders. Splits built apart need not have the same ones."""
+        changes = self._changes(table)
+        relevant = [change for change in changes if names.intersection(change["added"])]
+        return StructType.fromJson((relevant or changes)[-1]["schema"])
+
     def read(self, table: Table, only: FolderFilter | None = None) -> DataFrame:
-        """The table as it stands now, or the folders that ``only`` chooses. Later writes do not show."""
+        """The table, or the folders that ``only`` chooses. The result does not change with later writes."""
         if not self.holds(table):
             raise FileNotFoundError(f"{self.root} holds no table {table.name!r}")
-        schema = StructType.fromJson(self._changes(table)[-1]["schema"])
-        columns = [name for name in schema.names if name != DELETED]
         names = self._live(table, only)
+        schema = self._schema(table, set(names))
+        columns = [name for name in schema.names if name != DELETED]
         if not names:
             return project(no_rows(self.spark, schema), columns)
         reader = self.spark.read.schema(schema.add("commit", "string"))

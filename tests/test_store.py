@@ -50,6 +50,13 @@ def test_the_second_of_two_writers_fails(spark):
         second.append(LOG, rows(spark, (1, "second")))
 
 
+def test_each_split_is_read_with_its_own_columns(spark):
+    store, table = Store(spark), Table("by_split", folders=("split",))
+    store.append(table, spark.sql("SELECT 'train' AS split, 1 AS price"))
+    store.append(table, spark.sql("SELECT 'test' AS split, 2 AS wind"))
+    assert store.read(table, lambda folder: folder["split"] == "train").first().price == 1
+
+
 def test_a_span_is_read_from_its_own_weeks_alone(spark):
     store = Store(spark)
     store.append(KEYED, rows(spark, *((day, f"day {day}") for day in range(40))))
