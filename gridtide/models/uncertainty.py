@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from gridtide.functions.literals import double
 from gridtide.models.boosting import DEFAULT_TREES, TrainingSet, TreeSettings, predict
 from gridtide.models.datasets import training_and_test_rows
+from gridtide.operators.folds import with_time_folds
 from gridtide.operators.frames import extend, project
 from gridtide.plans.features import feature_names
 from gridtide.recipe import LABEL, STANDARD, Recipe
@@ -34,16 +35,16 @@ def prediction_intervals(
     """The 0.2 and 0.8 quantiles of each test slot's imbalance, by split conformal prediction.
 
     Boosted trees give the centre and a small forest the size of their error. The quantiles of error over
-    expected size come from a quarter of the training rows that neither model saw.
+    expected size come from the latest quarter of the training rows, which neither model saw.
     """
     train, test = training_and_test_rows(spark, source, recipe)
     names = feature_names(train)
-    set_aside = "pmod(xxhash64(area_id, ts), 4) = 0"
-    fitting, calibration = train.where(f"NOT {set_aside}"), train.where(set_aside)
-    if fitting.isEmpty() or calibration.isEmpty():
-        fitting = calibration = train
+    quarters = with_time_folds(train, n_folds=4)
+    fitting, calibration = quarters.where("fold < 3"), quarters.where("fold = 3")
+    if calibration.isEmpty():
+        calibration = fitting
 
-    centre = TrainingSet.of(fitting).fit(trees.learner())
+    centre = TrainingSet.of(fitting, names).fit(trees.learner())
     errors = TrainingSet.of(predict(centre, fitting, "centre"), names, f"abs({LABEL} - centre)")
     spread = errors.fit(RandomForestRegressor(numTrees=10, maxDepth=4, minInstancesPerNode=100, seed=trees.seed))
 
