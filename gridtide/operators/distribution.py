@@ -1,8 +1,8 @@
 """Exact quantiles, mean and spread per group, computed from counts of distinct values.
 
 Meters report in fixed steps, so counting first shrinks even a slot that thousands of meters share to a
-few hundred rows before the shuffle. It is also several times faster than Spark's ``percentile``, which
-serialises a hash map for each of the many small groups, and the counts of two batches simply add up.
+few hundred rows before the shuffle. Spark's ``percentile`` keeps such counts in one buffer per group. As
+rows, they can spill to disk, be spread over tasks if a group is oversized, and add up across batches.
 """
 
 from __future__ import annotations
@@ -29,9 +29,13 @@ def quantile(fraction: float) -> str:
     return f"{below} + max({position} - floor({position})) * ({above} - {below})"
 
 
-def value_counts(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
-    """The keys, each distinct ``value`` and its count ``n``. Null counts 0 but keeps its group alive."""
-    return summarize(project(rows, keys, value=value), [*keys, "value"], n="count(value)")
+def value_counts(rows: DataFrame, keys: Sequence[str], value: str, copies: str = "1L") -> DataFrame:
+    """The keys, each distinct ``value`` and its count ``n``, where a row may stand for several ``copies``.
+
+    Null counts 0 but keeps its group alive.
+    """
+    counted = project(rows, keys, value=value, n=copies)
+    return summarize(counted, [*keys, "value"], n="sum(IF(value IS NULL, 0L, n))")
 
 
 def value_groups(rows: DataFrame, keys: Sequence[str], measured: str) -> Groups:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from gridtide.operators.frames import extend, project, summarize
 from gridtide.operators.groups import WHOLE_TABLE, Groups, with_running_sums, with_sums_and_totals
-from gridtide.workspace import materialize_counted
+from gridtide.workspace import materialize
 
 N_FOLDS = 3
 TIME_ORDER = ("ts", "area_id")
@@ -28,8 +28,8 @@ def _fold(n_rows: str, n_folds: int) -> str:
 
 def with_folds(rows: DataFrame, order: Sequence[str] = TIME_ORDER, n_folds: int = N_FOLDS) -> DataFrame:
     """Cut the whole table into folds: adds ``row_no`` and ``fold``. Earlier folds take spare rows."""
-    rows, n_rows = materialize_counted(rows)
-    return extend(with_row_numbers(rows, WHOLE_TABLE, order), fold=_fold(f"{n_rows}L", n_folds))
+    rows = materialize(rows)
+    return extend(with_row_numbers(rows, WHOLE_TABLE, order), fold=_fold(f"{rows.count()}L", n_folds))
 
 
 def with_time_folds(rows: DataFrame, n_folds: int = N_FOLDS) -> DataFrame:

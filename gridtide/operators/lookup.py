@@ -7,22 +7,26 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gridtide.workspace import materialize_counted
+from gridtide.workspace import materialize
 
 BROADCAST_CELLS_SETTING = "spark.gridtide.maxBroadcastCells"
 _BROADCAST_CELLS = 4_000_000
 
 
+def fits_broadcast(lookup: DataFrame) -> bool:
+    """Count a narrow table, and tell whether every executor may get a copy."""
+    limit = int(lookup.sparkSession.conf.get(BROADCAST_CELLS_SETTING, str(_BROADCAST_CELLS)))
+    return lookup.count() * len(lookup.columns) <= limit
+
+
 def attach(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Join a narrow ``lookup`` onto ``rows``, which stay where they are if the lookup is small.
 
     Profiles and key lists grow with the number of areas, so the lookup is computed and counted first.
     Beyond the limit the join shuffles both sides, and adaptive execution splits the hot keys of ``rows``.
     """
-    limit = int(rows.sparkSession.conf.get(BROADCAST_CELLS_SETTING, str(_BROADCAST_CELLS)))
-    lookup, n_rows = materialize_counted(lookup)
-    small = n_rows * len(lookup.columns) <= limit
-    return rows.join(F.broadcast(lookup) if small else lookup.hint("merge"), list(keys), how)
+    lookup = materialize(lookup)
+    return rows.join(F.broadcast(lookup) if fits_broadcast(lookup) else lookup.hint("merge"), list(keys), how)
 
 
 def join_on_key(rows: DataFrame, others: Sequence[DataFrame], key: Sequence[str]) -> DataFrame:

@@ -11,10 +11,12 @@ from gridtide.functions.signals import frequency_deviation
 from gridtide.operators.distribution import MEAN, SAMPLE_STD, describe, quantile, value_counts, value_groups
 from gridtide.operators.frames import extend, project
 from gridtide.operators.groups import Groups
+from gridtide.operators.lookup import fits_broadcast
 from gridtide.operators.seasonal import seasonal_normalize, seasonal_profile
 from gridtide.recipe import METER, SERIES, SLOT_KEY, STANDARD, Recipe
 from gridtide.sources.feeds import FREQUENCY
 from gridtide.sources.inputs import read_feed
+from gridtide.workspace import materialize
 
 MINUTE_OF_HOUR = {"season_minute": utc_minute("ts")}
 
@@ -53,8 +55,13 @@ def _scale(readings: DataFrame, profile: DataFrame, recipe: Recipe) -> DataFrame
 
 def head_value_counts(frequency: DataFrame, profile: DataFrame, recipe: Recipe = STANDARD) -> DataFrame:
     """How often each scaled deviation occurs in each slot's head."""
-    scaled = _scale(with_deviation(head_rows(frequency, recipe), recipe), profile, recipe)
-    return value_counts(at_slot_start(scaled, recipe), SLOT_KEY, "deviation")
+    heads = with_deviation(head_rows(frequency, recipe), recipe)
+    minutes = project(heads, [*SERIES, "deviation"], ts=floor_to_raster("ts", 1), copies="1L")
+    profile = materialize(profile)
+    if not fits_broadcast(profile):
+        # The join will shuffle, so what an area's many meters agree on is combined first.
+        minutes = summarize(minutes, [*SLOT_KEY, "deviation"], copies="count(*)")
+    return value_counts(at_slot_start(_scale(minutes, profile, recipe), recipe), SLOT_KEY, "deviation", "copies")
 
 
 def describe_heads(counts: DataFrame, slots: Groups, recipe: Recipe = STANDARD) -> DataFrame:

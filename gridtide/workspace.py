@@ -43,12 +43,6 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
-    """Like :func:`materialize`, and count the rows on the way."""
-    rows = materialize(rows)
-    return rows, rows.count()
-
-
 def concurrently(
     spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item], threads: int = 8
 ) -> list[Result]:
