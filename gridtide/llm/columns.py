@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from gridtide.functions.literals import quoted
 
 NOT_SPACE = r"[^\x20\x09-\x0D]"
+_LOT_SIZE = 128
 
 
 def column(name: str) -> Column:
@@ -39,7 +40,32 @@ def count_where(items: Column, condition: Callable[[Column], Column]) -> Column:
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)`` with the value computed once, even if the body reads it for each element of an array."""
-    return F.transform(F.array(value), body)[0]
+    return F.aggregate(F.array(), value, lambda kept, _: kept, body)
+
+
+def walk(
+    items: Column, advance: Callable[[Column, Column], Column], emit: Callable[[Column, Column], Column], kind: str
+) -> Column:
+    """Go through an array with a running offset, and list the values of ``emit(offset, item)`` that are not null.
+
+    The offset starts at 0 and becomes ``advance(offset, item)``. ``kind`` is the SQL type of the values. Appending
+    copies an array, so they are gathered in short lots, which keeps texts with very many of them fast.
+    """
+
+    def state(offset: Column, lot: Column, full_lots: Column) -> Column:
+        return F.struct(offset.cast("long").alias("offset"), lot.alias("lot"), full_lots.alias("full_lots"))
+
+    def step(so_far: Column, item: Column) -> Column:
+        offset = advance(so_far.offset, item)
+        return let(
+            emit(so_far.offset, item).cast(kind),
+            lambda value: F.when(value.isNull(), state(offset, so_far.lot, so_far.full_lots))
+            .when(F.size(so_far.lot) < _LOT_SIZE, state(offset, F.concat(so_far.lot, F.array(value)), so_far.full_lots))
+            .otherwise(state(offset, F.array(value), F.concat(so_far.full_lots, F.array(so_far.lot)))),
+        )
+
+    start = state(F.lit(0), F.array().cast(f"array<{kind}>"), F.array().cast(f"array<array<{kind}>>"))
+    return F.aggregate(items, start, step, lambda end: F.concat(F.flatten(end.full_lots), end.lot))
 
 
 def span_list(spans: Column) -> Column:

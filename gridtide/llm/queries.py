@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 from gridtide.llm.columns import count_where, spaced_words, span_list
 from gridtide.llm.decontamination import find_contamination
 from gridtide.llm.licenses import FAMILY_NOTICES, scan_licenses
+from gridtide.llm.main_text import extract_main_text, fit_weights, label_by_markup
+from gridtide.llm.personal_data import ENTITY_RULES, sanitise
 from gridtide.llm.pieces import encode_pieces, load_vocabulary
 from gridtide.llm.quality import BASIC_THRESHOLDS, judge_quality
 from gridtide.llm.secret_scan import GENERIC_RULES, scan_secrets
@@ -49,6 +51,13 @@ def repeated_passage_report(spark: SparkSession, source: str) -> DataFrame:
     return remove_repeats(_texts(spark, source)).select("doc_id", "n_words", "n_removed", digest.alias("kept_sha256"))
 
 
+def page_texts(spark: SparkSession, source: str) -> DataFrame:
+    """The main text of each page, by weights learnt from the pages that mark their article."""
+    pages = read_table(spark, source, "pages").select("page_id", "url", "html")
+    extracted = extract_main_text(pages, fit_weights(label_by_markup(pages)))
+    return extracted.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
 def license_report(spark: SparkSession, source: str) -> DataFrame:
     """Each document's license labels. The base columns cover only exact occurrences of the family phrases."""
 
@@ -70,6 +79,12 @@ def license_report(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
+def personal_data_report(spark: SparkSession, source: str) -> DataFrame:
+    """Where each document holds personal data or terms that give it away, and a digest of the sanitised text."""
+    spans = _span_report(F.col("pii"), [rule.kind for rule in ENTITY_RULES])
+    return sanitise(_texts(spark, source)).select("doc_id", *spans, F.sha2("sanitised", 256).alias("sanitised_sha256"))
+
+
 def contamination_report(spark: SparkSession, source: str) -> DataFrame:
     """How much of each document stands in the benchmark, and whether that is a twentieth of it or more."""
     return find_contamination(_texts(spark, source), read_table(spark, source, "benchmark")).select(
