@@ -38,12 +38,19 @@ def value_counts(rows: DataFrame, keys: Sequence[str], value: str, copies: str =
     return summarize(counted, [*keys, "value"], n="sum(IF(value IS NULL, 0L, n))")
 
 
-def value_groups(rows: DataFrame, keys: Sequence[str], measured: str) -> Groups:
+def count_levels(measured: str) -> str:
+    """A rough count of a column's distinct values, which is enough to choose a plan by."""
+    return f"approx_count_distinct({measured}, 0.2)"
+
+
+def value_groups(rows: DataFrame, keys: Sequence[str], measured: str, levels: int | None = None) -> Groups:
     """The groups of value counts taken from the ``measured`` column or a function of it.
 
-    If the column has few distinct values overall, no group can be large and none needs counting.
+    If the column has few distinct values overall, no group can be large and none needs counting. A caller
+    that knows how many ``levels`` a group can have at most saves the pass that finds out.
     """
-    levels = rows.selectExpr(f"approx_count_distinct({measured}, 0.2)").first()[0]
+    if levels is None:
+        levels = rows.selectExpr(count_levels(measured)).first()[0]
     if levels <= max_group_rows(rows.sparkSession):
         return Groups(tuple(keys), oversized=False)
     return Groups.measure(rows, keys)

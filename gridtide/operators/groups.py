@@ -9,7 +9,7 @@ tasks when one is too large. Both plans give the same rows. Keys must not be nul
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,10 +33,11 @@ def max_group_rows(spark: SparkSession) -> int:
 
 @dataclass(frozen=True)
 class Groups:
-    """The columns that group a table, and whether any group is too large for one task."""
+    """The columns that group a table, whether any group is too large for one task, and whether it is stored."""
 
     keys: tuple[str, ...]
     oversized: bool
+    stored: bool = False
 
     @classmethod
     def measure(cls, rows: DataFrame, keys: Sequence[str]) -> Groups:
@@ -46,7 +47,11 @@ class Groups:
 
     def within(self, *keys: str) -> Groups:
         """The same groups, each divided further by more columns."""
-        return Groups((*self.keys, *keys), self.oversized)
+        return replace(self, keys=(*self.keys, *keys))
+
+    def store_once(self, rows: DataFrame) -> tuple[DataFrame, Groups]:
+        """Prepare rows for several steps of :func:`with_statistics`, which would else each store an oversized table."""
+        return materialize(rows) if self.oversized else rows, replace(self, stored=True)
 
 
 WHOLE_TABLE = Groups((), oversized=True)
@@ -69,7 +74,7 @@ def _cut_into_blocks(rows: DataFrame, groups: Groups, order: Sequence[str]) -> D
 def with_statistics(rows: DataFrame, groups: Groups, /, **aggregates: str) -> DataFrame:
     """Give every row the aggregates of its group. Each must be a single call, such as ``avg(x)``."""
     if groups.oversized:
-        rows = materialize(rows)
+        rows = rows if groups.stored else materialize(rows)
         joined = attach(rows, summarize(rows, groups.keys, **aggregates), groups.keys)
         return project(joined, [*rows.columns, *aggregates])
     return extend(rows, **{name: f"{call} {_over(groups.keys)}" for name, call in aggregates.items()})

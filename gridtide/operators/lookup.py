@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,20 +14,30 @@ BROADCAST_CELLS_SETTING = "spark.gridtide.maxBroadcastCells"
 _BROADCAST_CELLS = 4_000_000
 
 
-def fits_broadcast(lookup: DataFrame) -> bool:
-    """Count a narrow table, and tell whether every executor may get a copy."""
-    limit = int(lookup.sparkSession.conf.get(BROADCAST_CELLS_SETTING, str(_BROADCAST_CELLS)))
-    return lookup.count() * len(lookup.columns) <= limit
+@dataclass(frozen=True)
+class Lookup:
+    """A stored table, and whether it was counted to be small enough for every executor to get a copy."""
 
+    rows: DataFrame
+    is_small: bool
 
-def attach(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
+    @classmethod
+    def stored(cls, rows: DataFrame, n_rows: int | None = None, cells_per_row: int | None = None) -> Lookup:
+        """Size up rows that are stored already. ``cells_per_row`` is for rows that hold arrays or maps."""
+        limit = int(rows.sparkSession.conf.get(BROADCAST_CELLS_SETTING, str(_BROADCAST_CELLS)))
+        n_rows = rows.count() if n_rows is None else n_rows
+        return cls(rows, n_rows * (cells_per_row or len(rows.columns)) <= limit)
+
+
+def attach(rows: DataFrame, lookup: DataFrame | Lookup, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Join a narrow ``lookup`` onto ``rows``, which stay where they are if the lookup is small.
 
-    Profiles and key lists grow with the number of areas, so the lookup is computed and counted first.
+    Profiles and key lists grow with the number of areas, so a plain table is stored and counted first.
     Beyond the limit the join shuffles both sides, and adaptive execution splits the hot keys of ``rows``.
     """
-    lookup = materialize(lookup)
-    return rows.join(F.broadcast(lookup) if fits_broadcast(lookup) else lookup.hint("merge"), list(keys), how)
+    if not isinstance(lookup, Lookup):
+        lookup = Lookup.stored(materialize(lookup))
+    return rows.join(F.broadcast(lookup.rows) if lookup.is_small else lookup.rows.hint("merge"), list(keys), how)
 
 
 def join_on_key(rows: DataFrame, others: Sequence[DataFrame], key: Sequence[str]) -> DataFrame:

@@ -11,13 +11,13 @@ from gridtide.functions.literals import quoted
 from gridtide.functions.signals import scale_by_mean
 from gridtide.operators.frames import extend, project, summarize
 from gridtide.operators.groups import Groups, with_statistics
-from gridtide.operators.lookup import attach
+from gridtide.operators.lookup import Lookup, attach
 from gridtide.recipe import STANDARD
 
 # SQL for each part of a season's key, by name. An empty season is the whole series.
 Season = Mapping[str, str]
 # Where means come from: the rows' own groups, or a table made earlier by ``seasonal_profile``.
-Means = Groups | DataFrame
+Means = Groups | DataFrame | Lookup
 
 
 def season(*fields: str, zone: str = STANDARD.zone) -> Season:
@@ -41,11 +41,13 @@ def with_means(rows: DataFrame, means: Means, by: Season, columns: Sequence[str]
     if isinstance(means, Groups):
         averages = {f"_mean_{name}": f"avg({quoted(name)})" for name in columns}
         return with_statistics(rows, means.within(*by), **averages)
-    absent = [name for name in columns if name not in means.columns]
+    profile = means.rows if isinstance(means, Lookup) else means
+    absent = [name for name in columns if name not in profile.columns]
     if absent:
         raise ValueError(f"the profile has no means for {absent}")
-    keys = [name for name, kind in means.dtypes if kind != "double"]
-    return attach(rows, project(means, keys, **{f"_mean_{name}": quoted(name) for name in columns}), keys)
+    keys = [name for name, kind in profile.dtypes if kind != "double"]
+    renamed = project(profile, keys, **{f"_mean_{name}": quoted(name) for name in columns})
+    return attach(rows, Lookup(renamed, means.is_small) if isinstance(means, Lookup) else renamed, keys)
 
 
 def seasonal_normalize(

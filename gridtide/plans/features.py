@@ -64,10 +64,11 @@ def align(inputs: Inputs, series: Groups, minute_profile: DataFrame | None, reci
     return quarter_hours.delay_real_time(join_on_key(slots, heads, SLOT_KEY), series, recipe)
 
 
-def unfilled_features(inputs: Inputs, series: Groups, recipe: Recipe = STANDARD) -> DataFrame:
-    """The continuous features, scaled by each series' own means, with their holes still open."""
-    aligned = align(inputs, series, None, recipe)
-    return quarter_hours.deseasonalize(aligned, _seasonal_names(aligned, recipe), series, series, recipe)
+def unfilled_features(inputs: Inputs, recipe: Recipe = STANDARD) -> tuple[DataFrame, Groups]:
+    """The continuous features, scaled by each series' own means, with their holes still open, and the series."""
+    series = Groups.measure(inputs.main, SERIES)
+    aligned, series = series.store_once(align(inputs, series, None, recipe))
+    return quarter_hours.deseasonalize(aligned, _seasonal_names(aligned, recipe), series, series, recipe), series
 
 
 def _finish(filled: DataFrame, recipe: Recipe) -> DataFrame:
@@ -78,8 +79,7 @@ def _finish(filled: DataFrame, recipe: Recipe) -> DataFrame:
 
 def build_features(inputs: Inputs, recipe: Recipe = STANDARD) -> DataFrame:
     """The feature table. Every series is scaled and filled with its own means, labels included."""
-    series = Groups.measure(inputs.main, SERIES)
-    unfilled = unfilled_features(inputs, series, recipe)
+    unfilled, series = unfilled_features(inputs, recipe)
     return _finish(fill_with_means(unfilled, series, value_names(unfilled)), recipe)
 
 

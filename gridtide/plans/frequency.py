@@ -8,10 +8,18 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gridtide.functions.clock import floor_to_raster, in_head, utc_minute
 from gridtide.functions.signals import frequency_deviation
-from gridtide.operators.distribution import MEAN, SAMPLE_STD, describe, quantile, value_counts, value_groups
+from gridtide.operators.distribution import (
+    MEAN,
+    SAMPLE_STD,
+    count_levels,
+    describe,
+    quantile,
+    value_counts,
+    value_groups,
+)
 from gridtide.operators.frames import extend, project, summarize
 from gridtide.operators.groups import Groups
-from gridtide.operators.lookup import fits_broadcast
+from gridtide.operators.lookup import Lookup
 from gridtide.operators.seasonal import seasonal_normalize, seasonal_profile
 from gridtide.recipe import METER, SERIES, SLOT_KEY, STANDARD, Recipe
 from gridtide.sources.feeds import FREQUENCY
@@ -49,16 +57,15 @@ def minute_profile(frequency: DataFrame, keys: Sequence[str] = SERIES, recipe: R
     return seasonal_profile(with_deviation(frequency, recipe), keys, MINUTE_OF_HOUR, ["deviation"])
 
 
-def _scale(readings: DataFrame, profile: DataFrame, recipe: Recipe) -> DataFrame:
+def _scale(readings: DataFrame, profile: DataFrame | Lookup, recipe: Recipe) -> DataFrame:
     return seasonal_normalize(readings, profile, MINUTE_OF_HOUR, ["deviation"], recipe.mean_offset)
 
 
-def head_value_counts(frequency: DataFrame, profile: DataFrame, recipe: Recipe = STANDARD) -> DataFrame:
+def head_value_counts(frequency: DataFrame, profile: Lookup, recipe: Recipe = STANDARD) -> DataFrame:
     """How often each scaled deviation occurs in each slot's head."""
     heads = with_deviation(head_rows(frequency, recipe), recipe)
     minutes = project(heads, [*SERIES, "deviation"], ts=floor_to_raster("ts", 1), copies="1L")
-    profile = materialize(profile)
-    if not fits_broadcast(profile):
+    if not profile.is_small:
         # The join will shuffle, so what an area's many meters agree on is combined first.
         minutes = summarize(minutes, [*SLOT_KEY, "deviation"], copies="count(*)")
     return value_counts(at_slot_start(_scale(minutes, profile, recipe), recipe), SLOT_KEY, "deviation", "copies")
@@ -70,12 +77,20 @@ def describe_heads(counts: DataFrame, slots: Groups, recipe: Recipe = STANDARD)
     return describe(counts, slots, **dict(zip(feature_names(recipe), aggregates, strict=True)))
 
 
+def _own_profile(frequency: DataFrame, recipe: Recipe) -> tuple[Lookup, int]:
+    """Each series' minute profile and, from the same pass, the most distinct values that a head can hold."""
+    minutes = extend(with_deviation(frequency, recipe), **MINUTE_OF_HOUR)
+    figures = {"deviation": "avg(deviation)", "levels": count_levels("deviation")}
+    profile = materialize(summarize(minutes, [*SERIES, *MINUTE_OF_HOUR], **figures))
+    n_rows, levels = profile.selectExpr("count(*)", "coalesce(max(levels), 0)").first()
+    return Lookup.stored(profile.drop("levels"), n_rows), levels * (recipe.head_minutes + 1)
+
+
 def frequency_slots(frequency: DataFrame, profile: DataFrame | None = None, recipe: Recipe = STANDARD) -> DataFrame:
-    """One row per slot that has a head reading. Without a ``profile``, each series is scaled by its own."""
-    if profile is None:
-        profile = minute_profile(frequency, SERIES, recipe)
-    slots = value_groups(at_slot_start(frequency, recipe), SLOT_KEY, "va")
-    return describe_heads(head_value_counts(frequency, profile, recipe), slots, recipe)
+    """One row per slot that has a head reading. Without a stored ``profile``, each series is scaled by its own."""
+    means, levels = _own_profile(frequency, recipe) if profile is None else (Lookup.stored(profile), None)
+    slots = value_groups(at_slot_start(frequency, recipe), SLOT_KEY, "va", levels)
+    return describe_heads(head_value_counts(frequency, means, recipe), slots, recipe)
 
 
 def frequency_features(spark: SparkSession, source: str, recipe: Recipe = STANDARD) -> DataFrame:

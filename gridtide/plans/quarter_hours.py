@@ -87,8 +87,8 @@ def lag_features(spark: SparkSession, source: str, recipe: Recipe = STANDARD) ->
 def deseasonalized_main(spark: SparkSession, source: str, recipe: Recipe = STANDARD) -> DataFrame:
     """The lag table without its daily and weekly patterns. The label and its lags stay in MW."""
     slots, series = read_series(spark, source)
-    scaled = ["forecast_wind", *lag_names(OBSERVED, recipe)]
-    return deseasonalize(lag_table(slots, series, recipe), scaled, series, series, recipe)
+    lags, series = series.store_once(lag_table(slots, series, recipe))
+    return deseasonalize(lags, ["forecast_wind", *lag_names(OBSERVED, recipe)], series, series, recipe)
 
 
 def slot_calendar(spark: SparkSession, source: str, recipe: Recipe = STANDARD) -> DataFrame:

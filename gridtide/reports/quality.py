@@ -73,8 +73,7 @@ def column_profile(spark: SparkSession, source: str) -> DataFrame:
 
 def imputation_report(spark: SparkSession, source: str, recipe: Recipe = STANDARD) -> DataFrame:
     """How much of each continuous feature, and of the label, the feature job fills in, and with what."""
-    inputs = read_inputs(spark, source)
-    unfilled = unfilled_features(inputs, Groups.measure(inputs.main, SERIES), recipe)
+    unfilled, _ = unfilled_features(read_inputs(spark, source), recipe)
 
     def figures(column: str) -> dict[str, str]:
         return {"n_rows": "count(*)", "n_missing": f"count(*) - count({column})", "fill_value": f"avg({column})"}

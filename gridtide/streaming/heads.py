@@ -11,13 +11,13 @@ from gridtide.functions.literals import string
 from gridtide.operators.frames import extend, project, stack, summarize
 from gridtide.operators.grids import coverage, each_day
 from gridtide.operators.groups import Groups
-from gridtide.operators.lookup import attach
+from gridtide.operators.lookup import Lookup, attach
 from gridtide.plans import frequency, indicator
 from gridtide.recipe import AREA, LABEL, SERIES, SLOT_KEY, STANDARD, TEST, TRAIN, Recipe
 from gridtide.sources.feeds import FREQUENCY, INDICATOR, MAIN
 from gridtide.sources.inputs import read_feed
 from gridtide.sources.store import Store, Table
-from gridtide.streaming.runner import CATCH_UP, COMPACTION_BATCHES, Pace, consume, read_stream
+from gridtide.streaming.runner import CATCH_UP, Pace, consume, read_stream
 from gridtide.workspace import materialize
 
 FROZEN_PROFILE = Table("minute_means")
@@ -36,7 +36,7 @@ JOINED_SLOTS = Table("joined_slots", key=SLOT_KEY, clock="ts")
 
 def update_frequency_features(readings: DataFrame, store: Store, recipe: Recipe = STANDARD) -> None:
     """Add a batch's value counts, and work out the exact features of its slots from all their counts."""
-    new = materialize(frequency.head_value_counts(readings, store.read(FROZEN_PROFILE), recipe))
+    new = materialize(frequency.head_value_counts(readings, Lookup.stored(store.read(FROZEN_PROFILE)), recipe))
     counts = new.unionByName(store.matching(HEAD_COUNTS, new, SLOT_KEY))
     features = frequency.describe_heads(counts, Groups.measure(counts, SLOT_KEY), recipe)
     store.append_all({HEAD_COUNTS: new, FREQUENCY_FEATURES: features})
@@ -126,7 +126,6 @@ def update_indicator_features(readings: DataFrame, store: Store, recipe: Recipe
             INDICATOR_FEATURES: indicator.average_heads(slots, all_sums, recipe),
         }
     )
-    store.compact(COVERAGE, COMPACTION_BATCHES)
 
 
 def stream_indicator_features(
