@@ -8,8 +8,9 @@ from gridtide.functions.clock import MINUTE, micros_between
 from gridtide.functions.literals import double
 from gridtide.functions.signals import nominal_deviation
 from gridtide.operators.distribution import describe, quantile, value_counts, value_groups
-from gridtide.operators.frames import extend, project, summarize
+from gridtide.operators.frames import extend, project, stack, summarize
 from gridtide.operators.groups import Groups, with_statistics
+from gridtide.operators.lookup import Lookup, attach
 from gridtide.operators.runs import IN_BLOCK, WHOLE_BLOCK, find_runs, latest_readings, per_instant
 from gridtide.plans.frequency import at_slot_start
 from gridtide.recipe import METER, SLOT_KEY, STANDARD, Recipe
@@ -17,8 +18,6 @@ from gridtide.sources.feeds import FREQUENCY
 from gridtide.sources.inputs import read_feed
 from gridtide.workspace import materialize
 
-_BY_METER = f"PARTITION BY {', '.join(METER)}"
-
 
 def meter_health(spark: SparkSession, source: str, outage_steps: int = 3, late_minutes: int = 5) -> DataFrame:
     """Each meter's usual and longest step between readings, its outages, repeats and late deliveries.
@@ -37,11 +36,13 @@ def meter_health(spark: SparkSession, source: str, outage_steps: int = 3, late_m
     # Equal steps collapse into one row. A block's first reading has no step yet and keeps the block's ends.
     edges = extend(stepped, block_start="IF(step IS NULL, ts, NULL)", block_end="IF(step IS NULL, block_end, NULL)")
     counted = summarize(edges, [*METER, "step", "block_start", "block_end"], n="count(*)", **totals)
-    across_blocks = micros_between(f"lag(block_end) OVER ({_BY_METER} ORDER BY block_start)", "block_start")
-    stitched = extend(counted, step=f"coalesce(step, {across_blocks})")
+    # Only those rows, one per block, meet in a task. An irregular meter's many steps stay spread out.
+    previous_end = f"lag(block_end) OVER (PARTITION BY {', '.join(METER)}, step ORDER BY block_start)"
+    stitched = extend(counted, step=f"coalesce(step, {micros_between(previous_end, 'block_start')})")
     steps = summarize(stitched, [*METER, "step"], n="sum(n)", **totals)
+    usual = "max_by(step, struct(step IS NOT NULL, n, -step))"
     return summarize(
-        extend(steps, usual=f"first(step) OVER ({_BY_METER} ORDER BY step IS NULL, n DESC, step)"),
+        with_statistics(steps, Groups(METER, oversized=True), usual=usual),
         METER,
         n_rows=totals["n_rows"],
         n_instants="sum(n)",
@@ -80,12 +81,23 @@ def meter_agreement(spark: SparkSession, source: str, recipe: Recipe = STANDARD)
     )
 
 
-def _with_mean_and_spread(counts: DataFrame, meters: Groups) -> DataFrame:
-    """Set the ``mean`` and population ``spread`` of each meter's ``kept`` values."""
-    summed = with_statistics(counts, meters, weight="sum(kept)", total="sum(kept * value)")
-    centred = extend(summed, mean="try_divide(total, weight)")
-    squared = with_statistics(centred, meters, squares="sum(kept * pow(value - mean, 2))")
-    return extend(squared, spread="sqrt(try_divide(squares, weight))").drop("weight", "total", "squares")
+def _clip(counts: DataFrame, keep: str, centre: str) -> DataFrame:
+    """Per meter, the number, range, mean and population spread of the values that satisfy ``keep``.
+
+    Squares are taken around ``centre``, the mean of the pass before, which keeps a one-pass spread accurate.
+    """
+    marked = extend(counts, kept=f"IF({keep}, n, 0)", gap=f"value - {centre}")
+    variance = "try_divide(sum(kept * gap * gap), sum(kept)) - pow(try_divide(sum(kept * gap), sum(kept)), 2)"
+    return summarize(
+        marked,
+        [*METER, "n_before"],
+        n_values="sum(n)",
+        n_kept="sum(kept)",
+        low="min(IF(kept > 0, value, NULL))",
+        high="max(IF(kept > 0, value, NULL))",
+        mean="try_divide(sum(kept * value), sum(kept))",
+        spread=f"IF(count_if(kept > 0) = 1, 0D, sqrt(abs({variance})))",
+    )
 
 
 def clipped_frequency_stats(
@@ -93,22 +105,19 @@ def clipped_frequency_stats(
 ) -> DataFrame:
     """Each meter's level and spread after repeatedly removing outliers, which exposes biased meters.
 
-    The passes work on counts of distinct values, so the readings are aggregated only once.
+    The readings are reduced once to counts of distinct values. Each pass then narrows a table with one row of
+    bounds per meter, and a meter leaves that table with the first pass that removes none of its values.
     """
     readings = read_feed(spark, source, FREQUENCY).where("va IS NOT NULL")
-    meters = value_groups(readings, METER, "va")
-    counts = value_counts(readings, METER, nominal_deviation("va", recipe.nominal_hz))
-    counts = _with_mean_and_spread(extend(counts, kept="n", removed_in="0"), meters)
-    for number in range(1, max_passes + 1):
-        outlier = f"kept > 0 AND abs(value - mean) > {double(sigmas)} * spread + 1e-9"
-        clipped = extend(counts, kept=f"IF({outlier}, 0, kept)", removed_in=f"IF({outlier}, {number}, removed_in)")
-        counts = _with_mean_and_spread(clipped, meters)
-    return summarize(
-        counts,
-        METER,
-        n_values="sum(n)",
-        n_kept="sum(kept)",
-        n_rounds="max(removed_in)",
-        mean_deviation="max(mean)",
-        std_deviation="max(spread)",
-    )
+    counts = materialize(value_counts(readings, METER, nominal_deviation("va", recipe.nominal_hz)))
+    inlier = f"value BETWEEN low AND high AND abs(value - mean) <= {double(sigmas)} * spread + 1e-9"
+    unsettled = materialize(_clip(extend(counts, n_before="0L"), keep="true", centre="0"))
+    settled = []
+    while len(settled) < max_passes and (n_unsettled := unsettled.count()):
+        bounds = project(unsettled, [*METER, "low", "high", "mean", "spread"], n_before="n_kept")
+        bounded = attach(counts, Lookup.stored(bounds, n_unsettled), METER, "inner")
+        clipped = materialize(_clip(bounded, keep=inlier, centre="mean"))
+        settled.append(clipped.where("n_kept = n_before"))
+        unsettled = clipped.where("n_kept < n_before")
+    meters = stack(*(extend(rows, n_rounds=str(number)) for number, rows in enumerate([*settled, unsettled])))
+    return project(meters, [*METER, "n_values", "n_kept", "n_rounds"], mean_deviation="mean", std_deviation="spread")

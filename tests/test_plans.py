@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 from datetime import timedelta
+from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
@@ -14,6 +15,7 @@ from gridtide.operators.runs import latest_readings
 from gridtide.plans.features import read_features
 from gridtide.plans.frequency import frequency_features, frequency_normalized
 from gridtide.plans.quarter_hours import deseasonalized_main, lag_features
+from gridtide.reports.meters import clipped_frequency_stats, meter_health
 from gridtide.sources.feeds import FREQUENCY, MAIN
 from gridtide.sources.inputs import read_feed, read_slots
 from tests.support import SLOT, at, reading, slot_row, write_tables
@@ -76,3 +78,36 @@ def test_a_key_that_holds_all_rows_is_spread_over_the_tasks(spark, one_hot_key):
     assert largest_share(lag_features(spark, one_hot_key)) < 0.5
     assert largest_share(with_folds(read_slots(spark, one_hot_key))) < 0.5
     assert largest_share(latest_readings(read_feed(spark, one_hot_key, FREQUENCY))) < 0.5
+
+
+@pytest.fixture
+def actions(spark, monkeypatch):
+    """Records the tables that get stored or collected."""
+    recorded, table_class = SimpleNamespace(checkpoint=[], collect=[], isEmpty=[], count=[]), type(spark.range(0))
+
+    def recording(action, tables):
+        return lambda rows: tables.append(rows) or action(rows)
+
+    for name, tables in vars(recorded).items():
+        monkeypatch.setattr(table_class, name, recording(getattr(table_class, name), tables))
+    return recorded
+
+
+def test_features_take_two_passes_over_the_readings_and_store_wide_rows_once(spark, one_hot_key, actions):
+    read_features(spark, one_hot_key).count()
+    computed = [rows for tables in vars(actions).values() for rows in tables]
+    assert sum(any(FREQUENCY.table in file for file in rows.inputFiles()) for rows in computed) == 2
+    assert sum("season_minute" in rows.columns for rows in actions.checkpoint) == 1
+    assert sum("solar_delayed_0" in rows.columns for rows in actions.checkpoint) == 1
+
+
+def test_clipping_stores_the_counts_once_and_stops_when_nothing_goes(spark, one_hot_key, actions, tight_limits):
+    clipped_frequency_stats(spark, one_hot_key)
+    assert ["value" in rows.columns for rows in actions.checkpoint] == [True, False, False]
+
+
+def test_the_steps_of_an_irregular_meter_are_spread_over_the_tasks(spark, tmp_path, actions, explained, tight_limits):
+    readings = [reading(at("03:00") + timedelta(milliseconds=n * n), 50) for n in range(4000)]
+    health = meter_health(spark, write_tables(tmp_path, {FREQUENCY: readings}))
+    assert "Window" not in explained(health)
+    assert largest_share(actions.checkpoint[0]) < 0.3
