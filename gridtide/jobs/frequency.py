@@ -11,6 +11,7 @@ from gridtide.operators.frames import extend, project, summarize, winners
 from gridtide.plans.frequency import with_deviation
 from gridtide.recipe import METER, SERIES, STANDARD, Recipe
 from gridtide.sources.feeds import FREQUENCY
+from gridtide.sources.files import partition_values
 from gridtide.sources.inputs import read_feed
 from gridtide.sources.store import Store, Table
 from gridtide.workspace import materialize
@@ -18,9 +19,8 @@ from gridtide.workspace import materialize
 COMPACTED = Table("frequency", folders=("split", "local_date"), order=("area_id", "meter_id", "ts"))
 
 _PROFILE_KEY = (*SERIES, "minute")
-MINUTE_PROFILE = Table("minute_profile", key=_PROFILE_KEY)
-# The same files read without a key show the profile's rows after every batch.
-_PROFILE_STEPS = Table(MINUTE_PROFILE.name)
+# Each month's folder holds the rows of the profile that the month changed, as they stood after it.
+MINUTE_PROFILE = Table("minute_profile", folders=("batch_month",))
 
 
 def frequency_compaction(
@@ -60,18 +60,35 @@ def monthly_totals(frequency: DataFrame, recipe: Recipe = STANDARD) -> DataFrame
     return summarize(keyed, ["batch_month", *_PROFILE_KEY], n_new="count(*)", new_sum="sum(deviation)")
 
 
+def _open_month(store: Store) -> date | None:
+    """The newest month of the stored profile, which may still get more rows."""
+    months = (partition_values(folder)["batch_month"] for folder in store.folders(MINUTE_PROFILE))
+    return max(map(date.fromisoformat, months), default=None)
+
+
+def _n_readings(totals: DataFrame) -> int:
+    return totals.selectExpr("coalesce(sum(n_new), 0)").first()[0]
+
+
 def merge_month(totals: DataFrame, month: date, store: Store) -> None:
-    """Add one month of :func:`monthly_totals` to the stored profile. A month offered again is skipped."""
-    if store.applied(month.isoformat()):
-        return
-    batch = totals.where(f"batch_month = DATE '{month}'")
-    if store.holds(MINUTE_PROFILE):
-        so_far = store.read(MINUTE_PROFILE).select(*_PROFILE_KEY, "n_values", "total")
-        batch = batch.join(so_far, list(_PROFILE_KEY), "left").fillna(0, ["n_values", "total"])
-    else:
+    """Apply one month of :func:`monthly_totals` to the stored profile.
+
+    The newest month is provisional: offered again with more rows, it replaces its earlier contribution.
+    Otherwise a month that is offered again is skipped.
+    """
+    batch, newest = totals.where(f"batch_month = DATE '{month}'"), _open_month(store)
+    if newest is None:
         batch = extend(batch, n_values="0L", total="0D")
+    else:
+        stored = store.read(MINUTE_PROFILE)
+        applied = stored.where(f"batch_month = DATE '{month}'")
+        if month < newest or (month == newest and _n_readings(batch) <= _n_readings(applied)):
+            return
+        so_far = winners(stored.where(f"batch_month < DATE '{month}'"), _PROFILE_KEY, ["batch_month"])
+        batch = batch.join(so_far.select(*_PROFILE_KEY, "n_values", "total"), list(_PROFILE_KEY), "left")
+    merged = extend(batch, n_values="coalesce(n_values, 0) + n_new", total="coalesce(total, 0) + new_sum")
     with store.commit(month.isoformat()):
-        store.append(MINUTE_PROFILE, extend(batch, n_values="n_values + n_new", total="total + new_sum"))
+        store.replace(MINUTE_PROFILE, merged, lambda folder: folder["batch_month"] == month.isoformat())
 
 
 def incremental_minute_profile(
@@ -83,20 +100,19 @@ def incremental_minute_profile(
 ) -> DataFrame:
     """Merge monthly batches into the stored minute profile, and show it after each batch.
 
-    Months up to the last one applied are filtered out at the scan, and one scan serves all the rest.
-    A month counts once, so give ``last_date`` to leave out months that are not over by that day.
+    Months before the newest one applied are filtered out at the scan, and one scan serves all the rest. The newest
+    month stays open for more rows until a later one appears. ``last_date`` leaves out months not over by that day.
     """
     store = Store(spark, output)
     frequency = read_feed(spark, source, FREQUENCY)
-    if store.holds(MINUTE_PROFILE):
-        done = store.read(_PROFILE_STEPS).selectExpr("max(batch_month)").first()[0]
-        frequency = frequency.where("received_at >= " + local_midnight(f"add_months('{done}', 1)", recipe.zone))
+    if newest := _open_month(store):
+        frequency = frequency.where("received_at >= " + local_midnight(f"DATE '{newest}'", recipe.zone))
     if last_date:
         open_month = f"trunc(DATE '{last_date}' + 1, 'month')"
         frequency = frequency.where(f"received_at < {local_midnight(open_month, recipe.zone)}")
     totals = materialize(monthly_totals(frequency, recipe))
     for month in totals.selectExpr("sort_array(collect_set(batch_month))").first()[0]:
         merge_month(totals, month, store)
-    steps = store.read(_PROFILE_STEPS) if store.holds(MINUTE_PROFILE) else extend(totals, n_values="0L", total="0D")
+    steps = store.read(MINUTE_PROFILE) if store.holds(MINUTE_PROFILE) else extend(totals, n_values="0L", total="0D")
     counts = ["batch_month", *_PROFILE_KEY, "n_new", "n_values"]
     return project(steps, counts, mean_deviation="try_divide(total, n_values)")

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gridtide.operators.frames import project
+from gridtide.operators.frames import extend, project
 from gridtide.operators.groups import Groups
 from gridtide.operators.lookup import attach
 from gridtide.plans.history import all_versions, current_versions, original_versions, revised_versions, version_history
@@ -73,21 +73,26 @@ def _differences(old: DataFrame, new: DataFrame) -> DataFrame:
 
 
 def lag_refresh(spark: SparkSession, source: str, output: str | None = None, recipe: Recipe = STANDARD) -> DataFrame:
-    """Bring the stored lag table in line with the revisions, and report the rows that changed.
+    """Bring the stored lag table in line with new rows and revisions, and report the rows that changed.
 
-    The first run stores the unrevised lags. Only series with a revision are computed again, only rows within
-    a lag of a revised slot are compared, and only those that differ are written.
+    The first run stores the unrevised lags. A slot counts as changed if it has a revision or the stored table lacks
+    it. Only series with such a slot are computed again, only rows within a lag of one are compared, and only those
+    that differ are written.
     """
     store = Store(spark, output)
     main, revisions = read_feed(spark, source, MAIN), read_feed(spark, source, REVISIONS)
     versions = all_versions(main, revisions)
     series = Groups.measure(versions, SERIES)
-    if not store.holds(LAGS):
+    changed = revisions.select(*SLOT_KEY)
+    if store.holds(LAGS):
+        changed = changed.union(main.select(*SLOT_KEY).distinct().join(store.read(LAGS), list(SLOT_KEY), "left_anti"))
+    else:
         store.append(LAGS, lag_table(distinct_slots(main), series, recipe))
+    changed = materialize(extend(changed.distinct(), changed="true"))
 
-    revised_series = revisions.select(*SERIES).distinct()
-    slots = current_versions(attach(versions, revised_series, SERIES, "left_semi"))
-    flagged = materialize(with_affected(slots, series, "is_revision", recipe))
+    slots = current_versions(attach(versions, changed.select(*SERIES).distinct(), SERIES, "left_semi"))
+    marked = slots.join(changed, list(SLOT_KEY), "left")
+    flagged = materialize(with_affected(marked, series, "changed IS NOT NULL", recipe))
     remaining = combine_wind(flagged.where("NOT withdrawn").select(*SLOT_KEY, *MEASURES, "affected"))
     refreshed = delay_real_time(remaining, series, recipe).where("affected").drop("affected")
     changes = materialize(_differences(store.matching(LAGS, flagged.where("affected"), SLOT_KEY), refreshed))

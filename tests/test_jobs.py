@@ -24,12 +24,16 @@ from gridtide.sources.inputs import read_feed
 from gridtide.sources.store import Store
 from tests.awkward import awkward_tables
 from tests.support import (
+    SLOT,
     assert_same_rows,
+    at,
     defined,
     delivery,
     files_under,
     listed,
     reading,
+    revision,
+    slot_row,
     stopped_at_commit,
     write_tables,
 )
@@ -149,3 +153,26 @@ def test_a_refreshed_lag_table_equals_one_built_anew(spark, awkward_data, tmp_pa
     written = files_under(output)
     assert lag_refresh(spark, source, str(output)).count() == 0
     assert files_under(output) == written
+
+
+def test_the_lag_table_takes_in_rows_that_arrive_after_its_first_run(spark, tmp_path):
+    rows, output = [slot_row(at("10:00") + n * SLOT, imbalance=float(n)) for n in range(30)], str(tmp_path / "out")
+    source = write_tables(tmp_path, {MAIN: rows[:3] + rows[4:15]})
+    assert lag_refresh(spark, source, output).count() == 0
+    arrivals = [rows[3], *rows[15:], slot_row("10:00", area_id=2)]
+    write_tables(tmp_path, {MAIN: arrivals, REVISIONS: [revision(1, "15:00", "16:00", withdrawn=True)]})
+    assert listed(lag_refresh(spark, source, output), "change_kind").count("insert") == 16
+    merged = spark.createDataFrame(defined(source, "merge_main_revisions"))
+    assert_same_rows(Store(spark, output).read(LAGS), lag_table(merged, Groups(SERIES, oversized=False)))
+    assert lag_refresh(spark, source, output).count() == 0
+
+
+def test_the_newest_month_of_the_minute_profile_stays_open(spark, tmp_path):
+    output = tmp_path / "out"
+    for arrivals in ({"2022-10-04": 50.1}, {"2022-10-20": 50.2, "2022-11-02": 50.6}, {"2022-11-03": 49.1}):
+        source = write_tables(tmp_path, {FREQUENCY: [reading(f"{day} 10:00", va) for day, va in arrivals.items()]})
+        steps = incremental_minute_profile(spark, source, str(output))
+    assert listed(steps, "n_new", "n_values", by=["batch_month"]) == [(2, 2), (2, 4)]
+    written, expected = files_under(output), defined(source, "incremental_minute_profile")
+    assert_same_rows(incremental_minute_profile(spark, source, str(output)), expected)
+    assert files_under(output) == written
