@@ -34,18 +34,30 @@ Splits = Sequence[str] | None
 
 
 def write_split_folders(tables: Mapping[Feed, DataFrame], root: str) -> None:
-    """Write each table unchanged to ``<root>/split=<split>/feed=<name>``, in one pass per table."""
+    """Write each table unchanged to ``<root>/split=<split>/feed=<name>``, in one pass per table.
+
+    A feed without rows in a split gets an empty table there, so that a missing folder always means a loss.
+    """
     for position, (feed, rows) in enumerate(tables.items()):
         writer = extend(rows, feed=string(feed.name)).write.partitionBy("split", "feed")
         writer.parquet(root, mode="append" if position else "errorifexists")
+    for feed, rows in tables.items():
+        folder = Folder(rows.sparkSession, root)
+        for name in (f"{split}/feed={feed.name}" for split in folder.glob("split=*")):
+            if not folder.holds(name):
+                rows.drop("split").limit(0).write.parquet(f"{folder.path}/{name}")
 
 
 def _read_split_folders(spark: SparkSession, folder: Folder, feed: Feed, splits: Splits) -> DataFrame:
-    names = folder.glob(f"split=*/feed={feed.name}")
-    chosen = [name for name in names if splits is None or partition_values(name)["split"] in splits]
-    if not chosen:
-        return no_rows(spark, feed.schema)
-    return read_parquet(spark, [f"{folder.path}/{name}" for name in chosen], feed, split_root=folder.path)
+    """Each split is checked by itself, and a further column that only some have is null in the others."""
+    names = {partition_values(name)["split"]: f"{name}/feed={feed.name}" for name in folder.glob("split=*")}
+    parts = []
+    for split in dict.fromkeys(names if splits is None else splits):
+        if split not in names or not folder.holds(names[split]):
+            raise FileNotFoundError(f"{folder.path} holds no {feed.name} data for split {split!r}")
+        rows = read_parquet(spark, f"{folder.path}/{names[split]}", feed)
+        parts.append(conform(extend(rows, split=string(split)), feed))
+    return stack(*parts) if parts else no_rows(spark, feed.schema)
 
 
 def _read_hand_made(spark: SparkSession, folder: Folder, feed: Feed, splits: Splits) -> DataFrame:
@@ -56,7 +68,7 @@ def _read_hand_made(spark: SparkSession, folder: Folder, feed: Feed, splits: Spl
         if split not in names:
             raise FileNotFoundError(f"{folder.path} holds no {feed.name} data for split {split!r}")
         path = f"{folder.path}/{names[split]}"
-        rows = read_feed_csv(spark, path, feed) if path.endswith(".csv") else read_parquet(spark, [path], feed)
+        rows = read_feed_csv(spark, path, feed) if path.endswith(".csv") else read_parquet(spark, path, feed)
         area = "area_id" if "area_id" in rows.columns else "0L"
         parts.append(conform(extend(rows, area_id=area, split=string(split)), feed))
     if not parts:
@@ -69,13 +81,13 @@ def read_raw(spark: SparkSession, source: str, feed: Feed, splits: Splits = None
     apply_plan_defaults(spark)
     folder = Folder(spark, source)
     if folder.holds(f"{feed.table}.parquet"):
-        rows = conform(read_parquet(spark, [f"{folder.path}/{feed.table}.parquet"], feed), feed)
+        rows = conform(read_parquet(spark, f"{folder.path}/{feed.table}.parquet", feed), feed)
         return rows if splits is None else rows.where(F.col("split").isin(list(splits)))
     if feed in GRID_FEEDS:
         for converted in Store(spark, source).folders(SPLIT_FOLDERS):
             folder = Folder(spark, converted)
         if folder.holds("_SUCCESS") or folder.glob("split=*"):
-            return conform(_read_split_folders(spark, folder, feed, splits), feed)
+            return _read_split_folders(spark, folder, feed, splits)
     return _read_hand_made(spark, folder, feed, splits)
 
 

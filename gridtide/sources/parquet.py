@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import LongType, StructType
@@ -26,15 +24,10 @@ def _file_schema(spark: SparkSession, path: str) -> tuple[StructType, bool]:
     return lenient.read.parquet(path).schema, True
 
 
-def read_parquet(spark: SparkSession, paths: Sequence[str], feed: Feed, split_root: str | None = None) -> DataFrame:
-    """Read files of one schema. Below ``split_root``, ``split=`` folders supply the split as text."""
-    paths = [literal(path) for path in paths]
-    schema, has_nanos = _file_schema(spark, paths[0])
-    if split_root is None:
-        rows = spark.read.schema(schema).parquet(*paths)
-    else:
-        rows = spark.read.schema(schema.add("split", "string")).option("basePath", split_root).parquet(*paths)
-        rows = extend(rows, split="coalesce(split, '')")
+def read_parquet(spark: SparkSession, path: str, feed: Feed) -> DataFrame:
+    """Read one file, or a folder of files of one schema."""
+    schema, has_nanos = _file_schema(spark, literal(path))
+    rows = spark.read.schema(schema).parquet(literal(path))
     if not has_nanos:
         return rows
     integers = [field.name for field in schema if isinstance(field.dataType, LongType)]

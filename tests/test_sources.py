@@ -63,6 +63,27 @@ def test_split_folders_load_one_split_with_its_further_columns(spark, tmp_path):
     assert test.indicator.count() == 0
 
 
+def test_each_split_folder_is_checked_by_itself(spark, tmp_path):
+    def store(split: str, table: pa.Table) -> None:
+        folder = tmp_path / f"split={split}" / "feed=frequency"
+        folder.mkdir(parents=True)
+        pq.write_table(table, folder / "part.parquet")
+
+    sound = arrow_table(FREQUENCY, [reading("10:00", 50.1)]).drop_columns("split")
+    store("test", sound)
+    store("train", sound.append_column("volts", pa.array([230])))
+    assert listed(read_feed(spark, str(tmp_path), FREQUENCY), "volts", by=["split"]) == [None, 230]
+    store("without", sound.drop_columns("va"))
+    store("worded", sound.drop_columns("va").append_column("va", pa.array(["50"])))
+    for splits in (None, ["test", "worded"]):
+        with pytest.raises(SchemaError, match="'va'"):
+            read_feed(spark, str(tmp_path), FREQUENCY, splits)
+    with pytest.raises(FileNotFoundError, match="'trian'"):
+        read_feed(spark, str(tmp_path), FREQUENCY, ["trian"])
+    with pytest.raises(FileNotFoundError, match="no main data"):
+        read_feed(spark, str(tmp_path), MAIN, ["test"])
+
+
 @pytest.mark.parametrize("kind", ["parquet", "csv"])
 def test_single_area_folders_from_pandas_give_the_same_features(spark, small_data, tmp_path, kind):
     expected = defined(small_data, "feature_table")
