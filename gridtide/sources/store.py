@@ -2,25 +2,30 @@
 
 Spark's overwrite modes delete before they write, so a stop in between loses data. Here every write
 goes to a new folder, ``<table>/commit=<id>/``, and a small file in ``_commits/`` then lists the folders
-that count. Nothing is ever deleted. One job writes to a store at a time; any number may read.
+that count. Each such file states the whole store, so opening it reads only the last, however long its history.
+Nothing is ever deleted. One job writes to a store at a time; any number may read.
 """
 
 from __future__ import annotations
 
 import json
 import uuid
+from bisect import bisect_left
+from collections import defaultdict
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
+from copy import deepcopy
 from dataclasses import dataclass
-from datetime import date
+from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from gridtide.functions.clock import DAY, MINUTE, utc_date
+from gridtide.functions.clock import utc_date
 from gridtide.operators.frames import extend, first_rows, no_rows, project
 from gridtide.operators.lookup import attach
 from gridtide.sources.files import Folder, literal, partition_values
+from gridtide.sources.periods import Periods
 from gridtide.workspace import concurrently, fresh_folder
 
 # A true value in this column removes the row's key from a keyed table.
@@ -29,7 +34,8 @@ DELETED = "_deleted"
 # Chooses folders by their partition values, which it is given as text.
 FolderFilter = Callable[[Mapping[str, str]], bool]
 
-_EPOCH = date(1970, 1, 1)
+FOLDERS_PER_TIER = 8
+_RECENT_BATCHES = 16
 
 
 @dataclass(frozen=True)
@@ -40,7 +46,7 @@ class Table:
         name: Its folder in the store.
         key: If given, a row replaces the row with the same key from an earlier commit.
         folders: Columns to partition by.
-        clock: A timestamp column that files rows by week, so that reading a span skips the rest.
+        clock: A timestamp column that files rows by week and sorts them, so that reading a period skips the rest.
         order: Columns to sort each file by, which makes it smaller and quicker to filter.
     """
 
@@ -51,31 +57,8 @@ class Table:
     order: tuple[str, ...] = ()
 
 
-@dataclass(frozen=True)
-class Span:
-    """A stretch of time in microseconds since the epoch, both ends included."""
-
-    first: int
-    last: int
-
-    @classmethod
-    def of(cls, rows: DataFrame, first: str = "ts", last: str | None = None) -> Span:
-        """From the least ``first`` to the greatest ``last`` of the rows."""
-        ends = rows.selectExpr(f"unix_micros(min({first}))", f"unix_micros(max({last or first}))").first()
-        return cls(0, -1) if ends[0] is None else cls(*ends)
-
-    def widened(self, minutes_before: int, minutes_after: int) -> Span:
-        """The span with a margin on either side."""
-        return Span(self.first - minutes_before * MINUTE, self.last + minutes_after * MINUTE)
-
-    def onwards(self) -> Span:
-        """Everything from the start of the span on."""
-        return Span(self.first, (date.max - _EPOCH).days * DAY)
-
-    def touches_week(self, folder: Mapping[str, str]) -> bool:
-        """Whether a folder of a table with a clock can hold rows of the span."""
-        start = (date.fromisoformat(folder["week"]) - _EPOCH).days * DAY
-        return start <= self.last and self.first < start + 7 * DAY
+def _commit_file(number: int) -> str:
+    return f"_commits/{number:08d}.json"
 
 
 class Store:
@@ -86,9 +69,22 @@ class Store:
         self.spark = spark
         self._folder = Folder(spark, root or fresh_folder(spark, "store"))
         self.root = self._folder.path
-        self._commits = [json.loads(self._folder.read_text(name)) for name in self._folder.glob("_commits/*.json")]
+        last = self._count_commits() - 1
+        self._state = self._read_commit(last) if last >= 0 else {"number": -1, "recent_batches": [], "tables": {}}
         self._writing = False
 
+    def _count_commits(self) -> int:
+        """Commits are numbered without gaps, so the last is found by bisection rather than by listing them all."""
+
+        def is_unused(number: int) -> bool:
+            return not self._folder.holds(_commit_file(number))
+
+        bound = next(filter(is_unused, (2**power - 1 for power in count())))
+        return bisect_left(range(bound), True, key=is_unused)
+
+    def _read_commit(self, number: int) -> dict:
+        return json.loads(self._folder.read_text(_commit_file(number)))
+
     @contextmanager
     def commit(self, batch: str | None = None) -> Iterator[None]:
         """Make all writes of the block count at once, or none of them, and record ``batch`` as applied.
@@ -98,59 +94,86 @@ class Store:
         if self._writing:
             yield
             return
-        number = len(self._commits)
-        self._commits.append({"batch": batch, "changes": []})
+        before = self._state
+        self._state = deepcopy(before) | {"number": before["number"] + 1, "batch": batch, "retired": []}
+        if batch is not None:
+            self._state["recent_batches"] = [*before["recent_batches"], batch][-_RECENT_BATCHES:]
         self._writing = True
         try:
             yield
-            self._folder.publish_text(f"_commits/{number:08d}.json", json.dumps(self._commits[-1]))
+            self._folder.publish_text(_commit_file(self._state["number"]), json.dumps(self._state))
         except BaseException:
-            self._commits.pop()
+            self._state = before
             raise
         finally:
             self._writing = False
 
     def applied(self, batch: str) -> bool:
-        """Whether a commit has recorded this batch."""
-        return any(commit["batch"] == batch for commit in self._commits)
+        """Whether this is one of the last batches recorded. A restarted stream only ever offers its last one again."""
+        return batch in self._state["recent_batches"]
+
+    def _entry(self, table: Table) -> dict:
+        unwritten = {"version": -1, "batch": None, "n_writes": 0, "schemas": [], "folders": {}}
+        return self._state["tables"].get(table.name, unwritten)
 
     def version(self, table: Table) -> int:
         """The number of the last commit that wrote the table, or -1."""
-        return max((change["commit"] for change in self._changes(table)), default=-1)
+        return self._entry(table)["version"]
 
     def last_batch(self, table: Table) -> str | None:
         """The batch recorded by the last commit that wrote the table."""
-        return self._commits[self.version(table)]["batch"] if self.holds(table) else None
+        return self._entry(table)["batch"]
 
     def holds(self, table: Table) -> bool:
         """Whether the table has been written, with or without rows."""
         return self.version(table) >= 0
 
-    def _changes(self, table: Table | None = None) -> list[dict]:
-        changes = (change for commit in self._commits for change in commit["changes"])
-        return [change for change in changes if table is None or change["table"] == table.name]
-
-    def _record(self, table: Table, added: list[str], retired: list[str], schema: dict | None = None) -> None:
-        change = {"commit": len(self._commits) - 1, "table": table.name, "added": added, "retired": retired}
-        self._commits[-1]["changes"].append({**change, "schema": schema})
+    def _record(
+        self, table: Table, added: list[str], retired: list[str], schema: dict | None = None, tier: int = 0
+    ) -> None:
+        entry = self._state["tables"][table.name] = self._entry(table)
+        if schema not in entry["schemas"]:
+            entry["schemas"].append(schema)
+        entry.update(version=self._state["number"], batch=self._state["batch"], schema=entry["schemas"].index(schema))
+        entry["n_writes"] += 1
+        for name in retired:
+            del entry["folders"][name]
+        entry["folders"].update({name: {"schema": entry["schema"], "tier": tier} for name in added})
+        self._state["retired"].extend(retired)
 
     def _live(self, table: Table, only: FolderFilter | None = None) -> list[str]:
-        changes = self._changes(table)
-        retired = {name for change in changes for name in change["retired"]}
-        names = (name for change in changes for name in change["added"] if name not in retired)
-        return [name for name in names if only is None or only(partition_values(name))]
+        return [name for name in self._entry(table)["folders"] if only is None or only(partition_values(name))]
 
     def folders(self, table: Table) -> list[str]:
         """The paths that make up the table now."""
         return [f"{self.root}/{name}" for name in self._live(table)]
 
-    def superseded(self) -> list[str]:
-        """The paths that later commits have replaced, which a retention policy may remove."""
-        return [f"{self.root}/{name}" for change in self._changes() for name in change["retired"]]
+    def superseded(self, since: int = 0) -> Iterator[str]:
+        """The paths that commits from number ``since`` on have replaced, which a retention policy may remove."""
+        for number in range(since, self._count_commits()):
+            yield from (f"{self.root}/{name}" for name in self._read_commit(number)["retired"])
 
     def append(self, table: Table, rows: DataFrame) -> None:
         """Add rows. In a keyed table this updates, inserts and, through :data:`DELETED`, removes."""
-        self._write(table, rows, retired=[])
+        with self.commit():
+            self._write(table, rows, retired=[])
+            self._merge_full_tiers(table)
+
+    def _merge_full_tiers(self, table: Table) -> None:
+        """Wherever a partition has gathered enough folders of one tier, merge them into one of the next.
+
+        They are always its newest, so the order of versions holds. Both the folders that a read opens and the times
+        that a row is rewritten grow only with the logarithm of the number of appends.
+        """
+        for tier in count():
+            peers = defaultdict(list)
+            for name, folder in self._entry(table)["folders"].items():
+                if folder["tier"] == tier:
+                    peers[tuple(name.split("/")[2:])].append(name)
+            full = [name for names in peers.values() if len(names) >= FOLDERS_PER_TIER for name in names]
+            if not full:
+                return
+            self._write(table, self._newest_versions(table, full), retired=full, tier=tier + 1)
 
     def append_all(self, additions: Mapping[Table, DataFrame]) -> None:
         """Append to several tables side by side, in one commit."""
@@ -177,9 +200,9 @@ class Store:
 
     def _next_folder(self, table: Table) -> str:
         """A name that sorts after the table's earlier ones, and differs from that of any failed attempt."""
-        return f"{table.name}/commit={len(self._changes(table)):08d}-{uuid.uuid4().hex[:12]}"
+        return f"{table.name}/commit={self._entry(table)['n_writes']:08d}-{uuid.uuid4().hex[:12]}"
 
-    def _write(self, table: Table, rows: DataFrame, retired: list[str]) -> None:
+    def _write(self, table: Table, rows: DataFrame, retired: list[str], tier: int = 0) -> None:
         folders = list(table.folders)
         if table.key and DELETED not in rows.columns:
             rows = extend(rows, **{DELETED: "false"})
@@ -190,44 +213,39 @@ class Store:
         if set(folders) - {"split"}:
             # Gathers each folder's rows into few files, yet shares a large folder out among many tasks.
             rows = rows.hint("rebalance", *folders)
-        if table.order:
-            rows = rows.sortWithinPartitions(*folders, *table.order)
+        if table.order or table.clock:
+            rows = rows.sortWithinPartitions(*folders, *(table.order or [table.clock]))
         with self.commit():
             name = self._next_folder(table)
             rows.write.partitionBy(*folders).parquet(f"{self.root}/{name}")
             added = self._folder.glob(name + "".join(f"/{column}=*" for column in folders))
-            self._record(table, added, retired, schema)
-
-    def _schema(self, table: Table, names: set[str]) -> StructType:
-        """The columns of the last write to these folders. Splits built apart need not have the same ones."""
-        changes = self._changes(table)
-        relevant = [change for change in changes if names.intersection(change["added"])]
-        return StructType.fromJson((relevant or changes)[-1]["schema"])
+            self._record(table, added, retired, schema, tier)
 
-    def read(self, table: Table, only: FolderFilter | None = None) -> DataFrame:
-        """The table, or the folders that ``only`` chooses. The result does not change with later writes."""
-        if not self.holds(table):
-            raise FileNotFoundError(f"{self.root} holds no table {table.name!r}")
-        names = self._live(table, only)
-        schema = self._schema(table, set(names))
-        columns = [name for name in schema.names if name != DELETED]
+    def _newest_versions(self, table: Table, names: list[str]) -> DataFrame:
+        """The rows of these folders, deletions included, with the columns of the last of them."""
+        entry = self._entry(table)
+        schema = StructType.fromJson(entry["schemas"][(entry["folders"][names[-1]] if names else entry)["schema"]])
         if not names:
-            return project(no_rows(self.spark, schema), columns)
-        reader = self.spark.read.schema(schema.add("commit", "string"))
+            return no_rows(self.spark, schema)
+        reader = self.spark.read.schema(StructType([*schema]).add("commit", "string"))
         reader = reader.option("basePath", f"{self.root}/{table.name}")
         rows = reader.parquet(*(literal(f"{self.root}/{name}") for name in names))
         if "split" in table.folders:
             rows = extend(rows, split="coalesce(split, '')")
-        if table.key:
-            if len({partition_values(name)["commit"] for name in names}) > 1:
-                rows = first_rows(rows, table.key, "commit DESC", 1, "_age")
-            rows = rows.where(f"NOT {DELETED}")
-        return project(rows, columns)
+        if table.key and len({partition_values(name)["commit"] for name in names}) > 1:
+            rows = first_rows(rows, table.key, "commit DESC", 1, "_age")
+        return project(rows, schema.names)
+
+    def read(self, table: Table, only: FolderFilter | None = None) -> DataFrame:
+        """The table, or the folders that ``only`` chooses. The result does not change with later writes."""
+        if not self.holds(table):
+            raise FileNotFoundError(f"{self.root} holds no table {table.name!r}")
+        rows = self._newest_versions(table, self._live(table, only))
+        return (rows.where(f"NOT {DELETED}") if table.key else rows).drop(DELETED)
 
-    def read_span(self, table: Table, span: Span) -> DataFrame:
-        """The rows whose clock lies in the span, read from just the weeks that it touches."""
-        within = f"{table.clock} BETWEEN timestamp_micros({span.first}) AND timestamp_micros({span.last})"
-        return self.read(table, span.touches_week).where(within)
+    def read_during(self, table: Table, periods: Periods) -> DataFrame:
+        """The rows whose clock lies in the periods, read from just the weeks that they touch."""
+        return self.read(table, periods.touch_week).where(periods.contain(table.clock))
 
     def matching(self, table: Table, probe: DataFrame, on: Sequence[str]) -> DataFrame:
         """The stored rows that agree with a row of ``probe`` in the columns ``on``, the clock among them.
@@ -236,5 +254,5 @@ class Store:
         """
         if not self.holds(table):
             return probe.limit(0)
-        stored = self.read_span(table, Span.of(probe, table.clock))
+        stored = self.read_during(table, Periods.of(probe, table.clock))
         return attach(stored, probe.select(*on).distinct(), on, "left_semi")

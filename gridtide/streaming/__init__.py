@@ -2,7 +2,7 @@
 
 Rows arrive up to days late and none may be dropped, so there is no watermark that could ever clear
 Spark's state store. The jobs keep their state in their own tables instead: a batch reads back only
-the stretch of time that it touches, and writes only the rows that it changes.
+the stretches of time that it touches, and writes only the rows that it changes.
 
 Each job takes an input location and an ``output`` folder. By default it consumes what has landed, stops
 and returns its table; run with the same ``output`` again, it goes on from there.

@@ -8,7 +8,7 @@ from gridtide.functions.clock import DAY, MINUTE, floor_to_raster
 from gridtide.functions.literals import string
 from gridtide.jobs.revisions import LAGS
 from gridtide.models import boosting
-from gridtide.models.boosting import DEFAULT_TREES, TreeSettings
+from gridtide.models.boosting import TreeSettings
 from gridtide.operators.frames import extend, stack, summarize
 from gridtide.operators.groups import Groups
 from gridtide.operators.lookup import attach
@@ -16,14 +16,18 @@ from gridtide.plans.quarter_hours import combine_wind, delay_real_time, lag_tabl
 from gridtide.recipe import LABEL, SERIES, SLOT_KEY, STANDARD, TEST, TRAIN, Recipe
 from gridtide.sources.feeds import MAIN
 from gridtide.sources.inputs import distinct_slots, labelled, read_series
-from gridtide.sources.store import Span, Store, Table
-from gridtide.streaming.runner import CATCH_UP, COMPACTION_BATCHES, Pace, consume, read_stream
+from gridtide.sources.periods import Periods
+from gridtide.sources.store import Store, Table
+from gridtide.streaming.runner import CATCH_UP, Pace, consume, read_stream
 from gridtide.workspace import materialize
 
 ROWS = Table("rows", clock="ts")
 DAY_COUNTS = Table("day_counts")
 LIVE_PREDICTIONS = Table("predictions", key=SLOT_KEY, clock="ts")
 
+# Every batch reads all day counts, so they are summed up once this many batches have added to them.
+COMPACTION_BATCHES = 6
+
 _DAY_MINUTES = DAY // MINUTE
 _DAY_KEY = (*SERIES, "day")
 
@@ -46,7 +50,7 @@ def _stored_neighbours(store: Store, new_days: DataFrame, reach: int) -> DataFra
         precedes=f"through > min(IF(touched, through - n, NULL)) {backwards} - {reach}",
     )
     needed = materialize(needed.where("follows OR precedes").select(*_DAY_KEY))
-    stored = store.read_span(ROWS, Span.of(needed, "day").widened(0, _DAY_MINUTES))
+    stored = store.read_during(ROWS, Periods.of(needed, "day").widened(0, _DAY_MINUTES))
     return attach(_with_day(stored), needed, _DAY_KEY, "left_semi").drop("day")
 
 
@@ -81,12 +85,7 @@ def stream_lag_features(
 
 
 def stream_scoring(
-    spark: SparkSession,
-    source: str,
-    output: str | None = None,
-    pace: Pace = CATCH_UP,
-    trees: TreeSettings = DEFAULT_TREES,
-    recipe: Recipe = STANDARD,
+    spark: SparkSession, source: str, output: str, trees: TreeSettings, pace: Pace = CATCH_UP, recipe: Recipe = STANDARD
 ) -> DataFrame:
     """Score test rows from their lags as they arrive, and again whenever a late row changes those lags.
 

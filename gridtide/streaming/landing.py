@@ -15,6 +15,7 @@ from gridtide.operators.lookup import attach
 from gridtide.recipe import LABEL, METER, SERIES, SLOT_KEY, STANDARD, Recipe
 from gridtide.sources.feeds import DELIVERIES, FREQUENCY, MAIN, REVISIONS
 from gridtide.sources.inputs import read_feed, read_labels
+from gridtide.sources.periods import Periods
 from gridtide.sources.store import Store, Table
 from gridtide.streaming.runner import CATCH_UP, Pace, consume, read_stream
 from gridtide.workspace import materialize
@@ -50,8 +51,8 @@ def land_readings(frequency: DataFrame, store: Store, zone: str = STANDARD.zone)
     if store.holds(READINGS):
         new = materialize(new)
         dates = set(new.selectExpr("collect_set(CAST(local_date AS STRING))").first()[0])
-        stored = store.read(READINGS, lambda folder: folder["local_date"] in dates)
-        # Narrowing to the batch's slots first keeps the rest of those days out of the shuffle.
+        stored = store.read(READINGS, lambda folder: folder["local_date"] in dates).where(Periods.of(new).contain("ts"))
+        # Narrowing to the batch's slots first keeps the other series out of the shuffle.
         slots = project(new, SERIES, slot=floor_to_raster("ts")).distinct()
         nearby = attach(extend(stored, slot=floor_to_raster("ts")), slots, slots.columns, "left_semi")
         same = " AND ".join(f"new.{name} <=> stored.{name}" for name in _READING)

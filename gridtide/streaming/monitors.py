@@ -7,7 +7,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from gridtide.functions.aggregates import mae, mse
-from gridtide.functions.clock import add_minutes, floor_to_raster
+from gridtide.functions.clock import MINUTE, add_minutes, floor_to_raster, raster_number
 from gridtide.functions.literals import double
 from gridtide.functions.signals import nominal_deviation
 from gridtide.models.baselines import with_persistence
@@ -19,7 +19,8 @@ from gridtide.recipe import LABEL, METER, SERIES, SLOT_KEY, STANDARD, Recipe
 from gridtide.reports.frequency import READING_LIFE_MINUTES, SEVERE_HZ
 from gridtide.sources.feeds import FREQUENCY, MAIN
 from gridtide.sources.inputs import distinct_slots, labelled
-from gridtide.sources.store import DELETED, Span, Store, Table
+from gridtide.sources.periods import Periods
+from gridtide.sources.store import DELETED, Store, Table
 from gridtide.streaming.runner import CATCH_UP, Pace, consume, read_stream
 from gridtide.workspace import materialize
 
@@ -81,9 +82,9 @@ def update_incidents(readings: DataFrame, store: Store, recipe: Recipe = STANDAR
     if not store.holds(INCIDENTS):
         store.append_all({SEVERE_PIECES: new, INCIDENTS: _incidents(new)})
     elif not new.isEmpty():
-        recent = store.read_span(INCIDENTS, Span.of(new, "start_ts").widened(READING_LIFE_MINUTES, 0).onwards())
+        recent = store.read_during(INCIDENTS, Periods.of(new, "start_ts").widened(READING_LIFE_MINUTES, 0).onwards())
         stale = materialize(_overlapping(recent, new, READING_LIFE_MINUTES))
-        stored = _overlapping(store.read_span(SEVERE_PIECES, Span.of(stale, "start_ts", "end_ts")), stale)
+        stored = _overlapping(store.read_during(SEVERE_PIECES, Periods.of(stale, "start_ts", "end_ts")), stale)
         rebuilt = materialize(_incidents(stack(new, stored)))
         superseded = stale.join(rebuilt, list(INCIDENTS.key), "left_anti")
         changes = stack(extend(rebuilt, **{DELETED: "false"}), extend(superseded, **{DELETED: "true"}))
@@ -103,13 +104,23 @@ def _in_windows(rows: DataFrame) -> DataFrame:
     return extend(rows, window_start=f"window(ts, '{_WINDOW_MINUTES} minutes', '{_SLIDE_MINUTES} minutes').start")
 
 
+def _stored_labels_near(labels: DataFrame, store: Store, minutes: int) -> DataFrame:
+    """The stored labels in those slides of a series that come within so many minutes of one of its new labels."""
+
+    def slide(shift: int) -> str:
+        return raster_number(add_minutes("ts", shift), _SLIDE_MINUTES * MINUTE)
+
+    slides = project(labels, SERIES, slide=f"explode(sequence({slide(-minutes)}, {slide(minutes)}))").distinct()
+    stored = store.read_during(LABELS, Periods.of(labels).widened(minutes, minutes))
+    return attach(extend(stored, slide=slide(0)), slides, slides.columns, "left_semi").drop("slide")
+
+
 def update_error_windows(arrivals: DataFrame, store: Store, recipe: Recipe = STANDARD) -> None:
     """Store a batch's labels, and work out anew the windows in which they are a target or a forecast."""
     lag_minutes = recipe.first_lag * recipe.slot_minutes
     labels = materialize(distinct_slots(labelled(arrivals).select(*SLOT_KEY, LABEL)))
     store.append(LABELS, labels)
-    margin = _WINDOW_MINUTES + lag_minutes
-    nearby = store.read_span(LABELS, Span.of(labels).widened(margin, margin))
+    nearby = _stored_labels_near(labels, store, _WINDOW_MINUTES + lag_minutes)
     windows = summarize(
         _in_windows(with_persistence(nearby, recipe)),
         ERROR_WINDOWS.key,

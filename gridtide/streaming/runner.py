@@ -28,9 +28,6 @@ class Pace:
 
 CATCH_UP = Pace()
 
-# A small table that every batch reads in full is compacted once this many batches have added to it.
-COMPACTION_BATCHES = 32
-
 
 def read_stream(spark: SparkSession, source: str, feed: Feed, pace: Pace = CATCH_UP) -> DataFrame:
     """The files of a feed's table as a stream with its declared schema, and null for every missing value."""

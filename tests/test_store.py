@@ -6,7 +6,9 @@ from unittest.mock import Mock
 
 import pytest
 
-from gridtide.sources.store import DELETED, Span, Store, Table
+from gridtide.sources.files import Folder
+from gridtide.sources.periods import Periods
+from gridtide.sources.store import DELETED, Store, Table
 from gridtide.workspace import fresh_folder, shared_folder
 from tests.support import files_under, listed, stopped_at_commit
 
@@ -60,11 +62,40 @@ def test_each_split_is_read_with_its_own_columns(spark):
 def test_a_span_is_read_from_its_own_weeks_alone(spark):
     store = Store(spark)
     store.append(KEYED, rows(spark, *((day, f"day {day}") for day in range(40))))
-    within = store.read_span(KEYED, Span.of(rows(spark, (10, "a Sunday"), (11, "a Monday"))))
+    within = store.read_during(KEYED, Periods.of(rows(spark, (10, "a Sunday"), (11, "a Monday"))))
     assert listed(within, "note") == ["day 10", "day 11"]
     assert len(within.inputFiles()) == 2
 
 
+def test_one_late_row_does_not_pull_in_the_days_between(spark):
+    store = Store(spark)
+    store.append(KEYED, rows(spark, *((day, f"day {day}") for day in range(40))))
+    near = store.read_during(KEYED, Periods.of(rows(spark, (1, "late"), (36, "late"), (38, "on time"))).widened(60, 60))
+    assert listed(near, "note") == ["day 1", "day 36", "day 38"]
+    assert len(near.inputFiles()) == 2
+
+
+def test_very_many_periods_are_joined_across_their_narrowest_gaps():
+    instants = [n * n * 10**10 for n in range(100)]
+    ranges = Periods.covering((instant, instant) for instant in instants).ranges
+    assert ranges == ((0, instants[68]), *((instant, instant) for instant in instants[69:]))
+
+
+def test_many_batches_leave_few_folders_and_one_commit_file_to_read(spark, monkeypatch):
+    monkeypatch.setattr("gridtide.sources.store.FOLDERS_PER_TIER", 3)
+    store, notes, most_folders = Store(spark), {}, 0
+    for batch in range(22):
+        day, note = 4 + batch % 7, None if batch % 5 == 4 else f"batch {batch}"
+        store.append(KEYED, rows(spark, (day, note)))
+        notes[day], most_folders = note, max(most_folders, len(store.folders(KEYED)))
+    assert most_folders <= 5
+
+    opened, read_text = [], Folder.read_text
+    monkeypatch.setattr(Folder, "read_text", lambda folder, name: opened.append(name) or read_text(folder, name))
+    assert listed(Store(spark, store.root).read(KEYED), "note") == list(filter(None, notes.values()))
+    assert len(opened) == 1
+
+
 def test_compaction_keeps_the_rows_and_only_lists_what_it_superseded(spark, tmp_path):
     store = Store(spark, str(tmp_path))
     store.append(KEYED, rows(spark, (1, "old"), (2, "doomed")))
@@ -73,7 +104,7 @@ def test_compaction_keeps_the_rows_and_only_lists_what_it_superseded(spark, tmp_
     store.compact(KEYED)
     assert listed(store.read(KEYED), "note") == ["new"]
     assert len(store.folders(KEYED)) == 1
-    assert store.superseded() == earlier_folders
+    assert list(store.superseded()) == earlier_folders
     assert files_under(tmp_path).items() >= earlier_files.items()
 
 
