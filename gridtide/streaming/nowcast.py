@@ -8,31 +8,37 @@ delivered, and all means are frozen. The model is trained on rows built in just
 from __future__ import annotations
 
 import time
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from datetime import UTC, datetime, timedelta
+from functools import partial
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
-from gridtide.functions.clock import MINUTE, SECOND, add_minutes, floor_to_raster, on_raster
+from gridtide.functions.clock import MINUTE, add_minutes, floor_to_raster, on_raster, raster_number
 from gridtide.functions.literals import string
 from gridtide.jobs.features import load_statistics, save_statistics
 from gridtide.models import boosting
-from gridtide.models.boosting import DEFAULT_TREES, TreeSettings
-from gridtide.operators.frames import extend, project, stack, summarize
+from gridtide.models.boosting import TreeSettings
+from gridtide.operators.frames import extend, project, spread, stack, summarize
 from gridtide.operators.groups import Groups
+from gridtide.operators.lookup import Lookup, join_on_key
 from gridtide.plans import frequency, history, indicator, quarter_hours
 from gridtide.plans.features import Statistics
-from gridtide.recipe import AREA, LABEL, SLOT_KEY, STANDARD, TEST, TRAIN, Recipe
+from gridtide.recipe import AREA, LABEL, SERIES, SLOT_KEY, STANDARD, TEST, TRAIN, Recipe
 from gridtide.sources.feeds import FREQUENCY, GRID_FEEDS, INDICATOR, MAIN, REVISIONS, Feed
 from gridtide.sources.inputs import labelled, read_feed
-from gridtide.sources.store import Span, Store, Table
+from gridtide.sources.periods import Periods
+from gridtide.sources.store import Store, Table
 from gridtide.streaming.heads import HEAD_COUNTS, INDICATOR_SUMS
-from gridtide.streaming.runner import Pace, consume, read_stream
+from gridtide.streaming.runner import consume, read_stream
 from gridtide.workspace import materialize
 
 VERSIONS = Table("versions", clock="ts")
-FEED_CLOCK = Table("feed_clock")
+# Per area, the numbers of the first and last slot that a feed has reported on, and that have a prediction.
+REPORTED = Table("reported_slots")
+ISSUED = Table("issued_slots")
 NOWCASTS = Table("nowcasts", clock="ts")
 
 
@@ -62,18 +68,18 @@ class _Evidence:
         minutes = indicator.head_readings(_rows_of(in_time, INDICATOR), recipe)
         return cls(
             quarter_hours.combine_wind(versions).where(on_raster("ts", recipe.slot_minutes)),
-            frequency.head_value_counts(_rows_of(in_time, FREQUENCY), minute_means, recipe),
+            frequency.head_value_counts(_rows_of(in_time, FREQUENCY), Lookup.stored(minute_means), recipe),
             summarize(minutes, SLOT_KEY, indicator="sum(indicator)"),
         )
 
-    def aligned(self, recipe: Recipe) -> DataFrame:
-        """The unscaled features of every slot about which anything was known in time."""
+    def aligned(self, slots: DataFrame, recipe: Recipe) -> DataFrame:
+        """The slots with their unscaled features, which are null where nothing was known in time."""
         forecasts = quarter_hours.lag_names(["forecast_wind"], recipe)
         lags = history.known_lags(self.versions, [*quarter_hours.REAL_TIME, "forecast_wind"], recipe)
         heads = frequency.describe_heads(self.head_counts, Groups.measure(self.head_counts, SLOT_KEY), recipe)
         sums = summarize(self.indicator_sums, SLOT_KEY, indicator="sum(indicator)")
         return extend(
-            lags.join(heads, list(SLOT_KEY), "full").join(sums, list(SLOT_KEY), "full"),
+            join_on_key(slots, [lags, heads, sums], SLOT_KEY),
             forecast_wind=f"coalesce({', '.join(forecasts)})",
             indicator=indicator.head_mean("indicator", recipe),
         ).drop(*forecasts)
@@ -83,61 +89,106 @@ def _train(events: DataFrame, store: Store, trees: TreeSettings, recipe: Recipe)
     minute_means = materialize(frequency.minute_profile(_rows_of(events, FREQUENCY), AREA, recipe))
     evidence = _Evidence.of(events, minute_means, recipe)
     labels = labelled(history.current_versions(evidence.versions.select(*SLOT_KEY, *history.VERSION_ORDER, LABEL)))
-    rows = materialize(labels.select(*SLOT_KEY, LABEL).join(evidence.aligned(recipe), list(SLOT_KEY)))
+    rows = materialize(evidence.aligned(labels.select(*SLOT_KEY, LABEL), recipe))
     with store.commit():
         save_statistics(Statistics.fit(rows, minute_means, recipe), store)
         features = materialize(load_statistics(store).apply(rows, recipe))
         boosting.save_model(boosting.fit_boosted_trees(features, trees), store, recipe)
 
 
-def _issue(events: DataFrame, store: Store, model: PipelineModel, recipe: Recipe) -> None:
-    """Store a batch's evidence, and predict the slots whose due time the feeds have now passed."""
-    statistics = load_statistics(store)
-    new = _Evidence.of(events, statistics.minute_means, recipe)
+def _take_in(events: DataFrame, store: Store, recipe: Recipe) -> None:
+    """Store a batch's evidence, and widen the range of slots that each of its areas has reported on."""
+    new = _Evidence.of(events, load_statistics(store).minute_means, recipe)
+    slot = raster_number("ts", recipe.slot_minutes * MINUTE)
+    reported = project(events.where(f"feed != {string(REVISIONS.name)}"), SERIES, first_slot=slot, last_slot=slot)
+    if store.holds(REPORTED):
+        reported = stack(reported, store.read(REPORTED))
     store.append_all({VERSIONS: new.versions, HEAD_COUNTS: new.head_counts, INDICATOR_SUMS: new.indicator_sums})
+    store.replace(REPORTED, summarize(reported, SERIES, first_slot="min(first_slot)", last_slot="max(last_slot)"))
 
-    arrivals = Span.of(events, "arrived")
-    before = store.read(FEED_CLOCK).first().micros if store.holds(FEED_CLOCK) else arrivals.first
-    # A wrong arrival time in the future must not use up the slots between now and then.
-    now = max(before, min(arrivals.last, int(time.time() * SECOND)))
-    store.replace(FEED_CLOCK, store.spark.range(now, now + 1, numPartitions=1).toDF("micros"))
 
-    head = recipe.head_minutes * MINUTE
-    due = Span(before - head, now - head - 1)
+def _advance(store: Store, now: datetime, silent_slots: int, recipe: Recipe) -> DataFrame:
+    """Extend each area's range of issued slots to all that are due, and return the slots that it gains."""
+
+    def numbers(first: str, last: str) -> str:
+        return f"IF({first} <= {last}, sequence({first}, {last}), array())"
+
+    step = recipe.slot_minutes * MINUTE
+    last_due = (_micros(now) - recipe.head_minutes * MINUTE - 1) // step
+    due = extend(store.read(REPORTED), last_slot=f"least(last_slot + {silent_slots}, {last_due}L)")
+    issued = store.read(ISSUED) if store.holds(ISSUED) else due.limit(0)
+    ranges = due.join(project(issued, SERIES, was_first="first_slot", was_last="last_slot"), list(SERIES), "left")
+    ranges = extend(ranges, last_slot="greatest(last_slot, was_last)").where("first_slot <= last_slot")
+    store.replace(ISSUED, ranges.select(*due.columns))
+    earlier, later = numbers("first_slot", "coalesce(was_first - 1, last_slot)"), numbers("was_last + 1", "last_slot")
+    gained = project(ranges, SERIES, slot=f"explode(concat({earlier}, {later}))")
+    return materialize(spread(project(gained, SERIES, ts=f"timestamp_micros(slot * {step}L)"), SLOT_KEY))
+
+
+def _predict(slots: DataFrame, store: Store, model: PipelineModel, recipe: Recipe) -> DataFrame:
+    periods = Periods.of(slots)
     known = _Evidence(
-        store.read_span(VERSIONS, due.widened(max(recipe.lags) * recipe.slot_minutes, 0)),
-        store.read_span(HEAD_COUNTS, due),
-        store.read_span(INDICATOR_SUMS, due),
+        store.read_during(VERSIONS, periods.widened(max(recipe.lags) * recipe.slot_minutes, 0)),
+        store.read_during(HEAD_COUNTS, periods),
+        store.read_during(INDICATOR_SUMS, periods),
     )
-    rows = known.aligned(recipe).where(f"unix_micros(ts) BETWEEN {due.first} AND {due.last}")
-    scored = boosting.predict(model, statistics.apply(extend(rows, **{LABEL: "CAST(NULL AS DOUBLE)"}), recipe))
-    issued = project(scored, SLOT_KEY, due_at=add_minutes("ts", recipe.head_minutes), prediction="prediction")
-    store.append(NOWCASTS, issued)
+    rows = known.aligned(extend(slots, **{LABEL: "CAST(NULL AS DOUBLE)"}), recipe)
+    scored = boosting.predict(model, load_statistics(store).apply(rows, recipe))
+    return project(scored, SLOT_KEY, due_at=add_minutes("ts", recipe.head_minutes), prediction="prediction")
+
+
+def _micros(instant: datetime) -> int:
+    if instant.tzinfo is None:
+        raise ValueError(f"{instant} needs a time zone")
+    return (instant - datetime.fromtimestamp(0, UTC)) // timedelta(microseconds=1)
+
+
+def _trigger_times(spark: SparkSession, interval: str | None, until: datetime | None) -> Iterator[datetime]:
+    """The present, once or after every ``interval``. The time stops at ``until``."""
+    while True:
+        now = datetime.now(UTC)
+        if until and _micros(until) <= _micros(now):
+            yield until
+            return
+        yield now
+        if interval is None:
+            return
+        pause = spark.sql(f"SELECT INTERVAL {string(interval)}").first()[0]
+        time.sleep(max((now + pause - datetime.now(UTC)).total_seconds(), 0))
 
 
 def live_nowcast(
     spark: SparkSession,
     source: str,
-    output: str | None = None,
+    output: str,
+    trees: TreeSettings,
     interval: str | None = None,
-    trees: TreeSettings = DEFAULT_TREES,
+    until: datetime | None = None,
+    train_until: datetime | None = None,
+    silent_slots: int = 96,
     recipe: Recipe = STANDARD,
 ) -> DataFrame:
     """Follow the test split's feeds and revisions, and issue each slot's prediction once, never to change.
 
-    Time is the latest arrival seen, so replaying history gives what a live run would have issued. Every
-    batch takes all files that have landed, which keeps the feeds in step. A slot about which no feed has
-    said anything gets no prediction. The first start trains on what the training split had delivered
-    before the first test row arrived.
+    At each trigger the job takes in all files that have landed, then predicts every slot that has fallen due by the
+    clock, whether or not anything arrived; frozen means fill what is missing. An area's slots start with its first
+    row. They pause ``silent_slots`` after its last, and the gap is filled if it reports again.
+
+    Only rows that arrived in time count, so replaying history gives what a live run would have issued. ``until``
+    stops the clock, which a replay needs if later files are still to land. The first start trains on all that the
+    training split has delivered by then, or by ``train_until``.
     """
-    store = Store(spark, output)
-    if not store.holds(boosting.MODEL):
-        feeds = {feed: read_feed(spark, source, feed) for feed in (*GRID_FEEDS, REVISIONS)}
-        past, live = _all_feeds(feeds.get, TRAIN), Span.of(_all_feeds(feeds.get, TEST), "arrived")
-        if live.first <= live.last:
-            past = past.where(f"arrived <= timestamp_micros({live.first})")
-        _train(past, store, trees, recipe)
-    model = boosting.load_model(store, recipe)
+    store, model = Store(spark, output), None
     events = _all_feeds(lambda feed: read_stream(spark, source, feed), TEST)
-    consume(events, store, lambda batch, store: _issue(batch, store, model, recipe), Pace(interval=interval))
+    for now in _trigger_times(spark, interval, until):
+        if not store.holds(boosting.MODEL):
+            past = _all_feeds(lambda feed: read_feed(spark, source, feed), TRAIN)
+            _train(past.where(f"arrived <= timestamp_micros({_micros(train_until or now)})"), store, trees, recipe)
+        model = model or boosting.load_model(store, recipe)
+        consume(events, store, partial(_take_in, recipe=recipe))
+        if store.holds(REPORTED):
+            with store.commit():
+                slots = _advance(store, now, silent_slots, recipe)
+                if not (slots.isEmpty() and store.holds(NOWCASTS)):
+                    store.append(NOWCASTS, _predict(slots, store, model, recipe))
     return store.read(NOWCASTS).drop("split")

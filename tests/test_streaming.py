@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import timedelta
+from datetime import UTC, datetime, timedelta
 from types import SimpleNamespace
 
 import numpy as np
@@ -17,10 +17,12 @@ from gridtide.sql_definitions import has_definition
 from gridtide.streaming.heads import LATE_READINGS, stream_frequency_on_time, stream_indicator_features
 from gridtide.streaming.lags import stream_scoring, take_in_rows
 from gridtide.streaming.monitors import stream_frequency_alerts
-from gridtide.streaming.nowcast import live_nowcast
+from gridtide.streaming.nowcast import _trigger_times, live_nowcast
 from gridtide.streaming.runner import Pace
+from gridtide.trials import TRIAL_TREES
 from tests.awkward import awkward_tables
 from tests.support import (
+    SLOT,
     arrow_table,
     assert_same_rows,
     at,
@@ -38,6 +40,7 @@ from tests.support import (
 STREAMS = {name: job for name, job in all_jobs().items() if name.startswith("stream_") and has_definition(name)}
 FILE_BY_FILE = Pace(files_per_batch=1)
 FEW_TREES = TreeSettings(n_trees=2)
+GOING_LIVE = at("2023-02-01 00:00")
 
 
 def land_in_pieces(folder, tables, n_pieces: int) -> str:
@@ -116,8 +119,8 @@ def test_a_late_row_corrects_just_the_next_five_however_far_away(spark, monkeypa
 def test_streamed_predictions_end_equal_to_the_batch_and_beat_zero(spark, medium_data, tmp_path):
     source, output = land_in_pieces(tmp_path, {MAIN: read_tables(medium_data, [MAIN])[MAIN]}, 3), str(tmp_path / "out")
     with stopped_at_commit(output, 3):
-        stream_scoring(spark, source, output, FILE_BY_FILE)
-    scored = frame(stream_scoring(spark, source, output, FILE_BY_FILE))
+        stream_scoring(spark, source, output, TRIAL_TREES, FILE_BY_FILE)
+    scored = frame(stream_scoring(spark, source, output, TRIAL_TREES, FILE_BY_FILE))
     assert len(scored) == (frame(defined(medium_data, "distinct_main")).split == "test").sum()
     assert (scored.prediction == scored.batch_prediction).all()
     assert ((scored.prediction - scored.imbalance) ** 2).mean() <= 0.85 * (scored.imbalance**2).mean()
@@ -127,8 +130,9 @@ def test_streamed_predictions_end_equal_to_the_batch_and_beat_zero(spark, medium
 def replays(spark, background, small_data, medium_data, tmp_path_factory):
     """The pending nowcasts from all of the small and of the medium data at once, and the latter's folder."""
     output = str(tmp_path_factory.mktemp("nowcast"))
-    small = background(live_nowcast, spark, small_data, trees=FEW_TREES)
-    return SimpleNamespace(small=small, medium=background(live_nowcast, spark, medium_data, output), output=output)
+    small = background(live_nowcast, spark, small_data, f"{output}-small", FEW_TREES, train_until=GOING_LIVE)
+    medium = background(live_nowcast, spark, medium_data, output, TRIAL_TREES)
+    return SimpleNamespace(small=small, medium=medium, output=output)
 
 
 def test_a_nowcast_is_final_and_unmoved_by_anything_delivered_later(spark, small_data, replays, tmp_path):
@@ -138,7 +142,8 @@ def test_a_nowcast_is_final_and_unmoved_by_anything_delivered_later(spark, small
         for feed, rows in waiting.items():
             landed[feed] = [row for row in rows if (row.get("issued_at") or row["received_at"]) <= now]
             waiting[feed] = [row for row in rows if (row.get("issued_at") or row["received_at"]) > now]
-        issued = live_nowcast(spark, write_tables(tmp_path, landed), output, trees=FEW_TREES)
+        source = write_tables(tmp_path, landed)
+        issued = live_nowcast(spark, source, output, FEW_TREES, until=now, train_until=GOING_LIVE)
         last_due = max(listed(issued, "due_at"))
         assert min(now - timedelta(minutes=30), at("2023-03-31 00:00")) < last_due < now
         replayed = replays.small.result()
@@ -153,3 +158,23 @@ def test_nowcasts_use_all_features_cover_the_slots_and_beat_zero(spark, medium_d
     scored = labels.merge(nowcasts, on=["area_id", "ts"], validate="1:1")
     assert len(scored) >= 0.99 * len(labels)
     assert ((scored.prediction - scored.imbalance) ** 2).mean() <= 0.7 * (scored.imbalance**2).mean()
+
+
+def test_wild_arrival_times_and_an_outage_cost_no_slot_its_nowcast(spark, tmp_path):
+    slots, output = [GOING_LIVE + n * SLOT for n in range(60)], str(tmp_path / "out")
+    past = [slot_row(at("10:00") + n * SLOT, imbalance=7.0) for n in range(8)]
+    live = [slot_row(ts, area, "test") for ts in slots[:30] + slots[44:] for area in (1, 2)]
+    wild = [reading(GOING_LIVE, 50, 2, "test", received_at=GOING_LIVE + timedelta(days)) for days in (3, -400)]
+    source = write_tables(tmp_path, {MAIN: past + live[:40], FREQUENCY: wild})
+    assert live_nowcast(spark, source, output, FEW_TREES, until=slots[21]).count() == 2 * 21
+    write_tables(tmp_path, {MAIN: live[40:]})
+    issued = live_nowcast(spark, source, output, FEW_TREES, until=slots[-1] + SLOT)
+    assert listed(issued, "ts", "area_id", "prediction", by=["ts", "area_id"]) == [
+        (ts, area, 7) for ts in slots for area in (1, 2)
+    ]
+
+
+def test_the_nowcast_is_triggered_by_the_clock_until_that_stops(spark):
+    end = datetime.now(UTC) + timedelta(seconds=2)
+    times = list(_trigger_times(spark, "1 second", end))
+    assert 2 <= len(times) <= 3 and times == sorted(times) and times[-1] == end
