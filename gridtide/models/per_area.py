@@ -1,101 +1,39 @@
 """A separate boosted-tree model for every control area.
 
-One MLlib fit per area would mean hundreds of Spark jobs for each of any number of small tables. So an
-area whose rows fit in a task is fitted there, all such areas in one stage. Only the areas above the
-group limit, of which there can be but few, get a distributed MLlib fit with the same settings.
+One MLlib fit per area would mean hundreds of Spark jobs for each of any number of tables, so the trees of all
+areas are grown together by ``operators.group_trees``.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from functools import partial
-
-from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from gridtide.functions.literals import quoted
-from gridtide.kernels.trees import ENSEMBLE_SCHEMA, apply_ensemble, fit_ensemble
-from gridtide.models.boosting import TreeSettings, fit_boosted_trees, predict
+from gridtide.models.boosting import TreeSettings
 from gridtide.models.datasets import training_and_test_rows
-from gridtide.operators.frames import extend, project, spread, stack, summarize
-from gridtide.operators.groups import max_group_rows
-from gridtide.operators.lookup import attach
+from gridtide.operators.group_trees import fit_group_trees, predict_group_trees
 from gridtide.plans.features import feature_names
 from gridtide.recipe import AREA, LABEL, STANDARD, Recipe
-from gridtide.sources.files import Folder, partition_values
 from gridtide.sources.store import Store, Table
-from gridtide.workspace import concurrently
 
-AREA_SIZES = Table("area_sizes")
 AREA_MODELS = Table("area_models", order=AREA)
-LARGE_AREA_MODELS = Table("large_area_models")
-
-AREA_TREES = TreeSettings(n_trees=40, max_depth=3, learning_rate=0.1)
-
-_SCORED = "area_id bigint, share bigint, ts bigint, label double, prediction double"
-
-
-def _with_vector(rows: DataFrame, names: Sequence[str], *kept: str) -> DataFrame:
-    """Times go to pandas as numbers, since it would get them as ambiguous clock times of the session."""
-    vector = f"array({', '.join(f'CAST({quoted(name)} AS DOUBLE)' for name in names)})"
-    return project(rows, [*AREA, *kept], ts="unix_micros(ts)", label=LABEL, vector=vector)
 
 
-def train_area_models(rows: DataFrame, store: Store, trees: TreeSettings = AREA_TREES) -> None:
+def train_area_models(rows: DataFrame, store: Store, trees: TreeSettings) -> None:
     """Fit each area on its own labelled rows, and save the models under their ``area_id``."""
     if trees.row_share != 1:
         raise ValueError("area models are fitted on all rows; leave row_share at 1")
-    names = feature_names(rows)
-    fit = partial(
-        fit_ensemble,
-        n_trees=trees.n_trees,
-        max_depth=trees.max_depth,
-        min_leaf_rows=trees.min_leaf_rows,
-        learning_rate=trees.learning_rate,
-    )
-    with store.replace_folder(LARGE_AREA_MODELS) as folder:
-        store.replace(AREA_SIZES, summarize(rows, AREA, n_train="count(*)"))
-        too_large = store.read(AREA_SIZES).where(f"n_train > {max_group_rows(store.spark)}")
-        large = [row.area_id for row in too_large.collect()]
-
-        small = _with_vector(rows.where(~F.col("area_id").isin(large)), names)
-        ensembles = spread(small, AREA).groupBy(*AREA).applyInPandas(lambda area: fit(area), ENSEMBLE_SCHEMA)
-        store.replace(AREA_MODELS, ensembles.withMetadata("features", {"names": names}))
-
-        def fit_large(area: int) -> None:
-            fit_boosted_trees(rows.where(f"area_id = {area}"), trees).save(f"{folder}/area_id={area}")
-
-        concurrently(store.spark, fit_large, large)
-
-
-def _score_small_areas(rows: DataFrame, ensembles: DataFrame) -> DataFrame:
-    """Score in shares of bounded size, each with one copy of its area's model."""
-    shares = summarize(rows, AREA, n_shares=f"ceil(count(*) / {max_group_rows(rows.sparkSession)})")
-    shared_out = extend(attach(rows, shares, AREA), share="pmod(xxhash64(ts), n_shares)")
-    copies = ensembles.join(project(shared_out, AREA, for_share="share").distinct(), list(AREA))
-    vectors = _with_vector(shared_out, ensembles.schema["features"].metadata["names"], "share")
-    together = vectors.groupBy(*AREA, "share").cogroup(copies.groupBy(*AREA, "for_share"))
-    return extend(together.applyInPandas(apply_ensemble, _SCORED), ts="timestamp_micros(ts)", **{LABEL: "label"})
+    settings = (trees.n_trees, trees.max_depth, trees.min_leaf_rows, trees.learning_rate)
+    store.replace(AREA_MODELS, fit_group_trees(rows, AREA, feature_names(rows), LABEL, *settings))
 
 
 def score_area_models(rows: DataFrame, store: Store) -> DataFrame:
     """Predict each row with its area's saved model, or as 0 if the area had no training rows."""
-    folder = Folder(store.spark, store.folders(LARGE_AREA_MODELS)[0])
-    large = {int(partition_values(name)["area_id"]): f"{folder.path}/{name}" for name in folder.glob("area_id=*")}
-    parts = [predict(PipelineModel.load(path), rows.where(f"area_id = {area}")) for area, path in large.items()]
-    parts.append(_score_small_areas(rows.where(~F.col("area_id").isin(list(large))), store.read(AREA_MODELS)))
-    scored = stack(*(part.select("area_id", "ts", LABEL, "prediction") for part in parts))
-    sized = attach(scored, store.read(AREA_SIZES), AREA).fillna(0, ["n_train"])
-    return sized.select("area_id", "ts", LABEL, "n_train", "prediction")
+    scored = predict_group_trees(rows, store.read(AREA_MODELS), AREA)
+    return scored.select("area_id", "ts", LABEL, "n_train", "prediction")
 
 
 def per_area_models(
-    spark: SparkSession,
-    source: str,
-    model_folder: str | None = None,
-    trees: TreeSettings = AREA_TREES,
-    recipe: Recipe = STANDARD,
+    spark: SparkSession, source: str, model_folder: str, trees: TreeSettings, recipe: Recipe = STANDARD
 ) -> DataFrame:
     """Train and save a model per control area, and score each area's test rows with its loaded model."""
     train, test = training_and_test_rows(spark, source, recipe)
