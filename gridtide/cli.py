@@ -6,19 +6,22 @@ import argparse
 import inspect
 import json
 import logging
-from collections.abc import Mapping, Sequence
-from dataclasses import asdict, is_dataclass, replace
-from datetime import date
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import fields, is_dataclass
+from datetime import date, datetime
 from types import UnionType
 from typing import get_args, get_origin, get_type_hints
 
 from gridtide.catalog import Job, all_jobs
 from gridtide.session import build_session
 
+_REQUIRED = inspect.Parameter.empty
 
-def _defaults(job: Job) -> dict[str, object]:
-    """The job's parameters after the session and the input location."""
-    return {parameter.name: parameter.default for parameter in list(inspect.signature(job).parameters.values())[2:]}
+
+def _parameters(function: Callable, skipped: int = 0) -> list[tuple[str, type, object]]:
+    """Name, type and default of the parameters of a job or of the fields of a settings class."""
+    hints, parameters = get_type_hints(function), list(inspect.signature(function).parameters.values())
+    return [(parameter.name, hints[parameter.name], parameter.default) for parameter in parameters[skipped:]]
 
 
 def _add_option(parser: argparse.ArgumentParser, name: str, hint: type, default: object) -> None:
@@ -29,9 +32,12 @@ def _add_option(parser: argparse.ArgumentParser, name: str, hint: type, default:
     elif get_origin(hint) in (Sequence, tuple):
         parsing = {"type": get_args(hint)[0], "nargs": "*"}
     else:
-        parsing = {"type": date.fromisoformat if hint is date else hint}
-    help_text = None if default is None else f"default: {default}"
-    parser.add_argument(f"--{name.replace('_', '-')}", default=default, help=help_text, **parsing)
+        parsing = {"type": hint.fromisoformat if hint in (date, datetime) else hint}
+    if default is _REQUIRED:
+        parsing["required"] = True
+    elif default is not None:
+        parsing |= {"default": default, "help": f"default: {default}"}
+    parser.add_argument(f"--{name.replace('_', '-')}", **parsing)
 
 
 def _parser(jobs: Mapping[str, Job]) -> argparse.ArgumentParser:
@@ -43,11 +49,10 @@ def _parser(jobs: Mapping[str, Job]) -> argparse.ArgumentParser:
         command.add_argument("source", help="the input location")
         command.add_argument("--save", metavar="FOLDER", help="also write the result to this new Parquet folder")
         command.add_argument("--show", type=int, default=20, metavar="ROWS", help="default: 20")
-        for parameter, default in _defaults(job).items():
+        for parameter, hint, default in _parameters(job, skipped=2):
             # Settings objects, such as the recipe, get an option for each of their fields.
-            owner, options = (type(default), asdict(default)) if is_dataclass(default) else (job, {parameter: default})
-            for option, value in options.items():
-                _add_option(command, option, get_type_hints(owner)[option], value)
+            for option in _parameters(hint) if is_dataclass(hint) else [(parameter, hint, default)]:
+                _add_option(command, *option)
     return parser
 
 
@@ -57,10 +62,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     given = vars(_parser(jobs).parse_args(argv))
     job = jobs[given["job"]]
     arguments = {
-        name: replace(default, **{field: given[field] for field in asdict(default)})
-        if is_dataclass(default)
-        else given[name]
-        for name, default in _defaults(job).items()
+        name: hint(**{field.name: given[field.name] for field in fields(hint)}) if is_dataclass(hint) else given[name]
+        for name, hint, _ in _parameters(job, skipped=2)
     }
     logging.basicConfig(format="%(message)s")
     logging.getLogger("gridtide").setLevel(logging.INFO)

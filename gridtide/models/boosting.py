@@ -28,14 +28,15 @@ _INPUT_PREFIX = "_input_"
 # Every tree level is a Spark job, so tiny partitions cost more in scheduling than they gain.
 _FEWEST_PARTITION_ROWS = 10_000
 _MOST_PARTITION_ROWS = 1_000_000
+_AMPLE_PARTITIONS = 64
 
 
 @dataclass(frozen=True)
 class TreeSettings:
-    """How an ensemble is grown. The tree count suits a quick run; production uses thousands.
+    """How an ensemble is grown.
 
     Attributes:
-        n_trees: Number of trees.
+        n_trees: Number of trees. At the standard learning rate, a model for service needs hundreds or more.
         max_depth: Levels of splits in a tree.
         min_leaf_rows: Fewest training rows in a leaf.
         learning_rate: Share of the remaining error that each tree after the first corrects.
@@ -43,7 +44,7 @@ class TreeSettings:
         seed: Seeds the sampling of rows and of split points.
     """
 
-    n_trees: int = 10
+    n_trees: int
     max_depth: int = 5
     min_leaf_rows: int = 20
     learning_rate: float = 0.05
@@ -64,9 +65,6 @@ class TreeSettings:
         )
 
 
-DEFAULT_TREES = TreeSettings()
-
-
 def _encode(encoder: Sequence[Transformer], rows: DataFrame, label: str) -> DataFrame:
     return project(PipelineModel(list(encoder)).transform(rows), ["features"], label=f"CAST({label} AS DOUBLE)")
 
@@ -84,7 +82,8 @@ class TrainingSet:
         """Encode the named features, by default all, and the SQL expression ``label``.
 
         MLlib takes no missing values, so they become the mean of these rows, now and at scoring.
-        Rows are laid out by key, so that a fit does not depend on how they happened to be partitioned.
+        It also samples split points per partition. So rows are laid out by key, in a number of partitions
+        that follows from their count alone, and a seeded fit is the same on any cluster.
         """
         names = list(names or feature_names(rows))
         n_rows, *means = rows.selectExpr("count(*)", *(f"avg({quoted(name)})" for name in names)).first()
@@ -99,8 +98,8 @@ class TrainingSet:
             SQLTransformer(statement=f"SELECT *, {', '.join(filled)} FROM __THIS__"),
             VectorAssembler(inputCols=inputs, outputCol="features"),
         )
-        cores = rows.sparkSession.sparkContext.defaultParallelism
-        partitions = max(ceil(n_rows / _MOST_PARTITION_ROWS), min(ceil(n_rows / _FEWEST_PARTITION_ROWS), cores))
+        worthwhile = min(ceil(n_rows / _FEWEST_PARTITION_ROWS), _AMPLE_PARTITIONS)
+        partitions = max(ceil(n_rows / _MOST_PARTITION_ROWS), worthwhile)
         laid_out = rows.repartition(partitions, *SLOT_KEY).sortWithinPartitions(*SLOT_KEY)
         return cls(encoder, materialize(_encode(encoder, laid_out, label)), n_rows)
 
@@ -113,7 +112,7 @@ class TrainingSet:
         return PipelineModel([*self.encoder, learner.fit(self.vectors)])
 
 
-def fit_boosted_trees(rows: DataFrame, trees: TreeSettings = DEFAULT_TREES) -> PipelineModel:
+def fit_boosted_trees(rows: DataFrame, trees: TreeSettings) -> PipelineModel:
     """Fit one ensemble on all features of the labelled ``rows``."""
     return TrainingSet.of(rows).fit(trees.learner())
 

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from gridtide.functions.aggregates import rmse
 from gridtide.functions.clock import local_month
 from gridtide.functions.literals import double, quoted, string
-from gridtide.models.boosting import DEFAULT_TREES, TrainingSet, TreeSettings, fit_boosted_trees, predict
+from gridtide.models.boosting import TrainingSet, TreeSettings, fit_boosted_trees, predict
 from gridtide.models.datasets import MODEL_ERRORS, ZERO_ERRORS, training_and_test_rows, training_rows
 from gridtide.models.training import predict_test_split
 from gridtide.operators.folds import N_FOLDS, with_time_folds
@@ -22,8 +22,6 @@ from gridtide.recipe import LABEL, SLOT_KEY, STANDARD, TEST, TRAIN, Recipe
 from gridtide.sources.inputs import labelled, read_inputs
 from gridtide.workspace import concurrently, materialize
 
-CURVE_TREES = TreeSettings(n_trees=30, max_depth=4)
-
 _BREAKDOWNS = {"area": "area_id", "hour": "hour", "holiday": "holiday", "all": "0"}
 _BACKTEST_SCHEMA = "local_month date, n_train bigint, n_test bigint, zero_mse double, mse double, mae double"
 
@@ -45,7 +43,7 @@ def _held_out_errors(
 
 
 def walk_forward_backtest(
-    spark: SparkSession, source: str, trees: TreeSettings = DEFAULT_TREES, recipe: Recipe = STANDARD
+    spark: SparkSession, source: str, trees: TreeSettings, recipe: Recipe = STANDARD
 ) -> DataFrame:
     """Retrain at each month's start on the past alone and score that month, for an out-of-time error.
 
@@ -64,7 +62,7 @@ def walk_forward_backtest(
 
 
 def feature_group_ablation(
-    spark: SparkSession, source: str, trees: TreeSettings = DEFAULT_TREES, recipe: Recipe = STANDARD
+    spark: SparkSession, source: str, trees: TreeSettings, recipe: Recipe = STANDARD
 ) -> DataFrame:
     """The test error without each group of features, to learn what the feeds and the lags are worth."""
     train, test = training_and_test_rows(spark, source, recipe)
@@ -88,9 +86,7 @@ def feature_group_ablation(
     return extend(trials, mse_increase="mse - max(IF(variant = 'all', mse, NULL)) OVER ()")
 
 
-def early_stopping_curve(
-    spark: SparkSession, source: str, trees: TreeSettings = CURVE_TREES, recipe: Recipe = STANDARD
-) -> DataFrame:
+def early_stopping_curve(spark: SparkSession, source: str, trees: TreeSettings, recipe: Recipe = STANDARD) -> DataFrame:
     """Training and validation error after each tree. The latest third of the training rows validates."""
     rows = training_rows(spark, source, recipe)
     folded = with_time_folds(rows)
@@ -115,9 +111,7 @@ def early_stopping_curve(
     return curve.select("n_trees", *sizes.columns, "train_rmse", "valid_rmse", "is_best")
 
 
-def feature_importance(
-    spark: SparkSession, source: str, trees: TreeSettings = DEFAULT_TREES, recipe: Recipe = STANDARD
-) -> DataFrame:
+def feature_importance(spark: SparkSession, source: str, trees: TreeSettings, recipe: Recipe = STANDARD) -> DataFrame:
     """All features ranked by their share of the squared error that the trees' splits remove."""
     rows = training_rows(spark, source, recipe)
     names = feature_names(rows)
@@ -131,9 +125,7 @@ def feature_importance(
     return fan_out(counts, [], places)
 
 
-def model_error_breakdown(
-    spark: SparkSession, source: str, model_folder: str | None = None, recipe: Recipe = STANDARD
-) -> DataFrame:
+def model_error_breakdown(spark: SparkSession, source: str, model_folder: str, recipe: Recipe = STANDARD) -> DataFrame:
     """The saved model's test errors against the zero baseline, by area, hour and kind of day, and overall."""
     scored = labelled(predict_test_split(spark, source, model_folder, recipe))
     groups = [{"breakdown": string(name), "member": f"CAST({key} AS BIGINT)"} for name, key in _BREAKDOWNS.items()]
@@ -141,9 +133,7 @@ def model_error_breakdown(
     return summarize(grouped, ["breakdown", "member"], n_rows="count(*)", **ZERO_ERRORS, **MODEL_ERRORS)
 
 
-def hindsight_gap(
-    spark: SparkSession, source: str, trees: TreeSettings = DEFAULT_TREES, recipe: Recipe = STANDARD
-) -> DataFrame:
+def hindsight_gap(spark: SparkSession, source: str, trees: TreeSettings, recipe: Recipe = STANDARD) -> DataFrame:
     """How much the test errors flatter a model because the test features rest on the test split's own means.
 
     One model scores the test rows that have a measured label twice: with their ``own`` means, and with

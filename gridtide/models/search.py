@@ -23,8 +23,6 @@ from gridtide.workspace import concurrently, materialize
 Grid = Mapping[str, Sequence[float]]
 
 DEFAULT_GRID: Grid = {"max_depth": (4, 5, 6), "min_leaf_rows": (20, 50)}
-# A search fits every candidate once per fold, so its quick run uses fewer trees than a single fit.
-SEARCH_TREES = TreeSettings(n_trees=5)
 
 
 def candidates(grid: Grid, base: TreeSettings) -> list[TreeSettings]:
@@ -52,9 +50,7 @@ def rank_candidates(
     return extend(summary, score_rank=f"rank() OVER ({partition} ORDER BY {merit} DESC)")
 
 
-def cross_validate(
-    rows: DataFrame, grid: Grid = DEFAULT_GRID, trees: TreeSettings = SEARCH_TREES, n_folds: int = N_FOLDS
-) -> DataFrame:
+def cross_validate(rows: DataFrame, grid: Grid, trees: TreeSettings, n_folds: int = N_FOLDS) -> DataFrame:
     """One row per candidate and fold, with the negated RMSE there of a fit on the other folds.
 
     Every fit is a distributed job, and several run at a time. The candidates of a fold share its
@@ -85,11 +81,7 @@ def cross_validate(
 
 
 def grid_search_cv(
-    spark: SparkSession,
-    source: str,
-    grid: Grid = DEFAULT_GRID,
-    trees: TreeSettings = SEARCH_TREES,
-    recipe: Recipe = STANDARD,
+    spark: SparkSession, source: str, trees: TreeSettings, grid: Grid = DEFAULT_GRID, recipe: Recipe = STANDARD
 ) -> DataFrame:
     """Cross-validate every candidate of the grid on the training split, and return all fold scores."""
     return cross_validate(training_rows(spark, source, recipe), grid, trees).drop("candidate")

@@ -1,20 +1,18 @@
 """The model's life: tune and save it, then evaluate and score with it in later runs.
 
-Training and scoring are linked only by the model folder. A scoring job that is given none first
-trains a model with default settings, so that it can be tried out on its own.
+Training and scoring are linked only by the model folder.
 """
 
 from __future__ import annotations
 
 import logging
 
-from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
 from gridtide.functions.literals import double
-from gridtide.models.boosting import DEFAULT_TREES, TreeSettings, fit_boosted_trees, load_model, predict, save_model
+from gridtide.models.boosting import TreeSettings, fit_boosted_trees, load_model, predict, save_model
 from gridtide.models.datasets import MODEL_ERRORS, ZERO_ERRORS, training_rows
-from gridtide.models.search import DEFAULT_GRID, SEARCH_TREES, Grid, candidates, cross_validate, setting_columns
+from gridtide.models.search import DEFAULT_GRID, Grid, candidates, cross_validate, setting_columns
 from gridtide.operators.frames import fan_out, summarize
 from gridtide.plans.features import read_features
 from gridtide.recipe import LABEL, STANDARD, TEST, Recipe
@@ -30,9 +28,9 @@ _log = logging.getLogger(__name__)
 def train_job(
     spark: SparkSession,
     source: str,
-    model_folder: str | None = None,
+    model_folder: str,
+    trees: TreeSettings,
     grid: Grid = DEFAULT_GRID,
-    trees: TreeSettings = SEARCH_TREES,
     recipe: Recipe = STANDARD,
 ) -> DataFrame:
     """Tune on the training split, refit the winner on all of it, save it, and report its in-sample errors.
@@ -62,11 +60,7 @@ def train_job(
 
 
 def fit_and_reload_model(
-    spark: SparkSession,
-    source: str,
-    model_folder: str | None = None,
-    trees: TreeSettings = DEFAULT_TREES,
-    recipe: Recipe = STANDARD,
+    spark: SparkSession, source: str, model_folder: str, trees: TreeSettings, recipe: Recipe = STANDARD
 ) -> DataFrame:
     """Fit and save a model with given settings, and predict each training row before and after loading it."""
     rows = training_rows(spark, source, recipe)
@@ -77,23 +71,12 @@ def fit_and_reload_model(
     return predict(model, reloaded).select("area_id", "ts", LABEL, "prediction", "reloaded_prediction")
 
 
-def _saved_model(spark: SparkSession, source: str, model_folder: str | None, recipe: Recipe) -> PipelineModel:
-    store = Store(spark, model_folder)
-    if model_folder is None:
-        save_model(fit_boosted_trees(training_rows(spark, source, recipe)), store, recipe)
-    return load_model(store, recipe)
-
-
-def predict_test_split(
-    spark: SparkSession, source: str, model_folder: str | None = None, recipe: Recipe = STANDARD
-) -> DataFrame:
+def predict_test_split(spark: SparkSession, source: str, model_folder: str, recipe: Recipe = STANDARD) -> DataFrame:
     """The feature rows of the test split, built from the raw inputs, with the saved model's ``prediction``."""
-    return predict(_saved_model(spark, source, model_folder, recipe), read_features(spark, source, [TEST], recipe))
+    return predict(load_model(Store(spark, model_folder), recipe), read_features(spark, source, [TEST], recipe))
 
 
-def evaluate_job(
-    spark: SparkSession, source: str, model_folder: str | None = None, recipe: Recipe = STANDARD
-) -> DataFrame:
+def evaluate_job(spark: SparkSession, source: str, model_folder: str, recipe: Recipe = STANDARD) -> DataFrame:
     """The saved model's errors on the test split, beside those of always predicting zero."""
     scored = labelled(predict_test_split(spark, source, model_folder, recipe))
     errors = summarize(scored, [], n_rows="count(*)", **MODEL_ERRORS, **ZERO_ERRORS)
@@ -106,11 +89,7 @@ def evaluate_job(
 
 
 def score_test_split(
-    spark: SparkSession,
-    source: str,
-    model_folder: str | None = None,
-    output: str | None = None,
-    recipe: Recipe = STANDARD,
+    spark: SparkSession, source: str, model_folder: str, output: str | None = None, recipe: Recipe = STANDARD
 ) -> DataFrame:
     """Predict every test slot with the saved model, and store the predictions in place of earlier ones."""
     scored = predict_test_split(spark, source, model_folder, recipe)

@@ -8,7 +8,7 @@ from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import DataFrame, SparkSession
 
 from gridtide.functions.literals import double
-from gridtide.models.boosting import DEFAULT_TREES, TrainingSet, TreeSettings, predict
+from gridtide.models.boosting import TrainingSet, TreeSettings, predict
 from gridtide.models.datasets import training_and_test_rows
 from gridtide.operators.folds import with_time_folds
 from gridtide.operators.frames import extend, project
@@ -29,13 +29,12 @@ def imbalance_direction(spark: SparkSession, source: str, recipe: Recipe = STAND
     )
 
 
-def prediction_intervals(
-    spark: SparkSession, source: str, trees: TreeSettings = DEFAULT_TREES, recipe: Recipe = STANDARD
-) -> DataFrame:
+def prediction_intervals(spark: SparkSession, source: str, trees: TreeSettings, recipe: Recipe = STANDARD) -> DataFrame:
     """The 0.2 and 0.8 quantiles of each test slot's imbalance, by split conformal prediction.
 
     Boosted trees give the centre and a small forest the size of their error. The quantiles of error over
-    expected size come from the latest quarter of the training rows, which neither model saw.
+    expected size come from the latest quarter of the training rows, which neither model saw. With fewer than
+    four training rows that quarter is empty; the fitted rows then calibrate, which makes the range too narrow.
     """
     train, test = training_and_test_rows(spark, source, recipe)
     names = feature_names(train)

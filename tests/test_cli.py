@@ -34,3 +34,18 @@ def test_training_and_evaluation_share_only_the_model_folder(small_data, tmp_pat
     cli.main(["train_job", small_data, *model, "--n-trees", "1", "--grid", '{"max_depth": [2]}'])
     cli.main(["evaluate_job", small_data, *model])
     assert "|zero" in capsys.readouterr().out
+
+
+@pytest.mark.parametrize(
+    ("arguments", "missing"),
+    [
+        (["train_job", "in", "--model-folder", "out"], "--n-trees"),
+        (["train_job", "in", "--n-trees", "500"], "--model-folder"),
+        (["evaluate_job", "in"], "--model-folder"),
+        (["score_test_split", "in"], "--model-folder"),
+    ],
+)
+def test_no_model_is_made_up_by_default(arguments, missing, capsys):
+    with pytest.raises(SystemExit):
+        cli.main(arguments)
+    assert f"required: {missing}" in capsys.readouterr().err

@@ -8,18 +8,20 @@ from math import nan
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark import SparkContext
 
+from gridtide import trials
 from gridtide.models import diagnostics, training
 from gridtide.models.boosting import TreeSettings, fit_boosted_trees, load_model, predict, save_model, trained_features
 from gridtide.models.datasets import training_and_test_rows
-from gridtide.models.per_area import per_area_models, score_area_models, train_area_models
+from gridtide.models.per_area import score_area_models, train_area_models
 from gridtide.models.search import grid_search_cv, rank_candidates
 from gridtide.models.uncertainty import imbalance_direction, prediction_intervals
 from gridtide.operators.groups import GROUP_ROWS_SETTING
 from gridtide.recipe import Recipe
 from gridtide.sources.feeds import MAIN, SchemaError
 from gridtide.sources.store import Store
-from tests.support import SLOT, assert_same_rows, at, defined, frame, listed, slot_row, write_tables
+from tests.support import SLOT, TIGHT_LIMITS, assert_same_rows, at, defined, frame, listed, slot_row, write_tables
 
 FEW_TREES = TreeSettings(n_trees=2, max_depth=2)
 
@@ -61,15 +63,15 @@ def stepped_features(spark, stepped_data):
 
 @pytest.fixture(scope="module")
 def on_medium_data(spark, background, medium_data):
-    """Gives the result of one of these jobs with default settings."""
+    """Gives the result of one of these jobs with the settings of its trial run."""
     jobs = [
-        diagnostics.walk_forward_backtest,
-        diagnostics.early_stopping_curve,
-        diagnostics.feature_importance,
-        diagnostics.feature_group_ablation,
+        trials.walk_forward_backtest,
+        trials.early_stopping_curve,
+        trials.feature_importance,
+        trials.feature_group_ablation,
         imbalance_direction,
-        prediction_intervals,
-        per_area_models,
+        trials.prediction_intervals,
+        trials.per_area_models,
     ]
     session = spark.newSession()
     pending = {job: background(lambda job: job(session, medium_data).toArrow(), job) for job in jobs}
@@ -80,7 +82,7 @@ def on_medium_data(spark, background, medium_data):
 def tuned(spark, medium_data, on_medium_data, tmp_path_factory):
     """The folder and the report of a full training job, which runs while the other jobs do."""
     folder = str(tmp_path_factory.mktemp("model"))
-    return folder, training.train_job(spark, medium_data, folder).first()
+    return folder, training.train_job(spark, medium_data, folder, trials.SEARCH_TREES).first()
 
 
 def test_equal_means_share_a_rank(spark):
@@ -139,21 +141,21 @@ def test_without_test_rows_the_errors_are_null(spark, tuned, tmp_path):
 def test_without_training_rows_or_a_model_the_jobs_say_so(spark, tmp_path):
     source = write_tables(tmp_path, {})
     with pytest.raises(ValueError, match="no labelled rows"):
-        training.fit_and_reload_model(spark, source)
+        trials.fit_and_reload_model(spark, source)
     with pytest.raises(FileNotFoundError, match="no model"):
         training.evaluate_job(spark, source, str(tmp_path / "model"))
 
 
-def test_tied_candidates_are_all_reported_and_the_first_wins(spark, stepped_data, caplog):
+def test_tied_candidates_are_all_reported_and_the_first_wins(spark, stepped_data, tmp_path, caplog):
     with caplog.at_level(logging.INFO, "gridtide"):
-        report = training.train_job(spark, stepped_data, grid={"max_depth": [1, 2]}, trees=FEW_TREES).first()
+        report = training.train_job(spark, stepped_data, str(tmp_path), FEW_TREES, {"max_depth": [1, 2]}).first()
     assert report.max_depth == 1
     assert len([message for message in caplog.messages if message.startswith("rank 1")]) == 2
 
 
 def test_any_setting_can_be_searched(spark, stepped_data):
     grid = {"min_leaf_rows": [5, 5000], "row_share": [0.4]}
-    results = grid_search_cv(spark, stepped_data, grid, FEW_TREES)
+    results = grid_search_cv(spark, stepped_data, FEW_TREES, grid)
     assert listed(results, "row_share", "score_rank", by=["min_leaf_rows"]) == [(0.4, 1)] * 3 + [(0.4, 2)] * 3
 
 
@@ -188,12 +190,12 @@ def test_a_backtest_month_is_scored_by_a_model_that_never_saw_it(spark, tmp_path
 
 
 def test_the_backtest_beats_zero_given_enough_rows(on_medium_data):
-    months = frame(on_medium_data(diagnostics.walk_forward_backtest)).query("n_train >= 1000 and n_test >= 1000")
+    months = frame(on_medium_data(trials.walk_forward_backtest)).query("n_train >= 1000 and n_test >= 1000")
     assert len(months) and (months.mse <= 0.9 * months.zero_mse).all()
 
 
 def test_the_learning_curve_falls_and_marks_its_best_point(on_medium_data, splits):
-    curve = frame(on_medium_data(diagnostics.early_stopping_curve)).sort_values("n_trees", ignore_index=True)
+    curve = frame(on_medium_data(trials.early_stopping_curve)).sort_values("n_trees", ignore_index=True)
     validation = splits["train"].imbalance.iloc[-(len(splits["train"]) // 3) :]
     assert list(curve.n_trees) == list(range(1, 31))
     assert (curve.n_valid[0], curve.zero_rmse[0] ** 2) == pytest.approx((len(validation), mean_square(validation)))
@@ -210,11 +212,11 @@ def test_importance_goes_to_the_planted_feature_and_ties_keep_table_order(spark,
 
 
 def test_the_indicator_is_among_the_most_important_features(on_medium_data):
-    assert "indicator" in listed(on_medium_data(diagnostics.feature_importance), "feature", by=["place"])[:5]
+    assert "indicator" in listed(on_medium_data(trials.feature_importance), "feature", by=["place"])[:5]
 
 
 def test_ablation_shows_that_the_calendar_alone_is_not_enough(on_medium_data):
-    variants = frame(on_medium_data(diagnostics.feature_group_ablation)).set_index("variant")
+    variants = frame(on_medium_data(trials.feature_group_ablation)).set_index("variant")
     sizes = {"all": 50, "no_frequency": 46, "no_indicator": 49, "no_lags": 10, "calendar_only": 4}
     assert variants.n_features.to_dict() == sizes
     np.testing.assert_allclose(variants.mse_increase, variants.mse - variants.mse["all"])
@@ -240,7 +242,7 @@ def test_shortage_probabilities_are_accurate(on_medium_data, splits):
 
 
 def test_intervals_hold_their_share_and_are_narrower_than_the_labels_own(on_medium_data, splits):
-    ranges = frame(on_medium_data(prediction_intervals))
+    ranges = frame(on_medium_data(trials.prediction_intervals))
     assert len(ranges) == len(splits["test"]) and (ranges.q20 <= ranges.q80).all()
     assert 0.1 <= (ranges.imbalance < ranges.q20).mean() <= 0.32
     assert 0.1 <= (ranges.imbalance > ranges.q80).mean() <= 0.32
@@ -254,7 +256,7 @@ def test_a_single_training_row_still_gives_chances_and_ranges(spark, tmp_path):
 
 
 def test_area_models_beat_zero(on_medium_data, splits):
-    scored = frame(on_medium_data(per_area_models))
+    scored = frame(on_medium_data(trials.per_area_models))
     assert len(scored) == len(splits["test"])
     assert list(scored.n_train) == list(scored.area_id.map(splits["train"].area_id.value_counts()).fillna(0))
     trained = scored.query("n_train >= 300")
@@ -270,3 +272,33 @@ def test_each_area_learns_its_own_rule_and_an_unknown_area_gets_zero(spark, step
     scored = frame(score_area_models(test, Store(spark, store.root)))
     assert scored.groupby(["area_id", "n_train"]).size().to_dict() == {(1, 700): 300, (2, 200): 300, (3, 0): 300}
     np.testing.assert_allclose(scored.prediction, np.where(scored.n_train > 0, scored.imbalance, 0))
+
+
+def noisy_rows(spark, n_rows: int):
+    """Three areas whose label is a product of two features, with noise. A third feature is often missing."""
+    a, b, c, noise = (f"(xxhash64(id, {n}) / 9e18)" for n in range(4))
+    keys = ["id % 7 div 3 AS area_id", "'train' AS split", "timestamp_seconds(900 * id) AS ts"]
+    label = f"100 * {a} * (1 + {b}) + 30 * {noise} AS imbalance"
+    return spark.range(n_rows).selectExpr(*keys, label, f"{a} AS a", f"{b} AS b", f"IF({c} > 0, {c}, NULL) AS c")
+
+
+def test_area_predictions_depend_on_neither_size_limits_nor_other_areas(spark, configure):
+    rows = noisy_rows(spark, 2100)
+
+    def predictions(train):
+        store = Store(spark)
+        train_area_models(train, store, TreeSettings(n_trees=2, max_depth=2, learning_rate=0.5))
+        return score_area_models(rows.where("area_id < 2"), store).toArrow()
+
+    roomy = predictions(rows)
+    configure(TIGHT_LIMITS)
+    assert_same_rows(predictions(rows.where("area_id < 2").repartition(5)), roomy, tolerance=0)
+    assert mean_square(frame(roomy).eval("prediction - imbalance")) < 0.25 * mean_square(roomy["imbalance"])
+
+
+def test_a_seeded_fit_is_the_same_for_any_number_of_cores(spark, monkeypatch):
+    rows, fits = noisy_rows(spark, 45_000), []
+    for cores in (3, 4):
+        monkeypatch.setattr(SparkContext, "defaultParallelism", cores)
+        fits.append(predict(fit_boosted_trees(rows.repartition(cores), FEW_TREES), rows).toArrow())
+    assert_same_rows(*fits)
