@@ -145,4 +145,4 @@ def render(
 
     whole_turns = F.transform("turns", lambda each: F.concat(each.head, each.body, F.lit(template.turn_end)))
     loss_mask = walk(F.col("turns"), after_turn, trained_span, "struct<start: long, end: long>")
-    return parts.select("conv_id", "part", F.concat_ws("", whole_turns).alias("formatted"), loss_mask.alias("loss_mask"))
+    return parts.withColumns({"formatted": F.concat_ws("", whole_turns), "loss_mask": loss_mask}).drop("turns")

@@ -38,7 +38,7 @@ _MAX_LOG_FACTOR = 12.0
 
 
 def best_stretch(scores: Iterable[float]) -> tuple[int, int]:
-    """Start and end of the contiguous scores with the greatest sum: the first of equals, and empty if none is positive."""
+    """Start and end of the run of scores with the greatest sum: the first of equals, and empty if none is positive."""
     best, best_total, start, total = (0, 0), 0.0, 0, 0.0
     for place, score in enumerate(scores):
         if total <= 0:
@@ -92,7 +92,7 @@ def _examples(html: str, main_text: str) -> list[tuple[np.ndarray, np.ndarray, n
     firsts, lasts = ([block for block, text in blocks.items() if text == line] for line in (lines[0], lines[-1]))
     if not firsts or not lasts or firsts[0] > lasts[-1]:
         return []
-    worded = [place for place, token in enumerate(tokens) if token.text.strip() and firsts[0] <= token.block <= lasts[-1]]
+    worded = [n for n, token in enumerate(tokens) if token.text.strip() and firsts[0] <= token.block <= lasts[-1]]
     wanted = np.zeros(len(tokens), bool)
     wanted[worded[0] : worded[-1] + 1] = True
     sizes = np.array([token.size for token in tokens])

@@ -142,14 +142,14 @@ def _disclosures(corpus: DataFrame, texts: DataFrame, threshold: float, min_supp
     """
     n_documents = corpus.count()
 
-    def disclosure(n_both: Column) -> Column:
-        return 1 + F.try_divide(F.log(n_both / F.col("n_term")), F.log(n_documents / F.col("n_entity")))
+    def disclosure(n_both: Column, n_entity: Column) -> Column:
+        return 1 + F.try_divide(F.log(n_both / F.col("n_term")), F.log(n_documents / n_entity))
 
     frequencies = corpus.select(_each_term(F.col("text"))).groupBy("term").agg(F.count("*").alias("n_term"))
     subjects = _subjects(texts, min_support).groupBy("digest")
     subjects = subjects.agg(F.collect_list(F.struct("subject", "n_entity")).alias("subjects"))
     # A term that is much commoner than an entity cannot reach the threshold, so the two are never paired.
-    in_reach = F.filter("subjects", lambda it: F.col("n_term") <= n_documents * (it.n_entity / n_documents) ** threshold + 1)
+    in_reach = F.filter("subjects", lambda it: disclosure(F.least(it.n_entity, "n_term"), it.n_entity) >= threshold)
     pairs = materialize(
         texts.join(materialize(subjects), "digest")
         .select("digest", "copies", "subjects", _each_term(_around_entities(F.col("text"))))
@@ -159,7 +159,7 @@ def _disclosures(corpus: DataFrame, texts: DataFrame, threshold: float, min_supp
     telling = (
         pairs.groupBy("subject", "n_entity", "term", "n_term")
         .agg(F.sum("copies").alias("n_both"), F.count("*").alias("support"))
-        .withColumn("disclosure", disclosure(F.col("n_both")))
+        .withColumn("disclosure", disclosure(F.col("n_both"), F.col("n_entity")))
         .where((F.col("support") >= min_support) & (F.col("disclosure") >= threshold))
     )
     return pairs.join(materialize(telling), ["subject", "term"]).select("digest", "term", "disclosure")

@@ -43,7 +43,7 @@ def load_vocabulary(model_file: str | None = None) -> Vocabulary:
     if not all(model.is_byte(byte_ids)):
         raise ValueError(f"{model_file} has no byte fallback, so it cannot encode every text without loss")
     special = np.any([test(ids) for test in (model.is_byte, model.is_control, model.is_unknown, model.is_unused)], 0)
-    spellings = [b"" if special[n] else name.replace("▁", " ").encode() for n, name in enumerate(model.id_to_piece(ids))]
+    spellings = [b"" if special[n] else model.id_to_piece(n).replace("▁", " ").encode() for n in ids]
     for byte, piece_id in enumerate(byte_ids):
         spellings[piece_id] = bytes([byte])
     scores = np.array(model.get_score(ids))

@@ -207,5 +207,6 @@ def remove_repeats(
     blocks = placed.mapInArrow(partial(_send_blocks, block=block, n_buckets=n_buckets), PARCELS)
     hits = per_bucket(blocks, partial(_probe_anchors, n_buckets=n_buckets))
     extend = partial(_send_windows, width=width, block=block, n_buckets=n_buckets)
-    repeats = per_bucket(with_runs(hits, block).mapInArrow(extend, PARCELS), partial(_find_repeats, n_buckets=n_buckets))
+    windows = with_runs(hits, block).mapInArrow(extend, PARCELS)
+    repeats = per_bucket(windows, partial(_find_repeats, n_buckets=n_buckets))
     return with_runs(repeats, width).mapInArrow(_cut, f"doc_id long, {_CUT_COLUMNS}")

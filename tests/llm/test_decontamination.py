@@ -56,7 +56,8 @@ def test_passages_point_into_the_original_and_a_twentieth_contaminates(spark):
 def test_questions_and_answers_are_searched_alike(spark):
     items = spark.sql("SELECT 'q1' AS item_id, 'Which river?' AS question, 'The Aare.' AS answer")
     docs = documents(spark, ["which RIVER", "on the aare", "river the"])
-    assert [row["n_hit"] for row in by_id(find_contamination(docs, items, item_texts=["question", "answer"]))] == [2, 2, 0]
+    found = find_contamination(docs, items, item_texts=["question", "answer"])
+    assert [row["n_hit"] for row in by_id(found)] == [2, 2, 0]
 
 
 def test_an_empty_benchmark_contaminates_nothing(spark):

@@ -1,4 +1,4 @@
-"""Seeds lose no notice: findings agree with edit distances over all runs of words. The typos are made up for the test."""
+"""Seeds lose no notice: findings equal edit distances over all runs of words. Typos are made up for the test."""
 
 from __future__ import annotations
 
@@ -54,7 +54,8 @@ def test_the_report_counts_every_exact_phrase(spark, tmp_path):
     texts = [*ODD_TEXTS, *(draw.choice(" ,\n").join(draw.choices(parts, k=n % 9)) for n in range(200))]
     documents(spark, texts).write.parquet(f"{tmp_path}/documents.parquet")
     for row, words in zip(by_id(license_report(spark, str(tmp_path))), map(plain_words, texts), strict=True):
-        places = {n: phrases[p] for n in range(len(words)) for p in phrases if words[n:][: p.count(" ") + 1] == p.split()}
+        runs = ((n, " ".join(words[n : n + size])) for n in range(len(words)) for size in (2, 3))
+        places = {n: phrases[run] for n, run in runs if run in phrases}
         assert (row["n_words"], row["n_base"]) == (len(words), len(places))
         assert (row["first_word"], row["last_word"]) == (min(places, default=None), max(places, default=None))
         assert row["base_labels"] == ",".join(sorted(set(places.values())))

@@ -42,7 +42,8 @@ def places(spans):
 
 def test_entities_equal_a_plain_search(spark):
     draw = random.Random(11)
-    parts = ["a", "_", "@", "@b.c", ".", "+", "+41", " ", "-", "(", "😀", "0", "255.", "256", "1.2", "4111 1111", "11111111"]
+    parts = ["a", "_", "@", "@b.c", ".", "+", "+41", " ", "-", "(", "😀"]
+    parts += ["0", "255.", "256", "1.2", "4111 1111", "11111111"]
     texts = [*ODD_TEXTS, "a@b.c_d@e.f", "4111-1111-1111-1111", "0000000000001.2.3.4 99999999999.1.1.1"]
     texts += ["".join(draw.choices(parts, k=40)) for _ in range(400)]
     rows = by_id(documents(spark, texts).withColumn("spans", find_entities(F.col("text"))))

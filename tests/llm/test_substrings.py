@@ -32,8 +32,8 @@ def test_removal_equals_remembering_every_window(spark, width):
     draw, source = random.Random(8), prose(1, 900).split()
 
     def patchwork(seed):
-        starts = draw.sample(range(870), 2)
-        return " ".join(f"{prose(seed + n, draw.randrange(13))} {' '.join(source[n:][: draw.randrange(26)])}" for n in starts)
+        quotes = {n: " ".join(source[n : n + draw.randrange(26)]) for n in draw.sample(range(870), 2)}
+        return " ".join(f"{prose(seed + n, draw.randrange(13))} {quote}" for n, quote in quotes.items())
 
     texts = [*ODD_TEXTS, *(patchwork(1000 * n) for n in range(1, 150)), "x " * width, "x " * (width + 1), "y z\n" * 40]
     texts += [" ".join(draw.choices("ab", [9, 1], k=n)) for n in range(60)]
