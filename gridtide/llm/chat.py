@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gridtide.llm.columns import text_or_empty, walk
+from gridtide.llm.columns import running, text_or_empty
 from gridtide.workspace import materialize
 
 # A delta appends to its message. Each of the other events discards what the message held before.
@@ -134,15 +134,17 @@ def render(
         .agg(F.sort_array(F.collect_list("written")).alias("turns"))
     )
 
-    def body_end(offset: Column, each: Column) -> Column:
-        return offset + F.length(each.head) + F.length(each.body)
+    def whole(each: Column) -> Column:
+        return F.concat(each.head, each.body, F.lit(template.turn_end))
 
-    def trained_span(offset: Column, each: Column) -> Column:
-        return F.when(each.role == trained_role, F.struct(offset + F.length(each.head), body_end(offset, each)))
+    def trained_span(each: Column, after_turn: Column) -> Column:
+        end = after_turn - len(template.turn_end)
+        return F.when(each.role == trained_role, F.struct((end - F.length(each.body)).alias("start"), end.alias("end")))
 
-    def after_turn(offset: Column, each: Column) -> Column:
-        return body_end(offset, each) + len(template.turn_end)
-
-    whole_turns = F.transform("turns", lambda each: F.concat(each.head, each.body, F.lit(template.turn_end)))
-    loss_mask = walk(F.col("turns"), after_turn, trained_span, "struct<start: long, end: long>")
-    return parts.withColumns({"formatted": F.concat_ws("", whole_turns), "loss_mask": loss_mask}).drop("turns")
+    turn_ends = running(F.transform("turns", lambda each: F.length(whole(each))))
+    return parts.select(
+        "conv_id",
+        "part",
+        F.concat_ws("", F.transform("turns", whole)).alias("formatted"),
+        F.array_compact(F.zip_with("turns", turn_ends, trained_span)).alias("loss_mask"),
+    )

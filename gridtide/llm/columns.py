@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import operator
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
@@ -10,7 +11,6 @@ from pyspark.sql import functions as F
 from gridtide.functions.literals import quoted
 
 NOT_SPACE = r"[^\x20\x09-\x0D]"
-_LOT_SIZE = 128
 
 
 def column(name: str) -> Column:
@@ -43,29 +43,21 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.aggregate(F.array(), value, lambda kept, _: kept, body)
 
 
-def walk(
-    items: Column, advance: Callable[[Column, Column], Column], emit: Callable[[Column, Column], Column], kind: str
-) -> Column:
-    """Go through an array with a running offset, and list the values of ``emit(offset, item)`` that are not null.
+def running(values: Column, combine: Callable[[Column, Column], Column] = operator.add) -> Column:
+    """Each of an array's non-negative numbers combined with all before it: running totals, unless told otherwise.
 
-    The offset starts at 0 and becomes ``advance(offset, item)``. ``kind`` is the SQL type of the values. Appending
-    copies an array, so they are gathered in short lots, which keeps texts with very many of them fast.
+    Every step doubles the distance that is covered. Appending to a list as one goes would copy that list for
+    each element, and take minutes for a text with some ten thousand matches.
     """
 
-    def state(offset: Column, lot: Column, full_lots: Column) -> Column:
-        return F.struct(offset.cast("long").alias("offset"), lot.alias("lot"), full_lots.alias("full_lots"))
+    def reach_back(totals: Column, distance: Column) -> Column:
+        return F.transform(totals, lambda total, n: combine(total, F.coalesce(F.get(totals, n - distance), F.lit(0))))
 
-    def step(so_far: Column, item: Column) -> Column:
-        offset = advance(so_far.offset, item)
-        return let(
-            emit(so_far.offset, item).cast(kind),
-            lambda value: F.when(value.isNull(), state(offset, so_far.lot, so_far.full_lots))
-            .when(F.size(so_far.lot) < _LOT_SIZE, state(offset, F.concat(so_far.lot, F.array(value)), so_far.full_lots))
-            .otherwise(state(offset, F.array(value), F.concat(so_far.full_lots, F.array(so_far.lot)))),
-        )
+    def scan(numbers: Column) -> Column:
+        steps = F.sequence(F.lit(0), F.log2(F.size(numbers) + 1).cast("int"))
+        return F.aggregate(F.transform(steps, lambda step: F.pow(2, step).cast("int")), numbers, reach_back)
 
-    start = state(F.lit(0), F.array().cast(f"array<{kind}>"), F.array().cast(f"array<array<{kind}>>"))
-    return F.aggregate(items, start, step, lambda end: F.concat(F.flatten(end.full_lots), end.lot))
+    return let(values.cast("array<long>"), scan)
 
 
 def span_list(spans: Column) -> Column:

@@ -17,7 +17,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gridtide.llm.columns import let, matches, text_or_empty, unused_name, walk, with_fields
+from gridtide.llm.columns import let, matches, running, text_or_empty, unused_name, with_fields
 from gridtide.session import apply_plan_defaults
 from gridtide.workspace import materialize
 
@@ -64,15 +64,14 @@ ENTITY_RULES = (
 def _locate(text: Column, pattern: str, kind_of: Callable[[Column], Column]) -> Column:
     """The spans of those matches whose kind is not null. Offsets add up from the matches and the gaps between them."""
 
-    def span(offset: Column, item: Column) -> Column:
-        start = offset + item.gap
-        return F.when(item.kind.isNotNull(), F.struct(item.kind, start, start + F.length(item.match), item.match))
+    def span(match: Column, end: Column) -> Column:
+        return F.struct(kind_of(match), end - F.length(match), end, match).cast(_SPAN)
 
-    def item(gap: Column, match: Column) -> Column:
-        return F.struct(F.length(gap).alias("gap"), match.alias("match"), kind_of(match).alias("kind"))
+    def spans(found: Column) -> Column:
+        steps = F.zip_with(F.split(text, pattern), found, lambda gap, match: F.length(gap) + F.length(match))
+        return F.zip_with(found, F.slice(running(steps), 1, F.size(found)), span)
 
-    items = F.zip_with(F.split(text, pattern), matches(text, pattern), item)
-    return walk(items, lambda offset, item: offset + item.gap + F.length(item.match), span, _SPAN)
+    return F.filter(let(matches(text, pattern), spans), lambda each: each.kind.isNotNull())
 
 
 def find_entities(text: Column, rules: Sequence[EntityRule] = ENTITY_RULES) -> Column:
@@ -94,13 +93,16 @@ def _rewrite(text: Column, spans: Column, substitute: Callable[[Column, Column],
             raw = F.substring(wide, (4 * start + 1).cast("int"), (4 * (end - start)).cast("int"))
             return F.decode(F.concat(F.lit(b"\x00\x00\xfe\xff"), raw), "UTF-32")
 
-        def piece(done: Column, item: Column) -> Column:
-            start, end = F.greatest(done, item.span.start), item.span.end
-            return F.when(end > done, F.concat(stretch(done, start), substitute(item.span, end - start)))
+        def piece(span: Column, done: Column) -> Column:
+            start = F.greatest(done, span.start)
+            up_to_end = F.concat(stretch(done, start), substitute(span, span.end - start))
+            return F.when(span.isNull(), stretch(done, F.length(text))).when(span.end > done, up_to_end)
 
-        ordered = F.sort_array(F.transform(spans, lambda span: F.struct(span.start, -span.end, span.alias("span"))))
-        pieces = walk(ordered, lambda done, item: F.greatest(done, item.span.end), piece, "string")
-        return F.concat(F.concat_ws("", pieces), stretch(F.coalesce(F.array_max(spans.end), F.lit(0)), F.length(text)))
+        def pieces(ordered: Column) -> Column:
+            return F.zip_with(ordered, F.array_prepend(running(ordered.end, F.greatest), 0), piece)
+
+        ranked = F.sort_array(F.transform(spans, lambda span: F.struct(span.start, -span.end, span.alias("span"))))
+        return F.concat_ws("", let(ranked.span, pieces))
 
     return let(F.encode(text, "UTF-32"), rewrite)
 
@@ -220,7 +222,7 @@ def sanitise(
         return with_fields(rows, F.struct(spans.alias("pii"), sanitised.alias("sanitised")))
 
     with_terms = F.concat("pii", F.sort_array(_locate(_around_entities(body), _TERM, kind_of)))
-    judged = naming.join(verdicts.select(F.struct("*").alias(name)), digest == verdict.digest, "left")
+    judged = naming.join(materialize(verdicts).select(F.struct("*").alias(name)), digest == verdict.digest, "left")
     judged = with_fields(judged, F.struct(F.when(verdict.isNull(), F.col("pii")).otherwise(with_terms).alias("pii")))
     rewritten = _rewrite(body, F.col("pii"), lambda span, _: _substitute(span, broader_terms or {}))
     return with_results(judged.drop(name), rewritten).union(with_results(scanned.where("size(pii) = 0"), body))

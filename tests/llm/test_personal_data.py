@@ -51,9 +51,10 @@ def test_entities_equal_a_plain_search(spark):
 
 
 def test_very_long_runs_and_lists_are_handled(spark):
-    texts = ["1 " * 100_000, "a" * 200_000 + " @", "x@y" + ".z" * 50_000, "+1" + " " * 200_000, "é a@b.example " * 5000]
+    texts = ["1 " * 100_000, "a" * 200_000 + " @", "x@y" + ".z" * 50_000, "+1" + " " * 200_000]
+    texts.append("é a@b.example " * 30_000)
     sanitised = [row["sanitised"] for row in by_id(sanitise(documents(spark, texts)))]
-    assert sanitised == [*texts[:2], "[EMAIL]", texts[3], "é [EMAIL] " * 5000]
+    assert sanitised == [*texts[:2], "[EMAIL]", texts[3], "é [EMAIL] " * 30_000]
 
 
 def test_telling_terms_are_removed_or_generalised_and_clean_texts_stay(spark):
