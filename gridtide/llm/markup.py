@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 from collections import Counter
+from collections.abc import Collection
 from enum import IntEnum
 from html import unescape
 from typing import NamedTuple
@@ -46,10 +47,10 @@ _VOID = frozenset("area base br col embed hr img input link meta param source tr
 _EMBEDDED = frozenset("audio button canvas iframe input label noscript object select svg template video".split())
 _FURNITURE = _EMBEDDED | frozenset("aside dialog footer form header menu nav".split())
 _FURNITURE_NAMES = frozenset(
-    "ad ads advert advertisement advertising adverts alert banner breadcrumb breadcrumbs comment comments "
-    "complementary consent contentinfo cookie cookies dialog footer header masthead menu modal nav navbar navigation "
-    "newsletter notice pagination popup promo related replies reply share sidebar social sponsor sponsored subscribe "
-    "widget".split()
+    "ad ads advert advertisement advertising adverts alert aside banner breadcrumb breadcrumbs comment comments "
+    "complementary consent contentinfo cookie cookies copyright dialog disclaimer foot footer gdpr header masthead "
+    "menu modal nav navbar navigation newsletter notice pager pagination popup promo rail related replies reply "
+    "responses share side sidebar signup social sponsor sponsored subscribe toolbar topbar widget".split()
 )
 
 _MARKUP = re.compile(
@@ -61,6 +62,7 @@ _MARKUP = re.compile(
     re.ASCII | re.DOTALL | re.IGNORECASE | re.VERBOSE,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|(\S*+)))?""")
+_CAMEL_HUMP = re.compile("(?<=[a-z])(?=[A-Z])")
 _LAYOUT_STATE = re.compile(r"\b(?:has|with|without|no|tag|category)[-_]\S*")
 _LONG_REFERENCE = re.compile(r"&#(?=\d{9})0*(\d{1,8})\d*")
 # Scripts that are written without spaces count a word for so many characters.
@@ -71,6 +73,7 @@ class _Element(NamedTuple):
     name: str
     is_furniture: bool = False
     landmark: str = ""
+    offset: int = -1
 
 
 def _is_furniture(name: str, attribute_text: str, parent: _Element) -> bool:
@@ -78,11 +81,12 @@ def _is_furniture(name: str, attribute_text: str, parent: _Element) -> bool:
     if name in ("html", "body", "main"):
         return False
     exempt = {"header"} if parent.landmark == "article" else set()
-    if name in _FURNITURE and name not in exempt or name == parent.landmark == "article":
+    if (name in _FURNITURE and name not in exempt) or name == parent.landmark == "article":
         return True
     if not attribute_text:
         return False
-    attributes = {key: "".join(value) for key, *value in _ATTRIBUTE.findall(attribute_text.lower())}
+    pairs = _ATTRIBUTE.findall(_CAMEL_HUMP.sub("-", attribute_text).lower())
+    attributes = {key: "".join(value) for key, *value in pairs}
     if "hidden" in attributes or "display:none" in attributes.get("style", "").replace(" ", ""):
         return True
     names = _LAYOUT_STATE.sub("", " ".join(attributes.get(key, "") for key in ("class", "id", "role")))
@@ -90,16 +94,27 @@ def _is_furniture(name: str, attribute_text: str, parent: _Element) -> bool:
 
 
 class _Reader:
-    """Follows the open elements while tokens are added in page order."""
+    """Reads a page in order and follows its open elements. Those that start at ``wrappers`` are never furniture."""
 
-    def __init__(self) -> None:
+    def __init__(self, html: str, wrappers: Collection[int] = ()) -> None:
         self.tokens: list[Token] = []
         self.n_articles = 0
+        self.possible_wrappers: set[int] = set()
+        self._wrappers = wrappers
         self._stack = [_Element("")]
         self._open: Counter[str] = Counter()
         self._block = 0
-
-    def text(self, raw: str) -> None:
+        done = 0
+        for match in _MARKUP.finditer(html):
+            if match.start() > done:
+                self._text(html[done : match.start()])
+            done = match.end()
+            if match["closing"]:
+                self._end(match["name"].lower())
+            elif match["name"]:
+                self._start(match["name"].lower(), match["attributes"], match.start())
+
+    def _text(self, raw: str) -> None:
         if not self._stack[-1].is_furniture:
             text = unescape(_LONG_REFERENCE.sub(r"&#\1", raw)) if "&" in raw else raw
             words = text.split()
@@ -118,23 +133,26 @@ class _Reader:
             kind = Kind.TEXT_TAG if element.name in _TEXT else Kind.LAYOUT_TAG
         self.tokens.append(Token(kind, 1, "", self._block, element.landmark))
 
-    def open(self, name: str, attributes: str) -> None:
+    def _start(self, name: str, attributes: str, offset: int) -> None:
         if name not in _INLINE and name not in _VOID and name not in _EMBEDDED:
-            self.close("p")
+            self._end("p")
         if name == "a" or name == self._stack[-1].name == "li":
-            self.close(name)
+            self._end(name)
         parent = self._stack[-1]
         hidden = parent.is_furniture and name != "main"
         landmark = name if name in ("main", "article") and parent.landmark != "article" else parent.landmark
-        element = _Element(name, hidden or _is_furniture(name, attributes, parent), landmark)
-        self.n_articles += name == "article" and not element.is_furniture
+        is_furniture = hidden or (offset not in self._wrappers and _is_furniture(name, attributes, parent))
+        element = _Element(name, is_furniture, landmark, offset)
+        self.n_articles += name == "article" and not is_furniture
         if not hidden:
             self._tag(element)
+        elif not self.possible_wrappers and (name == "article" or (name == "h1" and self._open["form"])):
+            self.possible_wrappers = {ancestor.offset for ancestor in self._stack}
         if name not in _VOID and (name == "a" or not attributes.endswith("/")):
             self._stack.append(element)
             self._open[name] += 1
 
-    def close(self, name: str) -> None:
+    def _end(self, name: str) -> None:
         while self._open[name]:
             element = self._stack.pop()
             self._open[element.name] -= 1
@@ -148,15 +166,10 @@ def read_page(html: str) -> tuple[list[Token], int]:
     """The tokens of a page, and its number of ``article`` elements.
 
     Comments, scripts and styles leave nothing. An element that names itself as furniture, such as a menu, an advert
-    or the readers' comments, is one tag. Character references are decoded.
+    or the readers' comments, is one tag. If that leaves no words, then what encloses an article, or a form around the
+    headline, was only a wrapper, and the page is read again. Character references are decoded.
     """
-    reader, done = _Reader(), 0
-    for match in _MARKUP.finditer(html):
-        if match.start() > done:
-            reader.text(html[done : match.start()])
-        done = match.end()
-        if match["closing"]:
-            reader.close(match["name"].lower())
-        elif match["name"]:
-            reader.open(match["name"].lower(), match["attributes"])
+    reader = _Reader(html)
+    if reader.possible_wrappers and not any(token.kind == Kind.WORD and token.size for token in reader.tokens):
+        reader = _Reader(html, reader.possible_wrappers)
     return reader.tokens, reader.n_articles
