@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
@@ -44,3 +45,22 @@ def test_every_stage_takes_effect(spark, tmp_path):
 def test_no_documents_give_no_tokens(spark, tmp_path):
     write_inputs(spark, tmp_path, [])
     assert corpus_pipeline.run(spark, str(tmp_path)).count() == 0
+
+
+@pytest.mark.parametrize(
+    ("name", "kept_ids"),
+    [
+        ("quality_rules", [3, 3, None]),
+        ("simhash_near_dedup", [1, 3, None]),
+        ("benchmark_decontamination", [1, 2, 3, 3, None]),
+        ("secret_scans", [1, 2, 3, 3, None]),
+        ("sentencepiece_encoding", [1, 2, 3, 3, None]),
+    ],
+)
+def test_each_stage_by_itself_copes_with_odd_rows(spark, tmp_path, name, kept_ids):
+    write_inputs(spark, tmp_path, [(1, None), (2, ""), (3, prose(3, 30)), (3, prose(3, 30)), (None, prose(4, 30))])
+    docs = spark.read.parquet(f"{tmp_path}/documents.parquet")
+    rows = by_id(dict(corpus_pipeline.STAGES)[name](spark, docs, str(tmp_path)))
+    assert [row["doc_id"] for row in rows] == kept_ids
+    originals = by_id(docs)
+    assert all(row.get("lossless") or row in originals for row in rows)
