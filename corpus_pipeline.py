@@ -7,6 +7,8 @@ empty, and every text is read whole.
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +17,7 @@ from gridtide.llm.quality import judge_quality
 from gridtide.llm.queries import read_table, tokenized
 from gridtide.llm.secret_scan import scan_secrets
 from gridtide.llm.simhash import drop_near_duplicates
+from gridtide.session import build_session
 from gridtide.workspace import fresh_folder
 
 
@@ -74,3 +77,16 @@ def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFram
         stage(spark, docs, sf_dir).write.parquet(f"{output}/{name}")
         docs = spark.read.parquet(f"{output}/{name}")
     return docs
+
+
+def main() -> None:
+    """Run the pipeline from the command line."""
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("source", help="a folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="a new folder, which gets a Parquet table for each stage")
+    arguments = parser.parse_args()
+    print(run(build_session(), arguments.source, arguments.output).count(), "documents encoded")
+
+
+if __name__ == "__main__":
+    main()
