@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridtide.llm.columns import running, text_or_empty
-from gridtide.workspace import materialize
+from gridtide.operators.groups import Groups, with_statistics
 
 # A delta appends to its message. Each of the other events discards what the message held before.
 MESSAGE, DELTA, EDIT, REGENERATE, DELETE = "message", "delta", "edit", "regenerate", "delete"
@@ -74,37 +75,42 @@ class Template:
 STANDARD_TEMPLATE = Template()
 
 
-def fold_events(events: DataFrame) -> DataFrame:
-    """The final ``(conv_id, turn, role, text)`` of each message in a log of ``(conv_id, turn, seq, kind, role, text)``.
+def fold_events(events: DataFrame, message_key: Sequence[str] = ("turn",)) -> DataFrame:
+    """The final ``role`` and ``text`` of each message in a log of ``(conv_id, *message_key, seq, kind, role, text)``.
 
     A message is the text of its last ``message``, ``edit`` or ``regenerate`` event by ``seq``, followed by the deltas
-    from then on; after a ``delete`` it is gone. Its role is the first that an event names. An aggregate finds the last
-    restart, and superseded events are dropped before any are gathered, so a task holds only what the message keeps.
+    from then on; after a ``delete`` it is gone. Its role is the first that an event names. Superseded events are
+    dropped before any are gathered. While every conversation fits a task, one shuffle by conversation serves both
+    this and :func:`render`. Otherwise the log is spread by message, and a hot message shrinks in a partial aggregate.
 
     Repeated events count once. With equal ``seq``, a restart precedes a delta, and kind and then text decide the rest.
     A null ``seq`` comes first, a null kind is ``message``, a null role or text is empty, and a null conversation or
     turn is a key like any other. Unknown kinds and all other columns are ignored. No events give no messages.
     """
     log = events.select(
-        F.struct("conv_id", "turn").alias("message"),
+        "conv_id",
+        F.struct("conv_id", *message_key).alias("message"),
         F.coalesce(F.col("seq").cast("long"), F.lit(-(2**63))).alias("seq"),
         F.coalesce("kind", F.lit(MESSAGE)).alias("kind"),
         F.col("role").cast("string"),
         text_or_empty("text").alias("text"),
     ).where(F.col("kind").isin(MESSAGE, DELTA, EDIT, REGENERATE, DELETE))
+    if Groups.measure(log, ["conv_id"]).oversized:
+        messages = Groups(("message",), oversized=True)
+    else:
+        log, messages = log.repartition("conv_id"), Groups(("conv_id", "message"), oversized=False)
+    restart, speaker = f"max(IF(kind = '{DELTA}', NULL, seq))", "min(IF(role IS NULL, NULL, struct(seq, role)))"
+    live = with_statistics(log, messages, restart=restart, speaker=speaker).where("restart IS NULL OR seq >= restart")
+
     is_delta = F.col("kind") == DELTA
-    heads = log.groupBy("message").agg(
-        F.max(F.when(~is_delta, F.col("seq"))).alias("restart"),
-        F.min(F.when(F.col("role").isNotNull(), F.struct("seq", "role"))).role.alias("speaker"),
-    )
-    live = log.join(materialize(heads), "message").where("restart IS NULL OR seq >= restart")
-    folded = live.groupBy("message", "speaker").agg(
+    folded = live.groupBy("conv_id", "message", "speaker").agg(
         F.max(F.when(~is_delta, F.struct("kind", "text"))).alias("base"),
         F.sort_array(F.collect_set(F.when(is_delta, F.struct("seq", "text")))).alias("deltas"),
     )
     return folded.where(~F.col("base.kind").eqNullSafe(DELETE)).select(
-        "message.*",
-        text_or_empty("speaker").alias("role"),
+        "conv_id",
+        *(F.col("message")[name].alias(name) for name in message_key),
+        F.coalesce("speaker.role", F.lit("")).alias("role"),
         F.concat_ws("", "base.text", "deltas.text").alias("text"),
     )
 

@@ -16,7 +16,7 @@ EVENT = "conv_id long, turn long, seq long, kind string, role string, text strin
 TURN = "conv_id long, turn long, role string, text string"
 
 
-def test_deltas_edits_regenerations_and_deletions_fold_in_sequence(spark):
+def test_deltas_edits_regenerations_and_deletions_fold_in_sequence(spark, either_plan):
     histories = {
         ("user", "Hello"): [(1, "message", "user", "Helo"), (5, "edit", None, "Hello")],
         ("assistant", "Hi there"): [
@@ -66,6 +66,11 @@ def test_hostile_texts_read_back_from_an_endless_conversation(spark):
     assert "".join(row.loss for row in rows) == "".join(text or "" for *_, role, text in turns if role == "assistant")
 
 
+def test_folding_and_rendering_share_one_shuffle(spark):
+    log = spark.createDataFrame([(1, 0, 0, "message", "user", "Hello")], EVENT)
+    assert plan_of(render(fold_events(log))).count("Exchange") == 1
+
+
 def test_no_events_give_no_conversations(spark):
     assert render(fold_events(spark.createDataFrame([], EVENT))).count() == 0
 
