@@ -26,9 +26,9 @@ def _pack(postings: np.ndarray) -> bytes:
     """Places become differences and like bytes are put together, so that only the hashes take real room."""
     steps = np.array(postings, order="C")
     steps[: POSITION + 1, 1:] -= postings[: POSITION + 1, :-1]
-    planes = steps.view(np.uint8).reshape(len(steps), -1, 8).transpose(0, 2, 1)
+    planes = steps.view(np.uint8).reshape(len(steps), -1, 8).transpose(0, 2, 1).copy()
     packer = zstandard.ZstdCompressor(level=1).compressobj(steps.nbytes)
-    blocks = (packer.compress(row.tobytes()) + packer.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK) for row in planes)
+    blocks = (packer.compress(row) + packer.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK) for row in planes)
     return b"".join(blocks) + packer.flush()
 
 

@@ -33,7 +33,7 @@ _PROBE, _ANCHOR, _SETTLED = 0, 1, 2
 # A position's low bits number the word. The high ones tell apart different texts that share an id.
 _WORD_BITS = 32
 _ROLLING_FACTOR = np.uint64(0x2545F4914F6CDD1D)
-_IS_SPACE = np.array([bytes([byte]).isspace() for byte in range(256)])
+_IS_SPACE = bytes(bytes([byte]).isspace() for byte in range(256))
 
 _RUNS = "doc long, firsts array<long>, ends array<long>"
 _REPEAT = pa.struct({"first_word": pa.int64(), "end_word": pa.int64()})
@@ -123,9 +123,9 @@ def _window_postings(doc: dict, width: int, block: int) -> np.ndarray:
     for first, end in _own_runs(doc):
         is_candidate[max(first - block + 1, 0) : end - block + 1] = True
     starts = np.flatnonzero(is_candidate)
-    joined = b" ".join(words)
-    offsets = np.cumsum([0, *map(len, words)]) + np.arange(len(words) + 1)
-    windows = zip(offsets[starts].tolist(), (offsets[starts + width] - 1).tolist())
+    joined = b" %b " % b" ".join(words)
+    spaces = np.flatnonzero(np.frombuffer(joined, np.uint8) == ord(" "))
+    windows = zip(spaces[starts].tolist(), spaces[starts + width].tolist())
     digests = np.frombuffer(b"".join([xxhash.xxh3_128_digest(joined[a:b]) for a, b in windows]), np.int64)
     return _postings(doc, starts, np.full(len(starts), _PROBE), digests[::2], digests[1::2])
 
@@ -152,7 +152,7 @@ def _find_repeats(postings: np.ndarray, n_buckets: int) -> pa.RecordBatch:
 
 def _without_repeats(doc: dict) -> dict:
     raw, repeats = doc["raw"], _own_runs(doc)
-    is_space = _IS_SPACE[np.frombuffer(b" " + raw, np.uint8)]
+    is_space = np.frombuffer((b" " + raw).translate(_IS_SPACE), bool)
     starts = np.append(np.flatnonzero(is_space[:-1] > is_space[1:]), len(raw))
     cuts = [0, *(starts[edge] for repeat in repeats for edge in repeat), len(raw)]
     return {
