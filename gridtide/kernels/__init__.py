@@ -1,4 +1,4 @@
-"""The small NumPy routines that run inside Spark tasks.
+"""Small NumPy routines that run inside Spark tasks.
 
 They import nothing else from this library and travel with each task, so executors need NumPy, pandas
 and PyArrow but no copy of the package.
