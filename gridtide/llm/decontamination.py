@@ -87,7 +87,7 @@ def find_contamination(
     a shorter text as a whole. Case and punctuation are ignored. A passage is a stretch that windows cover, given by
     word numbers and by offsets in the original. A document is contaminated if passages hold ``min_share`` of its words.
 
-    The benchmark is measured before it is broadcast, and documents are never shuffled. An automaton takes some 600
+    The benchmark is measured before it is broadcast, and documents are never shuffled. An automaton takes some 500
     times the size of its text in each task. A benchmark beyond ``max_automaton_bytes`` is therefore scanned for in
     blocks, one stored pass each, with the same counts and verdicts; passages of different blocks may then overlap.
 

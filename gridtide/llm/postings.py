@@ -1,14 +1,16 @@
 """Shuffles of one small record per word, packed so that they cost bytes rather than rows.
 
 A posting is a column of a matrix of 64-bit integers: its document, its position there, and any further values.
-A task sends each bucket one compressed parcel of postings. Parcels are self-contained, so a bucket's content does
-not depend on how the input was batched, and a retried task gives the same result.
+A task sends each bucket one compressed parcel of postings. Parcels are self-contained and their way follows from
+their content alone, so a retried task sends the same ones.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
-from itertools import pairwise
+from functools import partial
+from itertools import count, pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -46,19 +48,12 @@ def run_starts(*keys: np.ndarray) -> np.ndarray:
     return starts
 
 
-def bucket_of(values: np.ndarray, n_buckets: int) -> np.ndarray:
-    """Spread 64-bit values evenly over buckets, by multiplicative hashing."""
-    mixed = (values.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(32)
-    return (mixed * np.uint64(n_buckets) >> np.uint64(32)).astype(np.min_scalar_type(n_buckets))
-
-
 def in_text_order(postings: np.ndarray) -> np.ndarray:
     """The postings by document and position."""
     return postings.take(np.lexsort((postings[POSITION], postings[DOC])), axis=1)
 
 
-def parcels(postings: np.ndarray, buckets: np.ndarray) -> pa.RecordBatch:
-    """One row for each bucket that gets any of the postings. They pack best if they come in text order."""
+def _parcels(postings: np.ndarray, buckets: np.ndarray) -> pa.RecordBatch:
     order = np.argsort(buckets, kind="stable")
     cuts = [*np.flatnonzero(run_starts(buckets[order])).tolist(), len(order)]
     rows = [
@@ -68,11 +63,59 @@ def parcels(postings: np.ndarray, buckets: np.ndarray) -> pa.RecordBatch:
     return pa.RecordBatch.from_pylist(rows, _PARCELS)
 
 
-def per_bucket(sent: DataFrame, reduce: Callable[[np.ndarray], pa.RecordBatch], schema: str = PARCELS) -> DataFrame:
-    """Shuffle parcels, and apply ``reduce`` to the postings of each bucket, which come in no set order."""
-
-    def open_parcels(bucket: pa.Table) -> pa.Table:
-        postings = np.hstack(list(map(_unpack, bucket["parcel"].to_pylist(), bucket["size"].to_pylist())))
-        return pa.Table.from_batches([reduce(postings)])
+def _per_bucket(sent: DataFrame, reduce: Callable[[int, np.ndarray], pa.RecordBatch], schema: str) -> DataFrame:
+    def open_parcels(group: pa.Table) -> pa.Table:
+        postings = np.hstack(list(map(_unpack, group["parcel"].to_pylist(), group["size"].to_pylist())))
+        return pa.Table.from_batches([reduce(group["bucket"][0].as_py(), postings)])
 
     return spread(sent, ["bucket"]).groupBy("bucket").applyInArrow(open_parcels, schema)
+
+
+def _hop(postings: np.ndarray, targets: np.ndarray, here: int, stride: int) -> pa.RecordBatch:
+    """Send postings into the range of ``stride`` buckets that holds their target, with the rest of the way noted."""
+    if stride == 1:
+        return _parcels(postings, targets)
+    rest = targets.astype(np.int64) % stride
+    return _parcels(np.vstack([postings, rest]), targets - rest + here % stride)
+
+
+class Route(NamedTuple):
+    """The way to ``fan_out ** hops`` buckets, on which no batch is ever split into more than ``fan_out`` parcels.
+
+    Sent straight to a million buckets, a batch would fall apart into parcels of one posting each. So each hop
+    settles one digit of the bucket's number, as in a butterfly network, and all buckets relay an equal share.
+    """
+
+    fan_out: int
+    hops: int
+
+    @classmethod
+    def to_at_least(cls, n_buckets: int, max_fan_out: int) -> Route:
+        """The route with the fewest hops."""
+        hops = next(hops for hops in count(1) if max(max_fan_out, 2) ** hops >= n_buckets)
+        return cls(next(fan_out for fan_out in count(1) if fan_out**hops >= n_buckets), hops)
+
+    def bucket_of(self, values: np.ndarray) -> np.ndarray:
+        """Spread 64-bit values evenly over the buckets, by multiplicative hashing."""
+        n_buckets = self.fan_out**self.hops
+        mixed = (values.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(32)
+        return (mixed * np.uint64(n_buckets) >> np.uint64(32)).astype(np.min_scalar_type(n_buckets))
+
+    def send(self, postings: np.ndarray, buckets: np.ndarray) -> pa.RecordBatch:
+        """Rows of ``PARCELS`` that start the postings on their way. They pack best if they come in text order."""
+        origin = self.bucket_of(postings[: POSITION + 1].ravel().sum(keepdims=True))
+        return _hop(postings, buckets, int(origin[0]), self.fan_out ** (self.hops - 1))
+
+
+def deliver(
+    sent: DataFrame, route: Route, reduce: Callable[[np.ndarray], pa.RecordBatch], schema: str = PARCELS
+) -> DataFrame:
+    """Shuffle parcels to their buckets, and apply ``reduce`` to the postings of each, given in no set order."""
+
+    def relay(here: int, postings: np.ndarray, stride: int) -> pa.RecordBatch:
+        postings = in_text_order(postings)
+        return _hop(postings[:-1], here - here % stride + postings[-1], here, stride // route.fan_out)
+
+    for hops_left in range(route.hops - 1, 0, -1):
+        sent = _per_bucket(sent, partial(relay, stride=route.fan_out**hops_left), PARCELS)
+    return _per_bucket(sent, lambda _, postings: reduce(postings), schema)

@@ -54,6 +54,7 @@ def close_pairs(fingerprints: DataFrame, max_distance: int = 2, segments: int =
 
     With 32 segments and a distance of 2, a fingerprint visits 65 cells and meets about one in ten billion unrelated
     ones. Visits grow as ``segments ** (max_distance / 2)``, so larger distances call for 16 or 8 segments.
+    Such fine cells also split a huge group of near copies, whose fingerprints spread over many of them.
     """
     if segments not in (4, 8, 16, 32):
         raise ValueError("segments must be 4, 8, 16 or 32")

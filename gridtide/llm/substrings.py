@@ -3,8 +3,8 @@
 1. *Index and probe.* Documents are cut into non-overlapping blocks of half a window, the anchors, so every window
    holds a whole anchor. The rolling hash at every word probes them.
 2. *Extend.* Each hit, on the anchor's side and the probe's, is extended to the windows that could surround it. Equal
-   windows meet by their 128-bit digest, and all but the earliest are repeats. Comparing with the earliest rather than
-   pair by pair keeps the work linear when thousands of documents share a passage.
+   windows meet by a digest of 96 bits or more, and all but the earliest are repeats. Comparing with the earliest
+   rather than pair by pair keeps the work linear when thousands of documents share a passage.
 3. *Cut.* Overlapping repeated windows chain into maximal repeats, which are taken out of the text.
 
 A hash that a batch holds many times is sent to its bucket once. Its other occurrences are settled on the spot and
@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from gridtide.llm.batches import slices
 from gridtide.llm.columns import column, text_or_empty
-from gridtide.llm.postings import DOC, PARCELS, bucket_of, in_text_order, parcels, per_bucket, run_starts
+from gridtide.llm.postings import DOC, PARCELS, Route, deliver, in_text_order, run_starts
 from gridtide.operators.frames import spread
 
 # The values of a posting after its place, and the roles that it can have.
@@ -67,17 +67,17 @@ def _block_postings(doc: dict, block: int) -> np.ndarray:
     return _postings(doc, starts, np.where(starts % block, _PROBE, _ANCHOR), rolling)
 
 
-def _send(postings: np.ndarray, settled: np.ndarray, n_buckets: int) -> pa.RecordBatch:
-    """Address postings by their hash, of which the bucket makes half redundant, and settled ones by document."""
-    buckets = bucket_of(postings[_HASH], n_buckets)
-    buckets[settled] = bucket_of(postings[DOC, settled], n_buckets)
+def _send(postings: np.ndarray, settled: np.ndarray, route: Route) -> pa.RecordBatch:
+    """Address postings by their hash, of which 32 bits then travel along, and settled ones by their document."""
+    buckets = route.bucket_of(postings[_HASH])
+    buckets[settled] = route.bucket_of(postings[DOC, settled])
     postings[_HASH] &= 0xFFFFFFFF
     postings[_HASH:, settled] = 0
     postings[_ROLE, settled] = _SETTLED
-    return parcels(postings, buckets)
+    return route.send(postings, buckets)
 
 
-def _send_blocks(batches: Iterator[pa.RecordBatch], block: int, n_buckets: int) -> Iterator[pa.RecordBatch]:
+def _send_blocks(batches: Iterator[pa.RecordBatch], block: int, route: Route) -> Iterator[pa.RecordBatch]:
     """Blocks that recur in a batch all count as hits. One more posting stands for them, as an anchor if any is."""
     for docs in filter(None, _documents(batches)):
         postings = np.hstack([_block_postings(doc, block) for doc in docs])
@@ -86,23 +86,23 @@ def _send_blocks(batches: Iterator[pa.RecordBatch], block: int, n_buckets: int)
         sizes = np.diff(heads, append=len(order))
         postings[_ROLE, order[heads]] = np.maximum.reduceat(postings[_ROLE, order], heads)
         delegates = postings[:, np.sort(order[heads[sizes > 1]])]
-        yield _send(np.hstack([postings, delegates]), order[np.repeat(sizes > 1, sizes)], n_buckets)
+        yield _send(np.hstack([postings, delegates]), order[np.repeat(sizes > 1, sizes)], route)
 
 
-def _return_to_documents(postings: np.ndarray, chosen: np.ndarray, n_buckets: int) -> pa.RecordBatch:
+def _return_to_documents(postings: np.ndarray, chosen: np.ndarray, route: Route) -> pa.RecordBatch:
     wanted = postings[_ROLE] == _SETTLED
     wanted[chosen] = True
     places = in_text_order(postings[:_ROLE].compress(wanted, axis=1))
-    return parcels(places, bucket_of(places[DOC], n_buckets))
+    return route.send(places, route.bucket_of(places[DOC]))
 
 
-def _probe_anchors(postings: np.ndarray, n_buckets: int) -> pa.RecordBatch:
+def _probe_anchors(postings: np.ndarray, route: Route) -> pa.RecordBatch:
     """The anchors that another block equals, and those blocks. A chance hit only costs a wasted extension."""
     order = np.argsort(postings[_HASH])
     heads = np.flatnonzero(run_starts(postings[_HASH, order]))
     sizes = np.diff(heads, append=len(order))
     anchored = np.logical_or.reduceat(postings[_ROLE, order] == _ANCHOR, heads)
-    return _return_to_documents(postings, order[np.repeat(anchored & (sizes > 1), sizes)], n_buckets)
+    return _return_to_documents(postings, order[np.repeat(anchored & (sizes > 1), sizes)], route)
 
 
 def _chain(places: np.ndarray, reach: int) -> pa.RecordBatch:
@@ -136,18 +136,16 @@ def _later_occurrences(postings: np.ndarray) -> np.ndarray:
     return order[~run_starts(postings[_HASH, order], postings[_MORE_HASH, order])]
 
 
-def _send_windows(
-    batches: Iterator[pa.RecordBatch], width: int, block: int, n_buckets: int
-) -> Iterator[pa.RecordBatch]:
+def _send_windows(batches: Iterator[pa.RecordBatch], width: int, block: int, route: Route) -> Iterator[pa.RecordBatch]:
     for docs in _documents(batches):
         if extended := [_window_postings(doc, width, block) for doc in docs if doc["firsts"]]:
             postings = in_text_order(np.hstack(extended))
-            yield _send(postings, _later_occurrences(postings), n_buckets)
+            yield _send(postings, _later_occurrences(postings), route)
 
 
-def _find_repeats(postings: np.ndarray, n_buckets: int) -> pa.RecordBatch:
+def _find_repeats(postings: np.ndarray, route: Route) -> pa.RecordBatch:
     postings = in_text_order(postings)
-    return _return_to_documents(postings, _later_occurrences(postings), n_buckets)
+    return _return_to_documents(postings, _later_occurrences(postings), route)
 
 
 def _without_repeats(doc: dict) -> dict:
@@ -180,14 +178,19 @@ def _placed(texts: DataFrame) -> DataFrame:
 
 
 def remove_repeats(
-    docs: DataFrame, width: int = 20, doc_id: str = "doc_id", text: str = "text", bucket_bytes: int = 8 << 20
+    docs: DataFrame,
+    width: int = 20,
+    doc_id: str = "doc_id",
+    text: str = "text",
+    bucket_bytes: int = 8 << 20,
+    max_fan_out: int = 2048,
 ) -> DataFrame:
     """Remove every word in a window of ``width`` words that also starts earlier, by integer id and then position.
 
     Returns ``doc_id``, ``n_words``, ``n_removed``, ``repeats`` (the maximal removed runs, by word number) and ``text``
     without them and the white space after them. Words are split at ASCII white space and compared as they are.
     Windows are judged on the input. The corpus is measured first and gets a bucket per ``bucket_bytes`` of text,
-    which bounds the memory of a task at any size.
+    which bounds the memory of a task at any size. Beyond ``max_fan_out`` buckets, hashes travel in several hops.
 
     Null, empty and short texts lose nothing, and long ones count whole. Repeated rows are one document and each gets
     its result. Different texts with one id are ordered by text, and rows without an id come after those with an id
@@ -199,14 +202,14 @@ def remove_repeats(
     texts = docs.select(column(doc_id).cast("long"), text_or_empty(text).cast("binary")).toDF("doc_id", "raw")
     size = texts.agg(F.sum(F.length("raw"))).first()[0] or 0
     n_buckets = max(size // bucket_bytes + 1, int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-    placed = _placed(texts)
+    route, placed = Route.to_at_least(n_buckets, max_fan_out), _placed(texts)
 
     def with_runs(places: DataFrame, reach: int) -> DataFrame:
-        return placed.join(per_bucket(places, partial(_chain, reach=reach), _RUNS).hint("merge"), "doc", "left")
+        return placed.join(deliver(places, route, partial(_chain, reach=reach), _RUNS).hint("merge"), "doc", "left")
 
-    blocks = placed.mapInArrow(partial(_send_blocks, block=block, n_buckets=n_buckets), PARCELS)
-    hits = per_bucket(blocks, partial(_probe_anchors, n_buckets=n_buckets))
-    extend = partial(_send_windows, width=width, block=block, n_buckets=n_buckets)
+    blocks = placed.mapInArrow(partial(_send_blocks, block=block, route=route), PARCELS)
+    hits = deliver(blocks, route, partial(_probe_anchors, route=route))
+    extend = partial(_send_windows, width=width, block=block, route=route)
     windows = with_runs(hits, block).mapInArrow(extend, PARCELS)
-    repeats = per_bucket(windows, partial(_find_repeats, n_buckets=n_buckets))
+    repeats = deliver(windows, route, partial(_find_repeats, route=route))
     return with_runs(repeats, width).mapInArrow(_cut, f"doc_id long, {_CUT_COLUMNS}")

@@ -2,7 +2,11 @@
 
 from __future__ import annotations
 
+import subprocess
+import sys
+
 import pytest
+from pyspark import cloudpickle
 from pyspark.sql import functions as F
 
 from gridtide.llm.decontamination import find_contamination
@@ -39,7 +43,16 @@ def run_on_odd_rows(spark, result):
 
 
 @pytest.fixture(scope="module")
-def outcomes(spark, background):
+def shipped():
+    """Everything that gets pickled for the executors."""
+    commands, dumps = [], cloudpickle.dumps
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(cloudpickle, "dumps", lambda command, *rest: commands.append(command) or dumps(command, *rest))
+        yield commands
+
+
+@pytest.fixture(scope="module")
+def outcomes(spark, background, shipped):
     return {result: background(run_on_odd_rows, spark, result) for result in OPERATORS}
 
 
@@ -53,3 +66,14 @@ def test_odd_tables_give_defined_results(outcomes, result):
     assert first[result] != "mine"
     if result not in ("repeats", "fingerprint"):
         assert [first[name] for name in BYSTANDERS] == ["mine"] * len(BYSTANDERS)
+
+
+def test_executors_need_no_copy_of_the_package(outcomes, shipped):
+    for outcome in outcomes.values():
+        outcome.result()
+    worker = (
+        "import pickle, sys, pyspark.core.broadcast as shared; sys.modules['gridtide'] = None; "
+        "shared._from_id = str; pickle.load(sys.stdin.buffer)"
+    )
+    assert shipped
+    subprocess.run([sys.executable, "-c", worker], input=cloudpickle.dumps(list(shipped)), check=True)

@@ -9,6 +9,7 @@ import pyarrow as pa
 import pytest
 
 from gridtide.llm import substrings
+from gridtide.llm.postings import Route
 from gridtide.llm.queries import repeated_passage_report
 from gridtide.llm.substrings import remove_repeats
 from tests.llm.support import ODD_TEXTS, by_id, defined, documents, prose, spaced_words
@@ -27,8 +28,8 @@ def kept_words(texts, width):
         yield [word for n, word in enumerate(words) if n not in removed]
 
 
-@pytest.mark.parametrize("width", [20, 7])
-def test_removal_equals_remembering_every_window(spark, width):
+@pytest.mark.parametrize(("width", "max_fan_out"), [(20, 2048), (7, 3)])
+def test_removal_equals_remembering_every_window(spark, width, max_fan_out):
     draw, source = random.Random(8), prose(1, 900).split()
 
     def patchwork(seed):
@@ -38,7 +39,7 @@ def test_removal_equals_remembering_every_window(spark, width):
     texts = [*ODD_TEXTS, *(patchwork(1000 * n) for n in range(1, 150)), "x " * width, "x " * (width + 1), "y z\n" * 40]
     texts += [" ".join(draw.choices("ab", [9, 1], k=n)) for n in range(60)]
     texts += [prose(2, 100_000), f"new {prose(2, 99_000)} end"]
-    rows = by_id(remove_repeats(documents(spark, texts), width, bucket_bytes=100_000))
+    rows = by_id(remove_repeats(documents(spark, texts), width, bucket_bytes=100_000, max_fan_out=max_fan_out))
     for row, text, kept in zip(rows, texts, kept_words(texts, width), strict=True):
         assert spaced_words(row["text"]) == kept
         assert (row["n_words"], row["n_removed"]) == (len(spaced_words(text)), len(spaced_words(text)) - len(kept))
@@ -60,7 +61,7 @@ def test_repeated_rows_shared_ids_and_null_ids_have_their_place(spark):
 
 def test_a_passage_that_all_documents_share_makes_no_bucket_hot():
     docs = [{"doc": n, "variant": 0, "is_copy": False, "raw": b"same " * 50} for n in range(2000)]
-    (sent,) = substrings._send_blocks([pa.RecordBatch.from_pylist(docs)], block=10, n_buckets=20)
+    (sent,) = substrings._send_blocks([pa.RecordBatch.from_pylist(docs)], block=10, route=Route(20, 1))
     assert np.max(sent["size"].to_numpy()) < 1.2 * 2000 * 41 / 20
 
 
