@@ -13,8 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridtide.llm.decontamination import find_contamination
+from gridtide.llm.pieces import encode_pieces, load_vocabulary
 from gridtide.llm.quality import judge_quality
-from gridtide.llm.queries import read_table, tokenized
+from gridtide.llm.queries import read_table
 from gridtide.llm.secret_scan import scan_secrets
 from gridtide.llm.simhash import drop_near_duplicates
 from gridtide.session import build_session
@@ -53,7 +54,7 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each row's id and sampled pieces, checked by decoding. An empty text has no pieces, a null one has null."""
-    return tokenized(docs)
+    return encode_pieces(docs.select("doc_id", "text"), load_vocabulary()).drop("text")
 
 
 STAGES = [
