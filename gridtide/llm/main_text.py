@@ -6,9 +6,10 @@ pages that mark their article can serve as their own labels.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from itertools import groupby
 from operator import attrgetter
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -17,7 +18,7 @@ from pyspark.sql import functions as F
 
 from gridtide.llm.batches import map_texts
 from gridtide.llm.columns import column, text_or_empty
-from gridtide.llm.markup import Kind, Token, read_page
+from gridtide.llm.markup import Kind, Token, read_page, read_without_names
 
 # Where learning starts.
 INITIAL_WEIGHTS = {
@@ -28,6 +29,7 @@ INITIAL_WEIGHTS = {
     Kind.INLINE_TAG: -0.25,
     Kind.TEXT_TAG: -0.25,
     Kind.LAYOUT_TAG: -3.25,
+    Kind.SERIES_TAG: -0.25,
     Kind.FURNITURE: -1.0,
     Kind.ARTICLE_TAG: -0.25,
 }
@@ -82,38 +84,48 @@ def label_by_markup(pages: DataFrame, html: str = "html") -> DataFrame:
     return pages.withColumn("main_text", map_texts(text_or_empty(html), lambda: _marked_text, pa.string()))
 
 
-def _examples(html: str, main_text: str) -> list[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """Classes and sizes of a page's tokens, and which lie in the labelled stretch.
+class _Example(NamedTuple):
+    """Classes and sizes of a page's tokens, and which of them lie in the labelled stretch."""
 
-    A page is also shown without its landmarks, which teaches the weights for pages that have none.
+    kinds: np.ndarray
+    sizes: np.ndarray
+    wanted: np.ndarray
+
+
+def _examples(html: str, main_text: str) -> Iterator[_Example]:
+    """The page as it is, and as if no element said what it is, which teaches the weights for pages of that sort."""
+    lines = [" ".join(line.split()) for line in main_text.strip().split("\n")]
+    (named, n_articles), nameless = read_page(html), read_without_names(html)
+    for tokens, kinds in ((named, _kinds(named, n_articles)), (nameless, [token.kind for token in nameless])):
+        blocks = _blocks(tokens)
+        firsts, lasts = ([block for block, text in blocks.items() if text == line] for line in (lines[0], lines[-1]))
+        if firsts and lasts and firsts[0] <= lasts[-1]:
+            worded = [n for n, t in enumerate(tokens) if t.text.strip() and firsts[0] <= t.block <= lasts[-1]]
+            wanted = np.zeros(len(tokens), bool)
+            wanted[worded[0] : worded[-1] + 1] = True
+            yield _Example(np.array(kinds), np.array([token.size for token in tokens]), wanted)
+
+
+def _learn(examples: Sequence[_Example], epochs: int) -> np.ndarray:
+    """An averaged structured perceptron. Its updates multiply, so no weight ever changes its sign.
+
+    A plain word is the unit and keeps its weight. A page whose text is outweighed altogether by other words says
+    nothing about where a text ends, and is passed over.
     """
-    tokens, n_articles = read_page(html)
-    blocks, lines = _blocks(tokens), [" ".join(line.split()) for line in main_text.strip().split("\n")]
-    firsts, lasts = ([block for block, text in blocks.items() if text == line] for line in (lines[0], lines[-1]))
-    if not firsts or not lasts or firsts[0] > lasts[-1]:
-        return []
-    worded = [n for n, token in enumerate(tokens) if token.text.strip() and firsts[0] <= token.block <= lasts[-1]]
-    wanted = np.zeros(len(tokens), bool)
-    wanted[worded[0] : worded[-1] + 1] = True
-    sizes = np.array([token.size for token in tokens])
-    return [(np.array(kinds), sizes, wanted) for kinds in (_kinds(tokens, n_articles), [t.kind for t in tokens])]
-
-
-def _learn(examples: Sequence[tuple[np.ndarray, np.ndarray, np.ndarray]], epochs: int) -> np.ndarray:
-    """An averaged structured perceptron. Its updates multiply, so no weight ever changes its sign."""
     initial = np.array([INITIAL_WEIGHTS[kind] for kind in Kind])
-    logs = np.zeros(len(Kind))
-    history = [logs]
+    history = [np.zeros(len(Kind))]
     for _ in range(epochs):
-        history = [logs]
+        history = history[-1:]
         for kinds, sizes, wanted in examples:
-            scores = (initial * np.exp(logs))[kinds] * sizes
+            scores = (initial * np.exp(history[-1]))[kinds] * sizes
             scores[wanted == (scores < 0)] *= _MARGIN
-            missed = wanted.astype(float)
-            missed[slice(*best_stretch(scores.tolist()))] -= 1
-            if (gradient := np.bincount(kinds, missed * scores, len(Kind))).any():
-                logs = logs + _LEARNING_RATE * gradient / np.abs(gradient).sum()
-                history.append(logs := logs.clip(-_MAX_LOG_FACTOR, _MAX_LOG_FACTOR))
+            chosen = np.zeros(len(scores))
+            chosen[slice(*best_stretch(scores.tolist()))] = 1
+            gradient = np.bincount(kinds, (wanted - chosen) * scores, len(Kind))
+            gradient[[Kind.WORD, Kind.ARTICLE_WORD]] = 0
+            if gradient.any() and chosen[wanted].any():
+                logs = history[-1] + _LEARNING_RATE * gradient / np.abs(gradient).sum()
+                history.append(logs.clip(-_MAX_LOG_FACTOR, _MAX_LOG_FACTOR))
         if len(history) == 1:
             break
     return initial * np.exp(np.mean(history, axis=0))

@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 from collections import Counter
 from collections.abc import Collection
+from dataclasses import dataclass
 from enum import IntEnum
 from html import unescape
 from typing import NamedTuple
@@ -20,8 +21,9 @@ class Kind(IntEnum):
     INLINE_TAG = 4
     TEXT_TAG = 5
     LAYOUT_TAG = 6
-    FURNITURE = 7
-    ARTICLE_TAG = 8
+    SERIES_TAG = 7
+    FURNITURE = 8
+    ARTICLE_TAG = 9
 
 
 class Token(NamedTuple):
@@ -69,11 +71,19 @@ _LONG_REFERENCE = re.compile(r"&#(?=\d{9})0*(\d{1,8})\d*")
 _CHARACTERS_PER_WORD = 12
 
 
-class _Element(NamedTuple):
+@dataclass
+class _Element:
+    """An open element: where it started, its first block, and the build and end tag of its latest container."""
+
     name: str
+    attributes: str = ""
     is_furniture: bool = False
     landmark: str = ""
     offset: int = -1
+    start_tag: int = -1
+    first_block: str = ""
+    latest_build: tuple[str, ...] = ()
+    latest_end_tag: int = -1
 
 
 def _is_furniture(name: str, attribute_text: str, parent: _Element) -> bool:
@@ -134,7 +144,8 @@ class _Reader:
         self.tokens.append(Token(kind, 1, "", self._block, element.landmark))
 
     def _start(self, name: str, attributes: str, offset: int) -> None:
-        if name not in _INLINE and name not in _VOID and name not in _EMBEDDED:
+        is_block = name not in _INLINE and name not in _VOID and name not in _EMBEDDED
+        if is_block:
             self._end("p")
         if name == "a" or name == self._stack[-1].name == "li":
             self._end(name)
@@ -142,8 +153,10 @@ class _Reader:
         hidden = parent.is_furniture and name != "main"
         landmark = name if name in ("main", "article") and parent.landmark != "article" else parent.landmark
         is_furniture = hidden or (offset not in self._wrappers and _is_furniture(name, attributes, parent))
-        element = _Element(name, is_furniture, landmark, offset)
+        element = _Element(name, attributes, is_furniture, landmark, offset, len(self.tokens))
         self.n_articles += name == "article" and not is_furniture
+        if is_block and not parent.first_block:
+            parent.first_block = name
         if not hidden:
             self._tag(element)
         elif not self.possible_wrappers and (name == "article" or (name == "h1" and self._open["form"])):
@@ -159,8 +172,19 @@ class _Reader:
             if element.name == name:
                 if not element.is_furniture:
                     self._tag(element)
+                    if self.tokens[-1].kind == Kind.LAYOUT_TAG:
+                        self._link_series(element, self._stack[-1])
                 return
 
+    def _link_series(self, container: _Element, parent: _Element) -> None:
+        """Neighbouring containers that are built alike, such as sections, tend to be parts of one text."""
+        is_section = container.name == "section" and not container.attributes
+        build = (container.name, container.attributes, "" if is_section else container.first_block)
+        if build == parent.latest_build:
+            for place in (parent.latest_end_tag, container.start_tag):
+                self.tokens[place] = self.tokens[place]._replace(kind=Kind.SERIES_TAG)
+        parent.latest_build, parent.latest_end_tag = build, len(self.tokens) - 1
+
 
 def read_page(html: str) -> tuple[list[Token], int]:
     """The tokens of a page, and its number of ``article`` elements.
@@ -173,3 +197,8 @@ def read_page(html: str) -> tuple[list[Token], int]:
     if reader.possible_wrappers and not any(token.kind == Kind.WORD and token.size for token in reader.tokens):
         reader = _Reader(html, reader.possible_wrappers)
     return reader.tokens, reader.n_articles
+
+
+def read_without_names(html: str) -> list[Token]:
+    """The tokens that a page would have if none of its elements named itself as furniture."""
+    return _Reader(html, wrappers=range(len(html))).tokens

@@ -113,13 +113,8 @@ def quality_report(spark: SparkSession, source: str) -> DataFrame:
     return judged.select(*leading, *judged.drop("text", *leading).columns)
 
 
-def tokenized(docs: DataFrame, model_file: str | None = None) -> DataFrame:
-    """``doc_id``, ``n_pieces``, ``piece_ids`` and ``lossless`` of each document."""
-    n_pieces = F.coalesce(F.array_size("piece_ids"), F.lit(0)).cast("long")
-    encoded = encode_pieces(docs.select("doc_id", "text"), load_vocabulary(model_file))
-    return encoded.select("doc_id", n_pieces.alias("n_pieces"), "piece_ids", "lossless")
-
-
 def sampled_pieces(spark: SparkSession, source: str, model_file: str | None = None) -> DataFrame:
     """A sampled segmentation of each document, and whether it decodes to the text."""
-    return tokenized(_texts(spark, source), model_file)
+    n_pieces = F.coalesce(F.array_size("piece_ids"), F.lit(0)).cast("long")
+    encoded = encode_pieces(_texts(spark, source), load_vocabulary(model_file))
+    return encoded.select("doc_id", n_pieces.alias("n_pieces"), "piece_ids", "lossless")

@@ -11,7 +11,7 @@ from hypothesis import strategies as st
 
 from gridtide.llm.main_text import INITIAL_WEIGHTS, best_stretch, extract_main_text, fit_weights, label_by_markup
 from gridtide.llm.markup import Kind
-from gridtide.llm.queries import page_texts
+from gridtide.llm.queries import page_texts, read_table
 from tests.llm.support import by_id, documents, prose, sample_column
 
 
@@ -19,6 +19,11 @@ def extracted(spark, pages, weights=INITIAL_WEIGHTS):
     return [row["text"] for row in by_id(extract_main_text(documents(spark, pages), weights, html="text"))]
 
 
+def article_of(page):
+    blocks = re.split("<[^>]*>", re.search("(?s)<article>(.*)</article>", page)[1])
+    return "\n".join(" ".join(html.unescape(block).split()) for block in blocks if block.strip())
+
+
 def unmarked_page(seed):
     """A page in which no element or name says what it is, and its main text."""
     draw = random.Random(seed)
@@ -81,6 +86,13 @@ def test_without_labels_the_initial_weights_stay(spark):
 def test_the_sample_pages_give_their_articles(spark, medium_data):
     rows = page_texts(spark, medium_data).toArrow().sort_by("page_id").to_pylist()
     for row, page in zip(rows, sample_column(medium_data, "pages", "html"), strict=True):
-        blocks = re.split("<[^>]*>", re.search("(?s)<article>(.*)</article>", page)[1])
-        text = "\n".join(" ".join(html.unescape(block).split()) for block in blocks if block.strip())
-        assert (row["text"], row["n_chars"]) == (text, len(text))
+        assert (row["text"], row["n_chars"]) == (article_of(page), len(article_of(page)))
+
+
+def test_weights_from_marked_pages_carry_over_to_pages_without_any_marks(spark, small_data, medium_data):
+    weights = fit_weights(label_by_markup(read_table(spark, small_data, "pages")))
+    pages = sample_column(medium_data, "pages", "html")
+    nameless = [re.sub(r'<(/?)(article|nav|footer|div class="ad")>', r"<\1div>", page) for page in pages]
+    assert sum(map(str.__eq__, extracted(spark, nameless, weights), map(article_of, pages))) >= 0.95 * len(pages)
+    in_parts = f"<div>{prose(1, 9)}</div><div><div class=x>{prose(2, 30)}</div><aside>no</aside><div class=x>The end"
+    assert extracted(spark, [f"{in_parts}</div></div>"], weights) == [f"{prose(2, 30)}\nThe end"]
