@@ -62,7 +62,8 @@ def test_odd_pages_have_a_defined_text(spark):
         "bare  text</div> here <a href='": "bare text here",
         "<div class=content-sidebar><article>wrapped</article><p class=commentList>no": "wrapped",
         "<form><nav>menu</nav><h1>All in</h1><p>one form</form>": "All in\none form",
-        "<div>a b</div><div>c d</div>": "a b",
+        "<div>a b</div><center>c d</center>": "a b",
+        "<div>a b</div><div>c d</div>": "a b\nc d",
         "<div>" * 20_000 + "deep" + "</p>" * 20_000: "deep",
         "x &#" + "9" * 5000 + ";": "x �",
         f"<p>{prose(1, 20)}" * 10_000: "\n".join([prose(1, 20)] * 10_000),
