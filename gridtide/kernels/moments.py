@@ -1,8 +1,9 @@
-"""Centred sums for every pair of columns in a batch of rows."""
+"""Centred sums for every pair of columns in a partition of rows."""
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 from itertools import product
 
 import numpy as np
@@ -13,8 +14,12 @@ MOMENTS_SCHEMA = "a int, b int, n bigint, products double, " + ", ".join(
     f"{figure}_{side} double" for figure in _ONE_SIDED for side in "ab"
 )
 
+# A square matrix per figure. Cell (a, b) describes column a over the rows in which b has a value too.
+_Figures = dict[str, np.ndarray]
 
-def _moments(values: np.ndarray) -> pa.RecordBatch:
+
+def _moments(batch: pa.RecordBatch) -> _Figures:
+    values = np.column_stack([column.to_numpy(zero_copy_only=False) for column in batch.columns])
     width = values.shape[1]
     present = ~np.isnan(values)
     # Columns that are missing in the same rows are handled as one block; there are few such blocks.
@@ -22,28 +27,47 @@ def _moments(values: np.ndarray) -> pa.RecordBatch:
     for column in range(width):
         blocks.setdefault(present[:, column].tobytes(), []).append(column)
 
-    n = np.zeros((width, width), dtype=np.int64)
-    figures = {name: np.full((width, width), np.nan) for name in ("products", *_ONE_SIDED)}
+    of_no_rows = {"n": 0, "products": 0.0, "mean": 0.0, "squares": 0.0, "min": np.nan, "max": np.nan}
+    figures = {name: np.full((width, width), value) for name, value in of_no_rows.items()}
     for own, other in product(blocks.values(), repeat=2):
         shared = np.flatnonzero(present[:, own[0]] & present[:, other[0]])
         if len(shared):
             left, right = values[np.ix_(shared, own)], values[np.ix_(shared, other)]
             centred = left - left.mean(axis=0)
             cells = np.ix_(own, other)
-            n[cells] = len(shared)
+            figures["n"][cells] = len(shared)
             figures["products"][cells] = centred.T @ (right - right.mean(axis=0))
             sides = left.mean(axis=0), (centred**2).sum(axis=0), left.min(axis=0), left.max(axis=0)
             for name, side in zip(_ONE_SIDED, sides, strict=True):
                 figures[name][cells] = side[:, None]
+    return figures
+
+
+def _pooled(first: _Figures, second: _Figures) -> _Figures:
+    """The figures of two sets of rows together, by the update of Chan, Golub and LeVeque (1979)."""
+    n = first["n"] + second["n"]
+    share, shift = second["n"] / np.maximum(n, 1), second["mean"] - first["mean"]
+    weighted_shift = first["n"] * share * shift
+    return {
+        "n": n,
+        "products": first["products"] + second["products"] + weighted_shift * shift.T,
+        "mean": first["mean"] + share * shift,
+        "squares": first["squares"] + second["squares"] + weighted_shift * shift,
+        "min": np.fmin(first["min"], second["min"]),
+        "max": np.fmax(first["max"], second["max"]),
+    }
+
 
-    a, b = (index.astype(np.int32) for index in np.triu_indices(width, 1))
-    columns = {"a": a, "b": b, "n": n[a, b], "products": figures["products"][a, b]}
+def _as_rows(figures: _Figures) -> pa.RecordBatch:
+    a, b = (index.astype(np.int32) for index in np.triu_indices_from(figures["n"], 1))
+    columns = {"a": a, "b": b, "n": figures["n"][a, b], "products": figures["products"][a, b]}
     for name in _ONE_SIDED:
         columns |= {f"{name}_a": figures[name][a, b], f"{name}_b": figures[name][b, a]}
     return pa.record_batch({name: pa.array(column, from_pandas=True) for name, column in columns.items()})
 
 
 def pair_moments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For each batch and pair of columns ``a < b``, figures over the rows where both have a value."""
-    for batch in batches:
-        yield _moments(np.column_stack([column.to_numpy(zero_copy_only=False) for column in batch.columns]))
+    """One row for each pair of columns ``a < b``, with figures over all batches' rows where both have a value."""
+    per_batch = map(_moments, batches)
+    if first := next(per_batch, None):
+        yield _as_rows(reduce(_pooled, per_batch, first))

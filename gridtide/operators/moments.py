@@ -16,12 +16,12 @@ def pairwise_correlations(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """The Pearson correlation of each pair of columns over the rows where both have a value.
 
     MLlib's correlation matrix cannot skip nulls pair by pair, and one aggregate per pair is too wide to
-    compile. So each batch of rows becomes centred sums by matrix products, and Spark pools those.
+    compile. So each partition becomes centred sums by matrix products, and Spark pools those.
     """
     numbers = rows.selectExpr(*(f"CAST({quoted(name)} AS DOUBLE) AS c{n}" for n, name in enumerate(columns)))
-    batches = numbers.mapInArrow(pair_moments, MOMENTS_SCHEMA)
+    parts = numbers.mapInArrow(pair_moments, MOMENTS_SCHEMA)
     pooled = with_statistics(
-        batches, Groups(("a", "b"), oversized=True), total="sum(n)", sum_a="sum(n * mean_a)", sum_b="sum(n * mean_b)"
+        parts, Groups(("a", "b"), oversized=True), total="sum(n)", sum_a="sum(n * mean_a)", sum_b="sum(n * mean_b)"
     )
     names = f"array({', '.join(map(string, columns))})"
     centred = extend(

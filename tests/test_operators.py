@@ -7,6 +7,7 @@ import pandas as pd
 import pyarrow as pa
 import pytest
 
+from gridtide.kernels.moments import pair_moments
 from gridtide.operators import distribution
 from gridtide.operators.folds import with_folds, with_group_folds, with_time_folds
 from gridtide.operators.frames import winners
@@ -158,6 +159,14 @@ def test_correlations_skip_nulls_pair_by_pair_and_do_not_cancel(spark, configure
         assert (pair.n_rows, pair.correlation) == pytest.approx((len(both), expected), abs=1e-8, nan_ok=True)
 
 
+def test_a_partition_sends_one_row_per_pair_of_columns_however_many_batches_it_has():
+    batches = [pa.record_batch({"a": [a], "b": [b]}) for a, b in [(9.0, np.nan), (1.0, 2.0), (3.0, 8.0), (np.nan, 0.0)]]
+    (sent,) = pair_moments(iter(batches))
+    (pair,) = sent.to_pylist()
+    assert pair.items() >= {"n": 2, "mean_a": 2, "mean_b": 5, "squares_b": 18, "products": 6, "max_a": 3}.items()
+    assert not list(pair_moments(iter([])))
+
+
 def test_robust_lines_reach_the_least_loss_even_if_nearly_all_points_are_outliers(spark):
     draw = np.random.default_rng(3)
     shapes = [(400, 150), (2, 500), (5, 3000), (6, 3000), (40, 20_000), (30, 0)]
