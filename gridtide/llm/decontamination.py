@@ -1,4 +1,9 @@
-"""Finds benchmark questions and answers in training text, with one Aho-Corasick scan of each document."""
+"""Finds benchmark questions and answers in training text, with one Aho-Corasick scan of each document.
+
+An automaton of all windows would spell each word of the benchmark once for every window that it lies in. This one
+spells it once: it holds the items cut into halves of a window, of which every window contains a whole one. The few
+windows around a hit are then looked up exactly.
+"""
 
 from __future__ import annotations
 
@@ -7,35 +12,47 @@ from collections import defaultdict
 from collections.abc import Callable, Iterator, Sequence
 
 import pyarrow as pa
-from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridtide.llm.batches import map_texts
 from gridtide.llm.columns import text_or_empty, unused_name, with_fields
 from gridtide.llm.words import WordPlaces, automaton, count_words, merge_overlaps, normalise, occurrences
+from gridtide.operators.frames import stack
+from gridtide.operators.lookup import Lookup, attach
+from gridtide.session import apply_plan_defaults
 from gridtide.workspace import materialize
 
 _PASSAGE = pa.struct(dict.fromkeys(["first_word", "end_word", "start", "end"], pa.int64()))
 _SCAN = pa.struct({"n_words": pa.int64(), "item_ids": pa.list_(pa.string()), "passages": pa.list_(_PASSAGE)})
 
 
+def _phrases(words: Sequence[str], length: int, step: int) -> list[str]:
+    return [f" {' '.join(words[first : first + length])} " for first in range(0, len(words) - length + 1, step)]
+
+
 def _scanner(items: Sequence[tuple[str, str]], width: int) -> Callable[[str], dict]:
-    ids_by_window = defaultdict(set)
+    ids_by_window, widths_by_part = defaultdict(list), defaultdict(set)
     for item_id, item in items:
         if words := normalise(item).split(" ")[1:-1]:
-            for first in range(max(len(words) - width, 0) + 1):
-                ids_by_window[f" {' '.join(words[first : first + width])} "].add(item_id)
-    windows = automaton({window: frozenset(ids) for window, ids in ids_by_window.items()})
+            window_words = min(width, len(words))
+            part_words = (width + 1) // 2 if len(words) > width else len(words)
+            for window in _phrases(words, window_words, 1):
+                ids_by_window[window].append(item_id)
+            for part in _phrases(words, part_words, part_words):
+                widths_by_part[part].add(window_words)
+    parts = automaton({part: tuple(widths) for part, widths in widths_by_part.items()})
 
     def scan(text: str) -> dict:
         normal = normalise(text)
-        hits = occurrences(windows, normal)
+        hits = occurrences(parts, normal)
         places = WordPlaces(text) if hits else None
+        around = {span for start, end, widths in hits for each in widths for span in places.widened(start, end, each)}
+        found = {(start, end): window for start, end in around if (window := normal[start:end]) in ids_by_window}
         return {
             "n_words": count_words(normal),
-            "item_ids": list(frozenset().union(*{ids for _, _, ids in hits})),
-            "passages": [places.of(start, end) for start, end in merge_overlaps(hit[:2] for hit in hits)],
+            "item_ids": list(set().union(*map(ids_by_window.get, set(found.values())))),
+            "passages": [places.of(start, end) for start, end in merge_overlaps(found)],
         }
 
     return scan
@@ -54,10 +71,31 @@ def _blocks(items: DataFrame, max_bytes: int, level: int = 0) -> Iterator[DataFr
             yield from _blocks(part, max_bytes, level + 1)
 
 
-def _scan(text: Column, items: Broadcast, width: int) -> Column:
+def _scan(text: Column, block: DataFrame, width: int) -> Column:
+    items = block.sparkSession.sparkContext.broadcast([tuple(row) for row in block.collect()])
     return map_texts(text, lambda: _scanner(items.value, width), _SCAN)
 
 
+def _with_findings(docs: DataFrame, text: Column, blocks: Sequence[DataFrame], width: int, name: str) -> DataFrame:
+    """Add as ``name`` those scans of a text, one for each block, that found something; null if none did.
+
+    A pass stores only its findings, once for all copies of a text, and one join brings those of all passes back.
+    """
+    key = unused_name(docs, "digest")
+
+    def findings(block: DataFrame) -> DataFrame:
+        scanned = docs.select(text.alias("text"), F.explode(F.array(_scan(text, block, width))).alias("scan"))
+        found = scanned.where("size(scan.passages) > 0").select(F.sha2("text", 256).alias(key), "scan")
+        return materialize(found.dropDuplicates([key]))
+
+    apply_plan_defaults(docs.sparkSession)
+    passes = stack(*map(findings, blocks))
+    n_entries = passes.selectExpr("sum(1 + size(scan.passages) + size(scan.item_ids))").first()[0] or 0
+    per_text = materialize(passes.groupBy(key).agg(F.collect_list("scan").alias(name)))
+    lookup = Lookup.stored(per_text, n_entries, cells_per_row=_PASSAGE.num_fields)
+    return attach(docs.withColumn(key, F.sha2(text, 256)), lookup, [key]).drop(key)
+
+
 def _covered_words(passages: Column) -> Column:
     """The number of words in at least one of the sorted passages."""
 
@@ -79,7 +117,7 @@ def find_contamination(
     text: str = "text",
     item_id: str = "item_id",
     item_texts: Sequence[str] = ("text",),
-    max_automaton_bytes: int = 500_000,
+    max_automaton_bytes: int = 2_500_000,
 ) -> DataFrame:
     """Add ``n_words``, ``item_ids``, ``passages``, ``n_hit`` (words in passages) and ``contaminated``.
 
@@ -87,9 +125,9 @@ def find_contamination(
     a shorter text as a whole. Case and punctuation are ignored. A passage is a stretch that windows cover, given by
     word numbers and by offsets in the original. A document is contaminated if passages hold ``min_share`` of its words.
 
-    The benchmark is measured before it is broadcast, and documents are never shuffled. An automaton takes some 500
-    times the size of its text in each task. A benchmark beyond ``max_automaton_bytes`` is therefore scanned for in
-    blocks, one stored pass each, with the same counts and verdicts; passages of different blocks may then overlap.
+    The benchmark is measured before it is broadcast, and takes some 100 times the size of its text in each task. Up
+    to ``max_automaton_bytes``, the documents are read once and not shuffled. A larger benchmark is scanned for in
+    blocks, one read of the texts each, with the same counts and verdicts; passages of different blocks may overlap.
 
     Null and empty texts have no words and are clean; items without words match nothing, and a null item id counts as
     an empty one. Repeated items count once, repeated documents each get their result, long texts are scanned whole,
@@ -97,11 +135,13 @@ def find_contamination(
     """
     texts = F.explode(F.array(*map(text_or_empty, item_texts)))
     items = benchmark.select(text_or_empty(item_id).alias("item_id"), texts.alias("item")).distinct()
-    scans = unused_name(docs, "scans")
-    for number, block in enumerate(_blocks(items, max_automaton_bytes)):
-        shared = docs.sparkSession.sparkContext.broadcast([tuple(row) for row in block.collect()])
-        scan = F.array(_scan(text_or_empty(text), shared, width))
-        docs = materialize(docs).withColumn(scans, F.concat(scans, scan)) if number else docs.withColumn(scans, scan)
+    body, scans = text_or_empty(text), unused_name(docs, "scans")
+    block, *further_blocks = _blocks(items, max_automaton_bytes)
+    all_scans = F.array(_scan(body, block, width))
+    if further_blocks:
+        docs = _with_findings(docs, body, further_blocks, width, scans)
+        all_scans = F.concat(all_scans, F.coalesce(scans, F.array()))
+    docs = docs.withColumn(scans, all_scans)
 
     passages = F.sort_array(F.flatten(F.col(scans).passages))
     combined = F.struct(

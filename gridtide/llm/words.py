@@ -40,13 +40,21 @@ class WordPlaces:
         self._normal_ends = np.cumsum(self._ends - self._starts + 1)
         self._normal_starts = self._normal_ends - (self._ends - self._starts)
 
+    def _touched(self, start: int, end: int) -> tuple[int, int]:
+        return int(self._normal_ends.searchsorted(start, "right")), int(self._normal_starts.searchsorted(end))
+
     def of(self, start: int, end: int) -> dict[str, int]:
         """The words that ``normal[start:end]`` touches, by number and by offset in the original."""
-        first = int(self._normal_ends.searchsorted(start, "right"))
-        after = int(self._normal_starts.searchsorted(end))
+        first, after = self._touched(start, end)
         offsets = {"start": int(self._starts[first]), "end": int(self._ends[after - 1])}
         return {"first_word": first, "end_word": after, **offsets}
 
+    def widened(self, start: int, end: int, width: int) -> list[tuple[int, int]]:
+        """The stretches of ``width`` words, with the space on either side, that contain ``normal[start:end]``."""
+        first, after = self._touched(start, end)
+        firsts = range(max(after - width, 0), min(first, len(self._starts) - width) + 1)
+        return [(int(self._normal_starts[n]) - 1, int(self._normal_ends[n + width - 1]) + 1) for n in firsts]
+
 
 def automaton(patterns: Mapping[str, object]) -> ahocorasick.Automaton:
     """An Aho-Corasick automaton that knows each pattern's length and value."""

@@ -3,9 +3,13 @@
 from __future__ import annotations
 
 import random
+from pathlib import Path
 
 import pytest
+from hypothesis import given
+from hypothesis import strategies as st
 
+from gridtide.llm import decontamination
 from gridtide.llm.decontamination import find_contamination
 from gridtide.llm.queries import contamination_report
 from tests.llm.support import ODD_TEXTS, by_id, defined, documents, plain_words, prose
@@ -42,6 +46,35 @@ def test_hits_equal_a_comparison_in_one_block_or_several(spark, max_bytes):
         assert row.items() >= compared(text, items, 5).items()
 
 
+def phrases(max_words):
+    return st.lists(st.sampled_from(["a", "b", "É"]), max_size=max_words).map(" ".join)
+
+
+@given(items=st.lists(phrases(30), max_size=4), filler=phrases(8), width=st.integers(1, 13), cut=st.slices(30))
+def test_no_window_is_lost_wherever_a_quote_starts_and_ends(items, filler, width, cut):
+    text = f" {filler} ".join(" ".join(item.split()[cut.start : cut.stop]) for item in items)
+    scan = decontamination._scanner([(str(n), item) for n, item in enumerate(items)], width)(text)
+    n_hit = sum(passage["end_word"] - passage["first_word"] for passage in scan["passages"])
+    expected = compared(text, items, width)
+    assert (n_hit, sorted(scan["item_ids"])) == (expected["n_hit"], expected["item_ids"])
+
+
+def test_further_blocks_keep_every_row_and_column_and_store_no_text(spark, either_plan):
+    def stored_files():
+        return set(Path(spark.conf.get("spark.checkpoint.dir")).glob("*/rdd-*/part-*"))
+
+    items = [prose(n, 20) for n in range(3)]
+    texts = [None, prose(9, 200_000), *[" ".join(items)] * 3]
+    docs = documents(spark, texts, [0, 1, 2, 2, None]).selectExpr("*", "1 AS digest", "2 AS scans", "3 AS scan")
+    before = stored_files()
+    found = find_contamination(docs, benchmark(spark, items), max_automaton_bytes=150)
+    rows = by_id(found)
+    assert [(row["n_hit"], row["item_ids"]) for row in rows] == [(0, [])] * 2 + [(60, ["0", "1", "2"])] * 3
+    assert found.columns[:5] == docs.columns
+    assert {(row["digest"], row["scans"], row["scan"]) for row in rows} == {(1, 2, 3)}
+    assert 0 < sum(path.stat().st_size for path in stored_files() - before) < 100_000
+
+
 def test_passages_point_into_the_original_and_a_twentieth_contaminates(spark):
     quoted = "Wer war É... 😀 (1905"
     texts = [f"¿ «ö» -- {quoted})? {prose(1, n_words)}" for n_words in (93, 94, 100_000)]
