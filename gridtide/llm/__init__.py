@@ -5,6 +5,7 @@ input folder. Unless its docstring says otherwise, an operator
 
 - returns one row for each input row, repeated rows included, and no rows for an empty table;
 - reads every text whole, however long, and takes a null text for an empty one;
+- reads bytes that are not UTF-8 as U+FFFD, so that one damaged page cannot stop a job;
 - passes all other columns through, nulls included, but replaces those that are named like one of its results;
 - counts offsets in code points from 0, with exclusive ends.
 

@@ -18,9 +18,14 @@ def column(name: str) -> Column:
     return F.col(quoted(name))
 
 
+def valid_text(name: str) -> Column:
+    """A text column with U+FFFD for bytes that are not UTF-8, which Parquet lets through and Python refuses."""
+    return F.make_valid_utf8(column(name).cast("string"))
+
+
 def text_or_empty(name: str) -> Column:
-    """A text column with empty strings for its nulls."""
-    return F.coalesce(column(name).cast("string"), F.lit(""))
+    """A valid text column with empty strings for its nulls."""
+    return F.coalesce(valid_text(name), F.lit(""))
 
 
 def matches(text: Column, pattern: str) -> Column:

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridtide.llm.batches import slices
-from gridtide.llm.columns import column, with_fields
+from gridtide.llm.columns import column, valid_text, with_fields
 from gridtide.llm.lattice import LatticeSampler
 
 DEFAULT_MODEL = "piece_bpe_32k.model"
@@ -69,7 +69,7 @@ def encode_pieces(
     A segmentation is drawn with probability proportional to its likelihood to the power ``alpha``: at 0 all are
     equally likely, and large values approach the best one. The draw depends only on ``seed``, the row's key and its
     text, so it survives retries and repartitioning; another seed gives another epoch. Texts are not normalised, and
-    characters without a piece, such as a literal ▁, are spelt in bytes.
+    characters without a piece, such as a literal ▁, are spelt in bytes. Bytes that are not UTF-8 count as U+FFFD.
 
     Rows are independent and nothing is shuffled. An empty text has no pieces and a null one has null, so both
     decode to themselves. A null key is a key like any other, repeated rows get equal pieces, long texts are
@@ -91,7 +91,7 @@ def encode_pieces(
                 yield pa.StructArray.from_arrays([ids, pa.array(lossless)], ["piece_ids", "lossless"])
 
     row_seed = F.xxhash64(F.lit(seed), column(key).cast("string"))
-    return with_fields(docs, sample_pieces(column(text).cast("string"), row_seed))
+    return with_fields(docs, sample_pieces(valid_text(text), row_seed))
 
 
 def decode_pieces(rows: DataFrame, vocabulary: Vocabulary, piece_ids: str = "piece_ids") -> DataFrame:

@@ -42,6 +42,13 @@ def run_on_odd_rows(spark, result):
     return OPERATORS[result](docs).toArrow(), OPERATORS[result](docs.where("doc_id < 0")).toArrow()
 
 
+def run_on_broken_bytes(spark, result):
+    # A deliberately corrupted text with a made-up address, and the same text with replacement characters.
+    broken = b"write \xff to a@b.example \xe2\x82"
+    rows = spark.createDataFrame([(broken,), (broken.decode(errors="replace").encode(),)], "raw binary")
+    return OPERATORS[result](rows.selectExpr("1L AS doc_id", "string(raw) AS text")).select(result).collect()
+
+
 @pytest.fixture(scope="module")
 def shipped():
     """Everything that gets pickled for the executors."""
@@ -56,6 +63,17 @@ def outcomes(spark, background, shipped):
     return {result: background(run_on_odd_rows, spark, result) for result in OPERATORS}
 
 
+@pytest.fixture(scope="module")
+def outcomes_on_broken_bytes(spark, background, shipped):
+    return {result: background(run_on_broken_bytes, spark, result) for result in OPERATORS}
+
+
+@pytest.mark.parametrize("result", OPERATORS)
+def test_bytes_that_are_not_utf8_are_read_as_replacement_characters(outcomes_on_broken_bytes, result):
+    broken, mended = outcomes_on_broken_bytes[result].result()
+    assert broken == mended
+
+
 @pytest.mark.parametrize("result", OPERATORS)
 def test_odd_tables_give_defined_results(outcomes, result):
     odd, empty = outcomes[result].result()
