@@ -10,23 +10,23 @@ from math import ceil
 from pyspark.ml import Estimator, PipelineModel, Transformer
 from pyspark.ml.feature import SQLTransformer, VectorAssembler
 from pyspark.ml.regression import GBTRegressor
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 
 from gridtide.functions.literals import double, quoted
-from gridtide.operators.frames import project
+from gridtide.operators.frames import project, summarize
 from gridtide.plans.features import feature_names
 from gridtide.recipe import LABEL, SLOT_KEY, STANDARD, Recipe
 from gridtide.sources.feeds import SchemaError
 from gridtide.sources.files import Folder
 from gridtide.sources.store import Store, Table
-from gridtide.workspace import materialize
+from gridtide.workspace import concurrently, materialize
 
 MODEL = Table("model")
 
 _RECIPE_FILE = "recipe.json"
 _INPUT_PREFIX = "_input_"
 # Every tree level is a Spark job, so tiny partitions cost more in scheduling than they gain.
-_FEWEST_PARTITION_ROWS = 10_000
+_FEWEST_PARTITION_ROWS = 25_000
 _MOST_PARTITION_ROWS = 1_000_000
 _AMPLE_PARTITIONS = 64
 
@@ -65,6 +65,35 @@ class TreeSettings:
         )
 
 
+def _encoder(names: Sequence[str], means: Sequence[float | None]) -> tuple[SQLTransformer, VectorAssembler]:
+    inputs = [quoted(_INPUT_PREFIX + name) for name in names]
+    filled = (
+        f"coalesce(CAST({quoted(name)} AS DOUBLE), {double(mean or 0)}) AS {alias}"
+        for name, mean, alias in zip(names, means, inputs, strict=True)
+    )
+    return (
+        SQLTransformer(statement=f"SELECT *, {', '.join(filled)} FROM __THIS__"),
+        VectorAssembler(inputCols=inputs, outputCol="features"),
+    )
+
+
+def _sizes_and_means(rows: DataFrame, subsets: Sequence[str], names: Sequence[str]) -> list[Row]:
+    """Each subset's ``n_rows`` and the ``means`` of its features, from one pass."""
+    membership = f"posexplode(array({', '.join(subsets)})) AS (_subset, _is_member)"
+    members = rows.selectExpr(*map(quoted, names), membership).where("_is_member")
+    means = ", ".join(f"avg({quoted(name)})" for name in names)
+    figures = summarize(members, ["_subset"], n_rows="count(*)", means=f"array({means})").collect()
+    if len(figures) < len(subsets):
+        raise ValueError("there are no labelled rows to train on")
+    return sorted(figures)
+
+
+def _laid_out(rows: DataFrame, n_rows: int) -> DataFrame:
+    worthwhile = min(ceil(n_rows / _FEWEST_PARTITION_ROWS), _AMPLE_PARTITIONS)
+    partitions = max(ceil(n_rows / _MOST_PARTITION_ROWS), worthwhile)
+    return rows.repartition(partitions, *SLOT_KEY).sortWithinPartitions(*SLOT_KEY)
+
+
 def _encode(encoder: Sequence[Transformer], rows: DataFrame, label: str) -> DataFrame:
     return project(PipelineModel(list(encoder)).transform(rows), ["features"], label=f"CAST({label} AS DOUBLE)")
 
@@ -85,23 +114,24 @@ class TrainingSet:
         It also samples split points per partition. So rows are laid out by key, in a number of partitions
         that follows from their count alone, and a seeded fit is the same on any cluster.
         """
-        names = list(names or feature_names(rows))
-        n_rows, *means = rows.selectExpr("count(*)", *(f"avg({quoted(name)})" for name in names)).first()
-        if not n_rows:
-            raise ValueError("there are no labelled rows to train on")
-        inputs = [quoted(_INPUT_PREFIX + name) for name in names]
-        filled = (
-            f"coalesce(CAST({quoted(name)} AS DOUBLE), {double(mean or 0)}) AS {alias}"
-            for name, mean, alias in zip(names, means, inputs, strict=True)
-        )
-        encoder = (
-            SQLTransformer(statement=f"SELECT *, {', '.join(filled)} FROM __THIS__"),
-            VectorAssembler(inputCols=inputs, outputCol="features"),
-        )
-        worthwhile = min(ceil(n_rows / _FEWEST_PARTITION_ROWS), _AMPLE_PARTITIONS)
-        partitions = max(ceil(n_rows / _MOST_PARTITION_ROWS), worthwhile)
-        laid_out = rows.repartition(partitions, *SLOT_KEY).sortWithinPartitions(*SLOT_KEY)
-        return cls(encoder, materialize(_encode(encoder, laid_out, label)), n_rows)
+        return cls.of_subsets(rows, ["true"], names or feature_names(rows), label)[0]
+
+    @classmethod
+    def of_subsets(
+        cls, rows: DataFrame, subsets: Sequence[str], names: Sequence[str], label: str = LABEL
+    ) -> list[TrainingSet]:
+        """A training set for each SQL condition, filled with its own means. All share one shuffle and one sort."""
+        figures = _sizes_and_means(rows, subsets, names)
+        laid_out = _laid_out(rows, max(subset.n_rows for subset in figures))
+        if len(subsets) > 1:
+            laid_out = materialize(laid_out)
+
+        def encoded(number: int) -> TrainingSet:
+            encoder = _encoder(names, figures[number].means)
+            vectors = materialize(_encode(encoder, laid_out.where(subsets[number]), label))
+            return cls(encoder, vectors, figures[number].n_rows)
+
+        return concurrently(rows.sparkSession, encoded, range(len(subsets)))
 
     def encode(self, rows: DataFrame) -> DataFrame:
         """Other labelled rows as ``features`` and ``label``, encoded like the training rows."""

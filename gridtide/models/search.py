@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping, Sequence
-from dataclasses import replace
+from dataclasses import dataclass, replace
 from itertools import product
 
 from pyspark.sql import DataFrame, SparkSession
@@ -50,22 +50,43 @@ def rank_candidates(
     return extend(summary, score_rank=f"rank() OVER ({partition} ORDER BY {merit} DESC)")
 
 
-def cross_validate(rows: DataFrame, grid: Grid, trees: TreeSettings, n_folds: int = N_FOLDS) -> DataFrame:
+@dataclass(frozen=True)
+class Folds:
+    """Labelled rows with their ``fold``, and the training sets of a search, which all rest on one layout.
+
+    Attributes:
+        rows: The rows, to validate on.
+        without: For each fold, the rows of all other folds.
+        whole: All rows, to refit the winner on, if they were asked for.
+    """
+
+    rows: DataFrame
+    without: list[TrainingSet]
+    whole: TrainingSet | None = None
+
+    @classmethod
+    def of(cls, rows: DataFrame, n_folds: int = N_FOLDS, refit: bool = False) -> Folds:
+        """Cut feature rows into consecutive folds by time, then area."""
+        folded = with_time_folds(rows, n_folds)
+        subsets = [f"fold != {fold}" for fold in range(n_folds)] + (["true"] if refit else [])
+        sets = TrainingSet.of_subsets(folded, subsets, feature_names(rows))
+        return cls(folded, sets[:n_folds], *sets[n_folds:])
+
+
+def cross_validate(folded: Folds, grid: Grid, trees: TreeSettings) -> DataFrame:
     """One row per candidate and fold, with the negated RMSE there of a fit on the other folds.
 
     Every fit is a distributed job, and several run at a time. The candidates of a fold share its
     encoded training rows and are scored in one pass. ``candidate`` is the position in the grid.
     """
-    names, settings, spark = feature_names(rows), candidates(grid, trees), rows.sparkSession
-    folded = with_time_folds(rows, n_folds)
-    folds = range(n_folds)
-    sets = concurrently(spark, lambda fold: TrainingSet.of(folded.where(f"fold != {fold}"), names), folds)
+    settings, sets, spark = candidates(grid, trees), folded.without, folded.rows.sparkSession
+    folds = range(len(sets))
     fits = list(product(folds, dict.fromkeys(settings)))
     models = concurrently(spark, lambda fit: fit[1].learner().fit(sets[fit[0]].vectors), fits)
     fitted = dict(zip(fits, models, strict=True))
 
     def validate(fold: int) -> DataFrame:
-        held_out = sets[fold].encode(folded.where(f"fold = {fold}"))
+        held_out = sets[fold].encode(folded.rows.where(f"fold = {fold}"))
         errors, variants = {}, []
         for number, candidate in enumerate(settings):
             held_out = fitted[fold, candidate].transform(held_out).withColumnRenamed("prediction", f"by_{number}")
@@ -84,7 +105,7 @@ def grid_search_cv(
     spark: SparkSession, source: str, trees: TreeSettings, grid: Grid = DEFAULT_GRID, recipe: Recipe = STANDARD
 ) -> DataFrame:
     """Cross-validate every candidate of the grid on the training split, and return all fold scores."""
-    return cross_validate(training_rows(spark, source, recipe), grid, trees).drop("candidate")
+    return cross_validate(Folds.of(training_rows(spark, source, recipe)), grid, trees).drop("candidate")
 
 
 def contiguous_folds(spark: SparkSession, source: str, n_folds: int = N_FOLDS) -> DataFrame:

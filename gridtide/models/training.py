@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from gridtide.functions.literals import double
 from gridtide.models.boosting import TreeSettings, fit_boosted_trees, load_model, predict, save_model
 from gridtide.models.datasets import MODEL_ERRORS, ZERO_ERRORS, training_rows
-from gridtide.models.search import DEFAULT_GRID, Grid, candidates, cross_validate, setting_columns
+from gridtide.models.search import DEFAULT_GRID, Folds, Grid, candidates, cross_validate, setting_columns
 from gridtide.operators.frames import fan_out, summarize
 from gridtide.plans.features import read_features
 from gridtide.recipe import LABEL, STANDARD, TEST, Recipe
@@ -38,15 +38,16 @@ def train_job(
     The best-ranked candidates are logged, and the scores of all are stored beside the model.
     """
     rows = training_rows(spark, source, recipe)
+    folded = Folds.of(rows, refit=True)
     store = Store(spark, model_folder)
     with store.commit():
-        store.replace(SEARCH_RESULTS, cross_validate(rows, grid, trees))
+        store.replace(SEARCH_RESULTS, cross_validate(folded, grid, trees))
         best = store.read(SEARCH_RESULTS).where("score_rank = 1 AND fold = 0").orderBy("candidate").collect()
         for result in best:
             settings = {name: result[name] for name in grid}
             _log.info("rank 1: mean score %.3f (std %.3f) with %s", result.mean_score, result.std_score, settings)
         winner = candidates(grid, trees)[best[0].candidate]
-        save_model(fit_boosted_trees(rows, winner), store, recipe)
+        save_model(folded.whole.fit(winner.learner()), store, recipe)
     return summarize(
         predict(load_model(store, recipe), rows),
         [],

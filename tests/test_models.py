@@ -15,7 +15,7 @@ from gridtide.models import diagnostics, training
 from gridtide.models.boosting import TreeSettings, fit_boosted_trees, load_model, predict, save_model, trained_features
 from gridtide.models.datasets import training_and_test_rows
 from gridtide.models.per_area import score_area_models, train_area_models
-from gridtide.models.search import grid_search_cv, rank_candidates
+from gridtide.models.search import Folds, grid_search_cv, rank_candidates
 from gridtide.models.uncertainty import imbalance_direction, prediction_intervals
 from gridtide.operators.groups import GROUP_ROWS_SETTING
 from gridtide.recipe import Recipe
@@ -296,8 +296,28 @@ def test_area_predictions_depend_on_neither_size_limits_nor_other_areas(spark, c
     assert mean_square(frame(roomy).eval("prediction - imbalance")) < 0.25 * mean_square(roomy["imbalance"])
 
 
+def test_folds_share_a_layout_but_not_their_fill_values(spark):
+    keys = ["1L AS area_id", "'train' AS split", "timestamp_seconds(900 * id) AS ts"]
+    rows = spark.range(6).selectExpr(*keys, "double(id) AS imbalance", "array(1D, NULL, 4D, NULL, 10D, NULL)[id] AS a")
+    folded = Folds.of(rows, refit=True)
+    sets = [*folded.without, folded.whole]
+    assert [[row.features[0] for row in each.vectors.collect()] for each in sets] == [
+        [4, 7, 10, 7],
+        [1, 5.5, 10, 5.5],
+        [1, 2.5, 4, 2.5],
+        [1, 5, 4, 5, 10, 5],
+    ]
+    assert [each.n_rows for each in sets] == [4, 4, 4, 6]
+
+
+def test_a_refit_after_a_search_equals_a_fit_by_itself(spark):
+    rows = noisy_rows(spark, 60_000)
+    refitted = Folds.of(rows, refit=True).whole.fit(FEW_TREES.learner())
+    assert_same_rows(predict(refitted, rows).toArrow(), predict(fit_boosted_trees(rows, FEW_TREES), rows).toArrow())
+
+
 def test_a_seeded_fit_is_the_same_for_any_number_of_cores(spark, monkeypatch):
-    rows, fits = noisy_rows(spark, 45_000), []
+    rows, fits = noisy_rows(spark, 110_000), []
     for cores in (3, 4):
         monkeypatch.setattr(SparkContext, "defaultParallelism", cores)
         fits.append(predict(fit_boosted_trees(rows.repartition(cores), FEW_TREES), rows).toArrow())
