@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from gridtide.operators.frames import project, stack, summarize, winners
+from gridtide.operators.frames import stack, summarize, winners
 from gridtide.operators.lookup import attach
 from gridtide.recipe import SLOT_KEY
 from gridtide.sources.deliveries import FILE_COLUMNS, carries, parse_deliveries
@@ -18,7 +19,8 @@ from gridtide.workspace import concurrently, materialize
 LINES = {feed: Table(f"{feed.name}_lines", folders=("split",)) for feed in GRID_FEEDS}
 QUARANTINE = Table("quarantine")
 LEDGER = Table("files")
-KEPT_LINES = Table("kept_lines")
+# Has a row for every file that the split folders take into account, even if none of its lines was kept.
+KEPT_LINES = Table("kept_lines", folders=("split",))
 
 
 def ingest(files: DataFrame, store: Store, feeds: Sequence[Feed] = GRID_FEEDS) -> None:
@@ -71,27 +73,40 @@ def load_indicator_csv(spark: SparkSession, source: str, output: str | None = No
     return _load(spark, source, output, INDICATOR)
 
 
+def _splits_with_new_files(store: Store) -> set[str]:
+    files = store.read(LEDGER)
+    if store.holds(KEPT_LINES):
+        files = files.join(store.read(KEPT_LINES), "file_id", "left_anti")
+    return {row["split"] for row in files.select("split").distinct().collect()}
+
+
 def convert_deliveries(files: DataFrame, store: Store) -> None:
     """Bring the store's split folders up to date, after which its root is a valid input location.
 
     Deliveries overlap and disagree. Of the lines for one series and instant, the last delivered is kept.
+    A split without new files is neither read nor written.
     """
     ingest_new(files, store)
     if store.version(SPLIT_FOLDERS) > store.version(LEDGER):
         return
+    stale = _splits_with_new_files(store)
+
+    def is_stale(folder: Mapping[str, str]) -> bool:
+        return folder["split"] in stale
 
     def last_delivered(feed: Feed) -> DataFrame:
-        return materialize(winners(store.read(LINES[feed]), SLOT_KEY, ["received_at", "file_id", "line_no"]))
+        return materialize(winners(store.read(LINES[feed], is_stale), SLOT_KEY, ["received_at", "file_id", "line_no"]))
 
     kept = dict(zip(GRID_FEEDS, concurrently(store.spark, last_delivered, GRID_FEEDS), strict=True))
-    with store.replace_folder(SPLIT_FOLDERS) as root:
+    counted = stack(*kept.values(), store.read(LEDGER).where(F.col("split").isin(stale)).select("split", "file_id"))
+    with store.replace_folder(SPLIT_FOLDERS, is_stale) as root:
         write_split_folders({feed: rows.drop("file_id", "line_no") for feed, rows in kept.items()}, root)
-        store.replace(KEPT_LINES, summarize(stack(*kept.values()), ["file_id"], kept_lines="count(*)"))
+        store.replace(KEPT_LINES, summarize(counted, ["split", "file_id"], kept_lines="count(line_no)"), is_stale)
 
 
 def csv_to_split_folders(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Convert all deliveries to split folders with one row per instant, and account for every file."""
     store = Store(spark, output)
     convert_deliveries(read_raw(spark, source, DELIVERIES), store)
-    accounts = store.read(LEDGER).join(store.read(KEPT_LINES), "file_id", "left")
-    return project(accounts, ["file_id", "status", "good_lines", "bad_lines"], kept_lines="coalesce(kept_lines, 0)")
+    accounts = store.read(LEDGER).join(store.read(KEPT_LINES), "file_id")
+    return accounts.select("file_id", "status", "good_lines", "bad_lines", "kept_lines")

@@ -27,7 +27,7 @@ from gridtide.sources.parquet import read_parquet
 from gridtide.sources.store import Store, Table
 from gridtide.workspace import concurrently
 
-SPLIT_FOLDERS = Table("inputs")
+SPLIT_FOLDERS = Table("inputs", folders=("split",))
 
 # The splits to load; None means all.
 Splits = Sequence[str] | None
@@ -48,14 +48,14 @@ def write_split_folders(tables: Mapping[Feed, DataFrame], root: str) -> None:
                 rows.drop("split").limit(0).write.parquet(f"{folder.path}/{name}")
 
 
-def _read_split_folders(spark: SparkSession, folder: Folder, feed: Feed, splits: Splits) -> DataFrame:
+def _read_split_folders(spark: SparkSession, root: str, paths: Sequence[str], feed: Feed, splits: Splits) -> DataFrame:
     """Each split is checked by itself, and a further column that only some have is null in the others."""
-    names = {partition_values(name)["split"]: f"{name}/feed={feed.name}" for name in folder.glob("split=*")}
+    folders = {partition_values(path)["split"]: Folder(spark, path) for path in paths}
     parts = []
-    for split in dict.fromkeys(names if splits is None else splits):
-        if split not in names or not folder.holds(names[split]):
-            raise FileNotFoundError(f"{folder.path} holds no {feed.name} data for split {split!r}")
-        rows = read_parquet(spark, f"{folder.path}/{names[split]}", feed)
+    for split in dict.fromkeys(folders if splits is None else splits):
+        if split not in folders or not folders[split].holds(f"feed={feed.name}"):
+            raise FileNotFoundError(f"{root} holds no {feed.name} data for split {split!r}")
+        rows = read_parquet(spark, f"{folders[split].path}/feed={feed.name}", feed)
         parts.append(conform(extend(rows, split=string(split)), feed))
     return stack(*parts) if parts else no_rows(spark, feed.schema)
 
@@ -84,10 +84,10 @@ def read_raw(spark: SparkSession, source: str, feed: Feed, splits: Splits = None
         rows = conform(read_parquet(spark, f"{folder.path}/{feed.table}.parquet", feed), feed)
         return rows if splits is None else rows.where(F.col("split").isin(list(splits)))
     if feed in GRID_FEEDS:
-        for converted in Store(spark, source).folders(SPLIT_FOLDERS):
-            folder = Folder(spark, converted)
-        if folder.holds("_SUCCESS") or folder.glob("split=*"):
-            return _read_split_folders(spark, folder, feed, splits)
+        store = Store(spark, source)
+        paths = store.folders(SPLIT_FOLDERS) or [f"{folder.path}/{name}" for name in folder.glob("split=*")]
+        if paths or store.holds(SPLIT_FOLDERS) or folder.holds("_SUCCESS"):
+            return _read_split_folders(spark, folder.path, paths, feed, splits)
     return _read_hand_made(spark, folder, feed, splits)
 
 

@@ -191,12 +191,15 @@ class Store:
             self.replace(table, merge(rows) if merge else rows)
 
     @contextmanager
-    def replace_folder(self, table: Table) -> Iterator[str]:
-        """An unused path for content that another writer makes, such as a model, in place of the last."""
+    def replace_folder(self, table: Table, only: FolderFilter | None = None) -> Iterator[str]:
+        """Like :meth:`replace`, but gives an unused path for content that another writer makes, such as a model."""
         with self.commit():
             name = self._next_folder(table)
             yield f"{self.root}/{name}"
-            self._record(table, [name], self._live(table))
+            self._record(table, self._partitions(name, table.folders), self._live(table, only))
+
+    def _partitions(self, name: str, columns: Sequence[str]) -> list[str]:
+        return self._folder.glob(name + "".join(f"/{column}=*" for column in columns))
 
     def _next_folder(self, table: Table) -> str:
         """A name that sorts after the table's earlier ones, and differs from that of any failed attempt."""
@@ -218,8 +221,7 @@ class Store:
         with self.commit():
             name = self._next_folder(table)
             rows.write.partitionBy(*folders).parquet(f"{self.root}/{name}")
-            added = self._folder.glob(name + "".join(f"/{column}=*" for column in folders))
-            self._record(table, added, retired, schema, tier)
+            self._record(table, self._partitions(name, folders), retired, schema, tier)
 
     def _newest_versions(self, table: Table, names: list[str]) -> DataFrame:
         """The rows of these folders, deletions included, with the columns of the last of them."""

@@ -20,7 +20,7 @@ from gridtide.operators.groups import Groups
 from gridtide.plans.quarter_hours import lag_table
 from gridtide.recipe import SERIES, Recipe
 from gridtide.sources.feeds import DELIVERIES, FREQUENCY, GRID_FEEDS, MAIN, REVISIONS
-from gridtide.sources.inputs import read_feed
+from gridtide.sources.inputs import SPLIT_FOLDERS, read_feed
 from gridtide.sources.store import Store
 from tests.awkward import awkward_tables
 from tests.support import (
@@ -90,6 +90,21 @@ def test_conversion_survives_stops_and_new_deliveries_and_then_changes_nothing(s
     assert files_under(output) == written
 
 
+def test_a_new_delivery_rewrites_only_its_own_split(spark, tmp_path):
+    def sent(file_id, split, va):
+        return delivery(file_id, "frequency.csv", f"ts,va\n2022-10-04 10:00:00+02:00,{va}", split=split)
+
+    def convert(files):
+        accounts = csv_to_split_folders(spark, write_tables(tmp_path, {DELIVERIES: files}), output)
+        return listed(accounts, "kept_lines", by=["file_id"]), set(Store(spark, output).folders(SPLIT_FOLDERS))
+
+    output, files = str(tmp_path / "out"), [sent(1, "train", 50.1), sent(2, "test", 50.2), sent(3, "test", 50.3)]
+    (kept_before, folders_before), (kept, folders) = convert(files[:2]), convert(files)
+    assert (kept_before, kept) == ([1, 1], [1, 0, 1])
+    assert [path.rsplit("/", 1)[1] for path in folders & folders_before] == ["split=train"]
+    assert listed(read_feed(spark, output, FREQUENCY), "va", by=["va"]) == [50.1, 50.3]
+
+
 def test_the_run_from_csv_goes_on_with_the_first_unfinished_stage(spark, awkward_data, tmp_path):
     with stopped_at_commit(tmp_path, 3):
         feature_table_from_csv(spark, awkward_data, str(tmp_path))
