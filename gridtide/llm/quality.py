@@ -57,29 +57,55 @@ def _surplus(items: Column) -> Column:
     return F.size(items) - F.size(F.array_distinct(items))
 
 
-def _repeated_words(words: Column, width: int) -> Column:
-    """How many words lie in a window of ``width`` words that the text holds more than once.
+def _window_hashes(words: Column, width: int) -> Column:
+    """A hash of each window of ``width`` words, made from those of its two halves, which may share a word."""
+    if width == 1:
+        return words
+    shift = width // 2
 
-    Distinct hashes prove for most texts that there are none. The others sort their windows, so that equal ones meet.
-    """
+    def joined(halves: Column) -> Column:
+        n_windows = F.size(halves) - shift
+        firsts, seconds = F.slice(halves, 1, n_windows), F.slice(halves, shift + 1, n_windows)
+        return F.zip_with(firsts, seconds, lambda first, second: F.xxhash64(first, second))
+
+    return let(_window_hashes(words, width - shift), joined)
+
+
+def _keyed(key: Column, start: Column) -> Column:
+    return F.struct(key.alias("key"), start.alias("start"))
+
+
+def _starts_with_twin(windows: Column) -> Column:
+    """The sorted starts of the keyed windows whose key another one has too."""
 
-    def starts_with_twin(ordered: Column) -> Column:
+    def starts(ordered: Column) -> Column:
         def has_twin(this: Column, place: Column) -> Column:
-            return (F.get(ordered, place - 1).words == this.words) | (F.get(ordered, place + 1).words == this.words)
+            return (F.get(ordered, place - 1).key == this.key) | (F.get(ordered, place + 1).key == this.key)
 
         return F.sort_array(F.filter(ordered, has_twin).start)
 
+    return let(F.sort_array(windows), starts)
+
+
+def _repeated_words(words: Column, width: int) -> Column:
+    """How many words lie in a window of ``width`` words that the text holds more than once.
+
+    Distinct hashes prove for most texts that there are none. In the others, only the windows that share a hash are
+    spelt out and compared, so the count is exact.
+    """
+
+    def spelt(start: Column) -> Column:
+        return _keyed(F.concat_ws(" ", F.slice(words, start + 1, width)), start)
+
     def covered(repeats: Column) -> Column:
         gains = F.transform(repeats, lambda start, place: F.least(F.get(repeats, place + 1) - start, F.lit(width)))
         return F.aggregate(gains, F.lit(0), lambda total, gain: total + gain)
 
-    def window(start: Column) -> Column:
-        return F.struct(F.concat_ws(" ", F.slice(words, start, width)).alias("words"), start.alias("start"))
+    def count(hashes: Column) -> Column:
+        suspects = _starts_with_twin(F.transform(hashes, _keyed))
+        return F.when(_surplus(hashes) == 0, 0).otherwise(let(_starts_with_twin(F.transform(suspects, spelt)), covered))
 
-    starts = F.sequence(F.lit(1), F.size(words) - width + 1)
-    hashes = F.transform(starts, lambda start: F.xxhash64(F.slice(words, start, width)))
-    exact = let(let(F.sort_array(F.transform(starts, window)), starts_with_twin), covered)
-    return F.when(F.size(words) <= width, 0).when(let(hashes, _surplus) == 0, 0).otherwise(exact)
+    return F.when(F.size(words) <= width, 0).otherwise(let(_window_hashes(words, width), count))
 
 
 def _counts(text: Column, stop_words: Collection[str], repeat_width: int) -> Column:
@@ -127,6 +153,8 @@ def judge_quality(
     There is no shuffle and no Python on the executors. A null or empty text has counts of 0 and so is too short; no
     text is too long. Repeated rows each get their verdict, and columns named like a result are replaced.
     """
+    if repeat_width < 1:
+        raise ValueError("a window needs at least one word")
     counted = with_fields(docs, _counts(text_or_empty(text), stop_words, repeat_width))
     broken = F.array(*(F.when(_is_broken(rule), rule.name) for rule in thresholds)).cast("array<string>")
     failed = F.array_compact(broken)

@@ -6,6 +6,7 @@ import random
 import re
 from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
 from gridtide.llm.columns import NOT_SPACE
@@ -14,17 +15,17 @@ from gridtide.llm.queries import quality_report, read_table
 from tests.llm.support import ODD_TEXTS, by_id, documents, plan_of, prose, spaced_words
 
 
-def recount(text):
+def recount(text, width=8):
     words = spaced_words(text)
     lines = [line for line in (text or "").split("\n") if spaced_words(line)]
-    windows = [tuple(words[n : n + 8]) for n in range(len(words) - 7)]
+    windows = [tuple(words[n : n + width]) for n in range(len(words) - width + 1)]
     counts = Counter(windows)
     return {
         "n_words": len(words),
         "word_chars": sum(map(len, words)),
         "n_symbols": len(re.findall("[#*$%&|<>]", text or "")),
         "n_dup_lines": len(lines) - len(set(lines)),
-        "n_repeat_words": len({n + k for n, window in enumerate(windows) if counts[window] > 1 for k in range(8)}),
+        "n_repeat_words": len({n + k for n, window in enumerate(windows) if counts[window] > 1 for k in range(width)}),
     }
 
 
@@ -37,6 +38,21 @@ def test_counts_equal_a_recount(spark):
         assert row.items() >= recount(text).items()
 
 
+@pytest.mark.parametrize(("width", "hashes_collide"), [(1, False), (3, False), (13, False), (8, True)])
+def test_repeats_are_exact_at_any_width_and_with_any_hash(spark, monkeypatch, width, hashes_collide):
+    if hashes_collide:
+        monkeypatch.setattr(F, "xxhash64", lambda *parts: F.hash(*parts) % 2)
+    draw = random.Random(3)
+    texts = [*ODD_TEXTS, *(" ".join(draw.choices(["a", "b", "ab", "c"], [20, 2, 1, 1], k=n)) for n in range(80))]
+    rows = by_id(judge_quality(documents(spark, texts), repeat_width=width))
+    assert [row["n_repeat_words"] for row in rows] == [recount(text, width)["n_repeat_words"] for text in texts]
+
+
+def test_a_window_without_words_is_refused(spark):
+    with pytest.raises(ValueError, match="at least one word"):
+        judge_quality(documents(spark, ["a"]), repeat_width=0)
+
+
 def test_each_rule_rejects_its_kind_of_text(spark):
     def lines(pattern):
         return "\n".join(pattern.format(prose(n, 12)) for n in range(6))
