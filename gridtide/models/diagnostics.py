@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from gridtide.functions.aggregates import rmse
 from gridtide.functions.clock import local_month
 from gridtide.functions.literals import double, quoted, string
-from gridtide.models.boosting import TrainingSet, TreeSettings, fit_boosted_trees, predict
+from gridtide.models.boosting import TrainingSet, TreeSettings, fit_boosted_trees, fits_at_once, predict
 from gridtide.models.datasets import MODEL_ERRORS, ZERO_ERRORS, training_and_test_rows, training_rows
 from gridtide.models.training import predict_test_split
 from gridtide.operators.folds import N_FOLDS, with_time_folds
@@ -26,11 +26,8 @@ _BREAKDOWNS = {"area": "area_id", "hour": "hour", "holiday": "holiday", "all": "
 _BACKTEST_SCHEMA = "local_month date, n_train bigint, n_test bigint, zero_mse double, mse double, mae double"
 
 
-def _held_out_errors(
-    train: DataFrame, test: DataFrame, names: Sequence[str], trees: TreeSettings, /, **labels: str
-) -> DataFrame:
-    """Fit on ``train`` and sum up the errors on ``test`` in one row, which starts with ``labels``."""
-    training = TrainingSet.of(train, names)
+def _held_out_errors(training: TrainingSet, test: DataFrame, trees: TreeSettings, /, **labels: str) -> DataFrame:
+    """Fit on ``training`` and sum up the errors on ``test`` in one row, which starts with ``labels``."""
     return summarize(
         predict(training.fit(trees.learner()), test),
         [],
@@ -55,10 +52,11 @@ def walk_forward_backtest(
     def backtest(month: date) -> DataFrame:
         start = f"DATE '{month}'"
         past, present = rows.where(f"local_month < {start}"), rows.where(f"local_month = {start}")
-        return _held_out_errors(past, present, feature_names(lags), trees, local_month=start)
+        return _held_out_errors(TrainingSet.of(past, feature_names(lags)), present, trees, local_month=start)
 
-    months = rows.selectExpr("sort_array(collect_set(local_month))").first()[0]
-    return stack(no_rows(spark, _BACKTEST_SCHEMA), *concurrently(spark, backtest, months[1:]))
+    months, n_rows = rows.selectExpr("sort_array(collect_set(local_month))", "count(*)").first()
+    backtests = concurrently(spark, backtest, months[1:], fits_at_once(spark, n_rows))
+    return stack(no_rows(spark, _BACKTEST_SCHEMA), *backtests)
 
 
 def feature_group_ablation(
@@ -77,12 +75,13 @@ def feature_group_ablation(
         "no_lags": without(quarter_hours.lag_names(recipe=recipe)),
         "calendar_only": ["holiday", *quarter_hours.CLOCK_FEATURES],
     }
+    sets = dict(zip(variants, TrainingSet.of_selections(train, list(variants.values())), strict=True))
 
     def trial(variant: str) -> DataFrame:
-        names = variants[variant]
-        return _held_out_errors(train, test, names, trees, variant=string(variant), n_features=str(len(names)))
+        n_features = str(len(variants[variant]))
+        return _held_out_errors(sets[variant], test, trees, variant=string(variant), n_features=n_features)
 
-    trials = stack(*concurrently(spark, trial, variants)).drop("mae")
+    trials = stack(*concurrently(spark, trial, variants, fits_at_once(spark, sets["all"].n_rows))).drop("mae")
     return extend(trials, mse_increase="mse - max(IF(variant = 'all', mse, NULL)) OVER ()")
 
 

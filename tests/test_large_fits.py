@@ -5,7 +5,8 @@ from __future__ import annotations
 import pytest
 from pyspark.ml.regression import GBTRegressor
 
-from gridtide.models.boosting import FIT_ROWS_SETTING, TreeSettings
+from gridtide.models import boosting, diagnostics
+from gridtide.models.boosting import FIT_ROWS_SETTING, TrainingSet, TreeSettings
 from gridtide.models.search import Folds, cross_validate
 from gridtide.operators.frames import project
 from gridtide.workspace import materialize
@@ -46,3 +47,19 @@ def test_fits_that_would_crowd_each_other_out_of_memory_take_turns(rows, configu
     configure({FIT_ROWS_SETTING: 1})
     assert_same_rows(cross_validate(folded, grid, STUMP), together)
     assert company == [1, 1, 1]
+
+
+def test_selections_of_features_get_the_vectors_that_each_would_get_alone(rows):
+    selections = [["hour", "indicator"], ["indicator"]]
+    shared = [training.vectors.collect() for training in TrainingSet.of_selections(rows, selections)]
+    assert shared == [TrainingSet.of(rows, names).vectors.collect() for names in selections]
+
+
+def test_an_ablation_lays_its_rows_out_once_and_its_large_fits_take_turns(spark, rows, configure, company, monkeypatch):
+    layouts, lay_out = [], boosting._laid_out
+    monkeypatch.setattr(boosting, "_laid_out", lambda *given: layouts.append(given) or lay_out(*given))
+    monkeypatch.setattr(diagnostics, "training_and_test_rows", lambda *_: (rows, rows))
+    configure({FIT_ROWS_SETTING: 1})
+    assert len(diagnostics.feature_group_ablation(spark, "", STUMP).collect()) == 5
+    assert len(layouts) == 1
+    assert company == [1] * 5
