@@ -10,8 +10,10 @@ from pyspark.sql import functions as F
 from gridtide.functions.clock import floor_to_raster, local_date
 from gridtide.jobs.ingest import LEDGER, LINES, ingest
 from gridtide.jobs.revisions import CURRENT_MAIN, merge_revisions, store_originals
-from gridtide.operators.frames import extend, project, stack, summarize
+from gridtide.operators.frames import extend, first_rows, project, stack, summarize
+from gridtide.operators.groups import in_ranges
 from gridtide.operators.lookup import attach
+from gridtide.plans.frequency import meter_hours
 from gridtide.recipe import LABEL, METER, SERIES, SLOT_KEY, STANDARD, Recipe
 from gridtide.sources.feeds import DELIVERIES, FREQUENCY, MAIN, REVISIONS
 from gridtide.sources.inputs import read_feed, read_labels
@@ -24,6 +26,7 @@ READINGS = Table("readings", folders=("local_date",), order=(*METER, "ts"))
 SEEN_REVISIONS = Table("seen_revisions", key=(*SLOT_KEY, "revision_id"))
 
 _READING = (*METER, "ts", "va")
+_INSTANT = (*READINGS.folders, *READINGS.order)
 
 
 def stream_csv_ingest(spark: SparkSession, source: str, output: str | None = None, pace: Pace = CATCH_UP) -> DataFrame:
@@ -45,9 +48,16 @@ def stream_csv_ingest(spark: SparkSession, source: str, output: str | None = Non
 
 
 def land_readings(frequency: DataFrame, store: Store, zone: str = STANDARD.zone) -> None:
-    """Append the readings that are not stored yet. The same instant with another value is a new reading."""
-    distinct = summarize(frequency, _READING, received_at="min(received_at)")
-    new = extend(distinct, local_date=local_date("ts", zone))
+    """Append the readings that are not stored yet. The same instant with another value is a new reading.
+
+    A batch is sorted once, in the order of the table, which serves both to drop its copies and to write it. Only
+    where copies could swamp a task are they dropped first.
+    """
+    hours = meter_hours(frequency)
+    new = project(frequency, [*_READING, "received_at"], local_date=local_date("ts", zone))
+    if not hours.oversized:
+        new = in_ranges(new, _INSTANT, hours.n_rows)
+    new = first_rows(new, [*_INSTANT, "va"], "received_at NULLS LAST", 1, "_copy").drop("_copy")
     if store.holds(READINGS):
         new = materialize(new)
         dates = set(new.selectExpr("collect_set(CAST(local_date AS STRING))").first()[0])
@@ -57,7 +67,17 @@ def land_readings(frequency: DataFrame, store: Store, zone: str = STANDARD.zone)
         nearby = attach(extend(stored, slot=floor_to_raster("ts")), slots, slots.columns, "left_semi")
         same = " AND ".join(f"new.{name} <=> stored.{name}" for name in _READING)
         new = new.alias("new").join(nearby.alias("stored"), F.expr(same), "left_anti")
-    store.append(READINGS, new)
+    store.append(READINGS, new, gathered=not (hours.oversized or store.holds(READINGS)))
+
+
+def _daily_totals(readings: DataFrame) -> DataFrame:
+    """Sum readings up per meter and day. In ranges of the stored order they compress well and need no hash table."""
+    hours, n_instants = meter_hours(readings), "count(DISTINCT ts)"
+    if not hours.oversized:
+        place = f"row_number() OVER (PARTITION BY {', '.join(_INSTANT)} ORDER BY va)"
+        readings, n_instants = extend(in_ranges(readings, _INSTANT, hours.n_rows), place=place), "count_if(place = 1)"
+    totals = {"n_rows": "count(*)", "n_instants": n_instants, "n_values": "count(va)", "mean_va": "avg(va)"}
+    return summarize(readings, [*METER, "local_date"], **totals)
 
 
 def stream_frequency_landing(
@@ -66,14 +86,7 @@ def stream_frequency_landing(
     """Land the frequency feed by date without readings that were merely sent again; sum up per meter and day."""
     store = Store(spark, output)
     consume(read_stream(spark, source, FREQUENCY, pace), store, partial(land_readings, zone=recipe.zone), pace)
-    return summarize(
-        store.read(READINGS),
-        [*METER, "local_date"],
-        n_rows="count(*)",
-        n_instants="count(DISTINCT ts)",
-        n_values="count(va)",
-        mean_va="avg(va)",
-    )
+    return _daily_totals(store.read(READINGS))
 
 
 def _apply_revisions(revisions: DataFrame, store: Store) -> None:
