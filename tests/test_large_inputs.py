@@ -8,6 +8,7 @@ from datetime import timedelta
 import pytest
 from pyspark.sql import DataFrameWriter
 
+from gridtide.jobs.frequency import frequency_compaction
 from gridtide.operators.groups import GROUP_ROWS_SETTING, TASK_CELLS_SETTING
 from gridtide.sources.feeds import FREQUENCY, INDICATOR, MAIN
 from gridtide.streaming.landing import stream_frequency_landing
@@ -64,3 +65,9 @@ def test_landing_drops_copies_first_where_they_could_swamp_a_task(spark, source,
     configure({TASK_CELLS_SETTING: 2000, GROUP_ROWS_SETTING: 2})
     assert_same_rows(stream_frequency_landing(spark, source), defined(source, "stream_frequency_landing"))
     assert shuffles(written[0]) == [None, None]
+
+
+def test_compaction_shuffles_readings_once(spark, source, configure, shuffles, written):
+    configure({TASK_CELLS_SETTING: 2000})
+    assert_same_rows(frequency_compaction(spark, source), defined(source, "frequency_compaction"))
+    assert [bool(tasks) for tasks in shuffles(written[0])] == [True]
