@@ -6,10 +6,12 @@ import re
 from datetime import timedelta
 
 import pytest
+from pyspark import SparkContext
 from pyspark.sql import DataFrameWriter
 
 from gridtide.jobs.frequency import frequency_compaction
 from gridtide.operators.groups import GROUP_ROWS_SETTING, TASK_CELLS_SETTING
+from gridtide.plans.quarter_hours import deseasonalized_main
 from gridtide.sources.feeds import FREQUENCY, INDICATOR, MAIN
 from gridtide.streaming.landing import stream_frequency_landing
 from tests.support import SLOT, assert_same_rows, at, defined, reading, signal, slot_row, write_tables
@@ -71,3 +73,14 @@ def test_compaction_shuffles_readings_once(spark, source, configure, shuffles, w
     configure({TASK_CELLS_SETTING: 2000})
     assert_same_rows(frequency_compaction(spark, source), defined(source, "frequency_compaction"))
     assert [bool(tasks) for tasks in shuffles(written[0])] == [True]
+
+
+def test_scaling_gets_tasks_in_proportion_to_its_rows(spark, source, configure, shuffles, monkeypatch):
+    monkeypatch.setattr(SparkContext, "defaultParallelism", 2)
+    configure({TASK_CELLS_SETTING: 12_000})
+    few = shuffles(deseasonalized_main(spark, source))
+    configure({TASK_CELLS_SETTING: 6000})
+    scaled = deseasonalized_main(spark, source)
+    assert len(few) == 2 and all(few)
+    assert [(tasks + 1) // 2 for tasks in shuffles(scaled)] == few
+    assert_same_rows(scaled, defined(source, "deseasonalized_main"))
