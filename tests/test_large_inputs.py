@@ -9,6 +9,7 @@ import pytest
 from pyspark import SparkContext
 from pyspark.sql import DataFrameWriter
 
+from gridtide.jobs.features import feature_table
 from gridtide.jobs.frequency import frequency_compaction
 from gridtide.operators.groups import GROUP_ROWS_SETTING, TASK_CELLS_SETTING
 from gridtide.plans.quarter_hours import deseasonalized_main
@@ -84,3 +85,13 @@ def test_scaling_gets_tasks_in_proportion_to_its_rows(spark, source, configure,
     assert len(few) == 2 and all(few)
     assert [(tasks + 1) // 2 for tasks in shuffles(scaled)] == few
     assert_same_rows(scaled, defined(source, "deseasonalized_main"))
+
+
+def test_features_size_the_heads_each_joined_side_and_the_lags(
+    spark, source, configure, shuffles, written, monkeypatch
+):
+    monkeypatch.setattr(SparkContext, "defaultParallelism", 2)
+    configure({TASK_CELLS_SETTING: 6000})
+    assert_same_rows(feature_table(spark, source), defined(source, "feature_table"))
+    # The sixth deals out the days of the indicator's grid, which happens at any size.
+    assert sum(bool(tasks) for tasks in shuffles(written[0])) == 6
