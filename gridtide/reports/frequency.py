@@ -12,6 +12,7 @@ from gridtide.functions.literals import double
 from gridtide.functions.signals import frequency_deviation, nominal_deviation
 from gridtide.operators import distribution
 from gridtide.operators.frames import extend, fan_out, project, summarize
+from gridtide.operators.groups import Groups
 from gridtide.operators.runs import IN_BLOCK, METER_BLOCK, find_runs, latest_readings
 from gridtide.recipe import LABEL, METER, SERIES, SLOT_KEY, STANDARD, Recipe
 from gridtide.sources.feeds import FREQUENCY, RESERVE_PRODUCTS
@@ -21,21 +22,28 @@ SEVERE_HZ = 0.1
 # A reading says nothing about the grid for longer than this.
 READING_LIFE_MINUTES = 5
 _READING_LIFE = READING_LIFE_MINUTES * clock.MINUTE
+# The values that a task holds for each copy of a count: two copies while counting, and one per raster.
+_COUNT_CELLS = 10
 
 
 def frequency_resample(spark: SparkSession, source: str, rasters: Sequence[int] = (5, 15, 60)) -> DataFrame:
     """Exact statistics of raw frequency per series on several rasters, given in minutes.
 
-    The readings are counted once on the finest raster. Those counts are shuffled by a period that holds
-    whole intervals of every raster, and only then copied for each.
+    The readings are shuffled once, by a period that holds whole intervals of every raster. There they are counted
+    on the finest raster, and only the counts are copied for each. If a period has too many readings for one task,
+    they are counted before they are brought together.
     """
     readings = read_feed(spark, source, FREQUENCY).where("va IS NOT NULL")
-    finest = extend(readings, ts=clock.floor_to_raster("ts", gcd(*rasters)))
     period = clock.raster_number("ts", lcm(*rasters) * clock.MINUTE)
-    periods = distribution.value_groups(extend(readings, period=period), [*SERIES, "period"], "va")
-    counts = extend(distribution.value_counts(finest, SLOT_KEY, "va"), period=period)
-    if not periods.oversized:
-        counts = counts.repartition(*periods.keys)
+    finest = project(readings, [*SERIES, "va"], period=period, ts=clock.floor_to_raster("ts", gcd(*rasters)))
+    keys, cells = [*SERIES, "period"], _COUNT_CELLS * (2 + len(rasters))
+    periods = Groups.measure(finest, keys)
+    if periods.oversized:
+        periods = distribution.value_groups(finest, keys, "va")
+        counts = distribution.value_counts(finest, [*keys, "ts"], "va")
+        counts = periods.gather(counts, cells, even_if_small=True)
+    else:
+        counts = distribution.value_counts(periods.gather(finest, cells, even_if_small=True), [*keys, "ts"], "va")
     variants = [{"raster_minutes": minutes, "ts": clock.floor_to_raster("ts", minutes)} for minutes in rasters]
     return distribution.describe(
         fan_out(counts, [*periods.keys, "value", "n"], variants),

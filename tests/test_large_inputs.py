@@ -13,6 +13,7 @@ from gridtide.jobs.features import feature_table
 from gridtide.jobs.frequency import frequency_compaction
 from gridtide.operators.groups import GROUP_ROWS_SETTING, TASK_CELLS_SETTING
 from gridtide.plans.quarter_hours import deseasonalized_main
+from gridtide.reports.frequency import frequency_resample
 from gridtide.sources.feeds import FREQUENCY, INDICATOR, MAIN
 from gridtide.streaming.landing import stream_frequency_landing
 from tests.support import SLOT, assert_same_rows, at, defined, reading, signal, slot_row, write_tables
@@ -95,3 +96,11 @@ def test_features_size_the_heads_each_joined_side_and_the_lags(
     assert_same_rows(feature_table(spark, source), defined(source, "feature_table"))
     # The sixth deals out the days of the indicator's grid, which happens at any size.
     assert sum(bool(tasks) for tasks in shuffles(written[0])) == 6
+
+
+@pytest.mark.parametrize(("group_rows", "sized"), [(1000, [True]), (10, [True, False])])
+def test_resampling_shuffles_once_unless_a_period_is_crowded(spark, source, configure, shuffles, group_rows, sized):
+    configure({TASK_CELLS_SETTING: 10_000, GROUP_ROWS_SETTING: group_rows})
+    resampled = frequency_resample(spark, source)
+    assert [bool(tasks) for tasks in shuffles(resampled)] == sized
+    assert_same_rows(resampled, defined(source, "frequency_resample"))
