@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 
 from gridtide.functions import clock
@@ -19,6 +21,8 @@ from gridtide.sources.inputs import read_feed, read_inputs, read_raw, read_serie
 from gridtide.workspace import concurrently
 
 _LEADING_VALUE = {MAIN: LABEL, FREQUENCY: "va", INDICATOR: "indicator"}
+# The values that a task holds for each figure while it counts and ranks the figures of a sample.
+_SAMPLE_CELLS = 30
 
 
 def preview_head(spark: SparkSession, source: str, n_rows: int = 5) -> DataFrame:
@@ -144,7 +148,8 @@ def train_test_drift(spark: SparkSession, source: str) -> DataFrame:
     """The exact Kolmogorov-Smirnov distance between training and test values, per area and measure."""
     slots, areas = read_series(spark, source, [TRAIN, TEST], keys=AREA)
     values = slots.unpivot(list(SERIES), list(MEASURES), "measure", "value").where("value IS NOT NULL")
-    samples = areas.within("measure")
+    samples = replace(areas.within("measure"), n_rows=areas.n_rows * len(MEASURES))
+    values = samples.gather(values, _SAMPLE_CELLS)
     counts = summarize(
         values, [*samples.keys, "value"], train=f"count_if(split = '{TRAIN}')", test=f"count_if(split = '{TEST}')"
     )

@@ -14,6 +14,7 @@ from gridtide.jobs.frequency import frequency_compaction
 from gridtide.operators.groups import GROUP_ROWS_SETTING, TASK_CELLS_SETTING
 from gridtide.plans.quarter_hours import deseasonalized_main
 from gridtide.reports.frequency import frequency_resample
+from gridtide.reports.quality import train_test_drift
 from gridtide.sources.feeds import FREQUENCY, INDICATOR, MAIN
 from gridtide.streaming.landing import stream_frequency_landing
 from tests.support import SLOT, assert_same_rows, at, defined, reading, signal, slot_row, write_tables
@@ -104,3 +105,10 @@ def test_resampling_shuffles_once_unless_a_period_is_crowded(spark, source, conf
     resampled = frequency_resample(spark, source)
     assert [bool(tasks) for tasks in shuffles(resampled)] == sized
     assert_same_rows(resampled, defined(source, "frequency_resample"))
+
+
+def test_drift_counts_and_ranks_its_values_after_one_sized_shuffle(spark, source, configure, shuffles):
+    configure({TASK_CELLS_SETTING: 10_000})
+    drift = train_test_drift(spark, source)
+    assert [bool(tasks) for tasks in shuffles(drift)] == [True, True]
+    assert_same_rows(drift, defined(source, "train_test_drift"))
