@@ -29,7 +29,7 @@ _BACKTEST_SCHEMA = "local_month date, n_train bigint, n_test bigint, zero_mse do
 def _held_out_errors(training: TrainingSet, test: DataFrame, trees: TreeSettings, /, **labels: str) -> DataFrame:
     """Fit on ``training`` and sum up the errors on ``test`` in one row, which starts with ``labels``."""
     return summarize(
-        predict(training.fit(trees.learner()), test),
+        predict(training.fit_trees(trees), test),
         [],
         **labels,
         n_train=f"{training.n_rows}L",

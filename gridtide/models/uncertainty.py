@@ -43,7 +43,7 @@ def prediction_intervals(spark: SparkSession, source: str, trees: TreeSettings,
     if calibration.isEmpty():
         calibration = fitting
 
-    centre = TrainingSet.of(fitting, names).fit(trees.learner())
+    centre = TrainingSet.of(fitting, names).fit_trees(trees)
     errors = TrainingSet.of(predict(centre, fitting, "centre"), names, f"abs({LABEL} - centre)")
     spread = errors.fit(RandomForestRegressor(numTrees=10, maxDepth=4, minInstancesPerNode=100, seed=trees.seed))
 
