@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import time
 from collections.abc import Callable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import UTC, datetime, timedelta
 from functools import partial
 
@@ -88,6 +88,8 @@ class _Evidence:
 def _train(events: DataFrame, store: Store, trees: TreeSettings, recipe: Recipe) -> None:
     minute_means = materialize(frequency.minute_profile(_rows_of(events, FREQUENCY), AREA, recipe))
     evidence = _Evidence.of(events, minute_means, recipe)
+    # The counts are sized up before they are used, which would else take another pass over all readings.
+    evidence = replace(evidence, head_counts=materialize(evidence.head_counts))
     labels = labelled(history.current_versions(evidence.versions.select(*SLOT_KEY, *history.VERSION_ORDER, LABEL)))
     rows = materialize(evidence.aligned(labels.select(*SLOT_KEY, LABEL), recipe))
     with store.commit():
