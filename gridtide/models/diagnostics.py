@@ -90,10 +90,10 @@ def early_stopping_curve(spark: SparkSession, source: str, trees: TreeSettings,
     rows = training_rows(spark, source, recipe)
     folded = with_time_folds(rows)
     training = TrainingSet.of(folded.where(f"fold < {N_FOLDS - 1}"), feature_names(rows))
-    validation = materialize(training.encode(folded.where(f"fold = {N_FOLDS - 1}")))
+    validation = training.encode(folded.where(f"fold = {N_FOLDS - 1}"))
     if validation.isEmpty():
         raise ValueError(f"a learning curve needs at least {N_FOLDS} labelled training rows")
-    ensemble = trees.learner().fit(training.vectors)
+    (ensemble,) = training.ensembles([trees])
     train_mse, valid_mse = (ensemble.evaluateEachIteration(part, "squared") for part in (training.vectors, validation))
     best = min(range(trees.n_trees), key=valid_mse.__getitem__)
     steps = [
