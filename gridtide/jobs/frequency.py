Read the readings once less in frequency_compaction

Symptom: frequency_compaction read the raw feed three times before it wrote anything: to count it, to sample range bounds and to shuffle it.
Evidence: on 2,011,700 readings it read 8,030,774 rows in four scan stages, the stored table included; one whole scan served only the range sampler.
Fix: the counting pass now also totals the rows per split and date, and the ranges are cut from those totals. Small dates share a task and a crowded one is spread over several by meter and hour.
Effect: at 1 GB of input CPU 1693 -> 1389 s, shuffle 3.99 -> 4.02 GB, spill 0.00 -> 0.00 GB, read 7.93 -> 5.38 GB, longest task 19 -> 14 s, peak JVM execution memory of a task 403 -> 302 MB; at 6 GB of input CPU 7609 -> 7178 s, shuffle 23.96 -> 24.29 GB, spill 0.00 -> 0.00 GB, read 48.22 -> 32.58 GB, longest task 17 -> 15 s, peak JVM execution memory of a task 403 -> 302 MB; with hot keys, at 1 GB of input CPU 1625 -> 1375 s, shuffle 3.99 -> 4.02 GB, spill 0.00 -> 0.00 GB, read 7.93 -> 5.38 GB, longest task 14 -> 13 s, peak JVM execution memory of a task 403 -> 302 MB.

@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gridtide.functions.clock import local_date, local_midnight, local_month, utc_minute
 from gridtide.operators.frames import extend, project, summarize, winners
-from gridtide.operators.groups import in_ranges
-from gridtide.plans.frequency import meter_hours, with_deviation
+from gridtide.operators.groups import RANGE, in_ranges
+from gridtide.plans.frequency import METER_HOUR, meter_hours, with_deviation
 from gridtide.recipe import METER, SERIES, STANDARD, Recipe
 from gridtide.sources.feeds import FREQUENCY
 from gridtide.sources.files import partition_values
@@ -37,8 +37,9 @@ def frequency_compaction(
     A value beats a missing one, then the later arrival wins, then the greater value. Given dates,
     which are inclusive, only those days are read and replaced.
 
-    The readings are sorted once, in the order of the table, which serves both to pick the winners and to write
-    them. Only where the rows of one instant could swamp a task are the winners picked first.
+    One pass counts the readings, which says how to share the days out among tasks. A second sorts them in the order
+    of the table, which serves both to pick the winners and to write them. Only where the rows of one instant could
+    swamp a task are the winners picked first.
     """
     readings = read_feed(spark, source, FREQUENCY)
     if first_date:
@@ -50,10 +51,11 @@ def frequency_compaction(
         return (first_date or date.min) <= date.fromisoformat(folder["local_date"]) <= (last_date or date.max)
 
     key, columns = [*COMPACTED.folders, *COMPACTED.order], [*METER, "ts", "va", "received_at"]
-    hours = meter_hours(readings)
     dated = project(readings, columns, local_date=local_date("ts", recipe.zone))
+    hours = meter_hours(dated, COMPACTED.folders)
     if not hours.oversized:
-        dated = in_ranges(dated, key, hours.n_rows)
+        dated = in_ranges(dated, [*COMPACTED.folders, *METER_HOUR], hours.n_rows, hours.sections)
+        key.append(RANGE)
     ranking = ["va IS NOT NULL", "received_at", "va"]
     compacted = winners(dated, key, ranking, n_sources="count(*)").select(*columns, "n_sources", "local_date")
     store = Store(spark, output)

@@ -15,18 +15,25 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 from math import ceil
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridtide.functions.literals import quoted
 from gridtide.operators.frames import extend, first_rows, project, summarize
-from gridtide.operators.lookup import attach
+from gridtide.operators.lookup import Lookup, attach
 from gridtide.workspace import materialize
 
 GROUP_ROWS_SETTING = "spark.gridtide.maxGroupRows"
 _GROUP_ROWS = 250_000
 TASK_CELLS_SETTING = "spark.gridtide.maxTaskCells"
 _TASK_CELLS = 20_000_000
+# Fewer rows are not worth a task, or a file, of their own.
+_LEAST_RANGE_ROWS = 50_000
+
+# The column in which :func:`in_ranges` numbers the ranges that it cuts from counted sections.
+RANGE = "_range"
 
 _UP_TO_ROW = "ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW"
 _WHOLE_GROUP = "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
@@ -43,12 +50,52 @@ def _task_count(spark: SparkSession, n_cells: int) -> int | None:
     return max(needed, spark.sparkContext.defaultParallelism) if needed > 1 else None
 
 
-def in_ranges(rows: DataFrame, order: Sequence[str], n_rows: int) -> DataFrame:
-    """Deal about ``n_rows`` rows out in consecutive ranges of ``order``, each small enough to sort in memory."""
+@dataclass(frozen=True)
+class Sections:
+    """The few large parts of a table, such as its dates, and their sizes.
+
+    Attributes:
+        key: SQL for the number of a row's section.
+        sizes: Each such number, ``_section``, with its count of rows, ``_size``.
+    """
+
+    key: str
+    sizes: pa.Table
+
+
+def in_ranges(rows: DataFrame, order: Sequence[str], n_rows: int, sections: Sections | None = None) -> DataFrame:
+    """Deal about ``n_rows`` rows out in consecutive ranges of ``order``, each small enough to sort in memory.
+
+    Spark reads the rows an extra time to sample the bounds. Counted ``sections`` save that pass, for a caller that
+    needs only rows equal in ``order`` together and each section in few tasks. The rows then gain the column
+    :data:`RANGE`, which a later step must add to its keys to need no shuffle of its own.
+    """
     tasks = _task_count(rows.sparkSession, n_rows * len(rows.columns))
+    if sections is not None:
+        return _in_ranges_of_sections(rows, order, n_rows, sections, tasks)
     return rows.repartitionByRange(tasks, *order) if tasks else rows.repartitionByRange(*order)
 
 
+def _in_ranges_of_sections(
+    rows: DataFrame, order: Sequence[str], n_rows: int, sections: Sections, tasks: int | None
+) -> DataFrame:
+    """Lay the sections end to end and cut them into equal ranges: small ones share a task, large ones get several.
+
+    Within its section, a row is placed by a hash of ``order``.
+    """
+    spark = rows.sparkSession
+    tasks = tasks or min(int(spark.conf.get("spark.sql.shuffle.partitions")), n_rows // _LEAST_RANGE_ROWS + 1)
+    # More tasks make up for the column that every row gains.
+    tasks += ceil((tasks - 1) / len(rows.columns))
+
+    ends = sections.sizes.append_column("_end", pc.cumulative_sum(sections.sizes["_size"]))
+    lookup = Lookup.stored(spark.createDataFrame(ends), len(ends))
+    placed = attach(extend(rows, _section=sections.key), lookup, ["_section"])
+    place = f"_end - _size + pmod(xxhash64({', '.join(order)}), _size)"
+    numbered = project(placed, rows.columns, **{RANGE: f"CAST(({place}) div {n_rows // tasks + 1} AS INT)"})
+    return numbered.repartitionById(tasks, RANGE)
+
+
 @dataclass(frozen=True)
 class Groups:
     """How a table is grouped.
@@ -58,19 +105,32 @@ class Groups:
         oversized: Whether any group is too large for one task.
         stored: Whether the table is stored.
         n_rows: The rows of all groups together; 0 if they were not counted.
+        sections: The table's sections, if they were counted too.
     """
 
     keys: tuple[str, ...]
     oversized: bool
     stored: bool = False
     n_rows: int = 0
+    sections: Sections | None = None
 
     @classmethod
-    def measure(cls, rows: DataFrame, keys: Sequence[str]) -> Groups:
-        """Count the groups of ``rows``, reading only the keys. The answer holds for any subset too."""
-        sizes = rows.groupBy(*keys).count()
-        largest, n_rows = sizes.selectExpr("coalesce(max(count), 0)", "coalesce(sum(count), 0)").first()
-        return cls(tuple(keys), largest > max_group_rows(rows.sparkSession), n_rows=n_rows)
+    def measure(cls, rows: DataFrame, keys: Sequence[str], by: Sequence[str] = ()) -> Groups:
+        """Count the groups of ``rows``, reading only the keys. The answer holds for any subset too.
+
+        The same pass can count sections ``by`` some of the keys. These are collected, so they must be few, like dates.
+        """
+        sizes, sections = rows.groupBy(*keys).count(), None
+        if by:
+            # A hash joins even where a key is null. Sections that should share one would simply count as one.
+            key = f"xxhash64({', '.join(by)})"
+            totals = summarize(extend(sizes, _section=key), ["_section"], _size="sum(count)", largest="max(count)")
+            counts = totals.toArrow().sort_by("_section")
+            largest, n_rows = max(counts["largest"].to_pylist(), default=0), sum(counts["_size"].to_pylist())
+            sections = Sections(key, counts.drop_columns("largest"))
+        else:
+            largest, n_rows = sizes.selectExpr("coalesce(max(count), 0)", "coalesce(sum(count), 0)").first()
+        return cls(tuple(keys), largest > max_group_rows(rows.sparkSession), n_rows=n_rows, sections=sections)
 
     def within(self, *keys: str) -> Groups:
         """The same groups, each divided further by more columns."""

@@ -27,6 +27,8 @@ from gridtide.sources.inputs import read_feed
 from gridtide.workspace import materialize
 
 MINUTE_OF_HOUR = {"season_minute": utc_minute("ts")}
+_HOUR = floor_to_raster("ts", 60)
+METER_HOUR = (*METER, _HOUR)
 # The values that a task holds for each head reading while it sorts and sums up the heads.
 _HEAD_CELLS = 15
 
@@ -51,9 +53,13 @@ def at_slot_start(rows: DataFrame, recipe: Recipe = STANDARD) -> DataFrame:
     return extend(rows, ts=floor_to_raster("ts", recipe.slot_minutes))
 
 
-def meter_hours(frequency: DataFrame) -> Groups:
-    """The readings counted by meter and hour. Unless an hour is oversized, no instant has too many rows for a task."""
-    return Groups.measure(extend(frequency, ts=floor_to_raster("ts", 60)), [*METER, "ts"])
+def meter_hours(frequency: DataFrame, folders: Sequence[str] = ()) -> Groups:
+    """The readings counted by meter and hour, with the ``folders`` of their table as sections.
+
+    Unless an hour is oversized, no instant has too many rows for a task.
+    """
+    keys = list(dict.fromkeys([*folders, *METER, "ts"]))
+    return Groups.measure(extend(frequency, ts=_HOUR), keys, by=folders)
 
 
 def minute_profile(frequency: DataFrame, keys: Sequence[str] = SERIES, recipe: Recipe = STANDARD) -> DataFrame:

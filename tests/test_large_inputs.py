@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import re
-from datetime import timedelta
+from datetime import date, timedelta
 
 import pytest
 from pyspark import SparkContext
@@ -11,13 +11,14 @@ from pyspark.sql import DataFrameWriter
 
 from gridtide.jobs.features import feature_table
 from gridtide.jobs.frequency import frequency_compaction
-from gridtide.operators.groups import GROUP_ROWS_SETTING, TASK_CELLS_SETTING
+from gridtide.operators.frames import extend, project, summarize
+from gridtide.operators.groups import GROUP_ROWS_SETTING, TASK_CELLS_SETTING, Groups, in_ranges
 from gridtide.plans.quarter_hours import deseasonalized_main
 from gridtide.reports.frequency import frequency_resample
 from gridtide.reports.quality import train_test_drift
 from gridtide.sources.feeds import FREQUENCY, INDICATOR, MAIN
 from gridtide.streaming.landing import stream_frequency_landing
-from tests.support import SLOT, assert_same_rows, at, defined, reading, signal, slot_row, write_tables
+from tests.support import SLOT, assert_same_rows, at, defined, listed, reading, signal, slot_row, write_tables
 
 
 @pytest.fixture(scope="module")
@@ -37,6 +38,14 @@ def source(tmp_path_factory) -> str:
     return write_tables(tmp_path_factory.mktemp("large"), {MAIN: slots, FREQUENCY: readings, INDICATOR: signals})
 
 
+@pytest.fixture(scope="module")
+def odd_source(tmp_path_factory) -> str:
+    """Made-up readings that come twice each, with every column null in turn and one far from all other dates."""
+    whole = reading("10:00", 50.1)
+    rows = [whole, reading("1901-01-01 12:00", 49.9), *(whole | {name: None} for name in whole)]
+    return write_tables(tmp_path_factory.mktemp("odd"), {FREQUENCY: rows * 2})
+
+
 @pytest.fixture
 def shuffles(capsys):
     """Lists a plan's shuffles, last first: the number of tasks that each asks for, or None if it leaves that open."""
@@ -58,6 +67,25 @@ def written(spark, monkeypatch) -> list:
     return tables
 
 
+@pytest.fixture
+def passes(capsys):
+    """Counts the passes that a table's plan makes over stored rows: its scans, and one more to sample each range."""
+
+    def count(rows) -> int:
+        rows.explain()
+        return len(re.findall(r"FileScan|Scan ExistingRDD|Exchange rangepartitioning", capsys.readouterr().out))
+
+    return count
+
+
+@pytest.fixture
+def measured(monkeypatch) -> list:
+    """Records the tables that a pass is spent on counting."""
+    tables, measure = [], Groups.measure
+    monkeypatch.setattr(Groups, "measure", lambda rows, *keys, **by: tables.append(rows) or measure(rows, *keys, **by))
+    return tables
+
+
 def test_landing_shuffles_readings_once_to_store_them_and_once_to_count(spark, source, configure, shuffles, written):
     configure({TASK_CELLS_SETTING: 2000})
     totals = stream_frequency_landing(spark, source)
@@ -78,6 +106,37 @@ def test_compaction_shuffles_readings_once(spark, source, configure, shuffles, w
     assert [bool(tasks) for tasks in shuffles(written[0])] == [True]
 
 
+@pytest.mark.parametrize("task_cells", [2000, 20_000_000])
+def test_compaction_reads_once_to_count_and_once_to_store(
+    spark, source, configure, passes, measured, written, task_cells
+):
+    configure({TASK_CELLS_SETTING: task_cells})
+    assert_same_rows(frequency_compaction(spark, source), defined(source, "frequency_compaction"))
+    assert [passes(rows) for rows in (*measured, *written)] == [1, 1]
+
+
+def test_compaction_keeps_readings_with_null_keys(spark, odd_source, configure):
+    configure({TASK_CELLS_SETTING: 20})
+    rows = frequency_compaction(spark, odd_source).toArrow()
+    assert sorted(rows["n_sources"].to_pylist()) == [2, 2, 2, 2, 2, 6]
+    assert [rows[name].null_count for name in ("area_id", "meter_id", "ts", "va", "received_at")] == [1, 1, 1, 0, 0]
+    assert set(rows["split"].to_pylist()) == {"train", ""}
+    assert set(rows["local_date"].to_pylist()) == {date(2022, 10, 4), date(1901, 1, 1), None}
+
+
+@pytest.mark.parametrize("crowded", ["0", "NULL"])
+def test_a_crowded_section_is_shared_out_and_small_ones_stay_together(spark, configure, monkeypatch, crowded):
+    monkeypatch.setattr(SparkContext, "defaultParallelism", 2)
+    configure({TASK_CELLS_SETTING: 8000})
+    rows = project(spark.range(40_000), [], day=f"IF(id < 20000, {crowded}, id div 500)", meter="id div 4")
+    groups = Groups.measure(rows, rows.columns, by=["day"])
+    dealt = extend(in_ranges(rows, rows.columns, groups.n_rows, groups.sections), task="spark_partition_id()")
+    per_task = listed(summarize(dealt, ["task"], n="count(*)"), "n", by=["task"])
+    assert sum(per_task) == 40_000 and max(per_task) < 1.15 * 40_000 / len(per_task) < 4000
+    assert dealt.select("day", "task").distinct().count() < 41 + len(per_task)
+    assert dealt.select("meter", "task").distinct().count() == 10_000
+
+
 def test_scaling_gets_tasks_in_proportion_to_its_rows(spark, source, configure, shuffles, monkeypatch):
     monkeypatch.setattr(SparkContext, "defaultParallelism", 2)
     configure({TASK_CELLS_SETTING: 12_000})
