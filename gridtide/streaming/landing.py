Halve the rows that stream_frequency_landing reads

Symptom: stream_frequency_landing read each batch three times to store it, and the stored table three more times for the daily totals.
Evidence: on 2,011,700 readings it read 12,192,978 rows in six full scans; before each of its two shuffles, one scan counted the rows and another sampled range bounds.
Fix: both shuffles take their ranges from the rows counted per date, so nothing is sampled. While the table holds only the batch just landed, that batch's counts also serve the totals; otherwise the table is counted once.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1537 -> 1254 s, shuffle 6.31 -> 6.33 GB, spill 0.00 -> 0.00 GB, read 11.09 -> 6.31 GB, longest task 15 -> 12 s, peak JVM execution memory of a task 403 -> 302 MB; at 6 GB of input CPU 6933 -> 6118 s, shuffle 37.88 -> 38.40 GB, spill 0.00 -> 0.00 GB, read 68.14 -> 38.33 GB, longest task 14 -> 16 s, peak JVM execution memory of a task 403 -> 302 MB; with hot keys, at 1 GB of input CPU 1538 -> 1258 s, shuffle 6.31 -> 6.33 GB, spill 0.00 -> 0.00 GB, read 11.09 -> 6.31 GB, longest task 15 -> 15 s, peak JVM execution memory of a task 403 -> 302 MB.

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,9 +9,9 @@ from gridtide.functions.clock import floor_to_raster, local_date
 from gridtide.jobs.ingest import LEDGER, LINES, ingest
 from gridtide.jobs.revisions import CURRENT_MAIN, merge_revisions, store_originals
 from gridtide.operators.frames import extend, first_rows, project, stack, summarize
-from gridtide.operators.groups import in_ranges
+from gridtide.operators.groups import RANGE, Groups, in_ranges
 from gridtide.operators.lookup import attach
-from gridtide.plans.frequency import meter_hours
+from gridtide.plans.frequency import METER_HOUR, meter_hours
 from gridtide.recipe import LABEL, METER, SERIES, SLOT_KEY, STANDARD, Recipe
 from gridtide.sources.feeds import DELIVERIES, FREQUENCY, MAIN, REVISIONS
 from gridtide.sources.inputs import read_feed, read_labels
@@ -27,6 +25,7 @@ SEEN_REVISIONS = Table("seen_revisions", key=(*SLOT_KEY, "revision_id"))
 
 _READING = (*METER, "ts", "va")
 _INSTANT = (*READINGS.folders, *READINGS.order)
+_HOUR = (*READINGS.folders, *METER_HOUR)
 
 
 def stream_csv_ingest(spark: SparkSession, source: str, output: str | None = None, pace: Pace = CATCH_UP) -> DataFrame:
@@ -47,17 +46,19 @@ def stream_csv_ingest(spark: SparkSession, source: str, output: str | None = Non
     return files.join(instants, key, "left").fillna(0, ["n_instants"])
 
 
-def land_readings(frequency: DataFrame, store: Store, zone: str = STANDARD.zone) -> None:
+def land_readings(frequency: DataFrame, store: Store, zone: str = STANDARD.zone) -> Groups:
     """Append the readings that are not stored yet. The same instant with another value is a new reading.
 
-    A batch is sorted once, in the order of the table, which serves both to drop its copies and to write it. Only
-    where copies could swamp a task are they dropped first.
+    One pass counts a batch, which says how to share its days out among tasks. A second sorts it in the order of the
+    table, which serves both to drop its copies and to write it. Only where copies could swamp a task are they
+    dropped first. Returns the batch's counts.
     """
-    hours = meter_hours(frequency)
     new = project(frequency, [*_READING, "received_at"], local_date=local_date("ts", zone))
+    hours, key = meter_hours(new, READINGS.folders), [*_INSTANT, "va"]
     if not hours.oversized:
-        new = in_ranges(new, _INSTANT, hours.n_rows)
-    new = first_rows(new, [*_INSTANT, "va"], "received_at NULLS LAST", 1, "_copy").drop("_copy")
+        new = in_ranges(new, _HOUR, hours.n_rows, hours.sections)
+        key.append(RANGE)
+    new = first_rows(new, key, "received_at NULLS LAST", 1, "_copy").drop("_copy", RANGE)
     if store.holds(READINGS):
         new = materialize(new)
         dates = set(new.selectExpr("collect_set(CAST(local_date AS STRING))").first()[0])
@@ -68,14 +69,21 @@ def land_readings(frequency: DataFrame, store: Store, zone: str = STANDARD.zone)
         same = " AND ".join(f"new.{name} <=> stored.{name}" for name in _READING)
         new = new.alias("new").join(nearby.alias("stored"), F.expr(same), "left_anti")
     store.append(READINGS, new, gathered=not (hours.oversized or store.holds(READINGS)))
+    return hours
+
 
+def _daily_totals(readings: DataFrame, hours: Groups | None = None) -> DataFrame:
+    """Sum readings up per meter and day. In ranges of the stored order they compress well and need no hash table.
 
-def _daily_totals(readings: DataFrame) -> DataFrame:
-    """Sum readings up per meter and day. In ranges of the stored order they compress well and need no hash table."""
-    hours, n_instants = meter_hours(readings), "count(DISTINCT ts)"
+    The ``hours`` of rows that include all the readings save counting them, unless one of those hours is oversized.
+    """
+    if hours is None or hours.oversized:
+        hours = meter_hours(readings, READINGS.folders)
+    n_instants = "count(DISTINCT ts)"
     if not hours.oversized:
-        place = f"row_number() OVER (PARTITION BY {', '.join(_INSTANT)} ORDER BY va)"
-        readings, n_instants = extend(in_ranges(readings, _INSTANT, hours.n_rows), place=place), "count_if(place = 1)"
+        ranges = in_ranges(readings, _HOUR, hours.n_rows, hours.sections)
+        place = f"row_number() OVER (PARTITION BY {', '.join(_INSTANT)}, {RANGE} ORDER BY va)"
+        readings, n_instants = extend(ranges, place=place), "count_if(place = 1)"
     totals = {"n_rows": "count(*)", "n_instants": n_instants, "n_values": "count(va)", "mean_va": "avg(va)"}
     return summarize(readings, [*METER, "local_date"], **totals)
 
@@ -84,9 +92,17 @@ def stream_frequency_landing(
     spark: SparkSession, source: str, output: str | None = None, pace: Pace = CATCH_UP, recipe: Recipe = STANDARD
 ) -> DataFrame:
     """Land the frequency feed by date without readings that were merely sent again; sum up per meter and day."""
-    store = Store(spark, output)
-    consume(read_stream(spark, source, FREQUENCY, pace), store, partial(land_readings, zone=recipe.zone), pace)
-    return _daily_totals(store.read(READINGS))
+    store, counted = Store(spark, output), None
+
+    def land(batch: DataFrame, store: Store) -> None:
+        nonlocal counted
+        is_first = not store.holds(READINGS)
+        hours = land_readings(batch, store, recipe.zone)
+        # A batch's counts hold for the table only as long as nothing else is in it.
+        counted = hours if is_first else None
+
+    consume(read_stream(spark, source, FREQUENCY, pace), store, land, pace)
+    return _daily_totals(store.read(READINGS), counted)
 
 
 def _apply_revisions(revisions: DataFrame, store: Store) -> None:

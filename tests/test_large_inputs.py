@@ -100,6 +100,39 @@ def test_landing_drops_copies_first_where_they_could_swamp_a_task(spark, source,
     assert shuffles(written[0]) == [None, None]
 
 
+def test_landing_counts_a_first_batch_once_for_storing_and_for_its_totals(spark, source, passes, measured, written):
+    totals = stream_frequency_landing(spark, source)
+    assert [passes(rows) for rows in (*measured, *written, totals)] == [1, 1, 1]
+    assert_same_rows(totals, defined(source, "stream_frequency_landing"))
+
+
+def test_landing_counts_the_table_when_it_holds_more_than_the_batch(spark, tmp_path, configure, passes, measured):
+    configure({TASK_CELLS_SETTING: 10})
+    first, output = [reading("10:00", 50.1), reading("10:01", None)], str(tmp_path / "out")
+    source = write_tables(tmp_path, {FREQUENCY: first})
+    stream_frequency_landing(spark, source, output)
+    write_tables(tmp_path, {FREQUENCY: [*first, reading("10:00", 49.9), reading("2022-10-05 10:00", 50.0)]})
+    for n_counted in (2, 1):
+        measured.clear()
+        totals = stream_frequency_landing(spark, source, output)
+        assert (len(measured), passes(totals)) == (n_counted, 1)
+        assert listed(totals, "n_rows", "n_instants", "n_values", by=["local_date"]) == [(3, 2, 2), (1, 1, 1)]
+
+
+def test_landing_keeps_readings_with_null_keys(spark, odd_source, configure):
+    configure({TASK_CELLS_SETTING: 20})
+    totals = stream_frequency_landing(spark, odd_source)
+    day = date(2022, 10, 4)
+    assert {tuple(row[:-1]) for row in totals.collect()} == {
+        (1, "train", 1, day, 2, 1, 1),
+        (1, "train", 1, date(1901, 1, 1), 1, 1, 1),
+        (None, "train", 1, day, 1, 1, 1),
+        (1, None, 1, day, 1, 1, 1),
+        (1, "train", None, day, 1, 1, 1),
+        (1, "train", 1, None, 1, 1, 1),
+    }
+
+
 def test_compaction_shuffles_readings_once(spark, source, configure, shuffles, written):
     configure({TASK_CELLS_SETTING: 2000})
     assert_same_rows(frequency_compaction(spark, source), defined(source, "frequency_compaction"))
